@@ -22,12 +22,24 @@ _WHITE_SPACE_RANGES = (
 )
 WHITE_SPACE = "".join(chr(code) for first, last in _WHITE_SPACE_RANGES for code in range(first, last + 1))
 
+# A dollar sign is escaped as well, because Spark would replace ${name} with the value of a setting.
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
-def strip(text: Column | str) -> Column:
-    """The text without surrounding white space of any script; Spark's ``trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+
+def strip_sql(text: str) -> str:
+    """SQL for the text without surrounding white space of any script; Spark's ``trim`` removes plain spaces only.
+
+    Trimming searches the whole set of characters, so text that is pure ASCII, as most is, gets the short set.
+    """
+    every = "".join(f"\\u{ord(character):04X}" for character in WHITE_SPACE)
+    ascii_only = "".join(f"\\u{ord(character):04X}" for character in WHITE_SPACE if character.isascii())
+    return f"btrim({text}, if(octet_length({text}) = char_length({text}), '{ascii_only}', '{every}'))"
+
+
+def strip(column: str) -> Column:
+    return F.expr(strip_sql(f"string(`{column}`)"))
 
 
 def sql_strings(values: Iterable[str]) -> str:
     """Values as a comma-separated list of SQL string literals."""
-    return ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return ", ".join(f"'{value.translate(_SQL_ESCAPES)}'" for value in values)

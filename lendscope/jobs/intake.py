@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from lendscope.concurrency import run_together
 from lendscope.functions.clock import utc_now
 from lendscope.jobs.scoring import PassSummary, Scorer
+from lendscope.jobs.workspace import Workspace
+from lendscope.model.bundle import BundleSource
 from lendscope.operators.feeds import (
     FEEDS,
     QUARANTINE,
@@ -42,7 +44,7 @@ def load_feed(store: Store, feed: Feed, messages: DataFrame, now: datetime | Non
     table, quarantine = store.table(feed.tracked), store.table(QUARANTINE)
     table.create()
     with Scratch(store.spark) as work:
-        judged = work.keep(_judge(store, feed, messages))
+        judged = work.keep(_judge(store, feed, messages, work))
         summary = LoadSummary(*judged.selectExpr("count_if(is_new)", "count(fault)").first())
 
         def apply_accepted() -> None:
@@ -81,18 +83,23 @@ def load_feeds(
 
 
 def run_daily_cycle(
-    feeds: Source, store: Store, scorer: Scorer, now: datetime | None = None, *, retry_orphans: bool = False
+    feeds: Source,
+    workspace: Workspace,
+    models: BundleSource,
+    now: datetime | None = None,
+    *,
+    retry_orphans: bool = False,
 ) -> tuple[dict[str, LoadSummary], PassSummary]:
-    """Apply all three feeds to the book in ``store``, then score whatever is pending."""
-    now = now or utc_now()
-    messages = {feed: feeds.read(feed.messages) for feed in FEEDS}
-    return load_feeds(store, messages, now, retry_orphans=retry_orphans), scorer.run(now)
+    """Apply all three feeds to the workspace's book, then score whatever is pending."""
+    now, store = now or utc_now(), workspace.store
+    loads = load_feeds(store, {feed: feeds.read(feed.messages) for feed in FEEDS}, now, retry_orphans=retry_orphans)
+    return loads, Scorer(store, store, models, workspace.scoring_rejects).run(now)
 
 
 def screen_feeds(feeds: Source, store: Store) -> DataFrame:
     """Quarantine what the tables, as they are, would refuse of the three feeds, and load nothing."""
-    refused = (refused_messages(_judge(store, feed, feeds.read(feed.messages)), feed) for feed in FEEDS)
     with Scratch(store.spark) as work:
+        refused = (refused_messages(_judge(store, feed, feeds.read(feed.messages), work), feed) for feed in FEEDS)
         store.table(QUARANTINE).merge(work.keep(reduce(DataFrame.union, refused)))
     return store.read(QUARANTINE)
 
@@ -104,7 +111,7 @@ def rows_from_feed(store: Store, feed: Feed) -> DataFrame:
     return (table.read() if added is None else added).where("message_id IS NOT NULL").select(feed.target.columns)
 
 
-def _judge(store: Store, feed: Feed, messages: DataFrame) -> DataFrame:
+def _judge(store: Store, feed: Feed, messages: DataFrame, work: Scratch) -> DataFrame:
     if feed.adds_rows_only:
-        return judge_messages(messages, feed, store.read(feed.tracked), store.read(feed.parent))
+        return judge_messages(messages, feed, store.read(feed.tracked), store.read(feed.parent), work)
     return parse_messages(messages, feed).selectExpr("*", "fault IS NULL AS is_new")

@@ -8,6 +8,7 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lendscope.concurrency import run_together
 from lendscope.domain import ALL_FEATURES, DEFAULT_MODEL_VERSION, FeatureSet
@@ -31,6 +32,18 @@ from lendscope.schemas import BOOK_TABLES
 from lendscope.sources.base import Source
 from lendscope.sources.scratch import Scratch
 
+_HEADLINES = """
+    model_version string,
+    validation_mode string,
+    dataset_summary struct<total_rows bigint, valid_rows bigint, rejected_rows bigint>,
+    decision_threshold double,
+    risk_band_thresholds struct<low_max double, medium_max double, high_max double>,
+    metrics struct<
+        roc_auc double, average_precision double, brier_score double,
+        balanced_accuracy double, f1 double, precision double, recall double
+    >
+"""
+
 
 def train(
     source: Source,
@@ -68,7 +81,7 @@ def train_on_dataset(
         training, _ = run_together(
             spark, prepare, lambda: workspace.training_rejects.replace(rejected_rows(checked), keep_if_empty=False)
         )
-        predictions, final_fit = cross_validate(training, with_final_fit=True)
+        predictions, final_fit = cross_validate(training)
         evaluation = evaluate(work.keep(predictions))
 
     details = {
@@ -86,5 +99,13 @@ def train_on_dataset(
         "risk_band_thresholds": evaluation.cut_points._asdict(),
         "feature_columns": features.columns,
     }
-    workspace.models.publish(Bundle(final_fit.to_model(), model_version, evaluation.cut_points, details), report)
+    bundle = Bundle(training.model_of(final_fit), model_version, evaluation.cut_points, details)
+    workspace.models.publish(bundle, report)
     return workspace.models.report()
+
+
+def report_headlines(workspace: Workspace) -> DataFrame:
+    """The main figures of the current training report as one row, read from the saved file."""
+    report = workspace.spark.read.json(workspace.models.report_path(), _HEADLINES, multiLine=True)
+    nested = {field.name for field in report.schema if isinstance(field.dataType, StructType)}
+    return report.select(*(f"{name}.*" if name in nested else name for name in report.columns))

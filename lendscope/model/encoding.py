@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import ALL_FEATURES, LABEL, NUMERIC_FEATURES, FeatureSet
 from lendscope.model.categories import ROW_BYTES, CategoryTable
 from lendscope.operators.ordered import numbered
-from lendscope.sources.scratch import keep
 
 
 class Scale(NamedTuple):
@@ -25,18 +26,45 @@ class Scale(NamedTuple):
         return f"({column} - {self.center}D) / {self.spread}D"
 
 
-def learn_scales(loans: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> dict[str, Scale]:
-    """Each feature's mean and population deviation. A constant feature gets spread 1, and so becomes exactly 0."""
-    scales = (
-        f"""if(
-            min({name}) < max({name}),
-            array(avg(double({name})), stddev_pop({name})),
-            array(coalesce(double(min({name})), 0D), 1D)
-        )"""
-        for name in features
+class Moments(NamedTuple):
+    """One feature over one group of loans, in a form that can be pooled with other groups."""
+
+    loans: int
+    mean: float
+    variance: float
+    lowest: float
+    highest: float
+
+
+def moments_by(loans: DataFrame, features: Sequence[str], group: str) -> dict[Any, list[Moments]]:
+    """The moments of each feature for each value of ``group``, a SQL expression that takes only a few values."""
+    moments = (
+        F.expr(f"struct(count(*), avg({value}), var_pop({value}), min({value}), max({value}))")
+        for value in (f"double({name})" for name in features)
     )
-    learned = loans.selectExpr("count(*)", *scales).first()[1:]
-    return {name: Scale(*scale) for name, scale in zip(features, learned)}
+    rows = loans.groupBy(F.expr(group)).agg(F.expr("count(*)"), *moments).collect()
+    return {row[0]: [Moments(*values) for values in row[2:]] for row in rows}
+
+
+def pooled_scales(groups: Sequence[Sequence[Moments]]) -> list[Scale]:
+    """Each feature's mean and population deviation over the groups together.
+
+    A constant feature gets spread 1, and so becomes exactly 0.
+    """
+    scales = []
+    for parts in zip(*groups):
+        loans, means, variances, lowest, highest = np.array(parts).T
+        mean = np.average(means, weights=loans)
+        deviation = math.sqrt(np.average(variances + (means - mean) ** 2, weights=loans))
+        varies = lowest.min() < highest.max() and deviation > 0
+        scales.append(Scale(float(mean), deviation) if varies else Scale(float(lowest.min()), 1.0))
+    return scales
+
+
+def learn_scales(loans: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> dict[str, Scale]:
+    """The scale of each feature over all loans. Without loans, values are left as they are."""
+    scales = pooled_scales(list(moments_by(loans, features, "true").values()))
+    return dict(zip(features, scales or [Scale(0.0, 1.0)] * len(features)))
 
 
 def standardize(loans: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
@@ -81,7 +109,7 @@ class Vocabulary:
 
     @classmethod
     def learn(cls, loans: DataFrame, features: FeatureSet = ALL_FEATURES) -> Vocabulary:
-        rows = keep(category_positions(loans, features))
+        rows = category_positions(loans, features)
         per_feature = rows.groupBy("feature").agg(
             F.expr("min(position) AS first"), F.expr("max(position) AS last"), F.expr(f"sum({ROW_BYTES}) AS size")
         )

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.classification import ProbabilisticClassifier as Classifier
+from pyspark.ml.classification import (
+    Classifier,
+    DecisionTreeClassifier,
+    GBTClassifier,
+    ProbabilisticClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lendscope.concurrency import run_together
 from lendscope.domain import ALL_FEATURES, LABEL, FeatureSet
-from lendscope.model.fitting import INPUT, WEIGHT, TrainingSet, category_levels, class_weights, with_probability
+from lendscope.model.derivatives import LEADING_COLUMNS
+from lendscope.model.fitting import TrainingSet, cross_validate
 from lendscope.model.folds import SHUFFLE_SEED
 from lendscope.operators.decisions import best_thresholds
 from lendscope.operators.ranking import ranking_metrics
@@ -28,6 +36,11 @@ CHALLENGERS: Mapping[str, Callable[..., Classifier]] = {
 REQUIRED_GAIN = 0.005
 # Trees split on a category directly up to this many values. Beyond it they see how common the value is.
 MAX_TREE_CATEGORIES = 32
+# Each tree fit caches its own copy of the input, so fits overlap only while a core holds fewer loans than this.
+CACHED_LOANS_PER_CORE = 2_000_000
+
+_INPUT = "model_input"
+_WEIGHT = "class_weight"
 
 
 def compare_families(
@@ -55,25 +68,33 @@ def family_predictions(
     loans: DataFrame, features: FeatureSet, challengers: Mapping[str, Callable[..., Classifier]]
 ) -> DataFrame:
     """Each valid loan's out-of-fold ``prob`` under each family, whose name is the ``model_version``."""
-    training = TrainingSet.prepare(loans, features, folded=True)
-    for_trees = replace(training, rows=keep(_tree_input(training, loans)))
-    folds = list(range(training.balance.folds)) or [None]
+    spark, training = loans.sparkSession, TrainingSet.prepare(loans, features, folded=True)
+    tree_input = keep(_tree_input(training, loans))
+
+    def by_logistic() -> DataFrame:
+        return cross_validate(training)[0].selectExpr(f"'{LOGISTIC}' AS model_version", "*")
 
-    def held_out(rows: DataFrame, fold: int | None) -> DataFrame:
-        return rows if fold is None else rows.where(f"fold = {fold}")
+    def by_challenger(family: str, fold: int | None) -> DataFrame:
+        balance = training.balance.without_fold(fold)
+        weight = f"if({LABEL} = 1, {balance.weight(1)}D, {balance.weight(0)}D) AS {_WEIGHT}"
+        learn_from, apply_to = ("true", "true") if fold is None else (f"fold != {fold}", f"fold = {fold}")
+        classifier = challengers[family](featuresCol=_INPUT, labelCol=LABEL, weightCol=_WEIGHT, seed=SHUFFLE_SEED)
+        fitted = classifier.fit(tree_input.where(learn_from).selectExpr("*", weight))
+        predicted = _with_probability(fitted, tree_input.where(apply_to))
+        return predicted.selectExpr(f"'{family}' AS model_version", *LEADING_COLUMNS, "prob")
 
-    def predict(family: str, fold: int | None) -> DataFrame:
-        if family == LOGISTIC:
-            predicted = training.fit(fold).predict(held_out(training.rows, fold))
-        else:
-            rows, balance = for_trees.split(fold)
-            classifier = challengers[family](featuresCol=INPUT, labelCol=LABEL, weightCol=WEIGHT, seed=SHUFFLE_SEED)
-            fitted = classifier.fit(rows.select(INPUT, LABEL, class_weights(balance)))
-            predicted = with_probability(fitted, held_out(for_trees.rows, fold))
-        return predicted.selectExpr(f"'{family}' AS model_version", "loan_id", LABEL, "fold", "prob")
+    folds = range(training.balance.folds) or [None]
+    fits = [partial(by_challenger, family, fold) for family in challengers for fold in folds]
+    cores = spark.sparkContext.defaultParallelism
+    at_once = min(cores, max(1, cores * CACHED_LOANS_PER_CORE // training.balance.loans))
+    return reduce(DataFrame.union, run_together(spark, by_logistic, *fits, at_once=at_once))
 
-    fits = [partial(predict, family, fold) for family in (*challengers, LOGISTIC) for fold in folds]
-    return reduce(DataFrame.union, training.run_fits(fits))
+
+def _with_probability(fitted: ProbabilisticClassificationModel, rows: DataFrame) -> DataFrame:
+    if getattr(fitted, "hasSummary", False):
+        # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a metric.
+        fitted._java_obj.setSummary(getattr(rows.sparkSession._jvm, "scala.Option").empty())
+    return fitted.transform(rows).withColumn("prob", vector_to_array(F.col("probability"))[1])
 
 
 def _tree_input(training: TrainingSet, loans: DataFrame) -> DataFrame:
@@ -86,6 +107,12 @@ def _tree_input(training: TrainingSet, loans: DataFrame) -> DataFrame:
     wide = [name for name, span in spans.items() if len(span) > MAX_TREE_CATEGORIES]
     narrow = {name: span for name, span in spans.items() if 1 < len(span) <= MAX_TREE_CATEGORIES}
     commonness = vocabulary.table.attach(loans.select("loan_id", *wide), wide, "loans")
+    levels = [
+        F.expr(f"position_{name} - {span.start}").alias(
+            f"level_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(span)}}
+        )
+        for name, span in narrow.items()
+    ]
     inputs = [*vocabulary.features.numeric, *(f"level_{name}" for name in narrow), *(f"loans_{name}" for name in wide)]
-    rows = training.rows.join(commonness, "loan_id").select("*", *category_levels(narrow))
-    return VectorAssembler(inputCols=inputs, outputCol=INPUT).transform(rows).select("loan_id", LABEL, "fold", INPUT)
+    rows = training.rows.join(commonness, "loan_id").select("*", *levels)
+    return VectorAssembler(inputCols=inputs, outputCol=_INPUT).transform(rows).select(*LEADING_COLUMNS, _INPUT)

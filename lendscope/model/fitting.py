@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import Any
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, ProbabilisticClassificationModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.concurrency import run_together
 from lendscope.domain import ALL_FEATURES, LABEL, FeatureSet
+from lendscope.model import newton
 from lendscope.model.categories import CategoryTable
-from lendscope.model.encoding import Scale, Vocabulary, learn_scales
+from lendscope.model.derivatives import LEADING_COLUMNS, Candidate
+from lendscope.model.encoding import Vocabulary, moments_by, pooled_scales
 from lendscope.model.folds import ClassBalance, with_folds
 from lendscope.model.logistic import LogisticModel, NumericTerm
 from lendscope.sources.scratch import keep
 
-MAX_ITERATIONS = 1000
-TOLERANCE = 1e-7
-# Each fit caches its own copy of the input, so fits overlap only while every core holds fewer loans than this.
-CACHED_LOANS_PER_CORE = 2_000_000
+# So many of the commonest category values have a row of their own in the curvature matrix, which bounds its size.
+CURVATURE_ROWS = 768
+# Every task sends a whole set of sums, so small inputs are not split further than this.
+MIN_LOANS_PER_TASK = 50_000
 
-INPUT = "model_input"
-WEIGHT = "class_weight"
+log = logging.getLogger(__name__)
+
+
+class Variant(NamedTuple):
+    """A model to fit: without one fold or on all loans, and on some of the features or on all."""
+
+    held_out: int | None = None
+    features: FeatureSet | None = None
+
+
+class Fit(NamedTuple):
+    features: FeatureSet
+    optimum: Candidate
 
 
 @dataclass(frozen=True)
@@ -37,7 +49,7 @@ class TrainingSet:
     """Valid loans with their categories turned into positions, written down once for any number of fits.
 
     All folds share the vocabulary, and nothing leaks through it: a value that a fit's own loans lack is a column of
-    zeros to that fit, and gets a weight of exactly 0, just like a value without a position.
+    zeros to that fit, so its weight is 0, just as if it had no position.
     """
 
     rows: DataFrame
@@ -51,130 +63,78 @@ class TrainingSet:
         balance, vocabulary = run_together(
             loans.sparkSession, partial(ClassBalance.of, loans), partial(Vocabulary.learn, loans, features)
         )
-        rows = vocabulary.locate(with_folds(loans, balance.folds if folded else 0)).drop(*features.categorical)
-        return cls(keep(rows), vocabulary, balance)
-
-    def split(self, held_out: int | None) -> tuple[DataFrame, ClassBalance]:
-        """The loans to learn from when a fold is held out, and their class sizes."""
-        if held_out is None:
-            return self.rows, self.balance
-        return self.rows.where(f"fold != {held_out}"), self.balance.without_fold(held_out)
-
-    def fit(self, held_out: int | None = None, features: FeatureSet | None = None) -> Fit:
-        """Minimize the class-weighted logistic loss plus half the sum of the squared weights."""
-        features = features or self.vocabulary.features
-        loans, balance = self.split(held_out)
-        scales = learn_scales(loans, features.numeric)
-        spans = {name: self.vocabulary.spans[name] for name in features.categorical}
-        # MLlib averages the loss over the loans, hence the divisor. Its own scaling would penalize other weights.
-        regression = LogisticRegression(
-            featuresCol=INPUT,
-            labelCol=LABEL,
-            weightCol=WEIGHT,
-            regParam=1 / balance.loans,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        fitted = regression.fit(_with_input(loans, scales, spans).select(INPUT, LABEL, class_weights(balance)))
-        return Fit(fitted, scales, spans, self.vocabulary)
-
-    def run_fits(self, fits: Sequence[Callable[[], Any]]) -> list[Any]:
-        """Run fits side by side, as far as the cluster has room for them."""
-        spark = self.rows.sparkSession
-        room = spark.sparkContext.defaultParallelism * CACHED_LOANS_PER_CORE // self.balance.loans
-        return run_together(spark, *fits, at_once=min(max(room, 1), spark.sparkContext.defaultParallelism))
-
-    def predict_fold(self, fold: int) -> DataFrame:
-        """A fold's loans with ``prob`` from a fit on the other folds."""
-        return self.fit(held_out=fold).predict(self.rows.where(f"fold = {fold}"))
-
-
-@dataclass(frozen=True)
-class Fit:
-    """A regression fitted on (part of) a training set, with the scales that it learned."""
-
-    regression: LogisticRegressionModel
-    scales: Mapping[str, Scale]
-    spans: Mapping[str, range]
-    vocabulary: Vocabulary
-
-    def predict(self, rows: DataFrame, name: str = "prob") -> DataFrame:
-        """Rows of the training set with their probability of default."""
-        predicted = with_probability(self.regression, _with_input(rows, self.scales, self.spans), name)
-        return predicted.select(*rows.columns, name)
-
-    def to_model(self) -> LogisticModel:
-        """The same model as terms, for loans outside the training set."""
-        weights = self.regression.coefficients.toArray()
-        numeric = tuple(
-            NumericTerm(name, *scale, float(weight)) for (name, scale), weight in zip(self.scales.items(), weights)
-        )
-        positions = np.concatenate([np.arange(0), *(np.arange(span.start, span.stop) for span in self.spans.values())])
-        known = self.vocabulary.table
-        by_position = known.rows.sparkSession.createDataFrame(
-            pa.table({"position": positions, "weight": weights[len(numeric) :]})
+        located = vocabulary.locate(with_folds(loans, balance.folds if folded else 0))
+        positions = (f"position_{name}" for name in features.categorical)
+        return cls(keep(located.selectExpr(*LEADING_COLUMNS, *features.numeric, *positions)), vocabulary, balance)
+
+    def fit(self, *variants: Variant) -> list[Fit]:
+        """Fit the variants together. Each takes its scales and class weights from its own loans alone."""
+        available = self.vocabulary.features
+        moments, groups = moments_by(self.rows, available.numeric, "fold"), self._curvature_groups()
+        searches = []
+        for held_out, features in variants:
+            scales = pooled_scales([part for fold, part in moments.items() if held_out is None or fold != held_out])
+            centers, spreads = np.array(scales).reshape(-1, 2).T
+            balance = self.balance.without_fold(held_out)
+            class_weights = np.array([balance.weight(0), balance.weight(1)])
+            start = Candidate(held_out, class_weights, centers, spreads, np.zeros(len(groups)))
+            searches.append(newton.Search(start, np.r_[True, self._inputs_of(features or available)], groups))
+        tasks = math.ceil(self.balance.loans / MIN_LOANS_PER_TASK)
+        passes = newton.minimize(self.rows.coalesce(tasks), searches, groups)
+        log.info("Fitted %s model(s) in %s passes over %s loans.", len(variants), passes, self.balance.loans)
+        return [Fit(variant.features or available, search.candidate) for variant, search in zip(variants, searches)]
+
+    def predict(self, fits: Mapping[str, Fit]) -> DataFrame:
+        """Every loan's id, label and fold, and one probability column per named fit."""
+        return newton.predict(self.rows, [fit.optimum for fit in fits.values()]).toDF(*LEADING_COLUMNS, *fits)
+
+    def model_of(self, fit: Fit) -> LogisticModel:
+        """A fit as terms, for loans outside the training set."""
+        optimum, known = fit.optimum, self.vocabulary.table
+        intercept, weights = float(optimum.weights[0]), optimum.weights[1:]
+        terms = zip(self.vocabulary.features.numeric, optimum.centers, optimum.spreads, weights)
+        numeric = tuple(NumericTerm(name, *map(float, rest)) for name, *rest in terms if name in fit.features.numeric)
+        positions = np.flatnonzero(self._inputs_of(fit.features))
+        by_position = self.rows.sparkSession.createDataFrame(
+            pa.table({"position": positions, "weight": weights[positions]})
         )
         categories = known.rows.join(by_position, "position").select("feature", "category", "weight")
-        return LogisticModel(
-            self.regression.intercept, numeric, tuple(self.spans), CategoryTable(categories, known.size_bytes)
-        )
+        return LogisticModel(intercept, numeric, fit.features.categorical, CategoryTable(categories, known.size_bytes))
+
+    def _inputs_of(self, features: FeatureSet) -> np.ndarray:
+        """Which positions of the model input belong to these features."""
+        chosen = np.zeros(self.vocabulary.input_size, dtype=bool)
+        chosen[[self.vocabulary.features.numeric.index(name) for name in features.numeric]] = True
+        for span in (self.vocabulary.spans[name] for name in features.categorical):
+            chosen[span.start : span.stop] = True
+        return chosen
+
+    def _curvature_groups(self) -> np.ndarray:
+        """The row of the intercept and of each input in the curvature matrix. A feature's rarer values share one."""
+        vocabulary = self.vocabulary
+        keys = np.arange(vocabulary.input_size, dtype=float)
+        if sum(map(len, vocabulary.spans.values())) > CURVATURE_ROWS:
+            by_frequency = vocabulary.table.rows.orderBy(F.desc("loans"), "position")
+            common = [row.position for row in by_frequency.select("position").take(CURVATURE_ROWS)]
+            for span in vocabulary.spans.values():
+                keys[span.start : span.stop] = span.stop - 0.5
+            keys[common] = common
+        return np.r_[0, 1 + np.unique(keys, return_inverse=True)[1]]
 
 
 def fit_model(loans: DataFrame, features: FeatureSet = ALL_FEATURES) -> LogisticModel:
     """The model of default, fitted on all of these valid loans."""
-    return TrainingSet.prepare(loans, features).fit().to_model()
+    training = TrainingSet.prepare(loans, features)
+    return training.model_of(*training.fit(Variant()))
 
 
-def cross_validate(training: TrainingSet, *, with_final_fit: bool = False) -> tuple[DataFrame, Fit | None]:
-    """Each loan's ``fold`` and its ``prob`` from a fit that never saw it; and, if asked for, the fit on all loans.
+def cross_validate(training: TrainingSet) -> tuple[DataFrame, Fit]:
+    """Each loan's ``fold`` and its ``prob`` from a fit that never saw it, and the fit on all loans.
 
     Data too small for folds is predicted by the fit on all loans.
     """
-    folds = training.balance.folds
-    fits = [partial(training.predict_fold, fold) for fold in range(folds)]
-    if with_final_fit or not folds:
-        fits.append(training.fit)
-    results = training.run_fits(fits)
-    final = results[folds] if len(results) > folds else None
-    predicted = reduce(DataFrame.union, results[:folds]) if folds else final.predict(training.rows)
-    return predicted.select("loan_id", LABEL, "fold", "prob"), final
-
-
-def class_weights(balance: ClassBalance) -> Column:
-    return F.expr(f"if({LABEL} = 1, {balance.weight(1)}D, {balance.weight(0)}D) AS {WEIGHT}")
-
-
-def with_probability(classifier: ProbabilisticClassificationModel, rows: DataFrame, name: str = "prob") -> DataFrame:
-    """Add the probability of default that a fitted MLlib classifier gives."""
-    if getattr(classifier, "hasSummary", False):
-        # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a metric.
-        classifier._java_obj.setSummary(getattr(rows.sparkSession._jvm, "scala.Option").empty())
-    return classifier.transform(rows).withColumn(name, vector_to_array(F.col("probability"))[1])
-
-
-def category_levels(spans: Mapping[str, range]) -> list[Column]:
-    """``level_<feature>``: a value's number within its own feature, declared to MLlib as a category.
-
-    The declared number of values spares MLlib a pass over the loans, and gives all folds the same width.
-    """
-    return [
-        F.expr(f"position_{name} - {span.start}").alias(
-            f"level_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(span)}}
-        )
-        for name, span in spans.items()
-    ]
-
-
-def _with_input(rows: DataFrame, scales: Mapping[str, Scale], spans: Mapping[str, range]) -> DataFrame:
-    """Add the sparse input vector: the standardized numbers, then one indicator per category value."""
-    numbers = {f"scaled_{name}": F.expr(scale.applied_to(name)) for name, scale in scales.items()}
-    rows = rows.select("*", *category_levels(spans)).withColumns(numbers)
-    indicators = [f"indicators_{name}" for name in spans]
-    if spans:
-        encoder = OneHotEncoder(inputCols=[f"level_{name}" for name in spans], outputCols=indicators, dropLast=False)
-        rows = encoder.fit(rows).transform(rows)
-    assembled = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=INPUT).transform(rows)
-    # The assembler names every indicator in the schema, which would then travel with each task of each iteration.
-    size = len(scales) + sum(map(len, spans.values()))
-    return assembled.drop(*indicators).withMetadata(INPUT, {"ml_attr": {"num_attrs": size}})
+    final, *per_fold = training.fit(Variant(), *(Variant(held_out=fold) for fold in range(training.balance.folds)))
+    if not per_fold:
+        return training.predict({"prob": final}), final
+    fits = {f"without_fold_{fold}": fit for fold, fit in enumerate(per_fold)}
+    return training.predict(fits).selectExpr(*LEADING_COLUMNS, f"array({', '.join(fits)})[fold] AS prob"), final

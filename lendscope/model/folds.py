@@ -54,8 +54,10 @@ class ClassBalance:
     def validation_mode(self) -> str:
         return CROSS_VALIDATION if self.folds else IN_SAMPLE
 
-    def without_fold(self, fold: int) -> ClassBalance:
+    def without_fold(self, fold: int | None) -> ClassBalance:
         """The sizes that are left when one of the folds, as ``with_folds`` deals them, is held out."""
+        if fold is None:
+            return self
         return ClassBalance(tuple(size - len(range(fold, size, self.folds)) for size in self.sizes))
 
 

@@ -53,11 +53,11 @@ class LogisticModel:
         )
 
     def explain(self, loans: DataFrame) -> DataFrame:
-        """Add ``contributions``: a ``(feature, contribution)`` per feature. With the intercept they are the log-odds."""
+        """Add ``contribution_<feature>`` for each feature. With the intercept they add up to the log-odds."""
         weights = self._weight_columns()
-        pairs = (f"struct('{name}' AS feature, {term} AS contribution)" for name, term in self._terms(weights).items())
+        contributions = {f"contribution_{name}": F.expr(term) for name, term in self._terms(weights).items()}
         weighted = self.categories.attach(loans, self.categorical, "weight")
-        return weighted.withColumn("contributions", F.expr(f"array({', '.join(pairs)})")).drop(*weights.values())
+        return weighted.withColumns(contributions).drop(*weights.values())
 
     def terms(self) -> DataFrame:
         """The whole model as rows of ``kind``, ``feature``, ``category``, ``center``, ``spread`` and ``weight``."""

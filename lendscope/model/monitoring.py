@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.domain import LABEL, REASONS, RISK_BANDS
 from lendscope.functions.bands import risk_band
+from lendscope.functions.text import sql_strings
 from lendscope.model.bundle import Bundle
 from lendscope.model.encoding import category_counts
 from lendscope.model.logistic import LogisticModel
@@ -61,11 +62,21 @@ def feature_drift(loans: DataFrame, model: LogisticModel) -> DataFrame:
 
 def leading_factors(loans: DataFrame, model: LogisticModel, count: int = LEADING_FACTORS) -> DataFrame:
     """Per loan: the features that push its probability up most, the first by name on a tie. Nothing is shuffled."""
-    ranked = "sort_array(transform(contributions, factor -> struct(-factor.contribution AS rank, factor AS factor)))"
-    return (
-        model.explain(loans)
-        .selectExpr("loan_id", f"posexplode(slice({ranked}, 1, {count}).factor) AS (index, factor)")
-        .selectExpr("loan_id", "index + 1 AS position", "factor.feature", "factor.contribution")
+    names = sorted(model.features.columns)
+    # Sorting plain doubles is many times faster than sorting pairs, so names are found afterwards by their values.
+    # Subtracting from zero reverses the order and leaves no negative zero behind.
+    ranks = f"array({', '.join(f'coalesce(0D - contribution_{name}, 0D)' for name in names)})"
+    rows = model.explain(loans).selectExpr("loan_id", f"{ranks} AS ranks").selectExpr("*", "sort_array(ranks) AS sorted")
+    places = [f"place_{index}" for index in range(min(count, len(names)))]
+    for index, place in enumerate(places):
+        taken = f"if(sorted[{index}] = sorted[{index - 1}], {places[index - 1]}, 0)" if index else "0"
+        rest = f"slice(ranks, {taken} + 1, {len(names)})"
+        rows = rows.selectExpr("*", f"int({taken} + array_position({rest}, sorted[{index}])) AS {place}")
+    return rows.selectExpr("loan_id", "sorted", f"posexplode(array({', '.join(places)})) AS (index, place)").selectExpr(
+        "loan_id",
+        "index + 1 AS position",
+        f"element_at(array({sql_strings(names)}), place) AS feature",
+        "0D - sorted[index] AS contribution",
     )
 
 

@@ -119,12 +119,17 @@ class BundleTables:
         if row.numeric_terms is None:
             raise NoModelError(f"Bundle {row.bundle_id} holds no model: it has no terms.")
         numeric = sorted(row.numeric_terms, key=lambda term: NUMERIC_FEATURES.index(term.feature))
-        categories = terms.where(f"bundle_id = {row.bundle_id} AND NOT {_NUMERIC}")
+        # A unique key lets a null category repeat. Every matching term counts, and a loan must still get one score.
+        categories = (
+            terms.where(f"bundle_id = {row.bundle_id} AND NOT {_NUMERIC}")
+            .groupBy("feature", "category")
+            .agg(F.expr("sum(weight) AS weight"))
+        )
         model = LogisticModel(
             row.intercept,
             tuple(NumericTerm(*term) for term in numeric),
             CATEGORICAL_FEATURES,
-            CategoryTable(categories.select("feature", "category", "weight"), row.category_bytes),
+            CategoryTable(categories, row.category_bytes),
         )
         details = {"trained_at": row.trained_at.isoformat(), "decision_threshold": row.decision_threshold}
         return Bundle.with_defaults(model, row.model_version, [row[name] for name in CutPoints._fields], details)

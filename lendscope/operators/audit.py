@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import sql_strings
+from lendscope.operators.ids import repeated_ids
 from lendscope.schemas import TableSpec
 
 
 def constraint_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """One row per constraint with its number of offending rows. Links count only between the tables given."""
-    findings = [_value_findings(spec, rows) for spec, rows in tables.items()]
-    return reduce(DataFrame.union, findings, _key_findings(tables)).selectExpr("inline(findings)")
+    by_name = {spec.name: rows for spec, rows in tables.items()}
+    findings = []
+    for spec, rows in tables.items():
+        findings += [_value_findings(spec, rows), _unique_finding(spec, rows)]
+        links = (field for field in spec.fields if field.parent in by_name)
+        findings += [_link_finding(spec, link.name, rows, by_name[link.parent]) for link in links]
+    return reduce(DataFrame.union, findings).selectExpr("inline(findings)")
 
 
 def _finding(table: str, column: str, rule: str, violations: str) -> str:
@@ -38,29 +44,14 @@ def _value_findings(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({', '.join(findings)}) AS findings")
 
 
-def _key_findings(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Check all keys and links with one shuffle and no join.
+def _unique_finding(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    (key,) = spec.key
+    finding = _finding(spec.name, key, "unique", "coalesce(sum(copies), 0L)")
+    return repeated_ids(rows, key).selectExpr(f"array({finding}) AS findings")
 
-    Every id is counted under the table that it belongs to: once as that table's own key, and once per column that
-    points there. An id owned twice is not unique, and one that is pointed to but not owned is a broken link.
-    """
-    names = {spec.name for spec in tables}
-    mentions, counters, findings = [], ["owned"], []
-    for spec, rows in tables.items():
-        (key,) = spec.key
-        mentions.append(rows.selectExpr(f"'{spec.name}' AS home", f"{key} AS id", "1 AS owned"))
-        repeats = f"coalesce(sum(owned) FILTER (WHERE home = '{spec.name}' AND owned > 1), 0L)"
-        findings.append(_finding(spec.name, key, "unique", repeats))
-        for link in (field for field in spec.fields if field.parent in names):
-            counter = f"{spec.name}_{link.name}"
-            counters.append(counter)
-            mentions.append(rows.selectExpr(f"'{link.parent}' AS home", f"{link.name} AS id", f"1 AS {counter}"))
-            orphans = f"coalesce(sum({counter}) FILTER (WHERE owned IS NULL), 0L)"
-            findings.append(_finding(spec.name, link.name, "foreign_key", orphans))
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), mentions)
-        .where("id IS NOT NULL")
-        .groupBy("home", "id")
-        .agg(*(F.expr(f"sum({counter}) AS {counter}") for counter in counters))
-        .selectExpr(f"array({', '.join(findings)}) AS findings")
-    )
+
+def _link_finding(spec: TableSpec, link: str, rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """Rows are counted per parent id before the join, so a parent with most of the rows is one row to it."""
+    per_parent = rows.where(f"{link} IS NOT NULL").groupBy(link).agg(F.expr("count(*) AS children"))
+    finding = _finding(spec.name, link, "foreign_key", "coalesce(sum(children), 0L)")
+    return per_parent.join(parents, link, "left_anti").selectExpr(f"array({finding}) AS findings")

@@ -119,7 +119,7 @@ def _cut_profile(predictions: DataFrame) -> DataFrame:
     ]
     quartile_marks, candidate_marks = marks[: len(QUARTILE_PERCENTS)], marks[len(QUARTILE_PERCENTS) :]
     return (
-        lookup(predictions, measured(cuts), "model_version")
+        lookup(predictions, measured(cuts, like=predictions), "model_version")
         .groupBy("model_version")
         .agg(
             F.expr("count(*) AS loans"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.joins import lookup, narrowed
 from lendscope.operators.repayments import with_repayment_figures
-from lendscope.schemas import BOOK_TABLES, MODEL_DATASET, TableSpec
+from lendscope.schemas import BOOK_TABLES, CUSTOMERS, MODEL_DATASET, REPAYMENTS, TableSpec
 from lendscope.sources.base import Source
 
 # Only a loan written off counts as a default; active loans and unknown statuses count as sound.
@@ -29,6 +29,12 @@ class Book:
     def read(cls, source: Source) -> Book:
         return cls(*(source.read(spec) for spec in BOOK_TABLES))
 
+    @classmethod
+    def around(cls, loans: DataFrame, source: Source) -> Book:
+        """A book of just these loans. If they are few, the other tables are cut down to them as they are scanned."""
+        customers = narrowed(source.read(CUSTOMERS), loans, "customer_id")
+        return cls(customers, loans, narrowed(source.read(REPAYMENTS), loans, "loan_id"))
+
 
 def with_borrower(loans: DataFrame, customers: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Each loan with its borrower's columns and ``full_name``. Loans without a known borrower drop out."""
@@ -42,8 +48,7 @@ def model_dataset(book: Book, spec: TableSpec = MODEL_DATASET) -> DataFrame:
     Instalments are rolled up before any join, and the wide borrower columns come last so that they are shuffled once.
     """
     loans = with_repayment_figures(book.loans, book.repayments)
-    customers = narrowed(book.customers, book.loans, "customer_id")
-    rows = with_borrower(loans, customers, keys_like=book.loans)
+    rows = with_borrower(loans, book.customers, keys_like=book.loans)
     return rows.withColumn("default_flag", F.expr(DEFAULT_FLAG)).select(spec.columns)
 
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, IntegralType, StringType
 
 from lendscope.domain import CATEGORICAL_FEATURES, LOAN_NUMBERS, REPAYMENT_FIGURES
 from lendscope.functions.parsing import finite, lenient_date, lenient_number
@@ -31,10 +31,14 @@ def coerce_inputs(rows: DataFrame, date_formats: Sequence[str] = ()) -> DataFram
     schema = rows.schema
     require_columns(schema.names, INPUT_COLUMNS)
     text = {field.name for field in schema if isinstance(field.dataType, StringType)}
+    always_finite = {field.name for field in schema if isinstance(field.dataType, (IntegralType, DecimalType))}
 
     def number(name: str) -> Column:
-        value = lenient_number(name) if name in text else F.expr(f"nanvl(try_cast({name} AS double), NULL)")
-        return F.coalesce(value, F.lit(0.0)) if name in REPAYMENT_FIGURES else value
+        if name in text:
+            value = lenient_number(name)
+        else:
+            value = F.expr(f"double({name})" if name in always_finite else f"nanvl(double({name}), NULL)")
+        return F.zeroifnull(value) if name in REPAYMENT_FIGURES else value
 
     if "date_of_birth" in text:
         born = lenient_date("date_of_birth", date_formats)
@@ -47,7 +51,7 @@ def coerce_inputs(rows: DataFrame, date_formats: Sequence[str] = ()) -> DataFram
             **{name: strip(name) for name in CATEGORICAL_FEATURES},
         }
     )
-    return typed.withColumns({name: finite(name) for name in RAW_NUMBERS})
+    return typed.withColumns({name: finite(name) for name in RAW_NUMBERS if name not in always_finite})
 
 
 def with_features(rows: DataFrame, as_of: date, date_formats: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from lendscope.functions.clock import time_literal
 from lendscope.functions.parsing import json_object, strict_value
 from lendscope.functions.planning import evaluated_once
-from lendscope.operators.joins import lookup, narrowed
+from lendscope.operators.ids import flag_known
+from lendscope.operators.joins import measured, narrowed
 from lendscope.schemas import (
     BIGINT,
     CUSTOMER_FEED,
@@ -26,6 +27,7 @@ from lendscope.schemas import (
     Field,
     TableSpec,
 )
+from lendscope.sources.scratch import Scratch
 
 # Why a message is refused; the first of these that applies is given.
 MALFORMED = "malformed"
@@ -122,31 +124,29 @@ def parse_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     return judged.drop("is_object", *(f"text_{field.name}" for field in fields))
 
 
-def judge_messages(messages: DataFrame, feed: Feed, stored: DataFrame, parents: DataFrame) -> DataFrame:
+def judge_messages(
+    messages: DataFrame, feed: Feed, stored: DataFrame, parents: DataFrame, work: Scratch | None = None
+) -> DataFrame:
     """``parse_messages`` for a feed of new rows, with the faults that depend on the tables too, and ``is_new``.
 
     A key goes to the faultless message with the lowest id unless it is stored already. The message that a stored row
     came from is neither new nor at fault when it is seen again.
     """
     (key,), (link,) = feed.target.key, feed.parent.key
-    known = narrowed(parents.selectExpr(link, "true AS has_parent"), messages, link)
-    orphan = f"if({link} IS NOT NULL AND has_parent IS NULL, '{UNKNOWN_PARENT}', NULL)"
-    linked = (
-        lookup(parse_messages(messages, feed), known, link, "left", spread_by=["message_id"], keys_like=messages)
-        .withColumn("fault", F.expr(f"coalesce(fault, {orphan})"))
-        .drop("has_parent")
-    )
-    claims = linked.groupBy(key).agg(F.expr("min(message_id) FILTER (WHERE fault IS NULL) AS first_id"))
-    holders = narrowed(stored.selectExpr(key, "message_id AS stored_id", "true AS is_stored"), messages, key)
-    owners = claims.join(holders, key, "left").selectExpr(
-        "if(is_stored, stored_id, first_id) AS message_id", "is_stored IS NULL AS is_new"
-    )
-    return linked.join(owners, "message_id", "left").withColumns(
+    parsed = measured(parse_messages(messages, feed), work, like=messages)
+    linked = flag_known(parsed, link, parents, "has_parent", messages, work)
+    orphan = f"if({link} IS NOT NULL AND NOT has_parent, '{UNKNOWN_PARENT}', NULL)"
+    linked = linked.withColumn("fault", F.expr(f"coalesce(fault, {orphan})"))
+
+    claims = linked.groupBy(key).agg(F.expr("min(message_id) FILTER (WHERE fault IS NULL) AS message_id"))
+    winners = flag_known(claims, key, stored, "is_taken", messages, work).selectExpr("message_id", "NOT is_taken AS is_new")
+    judged = flag_known(linked, "message_id", stored, "is_loaded", messages, work).join(winners, "message_id", "left")
+    return judged.withColumns(
         {
-            "fault": F.expr(f"coalesce(fault, if(is_new IS NULL, '{DUPLICATE_KEY}', NULL))"),
+            "fault": F.expr(f"if(is_new OR is_loaded, NULL, coalesce(fault, '{DUPLICATE_KEY}'))"),
             "is_new": F.expr("is_new IS TRUE"),
         }
-    )
+    ).drop("has_parent", "is_loaded")
 
 
 def new_rows(judged: DataFrame, feed: Feed, now: datetime) -> DataFrame:

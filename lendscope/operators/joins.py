@@ -28,13 +28,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def measured(rows: DataFrame, work: Scratch | None = None) -> DataFrame:
-    """The same rows, written out first unless they are already known to be small.
+def measured(rows: DataFrame, work: Scratch | None = None, like: DataFrame | None = None) -> DataFrame:
+    """The same rows, written out first unless they, or the frame ``like`` that is as large, are known to be small.
 
-    The optimizer takes an aggregate to be about as large as its input, and would shuffle the other side of a join
-    before it finds out that only a few rows are left.
+    The optimizer takes an aggregate or a filter to be about as large as its input, and would shuffle the other side of
+    a join before it finds out that only a few rows are left. Written rows have a true size and are computed only once.
     """
-    return rows if fits_broadcast(rows) else (work or Scratch(rows.sparkSession)).keep(rows)
+    if fits_broadcast(rows if like is None else like):
+        return rows
+    return (work or Scratch(rows.sparkSession)).keep(rows)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -61,8 +63,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` that has each key once.
 
-    A table within the broadcast threshold is broadcast by Spark. Beyond it, the rows of each hot key are dealt over
-    many tasks and the table's row for that key is copied to each of them.
+    If either side is within the broadcast threshold, this is a plain join. Beyond it, the rows of each hot key are
+    dealt over many tasks and the table's row for that key is copied to each of them.
 
     ``spread_by`` names columns that tell the rows of one key apart; by default all columns do. ``keys_like`` is a
     frame that is cheaper to scan than ``rows`` and has the same hot keys.
@@ -72,10 +74,11 @@ def lookup(
     table_key = f"table_{key}"
     table = table.withColumnRenamed(key, table_key)
     same_key = f"{key} {'<=>' if nulls_match else '='} {table_key}"
-    if fits_broadcast(table):
+    keys = rows if keys_like is None else keys_like
+    if fits_broadcast(keys) or fits_broadcast(table):
         return rows.join(table, F.expr(same_key), how).drop(table_key)
 
-    hot = _hot_key_hashes(rows if keys_like is None else keys_like, key)
+    hot = _hot_key_hashes(keys, key)
     salts = min(shuffle_partitions(rows.sparkSession) * 4, MAX_SALTS)
     spread_by = spread_by or [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
     row_salt = F.when(_is_among(key, hot), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)

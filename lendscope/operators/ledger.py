@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import REASON_SEPARATOR, REASONS
 from lendscope.functions.clock import time_literal
 from lendscope.functions.parsing import bare_nan_as_null, json_object
-from lendscope.functions.text import strip
+from lendscope.functions.text import strip_sql
 from lendscope.operators.dataset import with_borrower
 from lendscope.operators.joins import lookup, narrowed
 from lendscope.operators.ordered import numbered
@@ -74,9 +74,9 @@ def with_outcomes(loans: DataFrame, scores: DataFrame, ledger: DataFrame) -> Dat
 
 def reason_breakdown(ledger: DataFrame) -> DataFrame:
     """Per single reason, numbered in code point order: how often it is given, for how many loans, and since when."""
-    pieces = F.array_remove(F.transform(F.split(REASONS, REASON_SEPARATOR), strip), "")
+    pieces = f"array_remove(transform(split({REASONS}, '{REASON_SEPARATOR}'), piece -> {strip_sql('piece')}), '')"
     counts = (
-        ledger.select("created_at", pieces.alias("pieces"))
+        ledger.selectExpr("created_at", f"{pieces} AS pieces")
         .selectExpr("*", "explode(array_distinct(pieces)) AS reason")
         .groupBy("reason")
         .agg(
@@ -91,14 +91,10 @@ def reason_breakdown(ledger: DataFrame) -> DataFrame:
 def snapshot_changes(ledger: DataFrame, loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Per entry: whether its loan is gone, its snapshot unreadable, or which watched fields were edited since."""
     rejected_loans = loans.join(ledger.select("loan_id"), "loan_id", "left_semi")
-    current = with_borrower(rejected_loans, customers, keys_like=loans).select(
-        "loan_id", _watched({name: F.col(name) for name in WATCHED_FIELDS}).alias("now")
-    )
+    current = with_borrower(rejected_loans, customers, keys_like=loans).selectExpr("loan_id", f"{_watched('')} AS now")
     # Snapshots are cut down to the watched fields before the join, so the long texts are never shuffled.
-    members = F.col("members")
-    recorded = ledger.select("loan_id", json_object(bare_nan_as_null("snapshot_payload")).alias("members")).select(
-        "loan_id", F.when(members.isNotNull(), _watched({name: members[name] for name in WATCHED_FIELDS})).alias("was")
-    )
+    parsed = ledger.select("loan_id", json_object(bare_nan_as_null("snapshot_payload")).alias("members"))
+    recorded = parsed.selectExpr("loan_id", f"if(members IS NULL, NULL, {_watched('members.')}) AS was")
     edited = ", ".join(f"if(was.{name} <=> now.{name}, NULL, '{name}')" for name in WATCHED_FIELDS)
     finding = """CASE
         WHEN now IS NULL THEN 'gone' WHEN was IS NULL THEN 'unreadable' WHEN was = now THEN 'unchanged' ELSE 'changed'
@@ -110,9 +106,11 @@ def snapshot_changes(ledger: DataFrame, loans: DataFrame, customers: DataFrame)
     )
 
 
-def _watched(values: dict[str, Column]) -> Column:
-    comparable = (strip(value) if name in _WATCHED_TEXT else value.try_cast("double") for name, value in values.items())
-    return F.struct(*(value.alias(name) for name, value in zip(values, comparable)))
+def _watched(prefix: str) -> str:
+    """The watched fields in the form in which they are compared: text trimmed, numbers as doubles."""
+    values = {name: f"try_cast({prefix}{name} AS double)" for name in WATCHED_FIELDS}
+    values |= {name: strip_sql(f"{prefix}{name}") for name in _WATCHED_TEXT}
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"
 
 
 def coverage(loans: DataFrame, customers: DataFrame, scores: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -45,11 +45,6 @@ def sliced_by_hash(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(SLICE, F.shiftright(column, 64 - bits))
 
 
-def sliced_by_sorting(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add a slice that rises with any order. Range borders differ from run to run, so the result is written down."""
-    return keep(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
 def running_totals(
     sliced: DataFrame,
     groups: Sequence[str],
@@ -83,6 +78,17 @@ def running_totals(
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """Add an integer column that counts up from ``first`` in the given order."""
-    counted = running_totals(sliced_by_sorting(rows, order), [], order, {"rows": "1"})
-    return counted.selectExpr(*rows.columns, f"int(running_rows + {first - 1}) AS {name}")
+    """Add an integer column that counts up from ``first`` in any order.
+
+    Here the slices are the partitions of Spark's own distributed sort. Their borders differ from run to run, so the
+    sorted rows are written down before the slices are counted.
+    """
+    ordered = keep(
+        rows.orderBy(*order).selectExpr("*", f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() AS serial")
+    )
+    shifts, start = [], first
+    for number, first_serial, size in sorted(ordered.groupBy(SLICE).agg(F.min("serial"), F.count("*")).collect()):
+        shifts += [start - first_serial] * (number + 1 - len(shifts))
+        start += size
+    shift = f"array({', '.join(f'{value}L' for value in shifts or [0])})[{SLICE}]"
+    return ordered.selectExpr(*rows.columns, f"int(serial + {shift}) AS {name}")

@@ -41,7 +41,7 @@ def exact_quantiles(predictions: DataFrame, percents: Sequence[int]) -> DataFram
     )
     earlier_values = f"OVER (PARTITION BY model_version, {SLICE} ORDER BY prob ROWS UNBOUNDED PRECEDING)"
     ranked_values = (
-        sliced.join(measured(wanted_slices), ["model_version", SLICE])
+        sliced.join(measured(wanted_slices, like=predictions), ["model_version", SLICE])
         .groupBy("model_version", SLICE, "slice_start", "loans", "prob")
         .agg(F.expr("count(*) AS size"))
         .withColumn("start", F.expr(f"slice_start + sum(size) {earlier_values} - size"))

@@ -47,8 +47,7 @@ def figures_from_totals(totals: DataFrame) -> DataFrame:
 
 def with_repayment_figures(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     """Each loan with the totals and figures of all its instalments, whatever their dates."""
-    relevant = narrowed(repayments.select("loan_id", "days_late", "status"), loans, "loan_id")
-    return figures_from_totals(loans.join(repayment_totals(relevant), "loan_id", "left"))
+    return figures_from_totals(loans.join(repayment_totals(repayments), "loan_id", "left"))
 
 
 def with_added_repayments(loans: DataFrame, added: DataFrame) -> DataFrame:

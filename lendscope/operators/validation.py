@@ -17,6 +17,7 @@ from lendscope.operators.dataset import Book, model_dataset
 from lendscope.operators.features import INPUT_COLUMNS, with_features
 from lendscope.operators.joins import lookup, measured
 from lendscope.schemas import require_columns
+from lendscope.sources.scratch import Scratch
 
 REPEATED = "loan_id_is_repeated"
 
@@ -64,13 +65,18 @@ class ValidationSummary:
     rejection_breakdown: dict[str, int]
 
 
-def validate(rows: DataFrame, rules: Sequence[Rule], as_of: date, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Every row with its features and ``rejection_reasons``, which is null for a valid row. Extra columns stay."""
+def validate(
+    rows: DataFrame, rules: Sequence[Rule], as_of: date, date_formats: Sequence[str] = (), work: Scratch | None = None
+) -> DataFrame:
+    """Every row with its features and ``rejection_reasons``, which is null for a valid row. Extra columns stay.
+
+    A missing column is an error, but for ``date_of_birth``: without it, every row is rejected for lack of one.
+    """
     label = [LABEL] if LABEL_RULE in rules else []
     require_columns(rows.columns, ["loan_id", "customer_id", *INPUT_COLUMNS, *label])
     featured = with_features(rows, as_of, date_formats)
     if UNIQUE_ID_RULE in rules:
-        featured = flag_repeated_ids(featured)
+        featured = flag_repeated_ids(featured, work)
     return featured.withColumn(REASONS, evaluated_once(reasons(rules))).drop(REPEATED)
 
 
@@ -93,10 +99,10 @@ def reasons(rules: Sequence[Rule]) -> Column:
     return F.expr(f"nullif(concat_ws('{REASON_SEPARATOR}', {messages}), '')")
 
 
-def flag_repeated_ids(rows: DataFrame) -> DataFrame:
+def flag_repeated_ids(rows: DataFrame, work: Scratch | None = None) -> DataFrame:
     """Mark every copy of a loan id that occurs more than once, the first included. Missing ids equal each other."""
     repeated = rows.groupBy("loan_id").agg(F.expr(f"count(*) > 1 AS {REPEATED}")).where(REPEATED)
-    flagged = lookup(rows, measured(repeated), "loan_id", "left", nulls_match=True)
+    flagged = lookup(rows, measured(repeated, work), "loan_id", "left", nulls_match=True)
     return flagged.withColumn(REPEATED, F.expr(f"{REPEATED} IS NOT NULL"))
 
 

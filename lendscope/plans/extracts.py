@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.concurrency import run_together
 from lendscope.domain import ALL_FEATURES, LABEL, REASONS
+from lendscope.jobs.training import report_headlines, train_on_dataset
+from lendscope.jobs.workspace import Workspace
 from lendscope.model.bundle import SCORE_COLUMNS, score_frame
 from lendscope.model.encoding import Vocabulary, encode, learn_scales
 from lendscope.operators.features import INPUT_COLUMNS, coerce_inputs
 from lendscope.operators.quality import repeated_loan_ids, summary_by
-from lendscope.operators.validation import SCORING_RULES, TRAINING_RULES, valid_rows, validate
+from lendscope.operators.validation import SCORING_RULES, TRAINING_RULES, valid_rows, validate, validation_counts
 from lendscope.plans.inputs import BOOKS_CLOSED, current_bundle, table, valid_book
 from lendscope.schemas import EXTRACTS
 from lendscope.sources.scratch import Scratch
@@ -45,6 +47,21 @@ def score_supplied_frame(spark: SparkSession, data_dir: str, now: datetime = BOO
     return result.rows.select("extract_row_id", "loan_id", "customer_id", *SCORE_COLUMNS, REASONS)
 
 
+def supplied_rejection_breakdown(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
+    """Why lines get no score: the lines with each reason, beside the totals of the whole dataset."""
+    counts = validation_counts(validate(table(spark, data_dir, EXTRACTS), SCORING_RULES, now))
+    return counts.selectExpr("inline(breakdown)", "total_rows", "valid_rows", "rejected_rows")
+
+
+def train_on_supplied_rows(
+    spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED, workspace_dir: str | None = None
+) -> DataFrame:
+    """Run the training job on the partners' labelled lines instead of the book, and show its headline figures."""
+    workspace = Workspace(spark, workspace_dir)
+    train_on_dataset(table(spark, data_dir, EXTRACTS), workspace, now=now)
+    return report_headlines(workspace)
+
+
 def encode_supplied_rows(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
     """The model input of every valid line, under the scales and the vocabulary learned from the book."""
     with Scratch(spark) as work:

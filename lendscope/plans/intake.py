@@ -12,7 +12,7 @@ from lendscope.jobs.intake import load_feed, rows_from_feed, run_daily_cycle, sc
 from lendscope.jobs.workspace import Workspace
 from lendscope.operators.dataset import unscored, with_borrower
 from lendscope.operators.feeds import BORROWER_CHANGES, NEW_LOANS, NEW_REPAYMENTS, Feed
-from lendscope.plans.inputs import BOOKS_CLOSED, outcomes_in, pending_in, scorer_in, table, workspace_over
+from lendscope.plans.inputs import BOOKS_CLOSED, bundles, outcomes_in, pending_in, scorer_in, table, workspace_over
 from lendscope.schemas import BOOK_TABLES, CUSTOMERS, LOANS, REPAYMENTS, SCORES
 from lendscope.sources.folder import TableFolder
 from lendscope.streaming.runner import DEFAULT_POLL_SECONDS
@@ -76,7 +76,7 @@ def daily_intake_and_scoring(
     workspace = workspace_over(spark, data_dir, workspace_dir)
     store = workspace.store
     earlier_scores = store.read(SCORES)
-    run_daily_cycle(TableFolder(spark, data_dir), store, scorer_in(workspace, data_dir), now)
+    run_daily_cycle(TableFolder(spark, data_dir), workspace, bundles(spark, data_dir), now)
     loans = store.read(NEW_LOANS.tracked)
     pending = with_borrower(unscored(loans, earlier_scores), store.read(CUSTOMERS), keys_like=loans)
     return outcomes_in(workspace, pending).selectExpr(

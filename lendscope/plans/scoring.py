@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,10 @@ from lendscope.operators import ledger
 from lendscope.operators.dataset import Book, model_dataset, unscored
 from lendscope.operators.joins import measured
 from lendscope.operators.validation import rejected_rows, valid_loans, validate_book
-from lendscope.plans.inputs import BOOKS_CLOSED, book, current_bundle, scorer_in, table, valid_book, workspace_over
+from lendscope.plans.inputs import BOOKS_CLOSED, current_bundle, scorer_in, table, valid_book, workspace_over
 from lendscope.schemas import CUSTOMERS, LEDGER, LOANS, SCORES
 from lendscope.sources.base import literal_rows
+from lendscope.sources.folder import TableFolder
 from lendscope.sources.scratch import Scratch, keep
 
 _PASS_SCHEMA = """
@@ -125,5 +125,5 @@ def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pending_book(spark: SparkSession, data_dir: str) -> Book:
-    whole = book(spark, data_dir)
-    return replace(whole, loans=measured(unscored(whole.loans, table(spark, data_dir, SCORES))))
+    folder = TableFolder(spark, data_dir)
+    return Book.around(measured(unscored(folder.read(LOANS), folder.read(SCORES))), folder)

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.domain import ALL_FEATURES, LABEL, NUMERIC_FEATURES, PERSONAL_TRAITS, FeatureSet
 from lendscope.jobs.export import export_portfolio
 from lendscope.jobs.scoring import Scorer
-from lendscope.jobs.training import train
+from lendscope.jobs.training import report_headlines, train
 from lendscope.jobs.workspace import Workspace
 from lendscope.model.encoding import category_positions, learn_scales, standardize
 from lendscope.model.families import compare_families
-from lendscope.model.fitting import TrainingSet, cross_validate, fit_model
+from lendscope.model.fitting import TrainingSet, Variant, cross_validate, fit_model
 from lendscope.model.folds import ClassBalance, with_folds
 from lendscope.plans.book import training_input
 from lendscope.plans.inputs import BOOKS_CLOSED, valid_book
@@ -26,17 +25,6 @@ from lendscope.sources.scratch import Scratch, keep
 NEWER_LOANS_FROM = date(2024, 1, 1)
 
 _BALANCE_SCHEMA = "default_flag int, loans bigint, class_weight double, validation_mode string, folds int"
-_REPORT_HEADLINES = """
-    model_version string,
-    validation_mode string,
-    dataset_summary struct<total_rows bigint, valid_rows bigint, rejected_rows bigint>,
-    decision_threshold double,
-    risk_band_thresholds struct<low_max double, medium_max double, high_max double>,
-    metrics struct<
-        roc_auc double, average_precision double, brier_score double,
-        balanced_accuracy double, f1 double, precision double, recall double
-    >
-"""
 
 
 def train_and_publish_model(
@@ -45,10 +33,7 @@ def train_and_publish_model(
     """Run the training job, and read its headline figures back from the saved report."""
     workspace = Workspace(spark, workspace_dir)
     train(TableFolder(spark, data_dir), workspace, now=now)
-    report = spark.read.json(workspace.models.report_path(), _REPORT_HEADLINES, multiLine=True)
-    return report.select(
-        "model_version", "validation_mode", "dataset_summary.*", "decision_threshold", "risk_band_thresholds.*", "metrics.*"
-    )
+    return report_headlines(workspace)
 
 
 def train_score_export(
@@ -91,13 +76,15 @@ def category_vocabulary(spark: SparkSession, data_dir: str, now: datetime = BOOK
 
 def fit_default_model(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
     """The terms of the model fitted on all valid loans."""
-    return _training_set(spark, data_dir, now).fit().to_model().terms()
+    training = _training_set(spark, data_dir, now)
+    return training.model_of(*training.fit(Variant())).terms()
 
 
 def in_sample_probabilities(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
     """Every valid loan's probability of default under the model fitted on all of them."""
     training = _training_set(spark, data_dir, now)
-    return training.fit().predict(training.rows).select("loan_id", LABEL, "prob")
+    (fit,) = training.fit(Variant())
+    return training.predict({"prob": fit}).drop("fold")
 
 
 def out_of_fold_probabilities(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
@@ -115,9 +102,8 @@ def train_without_personal_traits(
 ) -> DataFrame:
     """Every valid loan's probability under the full model, and under one that may not use ``traits``."""
     training = _training_set(spark, data_dir, now, features)
-    full, restricted = training.run_fits([training.fit, partial(training.fit, features=features.without(*traits))])
-    predicted = restricted.predict(full.predict(training.rows, "prob_full"), "prob_restricted")
-    return predicted.select("loan_id", LABEL, "prob_full", "prob_restricted")
+    full, restricted = training.fit(Variant(), Variant(features=features.without(*traits)))
+    return training.predict({"prob_full": full, "prob_restricted": restricted}).drop("fold")
 
 
 def out_of_time_probabilities(

@@ -14,6 +14,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The JVM never compiles a method beyond this size, so a wide stage runs faster in separately generated steps.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A scoring pass alone generates more classes than the default cache holds, and a stream repeats it endlessly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state has a row per loan, so it belongs on the executors' disks and not on their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

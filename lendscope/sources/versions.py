@@ -45,7 +45,8 @@ class VersionLog:
         self._replaced: deque[set[str]] = deque()
 
     def new_folder(self) -> str:
-        return self.files.new_name(self.root, "data")
+        """A place for the files of the next version, named so that a listing shows the folders in order."""
+        return self.files.new_name(self.root, f"{self._newest_seen + 1:010d}")
 
     def current(self) -> Version:
         # Numbers have no gaps, so a few probes find the highest without listing a long history.

@@ -1,4 +1,4 @@
-"""Score loans as their files arrive."""
+"""Score loans continuously: as their files arrive, or by polling a source that has no files."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from lendscope.jobs.workspace import Workspace
 from lendscope.operators.dataset import unscored
 from lendscope.operators.ledger import CONTINUOUS_PASS
 from lendscope.schemas import BIGINT, LOANS, SCORES, Field
-from lendscope.streaming.runner import CONTINUOUS, Pace, start_batches, with_heartbeat
+from lendscope.streaming.runner import CONTINUOUS, Pace, heartbeat, start_batches, with_heartbeat
 
 # The loans that have arrived and had no score at the start of the last pass.
 WAITING_LOANS = LOANS.extended(Field("arrived_at", BIGINT)).named("waiting_loans")
@@ -52,6 +52,16 @@ def start_scoring_daemon(
     return start_batches(arrivals, score_batch, workspace.checkpoint("scoring_daemon"), pace)
 
 
+def start_polling(scorer: Scorer, workspace: Workspace, pace: Pace = CONTINUOUS) -> StreamingQuery:
+    """Give the whole source a scoring pass at every poll. This suits a database, which cannot announce new loans."""
+    scorer = replace(scorer, source_script=CONTINUOUS_PASS)
+
+    def score_pending(_: DataFrame, batch_id: int) -> None:
+        log.info("Poll %s: %s", batch_id, scorer.run(pace.clock()))
+
+    return start_batches(heartbeat(workspace.spark), score_pending, workspace.checkpoint("polling"), pace)
+
+
 def _newest_copies(loans: DataFrame) -> DataFrame:
     newest = F.max(F.struct("arrived_at", *LOANS.columns[1:])).alias("loan")
     return loans.where("loan_id IS NOT NULL").groupBy("loan_id").agg(newest).select("loan_id", "loan.*")

@@ -44,7 +44,7 @@ def start_extract_validation(extracts: DataFrame, workspace: Workspace, pace: Pa
         mark = {_BATCH_MARK: batch_id}
         with Scratch(workspace.spark) as work:
             contenders = _with_earlier_copies(lines, seen.read(), work)
-            checked = validate(contenders, TRAINING_RULES, pace.clock())
+            checked = validate(contenders, TRAINING_RULES, pace.clock(), work=work)
             verdicts = work.keep(checked.select("loan_id", "line", "is_earlier", REASONS).where("line IS NOT NULL"))
 
             def update_counts() -> None:

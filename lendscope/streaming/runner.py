@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lendscope.functions.clock import utc_now
@@ -49,13 +49,17 @@ def start_batches(
     return writer.trigger(processingTime=f"{pace.poll_seconds} seconds").start()
 
 
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream without rows or columns that has a batch at every trigger."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().where("false").select()
+
+
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, but with a batch at every trigger even if no file has arrived.
 
     A rejected loan can be mended by a change that the stream does not see, such as a correction in another table.
     """
-    ticks = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return stream.unionByName(ticks.where("false").select(), allowMissingColumns=True)
+    return stream.unionByName(heartbeat(stream.sparkSession), allowMissingColumns=True)
 
 
 def keep_running(start: Callable[[], StreamingQuery], retry_seconds: float = RETRY_SECONDS) -> None:
