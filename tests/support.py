@@ -7,13 +7,26 @@ import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from lendscope.plans.sql import statement
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+@contextmanager
+def stop_at(step: str):
+    """Expect the code in the block to be stopped when it reaches the named function."""
+    with mock.patch(step, side_effect=Stopped), pytest.raises(Stopped):
+        yield
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}
