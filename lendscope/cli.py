@@ -22,14 +22,15 @@ from lendscope.jobs.export import export_portfolio
 from lendscope.jobs.inspection import audit_tables, count_tables, inspect_dataset
 from lendscope.jobs.intake import run_daily_cycle
 from lendscope.jobs.scoring import Scorer
-from lendscope.jobs.training import train
+from lendscope.jobs.training import train, train_on_dataset
 from lendscope.jobs.workspace import Workspace
 from lendscope.model.bundle import SCORE_COLUMNS, BundleSource, score_frame
 from lendscope.model.registry import BundleTables
 from lendscope.operators.feeds import FEEDS
-from lendscope.schemas import BOOK_TABLES, EXTRACTS, LOANS, REPAYMENTS, SCORING_TABLES
+from lendscope.schemas import BOOK_TABLES, EXTRACTS, LOANS, MODEL_DATASET, REPAYMENTS, SCORING_TABLES
 from lendscope.session import build_session
 from lendscope.sources.base import Source, WritableSource
+from lendscope.sources.catalog import Catalog
 from lendscope.sources.database import Database
 from lendscope.sources.folder import FILE_FORMATS, TableFolder
 from lendscope.sources.reports import CSV_READ_OPTIONS, CsvReport
@@ -81,10 +82,13 @@ class Run:
         return Pace(poll_seconds, lambda: self.options.now or utc_now())
 
     def open(self, place: str) -> Source:
-        if not place.startswith("jdbc:"):
-            return self.folder(place)
-        credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-        return Database(self.spark, place, credentials, dict(pair.split("=", 1) for pair in self.options.table))
+        names = dict(self.options.table)
+        if place.startswith("jdbc:"):
+            credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+            return Database(self.spark, place, credentials, names)
+        if place.startswith("catalog:"):
+            return Catalog(self.spark, place.removeprefix("catalog:"), names)
+        return self.folder(place)
 
     def folder(self, place: str) -> TableFolder:
         return TableFolder(self.spark, place, self.options.format)
@@ -107,7 +111,9 @@ def audit(run: Run) -> None:
 
 def adopt(run: Run) -> None:
     """Let the workspace's tables start as those of the source, so that feeds can be loaded into them."""
-    run.workspace.store.adopt(run.source, *BOOK_TABLES, *(SCORING_TABLES if run.options.with_scores else ()))
+    tables = BOOK_TABLES + SCORING_TABLES if run.options.with_scores else BOOK_TABLES
+    run.source.verify(*tables)
+    run.workspace.store.adopt(run.source, *tables)
 
 
 def refresh_dataset(run: Run) -> None:
@@ -118,8 +124,11 @@ def refresh_dataset(run: Run) -> None:
 
 def train_model(run: Run) -> None:
     """Train, evaluate and publish a model."""
-    features = ALL_FEATURES.without(*run.options.without)
-    _print(train(run.source, run.workspace, run.options.model_version, run.now, features))
+    settings = (run.workspace, run.options.model_version, run.now, ALL_FEATURES.without(*run.options.without))
+    if run.options.dataset:
+        _print(train_on_dataset(run.source.read(MODEL_DATASET.named(run.options.dataset)), *settings))
+    else:
+        _print(train(run.source, *settings))
 
 
 def score(run: Run) -> None:
@@ -150,7 +159,8 @@ def export(run: Run) -> None:
 def daily(run: Run) -> None:
     """Load the three feeds into the workspace's book, then score what is pending."""
     run.workspace.store.verify(*BOOK_TABLES)
-    loads, summary = run_daily_cycle(run.open(run.options.inbox), run.workspace, run.models, run.now, retry_orphans=True)
+    feeds = run.open(run.options.inbox)
+    loads, summary = run_daily_cycle(feeds, run.workspace, run.models, run.now, retry_orphans=True)
     _print({**{name: asdict(load) for name, load in loads.items()}, "scoring": asdict(summary)})
 
 
@@ -164,6 +174,7 @@ def daemon(run: Run) -> None:
 
 def live(run: Run) -> None:
     """Load the three feeds into the workspace's book as their files arrive, and score after each batch."""
+    run.workspace.store.verify(*BOOK_TABLES)
     inbox = run.folder(run.options.inbox)
     streams = {feed: inbox.stream(feed.messages) for feed in FEEDS}
     keep_running(lambda: start_feed_scoring(streams, run.workspace, run.models, pace=run.pace))
@@ -185,10 +196,12 @@ def build_parser() -> argparse.ArgumentParser:
     common, source, inbox, models, paced = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--workspace", help="folder for the tables, model and reports that jobs write")
     common.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="format of input files")
-    common.add_argument("--table", action="append", default=[], metavar="USUAL=ACTUAL", help="name of a database table")
+    common.add_argument(
+        "--table", action="append", default=[], nargs=2, metavar=("USUAL", "ACTUAL"), help="rename a source table"
+    )
     common.add_argument("--now", type=datetime.fromisoformat, help="time of the run in UTC (default: the clock)")
     common.add_argument("--master", help="Spark master (default: that of spark-submit)")
-    source.add_argument("--source", help="folder of tables or JDBC URL (default: the workspace's own book)")
+    source.add_argument("--source", help="folder, JDBC URL or catalog:NAMESPACE (default: the workspace's book)")
     inbox.add_argument("--inbox", required=True, help="folder in which the input arrives")
     models.add_argument("--bundles", help="folder or JDBC URL with model tables (default: the workspace's model)")
     paced.add_argument("--poll-seconds", type=float, default=DEFAULT_POLL_SECONDS)
@@ -207,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("audit", audit, source)
     training = command("train", train_model, source)
     training.add_argument("--model-version", default=DEFAULT_MODEL_VERSION)
+    training.add_argument("--dataset", help="a table or view with the model dataset (default: build it from the book)")
     training.add_argument("--without", nargs="+", default=[], choices=ALL_FEATURES.columns, metavar="FEATURE")
     command("score", score, source, models)
     supplied = command("score-file", score_file, models)

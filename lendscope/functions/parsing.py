@@ -79,6 +79,7 @@ def json_object(text: Column | str) -> Column:
     return F.get(F.transform(F.array(parsed), sole_object), 0)
 
 
-def bare_nan_as_null(text: Column | str) -> Column:
+def bare_nan_as_null(column: str) -> Column:
     """JSON text in which each bare ``NaN``, as Python writes a missing number, is replaced by ``null``."""
-    return F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
+    text = F.col(column)
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")).otherwise(text)

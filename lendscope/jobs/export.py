@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from lendscope.schemas import CUSTOMERS, LOANS, SCORES
 from lendscope.sources.base import Source
 from lendscope.sources.reports import CsvReport
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -22,4 +25,6 @@ class Export:
 def export_portfolio(source: Source, store: Source, report: CsvReport) -> Export:
     """Replace ``report`` with the scores in ``store`` and the loans and borrowers in ``source``, in a single pass."""
     rows = scored_portfolio(source.read(LOANS), source.read(CUSTOMERS), store.read(SCORES))
-    return Export(rows, report.replace(rows), report.location())
+    export = Export(rows, report.replace(rows), report.location())
+    log.info("Exported %s loans to %s", export.row_count, export.folder)
+    return export

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,8 +20,8 @@ from lendscope.operators.feeds import (
     QUARANTINE,
     UNKNOWN_PARENT,
     Feed,
+    check_messages,
     corrected_rows,
-    judge_messages,
     new_rows,
     parse_messages,
     refused_messages,
@@ -29,6 +30,8 @@ from lendscope.sources.base import Source
 from lendscope.sources.scratch import Scratch
 from lendscope.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -44,23 +47,24 @@ def load_feed(store: Store, feed: Feed, messages: DataFrame, now: datetime | Non
     table, quarantine = store.table(feed.tracked), store.table(QUARANTINE)
     table.create()
     with Scratch(store.spark) as work:
-        judged = work.keep(_judge(store, feed, messages, work))
-        summary = LoadSummary(*judged.selectExpr("count_if(is_new)", "count(fault)").first())
+        checked = work.keep(_check(store, feed, messages, work))
+        summary = LoadSummary(*checked.selectExpr("count_if(is_new)", "count(fault)").first())
 
         def apply_accepted() -> None:
             if summary.applied and feed.adds_rows_only:
-                table.append(new_rows(judged, feed, now))
+                table.append(new_rows(checked, feed, now))
             elif summary.applied:
-                table.merge(corrected_rows(judged, feed, table.read(), now))
+                table.merge(corrected_rows(checked, feed, table.read(), now))
 
         def set_refused_aside() -> None:
             if summary.refused or quarantine.version:
-                passed = judged.where("fault IS NULL").selectExpr(f"'{feed.name}' AS feed", "message_id")
+                passed = checked.where("fault IS NULL").selectExpr(f"'{feed.name}' AS feed", "message_id")
                 released = passed.join(quarantine.read(), QUARANTINE.key, "left_semi")
                 if summary.refused or not released.isEmpty():
-                    quarantine.merge(refused_messages(judged, feed), released)
+                    quarantine.merge(refused_messages(checked, feed), released)
 
         run_together(store.spark, apply_accepted, set_refused_aside)
+    log.info("%s: %s", feed.name, summary)
     return summary
 
 
@@ -99,7 +103,7 @@ def run_daily_cycle(
 def screen_feeds(feeds: Source, store: Store) -> DataFrame:
     """Quarantine what the tables, as they are, would refuse of the three feeds, and load nothing."""
     with Scratch(store.spark) as work:
-        refused = (refused_messages(_judge(store, feed, feeds.read(feed.messages), work), feed) for feed in FEEDS)
+        refused = (refused_messages(_check(store, feed, feeds.read(feed.messages), work), feed) for feed in FEEDS)
         store.table(QUARANTINE).merge(work.keep(reduce(DataFrame.union, refused)))
     return store.read(QUARANTINE)
 
@@ -111,7 +115,7 @@ def rows_from_feed(store: Store, feed: Feed) -> DataFrame:
     return (table.read() if added is None else added).where("message_id IS NOT NULL").select(feed.target.columns)
 
 
-def _judge(store: Store, feed: Feed, messages: DataFrame, work: Scratch) -> DataFrame:
+def _check(store: Store, feed: Feed, messages: DataFrame, work: Scratch) -> DataFrame:
     if feed.adds_rows_only:
-        return judge_messages(messages, feed, store.read(feed.tracked), store.read(feed.parent), work)
+        return check_messages(messages, feed, store.read(feed.tracked), store.read(feed.parent), work)
     return parse_messages(messages, feed).selectExpr("*", "fault IS NULL AS is_new")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from lendscope.schemas import LEDGER
 from lendscope.sources.base import WritableSource
 from lendscope.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 
 def record_rejections(store: WritableSource, records: DataFrame, now: datetime | None = None) -> int:
     """Merge rejection records into the ledger, which is created if absent. Returns the number of loans merged."""
@@ -21,6 +24,7 @@ def record_rejections(store: WritableSource, records: DataFrame, now: datetime |
         entries = work.keep(entries_for(one_record_per_loan(records), ledger.read(), now or utc_now()))
         if merged := entries.count():
             ledger.merge(upserts=entries)
+    log.info("Merged %s records into the ledger.", merged)
     return merged
 
 
@@ -32,4 +36,5 @@ def clear_rejections(store: WritableSource, loans: DataFrame) -> int:
         settled = work.keep(entries_of(ledger.read(), loans))
         if deleted := settled.count():
             ledger.merge(deletes=settled)
+    log.info("Deleted %s entries from the ledger.", deleted)
     return deleted

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -22,9 +23,6 @@ class Scale(NamedTuple):
     center: float
     spread: float
 
-    def applied_to(self, column: str) -> str:
-        return f"({column} - {self.center}D) / {self.spread}D"
-
 
 class Moments(NamedTuple):
     """One feature over one group of loans, in a form that can be pooled with other groups."""
@@ -38,12 +36,16 @@ class Moments(NamedTuple):
 
 def moments_by(loans: DataFrame, features: Sequence[str], group: str) -> dict[Any, list[Moments]]:
     """The moments of each feature for each value of ``group``, a SQL expression that takes only a few values."""
-    moments = (
-        F.expr(f"struct(count(*), avg({value}), var_pop({value}), min({value}), max({value}))")
-        for value in (f"double({name})" for name in features)
+    values = f"CAST(array({', '.join(features)}) AS array<double>)"
+    per_feature = (
+        loans.selectExpr(f"{group} AS part", f"posexplode({values}) AS (place, value)")
+        .groupBy("place", "part")
+        .agg(F.expr("struct(count(*), avg(value), var_pop(value), min(value), max(value))"))
     )
-    rows = loans.groupBy(F.expr(group)).agg(F.expr("count(*)"), *moments).collect()
-    return {row[0]: [Moments(*values) for values in row[2:]] for row in rows}
+    moments = defaultdict(list)
+    for _, part, figures in sorted(per_feature.collect(), key=lambda row: row.place):
+        moments[part].append(Moments(*figures))
+    return moments
 
 
 def pooled_scales(groups: Sequence[Sequence[Moments]]) -> list[Scale]:
@@ -69,7 +71,10 @@ def learn_scales(loans: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -
 
 def standardize(loans: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Scale the named columns. Each keeps its scale as metadata, which Parquet saves along with the values."""
-    scaled = {name: F.expr(scale.applied_to(name)).alias(name, metadata=scale._asdict()) for name, scale in scales.items()}
+    scaled = {
+        name: F.expr(f"({name} - {scale.center}D) / {scale.spread}D").alias(name, metadata=scale._asdict())
+        for name, scale in scales.items()
+    }
     return loans.select(*(scaled.get(name, f"`{name}`") for name in loans.columns))
 
 

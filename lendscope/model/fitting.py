@@ -6,12 +6,11 @@ import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.concurrency import run_together
@@ -20,7 +19,7 @@ from lendscope.model import newton
 from lendscope.model.categories import CategoryTable
 from lendscope.model.derivatives import LEADING_COLUMNS, Candidate
 from lendscope.model.encoding import Vocabulary, moments_by, pooled_scales
-from lendscope.model.folds import ClassBalance, with_folds
+from lendscope.model.folds import ClassBalance, fold_of
 from lendscope.model.logistic import LogisticModel, NumericTerm
 from lendscope.sources.scratch import keep
 
@@ -60,10 +59,13 @@ class TrainingSet:
     def prepare(cls, loans: DataFrame, features: FeatureSet = ALL_FEATURES, *, folded: bool = False) -> TrainingSet:
         """``loans`` is read several times, so it should come from a written table."""
         loans = loans.selectExpr("loan_id", f"int(double({LABEL})) AS {LABEL}", *features.columns)
-        balance, vocabulary = run_together(
-            loans.sparkSession, partial(ClassBalance.of, loans), partial(Vocabulary.learn, loans, features)
-        )
-        located = vocabulary.locate(with_folds(loans, balance.folds if folded else 0))
+
+        def split() -> tuple[ClassBalance, Column]:
+            balance = ClassBalance.of(loans)
+            return balance, fold_of(loans, balance.folds if folded else 0)
+
+        (balance, fold), vocabulary = run_together(loans.sparkSession, split, lambda: Vocabulary.learn(loans, features))
+        located = vocabulary.locate(loans).withColumn("fold", fold)
         positions = (f"position_{name}" for name in features.categorical)
         return cls(keep(located.selectExpr(*LEADING_COLUMNS, *features.numeric, *positions)), vocabulary, balance)
 

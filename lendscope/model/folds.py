@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import LABEL
 from lendscope.errors import TrainingDataError
-from lendscope.operators.ordered import running_totals, sliced_by_hash
+from lendscope.operators.ordered import sliced_by_hash, values_at_ranks
 
 MAX_FOLDS = 5
 MIN_LOANS_FOR_FOLDS = 6
@@ -55,19 +55,26 @@ class ClassBalance:
         return CROSS_VALIDATION if self.folds else IN_SAMPLE
 
     def without_fold(self, fold: int | None) -> ClassBalance:
-        """The sizes that are left when one of the folds, as ``with_folds`` deals them, is held out."""
+        """The sizes that are left when one of the folds, as ``fold_of`` cuts them, is held out."""
         if fold is None:
             return self
-        return ClassBalance(tuple(size - len(range(fold, size, self.folds)) for size in self.sizes))
+        held_out = (size * (fold + 1) // self.folds - size * fold // self.folds for size in self.sizes)
+        return ClassBalance(tuple(size - fewer for size, fewer in zip(self.sizes, held_out)))
 
 
-def with_folds(loans: DataFrame, folds: int, seed: int = SHUFFLE_SEED) -> DataFrame:
-    """Add ``fold``: each class is shuffled by a hash of the loan id and dealt out in turn. Null if ``folds`` is 0.
+def fold_of(loans: DataFrame, folds: int, seed: int = SHUFFLE_SEED) -> Column:
+    """The fold of each of these loans; null if ``folds`` is 0. Each class must have at least that many loans.
 
-    Within a class the folds differ in size by one loan at most, and neither row order nor partitioning has any say.
+    A class is shuffled by a hash of the loan id and cut into runs that differ in length by one loan at most. Just the
+    hashes at the cuts are looked up, so no loan is moved, and neither row order nor partitioning has any say.
     """
     if not folds:
-        return loans.selectExpr("*", "int(NULL) AS fold")
-    shuffled = sliced_by_hash(loans.withColumn("draw", F.xxhash64(F.lit(seed), "loan_id")), "draw")
-    counted = running_totals(shuffled, [LABEL], ["draw", "loan_id"], {"loans": "1"})
-    return counted.selectExpr(*loans.columns, f"int(pmod(running_loans - 1, {folds})) AS fold")
+        return F.expr("int(NULL)")
+    draw = f"xxhash64({seed}, loan_id)"
+    shuffled = sliced_by_hash(loans.selectExpr(LABEL, f"{draw} AS draw"), "draw")
+    cuts = {f"cut_{fold}": f"(group_size * {fold}) div {folds}" for fold in range(1, folds)}
+    per_class = (
+        f"WHEN {row[LABEL]} THEN " + " + ".join(f"int({draw} >= {row[cut]}L)" for cut in cuts)
+        for row in values_at_ranks(shuffled, LABEL, "draw", cuts).collect()
+    )
+    return F.expr(f"CASE {LABEL} {' '.join(per_class)} END")

@@ -55,7 +55,9 @@ class LogisticModel:
     def explain(self, loans: DataFrame) -> DataFrame:
         """Add ``contribution_<feature>`` for each feature. With the intercept they add up to the log-odds."""
         weights = self._weight_columns()
-        contributions = {f"contribution_{name}": F.expr(term) for name, term in self._terms(weights).items()}
+        terms = {t.feature: f"{t.weight}D * ({t.feature} - {t.center}D) / {t.spread}D" for t in self.numeric}
+        terms |= {name: f"coalesce({weight}, 0D)" for name, weight in weights.items()}
+        contributions = {f"contribution_{name}": F.expr(term) for name, term in terms.items()}
         weighted = self.categories.attach(loans, self.categorical, "weight")
         return weighted.withColumns(contributions).drop(*weights.values())
 
@@ -69,17 +71,12 @@ class LogisticModel:
     def _weight_columns(self) -> dict[str, str]:
         return {name: f"weight_{name}" for name in self.categorical}
 
-    def _terms(self, weights: Mapping[str, str], factor: float = 1.0) -> dict[str, str]:
-        """What each feature adds to the log-odds, times ``factor``, given where the category weights are."""
-        numeric = {
-            term.feature: f"{term.weight * factor}D * ({term.feature} - {term.center}D) / {term.spread}D"
-            for term in self.numeric
-        }
-        return numeric | {name: f"coalesce({weights[name]}, 0D) * {factor}D" for name in self.categorical}
-
     def _probability(self, weights: Mapping[str, str]) -> str:
-        total = " + ".join([f"{self.intercept * _HEADROOM}D", *self._terms(weights, _HEADROOM).values()])
-        return f"1 / (1 + exp(-({total}) / {_HEADROOM}D))"
+        """SQL for the probability of default, given where each feature's category weight is to be found."""
+        bounded = " + ".join([f"{self.intercept}D", *(f"coalesce({weights[name]}, 0D)" for name in self.categorical)])
+        numeric = (f"{t.weight * _HEADROOM / t.spread}D * ({t.feature} - {t.center}D)" for t in self.numeric)
+        total = " + ".join([f"({bounded}) * {_HEADROOM}D", *numeric])
+        return f"1 / (1 + exp(({total}) * {-1 / _HEADROOM}D))"
 
     @staticmethod
     def predict_each(models: Mapping[str, LogisticModel], loans: DataFrame) -> DataFrame:
@@ -89,10 +86,9 @@ class LogisticModel:
             for name, model in models.items()
         )
         side_by_side = ", ".join(f"max(weight) FILTER (WHERE model = '{name}') AS {name}" for name in models)
-        table = CategoryTable(
-            reduce(DataFrame.union, tagged).groupBy("feature", "category").agg(F.expr(f"struct({side_by_side}) AS weights")),
-            sum(model.categories.size_bytes for model in models.values()),
-        )
+        pooled = reduce(DataFrame.union, tagged).groupBy("feature", "category")
+        size_bytes = sum(model.categories.size_bytes for model in models.values())
+        table = CategoryTable(pooled.agg(F.expr(f"struct({side_by_side}) AS weights")), size_bytes)
         features = list(dict.fromkeys(name for model in models.values() for name in model.categorical))
         probabilities = {
             name: F.expr(model._probability({feature: f"weights_{feature}.{name}" for feature in features}))

@@ -66,7 +66,8 @@ def leading_factors(loans: DataFrame, model: LogisticModel, count: int = LEADING
     # Sorting plain doubles is many times faster than sorting pairs, so names are found afterwards by their values.
     # Subtracting from zero reverses the order and leaves no negative zero behind.
     ranks = f"array({', '.join(f'coalesce(0D - contribution_{name}, 0D)' for name in names)})"
-    rows = model.explain(loans).selectExpr("loan_id", f"{ranks} AS ranks").selectExpr("*", "sort_array(ranks) AS sorted")
+    rows = model.explain(loans).selectExpr("loan_id", f"{ranks} AS ranks")
+    rows = rows.selectExpr("*", "sort_array(ranks) AS sorted")
     places = [f"place_{index}" for index in range(min(count, len(names)))]
     for index, place in enumerate(places):
         taken = f"if(sorted[{index}] = sorted[{index - 1}], {places[index - 1]}, 0)" if index else "0"
@@ -108,7 +109,7 @@ def compare_bundles(loans: DataFrame, bundles: Mapping[int, Bundle]) -> DataFram
         predicted.withColumns(bands)
         .selectExpr(LABEL, f"stack({len(bundles)}, {per_bundle}) AS (bundle_id, risk_band, prob)")
         .groupBy("bundle_id", "risk_band")
-        .agg(F.expr("count(*) AS loans"), F.expr(f"count_if({LABEL} = 1) AS defaults"), F.avg("prob").alias("mean_prob"))
+        .agg(F.expr("count(*) AS loans"), F.expr(f"sum({LABEL}) AS defaults"), F.expr("avg(prob) AS mean_prob"))
     )
     every_band = literal_rows(
         spark,

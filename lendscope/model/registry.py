@@ -108,8 +108,9 @@ class BundleTables:
 
     def _descriptions(self, terms: DataFrame) -> DataFrame:
         """One row per bundle, with its twelve numeric terms and the size of its other terms."""
+        term = f"struct({', '.join(NumericTerm._fields)})"
         per_bundle = terms.groupBy("bundle_id").agg(
-            F.expr(f"collect_list(struct({', '.join(NumericTerm._fields)})) FILTER (WHERE {_NUMERIC}) AS numeric_terms"),
+            F.expr(f"collect_list({term}) FILTER (WHERE {_NUMERIC}) AS numeric_terms"),
             F.expr(f"sum({ROW_BYTES}) AS category_bytes"),
         )
         return self._source.read(BUNDLES).join(per_bundle, "bundle_id", "left")

@@ -1,4 +1,4 @@
-"""Judge raw feed messages against the tables' types, keys and links, and turn the good ones into rows."""
+"""Check raw feed messages against the tables' types, keys and links, and turn the good ones into rows."""
 
 from __future__ import annotations
 
@@ -120,11 +120,11 @@ def parse_messages(messages: DataFrame, feed: Feed) -> DataFrame:
         WHEN {misfit} THEN '{BAD_VALUE}'
         WHEN {incomplete} THEN '{MISSING_REQUIRED}'
     END"""
-    judged = typed.withColumn("fault", evaluated_once(F.expr(fault)))
-    return judged.drop("is_object", *(f"text_{field.name}" for field in fields))
+    checked = typed.withColumn("fault", evaluated_once(F.expr(fault)))
+    return checked.drop("is_object", *(f"text_{field.name}" for field in fields))
 
 
-def judge_messages(
+def check_messages(
     messages: DataFrame, feed: Feed, stored: DataFrame, parents: DataFrame, work: Scratch | None = None
 ) -> DataFrame:
     """``parse_messages`` for a feed of new rows, with the faults that depend on the tables too, and ``is_new``.
@@ -139,9 +139,10 @@ def judge_messages(
     linked = linked.withColumn("fault", F.expr(f"coalesce(fault, {orphan})"))
 
     claims = linked.groupBy(key).agg(F.expr("min(message_id) FILTER (WHERE fault IS NULL) AS message_id"))
-    winners = flag_known(claims, key, stored, "is_taken", messages, work).selectExpr("message_id", "NOT is_taken AS is_new")
-    judged = flag_known(linked, "message_id", stored, "is_loaded", messages, work).join(winners, "message_id", "left")
-    return judged.withColumns(
+    claims = flag_known(claims, key, stored, "is_taken", messages, work)
+    winners = claims.selectExpr("message_id", "NOT is_taken AS is_new")
+    checked = flag_known(linked, "message_id", stored, "is_loaded", messages, work).join(winners, "message_id", "left")
+    return checked.withColumns(
         {
             "fault": F.expr(f"if(is_new OR is_loaded, NULL, coalesce(fault, '{DUPLICATE_KEY}'))"),
             "is_new": F.expr("is_new IS TRUE"),
@@ -149,13 +150,13 @@ def judge_messages(
     ).drop("has_parent", "is_loaded")
 
 
-def new_rows(judged: DataFrame, feed: Feed, now: datetime) -> DataFrame:
+def new_rows(checked: DataFrame, feed: Feed, now: datetime) -> DataFrame:
     """The rows that accepted messages add. A field left out takes its default; an explicit null stays null."""
     values = {
         name: F.when(F.col(f"names_{name}"), F.col(name)).otherwise(default)
         for name, default in _defaults(feed, now).items()
     }
-    return judged.where("is_new").withColumns(values).select(feed.tracked.columns)
+    return checked.where("is_new").withColumns(values).select(feed.tracked.columns)
 
 
 def corrected_rows(parsed: DataFrame, feed: Feed, stored: DataFrame, now: datetime) -> DataFrame:
@@ -196,10 +197,10 @@ def corrected_rows(parsed: DataFrame, feed: Feed, stored: DataFrame, now: dateti
     )
 
 
-def refused_messages(judged: DataFrame, feed: Feed) -> DataFrame:
+def refused_messages(checked: DataFrame, feed: Feed) -> DataFrame:
     """The messages with a fault, as rows of the quarantine."""
     values = {"feed": f"'{feed.name}'", "reason": "fault", **{name: name for name in feed.messages.columns}}
-    return judged.where("fault IS NOT NULL").selectExpr(
+    return checked.where("fault IS NOT NULL").selectExpr(
         *(f"{values.get(name, 'bigint(NULL)')} AS {name}" for name in QUARANTINE.columns)
     )
 

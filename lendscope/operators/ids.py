@@ -50,7 +50,8 @@ def repeated_ids(table: DataFrame, key: str) -> DataFrame:
 
 
 def _bitmaps(ids: DataFrame, key: str) -> DataFrame:
-    return ids.groupBy(F.expr(_block(key))).agg(F.expr(f"bit_or({_bit(key)}) AS id_bits"), F.expr("count(*) AS id_count"))
+    blocks = ids.groupBy(F.expr(_block(key)))
+    return blocks.agg(F.expr(f"bit_or({_bit(key)}) AS id_bits"), F.expr("count(*) AS id_count"))
 
 
 def _block(key: str) -> str:

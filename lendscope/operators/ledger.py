@@ -127,7 +127,7 @@ def coverage(loans: DataFrame, customers: DataFrame, scores: DataFrame, ledger:
         booked.unionByName(scores.selectExpr("loan_id", "true AS has_score"), allowMissingColumns=True)
         .unionByName(ledger.selectExpr("loan_id", "true AS in_ledger"), allowMissingColumns=True)
         .groupBy("loan_id")
-        .agg(*(F.expr(f"bool_or({flag} IS NOT NULL) AS {flag}") for flag in flags), F.max("loan_amount").alias("amount"))
+        .agg(*(F.expr(f"count({flag}) > 0 AS {flag}") for flag in flags), F.expr("max(loan_amount) AS amount"))
         .groupBy(*flags)
         .agg(
             F.expr("count(*) AS loans"),

@@ -1,4 +1,4 @@
-"""Running totals and row numbers over groups of any size.
+"""Running totals, ranks and row numbers over groups of any size.
 
 A window over a whole group would run in one task. Here the order is cut into slices: each slice is sorted on its own
 and then shifted by the totals of the slices before it, of which there is just one row each.
@@ -10,10 +10,10 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.joins import shuffle_partitions
+from lendscope.operators.joins import measured, shuffle_partitions
 from lendscope.sources.scratch import keep
 
 SLICE = "order_slice"
@@ -21,16 +21,12 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 8192
 
 
-def slice_count(rows: DataFrame) -> int:
-    return min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
-
-
 def sliced_by_value(rows: DataFrame, column: str) -> DataFrame:
     """Add a slice that rises with a number. Slices hold about equally many rows, however crowded the values are.
 
     The borders come from a sketch, which decides only how the work is divided and never a result.
     """
-    slices = slice_count(rows)
+    slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
     borders = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted({0.0, *borders}), math.inf]
     # Adding zero turns -0.0 into 0.0, which would otherwise fall on the two sides of a border.
@@ -41,40 +37,59 @@ def sliced_by_value(rows: DataFrame, column: str) -> DataFrame:
 
 def sliced_by_hash(rows: DataFrame, column: str) -> DataFrame:
     """Add a slice that rises with a 64-bit hash. Hashes are even, so their leading bits will do."""
-    bits = max(slice_count(rows).bit_length() - 1, 1)
-    return rows.withColumn(SLICE, F.shiftright(column, 64 - bits))
+    return rows.withColumn(SLICE, F.shiftright(column, 64 - int(math.log2(MAX_SLICES))))
+
+
+def values_at_ranks(sliced: DataFrame, group: str, column: str, ranks: Mapping[str, str]) -> DataFrame:
+    """Per group: ``group_size`` and, for each ``name: rank``, the value at that rank of the sorted column.
 
+    Ranks count from 0, repeats included, and are SQL expressions of ``group_size``. Counting the slices tells which of
+    them hold the ranks, and only those are shuffled and sorted.
+    """
+    earlier_slices = f"OVER (PARTITION BY {group} ORDER BY {SLICE} ROWS UNBOUNDED PRECEDING)"
+    wanted_slices = (
+        sliced.groupBy(group, SLICE)
+        .agg(F.expr("count(*) AS size"))
+        .selectExpr(
+            "*",
+            f"sum(size) {earlier_slices} - size AS slice_start",
+            f"sum(size) OVER (PARTITION BY {group}) AS group_size",
+        )
+        .where(f"exists(array({', '.join(ranks.values())}), rank -> rank >= slice_start AND rank < slice_start + size)")
+        .drop("size")
+    )
+    earlier_values = f"OVER (PARTITION BY {group}, {SLICE} ORDER BY {column} ROWS UNBOUNDED PRECEDING)"
+    return (
+        sliced.join(measured(wanted_slices), [group, SLICE])
+        .groupBy(group, SLICE, "slice_start", "group_size", column)
+        .agg(F.expr("count(*) AS size"))
+        .withColumn("start", F.expr(f"slice_start + sum(size) {earlier_values} - size"))
+        .groupBy(group, "group_size")
+        .agg(*(F.expr(f"max({column}) FILTER (WHERE start <= {rank}) AS {name}") for name, rank in ranks.items()))
+    )
 
-def running_totals(
-    sliced: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Mapping[str, str],
-    *,
-    last_slice_first: bool = False,
-) -> DataFrame:
-    """For each ``name: amount``, add ``running_<name>``, up to and including the row, and ``total_<name>``.
 
-    Rows are taken by slice and, within a slice, by ``order``. Amounts are SQL expressions; group columns are not null.
+def totals_from_top(sliced: DataFrame, group: str, column: str, amounts: Sequence[str]) -> DataFrame:
+    """For each amount, add ``running_<amount>`` over the group's rows from its highest ``column`` down to this one,
+    and ``total_<amount>`` over all of them. Within a group, ``column`` has each value once.
     """
-    per_slice = sliced.groupBy(*groups, SLICE).agg(
-        *(F.expr(f"sum({amount}) AS slice_{name}") for name, amount in amounts.items())
+    higher_slices = f"OVER (PARTITION BY {group} ORDER BY {SLICE} DESC ROWS UNBOUNDED PRECEDING)"
+    offsets = (
+        sliced.groupBy(group, SLICE)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
+        .selectExpr(
+            group,
+            SLICE,
+            *(f"sum({name}) {higher_slices} - {name} AS above_{name}" for name in amounts),
+            *(f"sum({name}) OVER (PARTITION BY {group}) AS total_{name}" for name in amounts),
+        )
     )
-    slices = Window.partitionBy(*groups).orderBy(F.desc(SLICE) if last_slice_first else F.asc(SLICE))
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = per_slice.select(
-        *groups,
-        SLICE,
-        *(F.zeroifnull(F.sum(f"slice_{name}").over(earlier_slices)).alias(f"before_{name}") for name in amounts),
-        *(F.sum(f"slice_{name}").over(all_slices).alias(f"total_{name}") for name in amounts),
+    higher_values = f"OVER (PARTITION BY {group}, {SLICE} ORDER BY {column} DESC ROWS UNBOUNDED PRECEDING)"
+    return sliced.join(offsets, [group, SLICE]).selectExpr(
+        *(name for name in sliced.columns if name != SLICE),
+        *(f"above_{name} + sum({name}) {higher_values} AS running_{name}" for name in amounts),
+        *(f"total_{name}" for name in amounts),
     )
-    so_far = Window.partitionBy(*groups, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.col(f"before_{name}") + F.expr(f"sum({amount})").over(so_far)
-        for name, amount in amounts.items()
-    }
-    return sliced.join(offsets, [*groups, SLICE]).withColumns(running).drop(SLICE, *(f"before_{n}" for n in amounts))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
@@ -83,9 +98,8 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, first: i
     Here the slices are the partitions of Spark's own distributed sort. Their borders differ from run to run, so the
     sorted rows are written down before the slices are counted.
     """
-    ordered = keep(
-        rows.orderBy(*order).selectExpr("*", f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() AS serial")
-    )
+    places = (f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() AS serial")
+    ordered = keep(rows.orderBy(*order).selectExpr("*", *places))
     shifts, start = [], first
     for number, first_serial, size in sorted(ordered.groupBy(SLICE).agg(F.min("serial"), F.count("*")).collect()):
         shifts += [start - first_serial] * (number + 1 - len(shifts))

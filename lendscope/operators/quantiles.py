@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.joins import measured
-from lendscope.operators.ordered import SLICE, sliced_by_value
+from lendscope.operators.ordered import sliced_by_value, values_at_ranks
 
 # Quantile sketches are off by at most one row in this many.
 SKETCH_ACCURACY = 10_000
@@ -19,42 +18,19 @@ DISTINCT_SKETCH_BITS = 14
 def exact_quantiles(predictions: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per version: ``loans`` and a column ``q<percent>``, interpolated linearly between the two nearest ranks.
 
-    Spark's own exact percentile gathers all values of a version in one task. Here the slices of the probability range
-    are counted first. That tells which slices hold the wanted ranks, and only those are shuffled and sorted.
+    Spark's own exact percentile would gather all values of a version in one task.
     """
     sliced = sliced_by_value(predictions.select("model_version", "prob"), "prob")
-    lower = {percent: f"({percent} * (loans - 1)) div 100" for percent in percents}
-    upper = {percent: f"({percent} * (loans - 1) + 99) div 100" for percent in percents}
-    ranks = f"array({', '.join([*lower.values(), *upper.values()])})"
-
-    earlier_slices = f"OVER (PARTITION BY model_version ORDER BY {SLICE} ROWS UNBOUNDED PRECEDING)"
-    wanted_slices = (
-        sliced.groupBy("model_version", SLICE)
-        .agg(F.expr("count(*) AS size"))
-        .selectExpr(
-            "*",
-            f"sum(size) {earlier_slices} - size AS slice_start",
-            "sum(size) OVER (PARTITION BY model_version) AS loans",
-        )
-        .where(f"exists({ranks}, rank -> rank >= slice_start AND rank < slice_start + size)")
-        .drop("size")
-    )
-    earlier_values = f"OVER (PARTITION BY model_version, {SLICE} ORDER BY prob ROWS UNBOUNDED PRECEDING)"
-    ranked_values = (
-        sliced.join(measured(wanted_slices, like=predictions), ["model_version", SLICE])
-        .groupBy("model_version", SLICE, "slice_start", "loans", "prob")
-        .agg(F.expr("count(*) AS size"))
-        .withColumn("start", F.expr(f"slice_start + sum(size) {earlier_values} - size"))
+    # Positions are kept in whole hundredths, so that one which falls on a rank is not missed by a rounding error.
+    positions = {percent: f"{percent} * (group_size - 1)" for percent in percents}
+    ranks = {f"low_{percent}": f"({position}) div 100" for percent, position in positions.items()}
+    ranks |= {f"high_{percent}": f"({position} + 99) div 100" for percent, position in positions.items()}
+    quantiles = (
+        f"low_{percent} + (high_{percent} - low_{percent}) * (mod({position}, 100) / 100) AS q{percent}"
+        for percent, position in positions.items()
     )
-
-    def value_at(rank: str) -> str:
-        return f"max(prob) FILTER (WHERE start <= {rank})"
-
-    def quantile(percent: int) -> str:
-        low, high = value_at(lower[percent]), value_at(upper[percent])
-        return f"{low} + ({high} - {low}) * (mod({percent} * (loans - 1), 100) / 100) AS q{percent}"
-
-    return ranked_values.groupBy("model_version", "loans").agg(*(F.expr(quantile(percent)) for percent in percents))
+    neighbours = values_at_ranks(sliced, "model_version", "prob", ranks)
+    return neighbours.selectExpr("model_version", "group_size AS loans", *quantiles)
 
 
 def distinct_probabilities(predictions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.joins import lookup
-from lendscope.operators.ordered import SLICE, running_totals, sliced_by_value
+from lendscope.operators.ordered import SLICE, sliced_by_value, totals_from_top
 from lendscope.sources.scratch import keep
 
 # The estimate sorts loans into this many bins per unit of log-odds, which stay narrow next to 0 and 1 too.
@@ -96,6 +96,5 @@ def _steps(predictions: DataFrame) -> DataFrame:
         .groupBy("model_version", SLICE, "prob")
         .agg(*map(F.expr, _CLASS_COUNTS))
     )
-    amounts = {"defaults": "defaults", "sound": "sound"}
-    steps = running_totals(ties, ["model_version"], [F.desc("prob")], amounts, last_slice_first=True)
+    steps = totals_from_top(ties, "model_version", "prob", ["defaults", "sound"])
     return steps.withColumnsRenamed({"running_defaults": "tp", "running_sound": "fp"})

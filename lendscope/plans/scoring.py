@@ -60,11 +60,11 @@ def scoring_run_summary(
 def scoring_restart_recovery(
     spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED, workspace_dir: str | None = None
 ) -> DataFrame:
-    """A recovery drill: stop a pass after it appends its scores, restart it, and count each loan's rows in the store."""
+    """A recovery drill: stop a pass after it appends its scores, restart it, and count each loan's stored rows."""
     workspace = workspace_over(spark, data_dir, workspace_dir)
     stopped = scorer_in(workspace, data_dir)
     with Scratch(spark) as work:
-        stopped.append_scores(stopped.judge(work, now))
+        stopped.append_scores(stopped.validate_pending(work, now))
 
     reopened = Workspace(spark, workspace.root)
     scorer_in(reopened, data_dir).run(now)

@@ -1,5 +1,5 @@
 -- The rows that the loan feed adds.
--- uses: judged_loan_messages
+-- uses: checked_loan_messages
 SELECT
     loan_id,
     body ->> 'loan_name' AS loan_name,
@@ -11,5 +11,5 @@ SELECT
     if(json_exists(body, 'loan_status'), body ->> 'loan_status', 'Active') AS loan_status,
     body ->> 'loan_type' AS loan_type,
     body ->> 'colletral_type' AS colletral_type
-FROM judged_loan_messages
+FROM checked_loan_messages
 WHERE reason IS NULL

@@ -1,7 +1,7 @@
 -- One row per scorable row and feature, with a number or a category. Ordinals follow the order of the model input.
--- uses: judged_rows
+-- uses: checked_rows
 WITH scorable AS (
-    SELECT *, coalesce(extract_row_id, loan_id) AS row_id FROM judged_rows WHERE scoring_reasons IS NULL
+    SELECT *, coalesce(extract_row_id, loan_id) AS row_id FROM checked_rows WHERE scoring_reasons IS NULL
 )
 SELECT
     origin, row_id, default_flag, unnest(range(12)) AS ordinal,

@@ -1,8 +1,8 @@
 -- The refused messages of all three feeds.
--- uses: judged_customer_messages, judged_loan_messages, judged_repayment_messages
+-- uses: checked_customer_messages, checked_loan_messages, checked_repayment_messages
 FROM (
-    SELECT 'customer_feed' AS feed, message_id, reason, payload FROM judged_customer_messages
-    UNION ALL SELECT 'loan_feed', message_id, reason, payload FROM judged_loan_messages
-    UNION ALL SELECT 'repayment_feed', message_id, reason, payload FROM judged_repayment_messages
+    SELECT 'customer_feed' AS feed, message_id, reason, payload FROM checked_customer_messages
+    UNION ALL SELECT 'loan_feed', message_id, reason, payload FROM checked_loan_messages
+    UNION ALL SELECT 'repayment_feed', message_id, reason, payload FROM checked_repayment_messages
 )
 WHERE reason IS NOT NULL

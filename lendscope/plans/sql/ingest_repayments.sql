@@ -1,5 +1,5 @@
 -- The rows that the repayment feed adds.
--- uses: judged_repayment_messages
+-- uses: checked_repayment_messages
 SELECT
     repayment_id,
     loan_id,
@@ -12,5 +12,5 @@ SELECT
     if(json_exists(body, 'status'), body ->> 'status', 'Missed') AS status,
     if(json_exists(body, 'created_at'), TRY_CAST(body ->> 'created_at' AS TIMESTAMP), TIMESTAMP '2025-01-01 00:00:00')
         AS created_at
-FROM judged_repayment_messages
+FROM checked_repayment_messages
 WHERE reason IS NULL

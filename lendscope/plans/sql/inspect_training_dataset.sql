@@ -1,7 +1,7 @@
 -- Counts of valid and rejected loans, a count per reason, and the first five loans of each kind.
--- uses: judged_rows
+-- uses: checked_rows
 WITH loans AS (
-    FROM judged_rows WHERE origin = 'book'
+    FROM checked_rows WHERE origin = 'book'
 ), lines AS (
     SELECT
         'summary' AS section,

@@ -1,8 +1,8 @@
 -- The borrower table after its feed is merged: the newest value of each field, laid over the stored row.
--- uses: judged_customer_messages
+-- uses: checked_customer_messages
 WITH members AS (
     SELECT customer_id, sent_at, message_id, unnest(json_keys(body)) AS name, body
-    FROM judged_customer_messages WHERE reason IS NULL
+    FROM checked_customer_messages WHERE reason IS NULL
 ), newest AS (
     SELECT customer_id, json_group_object(name, body -> name) AS body
     FROM (

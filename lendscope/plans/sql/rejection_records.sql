@@ -1,5 +1,5 @@
 -- A ledger record for each pending loan that breaks a rule. Snapshots agree with Spark's once they are parsed.
--- uses: judged_rows
+-- uses: checked_rows
 SELECT
     loan_id, customer_id, 'scoring_validation' AS rejection_stage, rejection_reasons,
     'score_loan_once' AS source_script,
@@ -11,5 +11,5 @@ SELECT
         gender, marital_status, employment_status, city, state, loan_type, colletral_type,
         default_flag, rejection_reasons
     ))::VARCHAR AS snapshot_payload
-FROM judged_rows ANTI JOIN model_score USING (loan_id)
+FROM checked_rows ANTI JOIN model_score USING (loan_id)
 WHERE origin = 'book' AND rejection_reasons IS NOT NULL

@@ -1,5 +1,8 @@
 -- Supplied lines per sender and single reason; lines without a reason count as valid.
--- uses: judged_rows
+-- uses: checked_rows
 SELECT sender, reason, count(*) AS row_count
-FROM (SELECT sender, unnest(if(len(messages) = 0, ['valid'], messages)) AS reason FROM judged_rows WHERE origin = 'extract')
+FROM (
+    SELECT sender, unnest(if(len(messages) = 0, ['valid'], messages)) AS reason
+    FROM checked_rows WHERE origin = 'extract'
+)
 GROUP BY sender, reason

@@ -1,5 +1,5 @@
 -- Each supplied line's verdict under the training rules.
--- uses: judged_rows
+-- uses: checked_rows
 SELECT extract_row_id, rejection_reasons IS NULL AS is_valid, rejection_reasons
-FROM judged_rows
+FROM checked_rows
 WHERE origin = 'extract'

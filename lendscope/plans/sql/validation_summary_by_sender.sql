@@ -1,12 +1,12 @@
 -- Each sender's valid and rejected lines, and its commonest reason.
--- uses: judged_rows, stream_extract_validation
+-- uses: checked_rows, stream_extract_validation
 WITH totals AS (
     SELECT
         sender,
         count(*) AS total_rows,
         count(*) - count(rejection_reasons) AS valid_rows,
         count(rejection_reasons) AS rejected_rows
-    FROM judged_rows WHERE origin = 'extract' GROUP BY sender
+    FROM checked_rows WHERE origin = 'extract' GROUP BY sender
 ), commonest AS (
     FROM stream_extract_validation WHERE reason <> 'valid'
     QUALIFY row_number() OVER (PARTITION BY sender ORDER BY row_count DESC, reason) = 1

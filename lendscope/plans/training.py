@@ -15,7 +15,7 @@ from lendscope.jobs.workspace import Workspace
 from lendscope.model.encoding import category_positions, learn_scales, standardize
 from lendscope.model.families import compare_families
 from lendscope.model.fitting import TrainingSet, Variant, cross_validate, fit_model
-from lendscope.model.folds import ClassBalance, with_folds
+from lendscope.model.folds import ClassBalance, fold_of
 from lendscope.plans.book import training_input
 from lendscope.plans.inputs import BOOKS_CLOSED, valid_book
 from lendscope.sources.base import literal_rows
@@ -60,7 +60,7 @@ def class_balance(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOS
 def stratified_folds(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
     """The cross-validation fold of every valid loan."""
     loans = keep(valid_book(spark, data_dir, now).select("loan_id", LABEL))
-    return with_folds(loans, ClassBalance.of(loans).folds)
+    return loans.withColumn("fold", fold_of(loans, ClassBalance.of(loans).folds))
 
 
 def standardized_features(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -19,8 +18,6 @@ from lendscope.streaming.runner import CONTINUOUS, Pace, heartbeat, start_batche
 # The loans that have arrived and had no score at the start of the last pass.
 WAITING_LOANS = LOANS.extended(Field("arrived_at", BIGINT)).named("waiting_loans")
 
-log = logging.getLogger(__name__)
-
 
 def start_scoring_daemon(
     loan_files: DataFrame,
@@ -45,7 +42,7 @@ def start_scoring_daemon(
         scorer.store.table(SCORES).create()
         open_loans = unscored(waiting.read().unionByName(arrivals), scorer.store.read(SCORES))
         waiting.replace(_newest_copies(open_loans))
-        log.info("Batch %s: %s", batch_id, scorer.run(pace.clock(), waiting.read()))
+        scorer.run(pace.clock(), waiting.read())
 
     stamped = loan_files.selectExpr("*", "unix_micros(_metadata.file_modification_time) AS arrived_at")
     arrivals = with_heartbeat(stamped) if retry_when_idle else stamped
@@ -57,7 +54,7 @@ def start_polling(scorer: Scorer, workspace: Workspace, pace: Pace = CONTINUOUS)
     scorer = replace(scorer, source_script=CONTINUOUS_PASS)
 
     def score_pending(_: DataFrame, batch_id: int) -> None:
-        log.info("Poll %s: %s", batch_id, scorer.run(pace.clock()))
+        scorer.run(pace.clock())
 
     return start_batches(heartbeat(workspace.spark), score_pending, workspace.checkpoint("polling"), pace)
 

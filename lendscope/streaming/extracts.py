@@ -51,9 +51,10 @@ def start_extract_validation(extracts: DataFrame, workspace: Workspace, pace: Pa
                 if counts.mark(_BATCH_MARK) != batch_id:
                     counts.replace(_counts_after(counts.read(), verdicts), mark)
 
-            run_together(
-                workspace.spark, update_counts, lambda: quarantine.merge(rejected_rows(verdicts).select("line.*", REASONS))
-            )
+            def update_quarantine() -> None:
+                quarantine.merge(rejected_rows(verdicts).select("line.*", REASONS))
+
+            run_together(workspace.spark, update_counts, update_quarantine)
             seen.merge(_seen_ids(verdicts), marks=mark)
 
     return start_batches(extracts, validate_batch, workspace.checkpoint("extract_validation"), pace)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -14,13 +13,13 @@ from lendscope.jobs.scoring import Scorer
 from lendscope.jobs.workspace import Workspace
 from lendscope.model.bundle import BundleSource
 from lendscope.operators.feeds import FEEDS, NEW_LOANS, Feed
+from lendscope.operators.joins import measured
 from lendscope.operators.ledger import CONTINUOUS_PASS
 from lendscope.schemas import LEDGER, LOANS
+from lendscope.sources.scratch import Scratch
 from lendscope.sources.store import Store
 from lendscope.streaming.runner import CONTINUOUS, Pace, start_batches
 
-log = logging.getLogger(__name__)
-
 
 def all_loans(store: Store) -> DataFrame:
     return store.read(LOANS)
@@ -52,9 +51,10 @@ def start_feed_scoring(
 
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
         now = pace.clock()
-        by_feed = {feed: messages.where(f"feed = '{feed.name}'") for feed in feeds}
-        loads = load_feeds(store, by_feed, now, retry_orphans=len(feeds) > 1)
-        log.info("Batch %s: %s, %s", batch_id, loads, scorer.run(now, scope(store)))
+        with Scratch(workspace.spark) as work:
+            by_feed = {feed: measured(messages.where(f"feed = '{feed.name}'"), work) for feed in feeds}
+            load_feeds(store, by_feed, now, retry_orphans=len(feeds) > 1)
+        scorer.run(now, scope(store))
 
     tagged = (streams[feed].selectExpr("*", f"'{feed.name}' AS feed") for feed in feeds)
     messages = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)

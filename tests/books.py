@@ -129,8 +129,8 @@ def message(message_id, payload, sent_at=EARLIER, **ids):
 
 
 def loan_message(message_id, loan_id, customer_id, **changes):
-    payload = {"loan_amount": "1000.00", "intrest_rate": "9.5", "loan_terms_month": "12", "loan_type": "Gold", **changes}
-    return message(message_id, payload, loan_id=loan_id, customer_id=customer_id)
+    payload = {"loan_amount": "1000.00", "intrest_rate": "9.5", "loan_terms_month": "12", "loan_type": "Gold"}
+    return message(message_id, payload | changes, loan_id=loan_id, customer_id=customer_id)
 
 
 def predictions(version, labels, probs):
@@ -178,7 +178,7 @@ def random_book(size, seed=0):
                 loan_amount=Decimal(draw.randint(1_000, 500_000)),
                 intrest_rate=Decimal(round(5 + 20 * risk)),
                 disdursment_date=draw.choice([date(2022, 3, 1), date(2023, 12, 31), date(2024, 1, 1), None]),
-                loan_status="Default" if draw.random() < risk**3 else "Close",
+                loan_status="Default" if draw.random() < risk**3 else "Active" if risk > 0.3 else "Close",
                 colletral_type=draw.choice(["House", " Gold ", "None", "none", "", None]),
             )
         )

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run many small plans once each, which the JVM's quick compiler alone serves best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
     )

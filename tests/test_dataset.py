@@ -46,7 +46,8 @@ def test_borrower_name_label_and_view(spark, tmp_path):
     )
     book.model_dataset(spark, data, name="loans_to_model")
     rows = by_key(spark.table("loans_to_model"))
-    assert {key: (row.full_name, row.default_flag) for key, row in rows.items()} == {1: ("Ada Example", 1), 2: (None, 0)}
+    found = {key: (row.full_name, row.default_flag) for key, row in rows.items()}
+    assert found == {1: ("Ada Example", 1), 2: (None, 0)}
     assert tuple(book.table_census(spark, data).first()) == (2, 4, 0, 2)
 
 

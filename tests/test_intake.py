@@ -15,7 +15,18 @@ from lendscope.operators.feeds import BORROWER_CHANGES, NEW_LOANS, NEW_REPAYMENT
 from lendscope.plans.inputs import bundles, workspace_over
 from lendscope.schemas import BOOK_TABLES, CUSTOMERS, LOANS, REPAYMENTS, SCORES, SCORING_TABLES
 from lendscope.sources.folder import TableFolder
-from tests.books import EARLIER, NOW, customer, frame, loan, loan_message, message, model_tables, repayment, write_tables
+from tests.books import (
+    EARLIER,
+    NOW,
+    customer,
+    frame,
+    loan,
+    loan_message,
+    message,
+    model_tables,
+    repayment,
+    write_tables,
+)
 from tests.support import by_key, stop_at
 
 DUE = {"due_date": "2024-12-01"}
@@ -105,7 +116,8 @@ def test_the_stored_dataset_counts_each_instalment_once(spark, store):
 
     store.table(REPAYMENTS).append(frame(spark, REPAYMENTS, [repayment(2, 1, 0), repayment(3, 1, 0)]))
     assert_is_current()
-    messages = [message(key, DUE | {"days_late": late}, repayment_id=key, loan_id=1) for key, late in [(4, "31"), (5, None)]]
+    lateness = {4: "31", 5: None}
+    messages = [message(key, DUE | {"days_late": lateness[key]}, repayment_id=key, loan_id=1) for key in lateness]
     load(store, NEW_REPAYMENTS, messages[:1])
     with stop_at("lendscope.sources.versions.VersionLog.publish"):
         dataset.refresh()

@@ -18,7 +18,7 @@ from lendscope.model.derivatives import Candidate, cell_count, loss_and_derivati
 from lendscope.model.encoding import scales_of
 from lendscope.model.families import LOGISTIC, compare_families
 from lendscope.model.fitting import fit_model
-from lendscope.model.folds import ClassBalance, with_folds
+from lendscope.model.folds import ClassBalance, fold_of
 from lendscope.plans import training
 from lendscope.plans.training import NEWER_LOANS_FROM
 from tests.books import random_book, write_tables
@@ -63,9 +63,12 @@ def test_both_classes_are_needed(sizes):
 
 def test_folds_are_even_shuffled_and_repeatable(spark):
     rows = spark.range(6003).selectExpr("id * 5 + 4000000000 AS loan_id", "int(id >= 4801) AS default_flag")
-    dealt = with_folds(rows, 5).orderBy("loan_id").collect()
-    assert with_folds(rows.repartition(3).orderBy(F.desc("loan_id")), 5).orderBy("loan_id").collect() == dealt
-    assert with_folds(rows, 5, seed=1).orderBy("loan_id").collect() != dealt
+
+    def deal(loans, **options):
+        return loans.withColumn("fold", fold_of(loans, 5, **options)).orderBy("loan_id").collect()
+
+    dealt = deal(rows)
+    assert deal(rows.repartition(3).orderBy(F.desc("loan_id"))) == dealt != deal(rows, seed=1)
     balance = ClassBalance.of(rows)
     for label in (0, 1):
         folds = np.array([row.fold for row in dealt if row.default_flag == label])
@@ -110,7 +113,8 @@ def test_a_vocabulary_beyond_every_size_limit_gives_the_same_model(spark, loans,
 
 @pytest.mark.parametrize("features", [FeatureSet(("intrest_rate",), ()), FeatureSet((), ("colletral_type",))])
 def test_either_kind_of_feature_can_be_left_out(loans, loan_frame, features):
-    assert_predicts_like(ExactModel(loans, features), loans, by_key(fit_model(loan_frame, features).predict(loan_frame)))
+    predicted = fit_model(loan_frame, features).predict(loan_frame)
+    assert_predicts_like(ExactModel(loans, features), loans, by_key(predicted))
 
 
 def test_a_step_that_overshoots_is_halved():

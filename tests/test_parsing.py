@@ -45,7 +45,8 @@ def test_sql_strings_survive_quotes_and_backslashes(spark):
 def test_lenient_numbers(spark):
     readable = {" 12 ": 12.0, "+.5": 0.5, "24.": 24.0, "-2.5E3": -2500.0, "1e-999": 0.0}
     infinite = {"inf": math.inf, "-INFINITY": -math.inf, "1e999": math.inf, "9" * 3000: math.inf}
-    unreadable = ["48,500", "12d", "12f", "0x10", "NaN", "", ".", "1e", "1 2", "\t1", "1\n", "\N{FULLWIDTH DIGIT ONE}", None]
+    unreadable = ["48,500", "12d", "12f", "0x10", "NaN", "", ".", "1e"]
+    unreadable += ["1 2", "\t1", "1\n", "\N{FULLWIDTH DIGIT ONE}", None]
     assert_reads(spark, lenient_number("text"), readable | infinite | dict.fromkeys(unreadable))
 
 
@@ -62,7 +63,7 @@ def test_further_date_formats_can_be_named(spark):
 @pytest.mark.parametrize(
     ("spec", "column", "fitting", "misfits"),
     [
-        (LOANS, "loan_terms_month", {"-007": -7, "2147483647": 2**31 - 1}, ["2147483648", "+1", " 1", "1.0", "1\n", ""]),
+        (LOANS, "loan_terms_month", {"-07": -7, "2147483647": 2**31 - 1}, ["2147483648", "+1", " 1", "1.0", "1\n", ""]),
         (LOANS, "intrest_rate", {"999.99": Decimal("999.99"), "-1": -1}, ["1000", "1.234", ".5", "5.", "1e1"]),
         (LOANS, "disdursment_date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024-02-29 "]),
         (LOANS, "loan_status", {"Close": "Close"}, ["close", " Close", ""]),

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from lendscope.plans import book, evaluation, extracts, intake, reporting, scoring, sql, streams, training
+from tests.books import write_tables
+from tests.odd_book import odd_book
 from tests.support import assert_same_rows, stated
 
 QUERIES = [
@@ -16,9 +19,29 @@ QUERIES = [
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and files(sql).joinpath(f"{name}.sql").is_file()
 ]
-each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_query_matches_its_statement(spark, medium_data, query):
-    assert_same_rows(query(spark, medium_data), stated(query.__name__, medium_data))
+@pytest.fixture(scope="module")
+def folders(medium_data, tmp_path_factory):
+    return {"sample": medium_data, "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_book())}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The selected queries, run several at a time: on tables this small, one alone leaves most cores idle."""
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_its_statement(results, folders, query, tables):
+    expected = stated(query.__name__, folders[tables])
+    assert expected.num_rows
+    assert_same_rows(results[query, tables].result(), expected)

@@ -11,11 +11,16 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lendscope.errors import UnreadableTableError
+from lendscope.operators.dataset import Book, model_dataset
 from lendscope.operators.ids import flag_known, repeated_ids
 from lendscope.operators.joins import lookup, narrowed
 from lendscope.operators.ordered import SLICE, numbered, sliced_by_value
 from lendscope.plans import book, evaluation, extracts, reporting, scoring, training
-from tests.support import final_plan, session_settings
+from lendscope.schemas import BOOK_TABLES, SCORES
+from lendscope.sources.catalog import Catalog
+from lendscope.sources.folder import TableFolder
+from tests.support import assert_same_rows, final_plan, session_settings, stated
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ids = st.one_of(st.integers(-130, 130), st.integers(-(2**63), 2**63 - 1), st.none())
@@ -50,7 +55,7 @@ def test_a_large_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark):
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(ids, min_size=40), st.sets(ids, min_size=40))
 def test_id_bitmaps_agree_with_sets(spark, large_scale, asked, known):
-    rows, table = (spark.createDataFrame(pa.table({"key": pa.array(list(part), pa.int64())})) for part in (asked, known))
+    rows, table = (spark.createDataFrame(pa.table({"key": pa.array([*part], pa.int64())})) for part in (asked, known))
     flagged = Counter(map(tuple, flag_known(rows, "key", table, "is_known").collect()))
     assert flagged == Counter((key, key is not None and key in known) for key in asked)
     repeats = {key: copies for key, copies in Counter(asked).items() if copies > 1 and key is not None}
@@ -107,6 +112,18 @@ def test_instalments_are_read_narrowly_and_added_up_before_the_shuffle(spark, sm
     assert "BroadcastExchange" not in plan
 
 
+def test_tables_bucketed_by_loan_are_rolled_up_and_joined_in_place(spark, small_data, large_scale):
+    spark.sql("CREATE DATABASE bucketed")
+    for spec in BOOK_TABLES:
+        writer = TableFolder(spark, small_data).read(spec).write
+        writer.bucketBy(4, "loan_id" if "loan_id" in spec.columns else spec.key).saveAsTable(f"bucketed.{spec.name}")
+    dataset = model_dataset(Book.read(Catalog(spark, "bucketed")))
+    assert "Exchange hashpartitioning(loan_id" not in final_plan(dataset)
+    assert_same_rows(dataset, stated("model_dataset", small_data))
+    with pytest.raises(UnreadableTableError, match="bucketed.model_score"):
+        Catalog(spark, "bucketed").verify(SCORES)
+
+
 def test_the_export_reads_no_instalments(spark, small_data):
     assert not any("repayments" in path for path in reporting.export_scored_loans(spark, small_data).inputFiles())
 

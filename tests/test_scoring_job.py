@@ -133,7 +133,8 @@ def test_rejections_of_supplied_rows_can_be_recorded_and_cleared(spark, store):
 
 
 def test_a_snapshot_gives_back_the_row(spark, tmp_path):
-    data = write_tables(tmp_path, customers=[customer(1, first_name=AWKWARD_NAME, annual_income=None)], loan=[loan(1, 1)])
+    borrower = customer(1, first_name=AWKWARD_NAME, annual_income=None)
+    data = write_tables(tmp_path, customers=[borrower], loan=[loan(1, 1)])
     snapshot = json.loads(scoring.rejection_records(spark, data).first().snapshot_payload)
     assert len(snapshot) == 28
     assert snapshot["full_name"] == f"{AWKWARD_NAME} Example"
@@ -141,7 +142,8 @@ def test_a_snapshot_gives_back_the_row(spark, tmp_path):
 
 
 def test_snapshot_changes(spark, tmp_path):
-    as_now = {"annual_income": math.nan, "city": " A", "intrest_rate": 10, "loan_amount": 2.5e5, "loan_terms_month": 36.0}
+    as_now = {"annual_income": math.nan, "city": " A"}
+    as_now |= {"intrest_rate": 10, "loan_amount": 2.5e5, "loan_terms_month": 36.0}
     # The damaged snapshots are made up for this test.
     snapshots = {
         1: (json.dumps(as_now), "unchanged", None),
@@ -210,7 +212,8 @@ def test_the_export_reads_back_exactly(spark, tmp_path, workspace):
 
 def test_values_survive_the_database_and_each_row_is_read_once(spark, database):
     odd = customer(2**40, first_name=AWKWARD_NAME, last_name="", city=None, annual_income=Decimal("-0.01"))
-    rows = frame(spark, CUSTOMERS, [odd | {"account_created_at": NOW.replace(microsecond=7)}, *map(customer, range(-3, 9))])
+    odd["account_created_at"] = NOW.replace(microsecond=7)
+    rows = frame(spark, CUSTOMERS, [odd, *map(customer, range(-3, 9))])
     table = database.table(CUSTOMERS)
     table.create()
     table.append(rows)
@@ -223,7 +226,11 @@ def test_rows_that_a_retried_task_wrote_twice_reach_the_table_once(spark, databa
     table, save = database.table(SCORES), database.save
     table.create()
     repeats = iter([True, False])
-    monkeypatch.setattr(database, "save", lambda rows, name: save(rows.union(rows) if next(repeats, True) else rows, name))
+
+    def save_with_retries(rows, name):
+        save(rows.union(rows) if next(repeats, True) else rows, name)
+
+    monkeypatch.setattr(database, "save", save_with_retries)
     table.append(frame(spark, SCORES, [score(1, 1)]))
     with pytest.raises(WriteConflictError):
         table.append(frame(spark, SCORES, [score(2, 1)]))

@@ -104,7 +104,8 @@ def test_a_loan_loaded_just_before_a_stop_is_still_scored_and_never_refused(inbo
         streams = {NEW_LOANS: inbox.stream(LOAN_FEED)}
         return start_feed_scoring(streams, workspace, scorer.models, loans_from_feed, DRAIN)
 
-    deliver(inbox.folder, loan=[loan(1, 1)], loan_feed=[loan_message(1, 10, 1), loan_message(2, 11, 1, loan_amount="0")])
+    messages = [loan_message(1, 10, 1), loan_message(2, 11, 1, loan_amount="0")]
+    deliver(inbox.folder, loan=[loan(1, 1)], loan_feed=messages)
     workspace.store.adopt(inbox, *BOOK_TABLES)
     fail_once_after(monkeypatch, "append", LOANS)
     with pytest.raises(StreamingQueryException):
