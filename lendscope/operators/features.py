@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StringType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType
 
 from lendscope.domain import CATEGORICAL_FEATURES, LOAN_NUMBERS, REPAYMENT_FIGURES
 from lendscope.functions.parsing import finite, lenient_date, lenient_number
@@ -26,7 +26,8 @@ def coerce_inputs(rows: DataFrame, date_formats: Sequence[str] = ()) -> DataFram
     """Give the input columns their types, whether they arrive typed or as text. All rows and other columns stay.
 
     Numbers become doubles, categories lose surrounding white space, and what is unreadable becomes null. A missing
-    repayment figure means no history and becomes 0, while an infinite one is a fault and becomes null.
+    repayment figure means no history and becomes 0, while an infinite one is a fault. No column is left with a value
+    that is infinite or NaN.
     """
     schema = rows.schema
     require_columns(schema.names, INPUT_COLUMNS)
@@ -51,7 +52,8 @@ def coerce_inputs(rows: DataFrame, date_formats: Sequence[str] = ()) -> DataFram
             **{name: strip(name) for name in CATEGORICAL_FEATURES},
         }
     )
-    return typed.withColumns({name: finite(name) for name in RAW_NUMBERS if name not in always_finite})
+    floating = {field.name for field in schema if isinstance(field.dataType, (FloatType, DoubleType))}
+    return typed.withColumns({name: finite(name) for name in sorted({*RAW_NUMBERS, *floating} - always_finite)})
 
 
 def with_features(rows: DataFrame, as_of: date, date_formats: Sequence[str] = ()) -> DataFrame:

@@ -22,10 +22,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's own estimate, which it derives from file sizes without running a job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold. This runs no job."""
+    """Whether Spark would broadcast these rows of its own accord, under the session's threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def measured(rows: DataFrame, work: Scratch | None = None, like: DataFrame | None = None) -> DataFrame:

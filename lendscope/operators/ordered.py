@@ -13,12 +13,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.joins import measured, shuffle_partitions
+from lendscope.operators.joins import estimated_bytes, fits_broadcast, measured, shuffle_partitions
 from lendscope.sources.scratch import keep
 
 SLICE = "order_slice"
 SLICES_PER_PARTITION = 4
+MIN_SLICES = 16
 MAX_SLICES = 8192
+MIN_SLICE_BYTES = 256 * 1024
 
 
 def sliced_by_value(rows: DataFrame, column: str) -> DataFrame:
@@ -26,7 +28,8 @@ def sliced_by_value(rows: DataFrame, column: str) -> DataFrame:
 
     The borders come from a sketch, which decides only how the work is divided and never a result.
     """
-    slices = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
+    wanted = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, estimated_bytes(rows) // MIN_SLICE_BYTES)
+    slices = min(max(wanted, MIN_SLICES), MAX_SLICES)
     borders = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted({0.0, *borders}), math.inf]
     # Adding zero turns -0.0 into 0.0, which would otherwise fall on the two sides of a border.
@@ -58,12 +61,15 @@ def values_at_ranks(sliced: DataFrame, group: str, column: str, ranks: Mapping[s
         .where(f"exists(array({', '.join(ranks.values())}), rank -> rank >= slice_start AND rank < slice_start + size)")
         .drop("size")
     )
+    wanted_slices, size = measured(wanted_slices), F.expr("count(*) AS size")
+    if fits_broadcast(wanted_slices):
+        values = sliced.join(wanted_slices, [group, SLICE]).groupBy(*wanted_slices.columns, column).agg(size)
+    else:
+        # With very many groups the join shuffles, so a value that most rows share is reduced to one row first.
+        values = sliced.groupBy(group, SLICE, column).agg(size).join(wanted_slices, [group, SLICE])
     earlier_values = f"OVER (PARTITION BY {group}, {SLICE} ORDER BY {column} ROWS UNBOUNDED PRECEDING)"
     return (
-        sliced.join(measured(wanted_slices), [group, SLICE])
-        .groupBy(group, SLICE, "slice_start", "group_size", column)
-        .agg(F.expr("count(*) AS size"))
-        .withColumn("start", F.expr(f"slice_start + sum(size) {earlier_values} - size"))
+        values.withColumn("start", F.expr(f"slice_start + sum(size) {earlier_values} - size"))
         .groupBy(group, "group_size")
         .agg(*(F.expr(f"max({column}) FILTER (WHERE start <= {rank}) AS {name}") for name, rank in ranks.items()))
     )

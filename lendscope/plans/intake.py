@@ -58,15 +58,10 @@ def refresh_repayment_figures(
     workspace = workspace_over(spark, data_dir, workspace_dir, BOOK_TABLES)
     dataset = StoredDataset(workspace.store)
     dataset.refresh()
-    before = dataset.read().selectExpr("loan_id", "total_sheduled_payments AS total_before")
     _load(workspace, data_dir, NEW_REPAYMENTS, now)
     dataset.refresh()
-    return (
-        dataset.read()
-        .join(before, "loan_id")
-        .selectExpr("loan_id", "total_sheduled_payments - total_before AS new_repayments", *REPAYMENT_FIGURES)
-        .where("new_repayments > 0")
-    )
+    gains = rows_from_feed(workspace.store, NEW_REPAYMENTS).groupBy("loan_id").count()
+    return dataset.read().join(gains, "loan_id").selectExpr("loan_id", "count AS new_repayments", *REPAYMENT_FIGURES)
 
 
 def daily_intake_and_scoring(

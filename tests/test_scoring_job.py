@@ -34,7 +34,8 @@ LATER = NOW + timedelta(seconds=10)
 @pytest.fixture
 def database(spark):
     """A database inside this process, which needs no server."""
-    getattr(spark._jvm, "java.lang.System").setProperty("derby.stream.error.field", "java.lang.System.err")
+    system = getattr(spark._jvm, "java.lang.System")
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test_{uuid4().hex};create=true"
     return Database(spark, url, table_names={SCORES.name: "our_scores"}, connections=3)
 

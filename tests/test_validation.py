@@ -99,10 +99,10 @@ def test_derived_features(spark):
 
 
 def test_typed_doubles_follow_the_same_rules_as_text(spark):
-    values = {"loan_amount": math.nan, "avg_days_late": math.nan, "num_30_plus_late": -math.inf}
+    values = {"loan_amount": math.nan, "avg_days_late": math.nan, "num_30_plus_late": -math.inf, "extra": math.inf}
     typed = frame(spark, EXTRACTS, [line(1)]).withColumns({name: F.lit(value) for name, value in values.items()})
     row = validate(typed, SCORING_RULES, NOW).first()
-    assert [row[name] for name in values] == [None, 0.0, None]
+    assert [row[name] for name in values] == [None, 0.0, None, None]
 
 
 @pytest.mark.parametrize("scale", ["spark", "large_scale"])
