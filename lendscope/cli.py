@@ -13,6 +13,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from lendscope.domain import ALL_FEATURES, DEFAULT_DATASET_NAME, DEFAULT_MODEL_VERSION, REASONS
 from lendscope.errors import ConfigurationError, LendscopeError
@@ -81,6 +82,13 @@ class Run:
         poll_seconds = None if self.options.drain else self.options.poll_seconds
         return Pace(poll_seconds, lambda: self.options.now or utc_now())
 
+    def follow(self, start: Callable[[], StreamingQuery]) -> None:
+        """A continuous stream outlasts its failures. One that only drains reports them to whoever started it."""
+        if self.options.drain:
+            start().awaitTermination()
+        else:
+            keep_running(start)
+
     def open(self, place: str) -> Source:
         names = dict(self.options.table)
         if place.startswith("jdbc:"):
@@ -167,9 +175,9 @@ def daily(run: Run) -> None:
 def daemon(run: Run) -> None:
     """Score continuously: a folder's loan files as they arrive, any other source by polling."""
     if isinstance(run.source, TableFolder):
-        keep_running(lambda: start_scoring_daemon(run.source.stream(LOANS), run.scorer, run.workspace, run.pace))
+        run.follow(lambda: start_scoring_daemon(run.source.stream(LOANS), run.scorer, run.workspace, run.pace))
     else:
-        keep_running(lambda: start_polling(run.scorer, run.workspace, run.pace))
+        run.follow(lambda: start_polling(run.scorer, run.workspace, run.pace))
 
 
 def live(run: Run) -> None:
@@ -177,19 +185,25 @@ def live(run: Run) -> None:
     run.workspace.store.verify(*BOOK_TABLES)
     inbox = run.folder(run.options.inbox)
     streams = {feed: inbox.stream(feed.messages) for feed in FEEDS}
-    keep_running(lambda: start_feed_scoring(streams, run.workspace, run.models, pace=run.pace))
+    run.follow(lambda: start_feed_scoring(streams, run.workspace, run.models, pace=run.pace))
 
 
 def rollup(run: Run) -> None:
     """Keep each loan's repayment figures current as instalment files arrive."""
     instalments = run.folder(run.options.inbox).stream(REPAYMENTS)
-    keep_running(lambda: start_repayment_rollup(instalments, run.workspace, run.pace))
+    run.follow(lambda: start_repayment_rollup(instalments, run.workspace, run.pace))
 
 
 def watch_extracts(run: Run) -> None:
     """Validate partner files as they arrive, and count each sender's rejection reasons."""
     lines = run.folder(run.options.inbox).stream(EXTRACTS)
-    keep_running(lambda: start_extract_validation(lines, run.workspace, run.pace))
+    run.follow(lambda: start_extract_validation(lines, run.workspace, run.pace))
+
+
+def list_unused(run: Run) -> None:
+    """List the workspace's folders that are no longer current, for your retention policy. Nothing is removed."""
+    for folder in run.workspace.unused_folders():
+        print(folder)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -235,6 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-dataset", refresh_dataset).add_argument("--name", default=DEFAULT_DATASET_NAME)
     command("rollup", rollup, inbox, paced)
     command("watch-extracts", watch_extracts, inbox, paced)
+    command("list-unused", list_unused)
     return parser
 
 

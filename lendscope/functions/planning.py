@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluated_once(verdict: Column) -> Column:
-    """The same value, as a column that later filters read instead of recomputing.
+def evaluated_once(value: Column) -> Column:
+    """The same value, as a column that later steps read instead of recomputing.
 
     Spark moves a filter below a projection by copying the projected expressions into it. For a verdict over twenty
     derived columns that parses every value many times over, and a join further on then spends minutes deriving
     constraints from the copy. Filters do not pass a generator, and this one yields exactly one row per row.
+    It also starts a new method in the generated code, which keeps wide stages small enough for the JVM to compile.
     """
-    return F.explode(F.array(verdict))
+    return F.explode(F.array(value))

@@ -29,11 +29,12 @@ _SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 def strip_sql(text: str) -> str:
     """SQL for the text without surrounding white space of any script; Spark's ``trim`` removes plain spaces only.
 
-    Trimming searches the whole set of characters, so text that is pure ASCII, as most is, gets the short set.
+    Trimming searches the whole set of characters, so pure ASCII text, as most is, gets only the set's ASCII start.
+    The set is written as bytes to keep its line breaks out of query plans.
     """
-    every = "".join(f"\\u{ord(character):04X}" for character in WHITE_SPACE)
-    ascii_only = "".join(f"\\u{ord(character):04X}" for character in WHITE_SPACE if character.isascii())
-    return f"btrim({text}, if(octet_length({text}) = char_length({text}), '{ascii_only}', '{every}'))"
+    characters = WHITE_SPACE.encode()
+    needed = f"if(octet_length({text}) = char_length({text}), {sum(map(str.isascii, WHITE_SPACE))}, {len(characters)})"
+    return f"btrim({text}, string(substring(X'{characters.hex()}', 1, {needed})))"
 
 
 def strip(column: str) -> Column:

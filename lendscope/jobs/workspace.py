@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from lendscope.model.registry import ModelRegistry
+from lendscope.sources.files import FileSystem
 from lendscope.sources.reports import CsvReport
 from lendscope.sources.scratch import Scratch
 from lendscope.sources.store import Store
+from lendscope.sources.versions import NOTES_FOLDER, VersionLog
 
 
 class Workspace:
@@ -28,3 +30,9 @@ class Workspace:
     def checkpoint(self, stream: str) -> str:
         """A stream's progress belongs with the tables that it has written, so the two are kept together."""
         return f"{self.root}/streams/{stream}"
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no current table, bundle or report consists of. They can go once no job is running."""
+        logs = FileSystem(self.spark, self.root).matching(f"{self.root}/{{model,tables/*,reports/*}}/{NOTES_FOLDER}")
+        roots = (path.removesuffix(f"/{NOTES_FOLDER}") for path in logs)
+        return [folder for root in roots for folder in VersionLog(self.spark, root).unused_folders()]

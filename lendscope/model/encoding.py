@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import ALL_FEATURES, LABEL, NUMERIC_FEATURES, FeatureSet
+from lendscope.errors import TrainingDataError
 from lendscope.model.categories import ROW_BYTES, CategoryTable
 from lendscope.operators.ordered import numbered
 
+# Beyond this, a sum of squares would overflow.
+LARGEST_VALUE = 1e140
+
 
 class Scale(NamedTuple):
     """A numeric feature enters the model as ``(value - center) / spread``."""
@@ -56,6 +60,8 @@ def pooled_scales(groups: Sequence[Sequence[Moments]]) -> list[Scale]:
     scales = []
     for parts in zip(*groups):
         loans, means, variances, lowest, highest = np.array(parts).T
+        if max(-lowest.min(), highest.max()) > LARGEST_VALUE:
+            raise TrainingDataError(f"A feature has a value beyond {LARGEST_VALUE}, too large to learn a scale from.")
         mean = np.average(means, weights=loans)
         deviation = math.sqrt(np.average(variances + (means - mean) ** 2, weights=loans))
         varies = lowest.min() < highest.max() and deviation > 0

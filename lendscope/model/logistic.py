@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import FeatureSet
+from lendscope.functions.planning import evaluated_once
 from lendscope.model.categories import CategoryTable
 from lendscope.sources.base import literal_rows
 
@@ -45,21 +46,23 @@ class LogisticModel:
 
     def predict(self, loans: DataFrame) -> DataFrame:
         """Add ``prob``, the probability of default, and ``unseen_values``, the number of unknown categories."""
-        weights = self._weight_columns()
-        unseen = " + ".join(["0", *(f"int({weight} IS NULL)" for weight in weights.values())])
-        weighted = self.categories.attach(loans, self.categorical, "weight")
-        return weighted.withColumns({"prob": F.expr(self._probability(weights)), "unseen_values": F.expr(unseen)}).drop(
-            *weights.values()
-        )
+        weights = [f"weight_{name}" for name in self.categorical]
+        lines = [(term.feature, f"{term.center}D", f"{term.weight / term.spread}D") for term in self.numeric]
+        added = {
+            "prob": _probability(f"{self.intercept}D", lines, weights),
+            "unseen_values": F.expr(" + ".join(["0", *(f"int({weight} IS NULL)" for weight in weights)])),
+        }
+        return self.categories.attach(loans, self.categorical, "weight").withColumns(added).drop(*weights)
 
     def explain(self, loans: DataFrame) -> DataFrame:
         """Add ``contribution_<feature>`` for each feature. With the intercept they add up to the log-odds."""
-        weights = self._weight_columns()
-        terms = {t.feature: f"{t.weight}D * ({t.feature} - {t.center}D) / {t.spread}D" for t in self.numeric}
-        terms |= {name: f"coalesce({weight}, 0D)" for name, weight in weights.items()}
-        contributions = {f"contribution_{name}": F.expr(term) for name, term in terms.items()}
-        weighted = self.categories.attach(loans, self.categorical, "weight")
-        return weighted.withColumns(contributions).drop(*weights.values())
+        terms = {name: f"{weight}D * ({name} - {center}D) / {spread}D" for name, center, spread, weight in self.numeric}
+        terms |= {name: f"coalesce(weight_{name}, 0D)" for name in self.categorical}
+        return (
+            self.categories.attach(loans, self.categorical, "weight")
+            .withColumns({f"contribution_{name}": F.expr(term) for name, term in terms.items()})
+            .drop(*(f"weight_{name}" for name in self.categorical))
+        )
 
     def terms(self) -> DataFrame:
         """The whole model as rows of ``kind``, ``feature``, ``category``, ``center``, ``spread`` and ``weight``."""
@@ -68,31 +71,48 @@ class LogisticModel:
         categories = self.categories.rows.selectExpr("'category'", "feature", "category", "0D", "1D", "weight")
         return literal_rows(categories.sparkSession, [intercept, *numeric], _TERM_SCHEMA).union(categories)
 
-    def _weight_columns(self) -> dict[str, str]:
-        return {name: f"weight_{name}" for name in self.categorical}
-
-    def _probability(self, weights: Mapping[str, str]) -> str:
-        """SQL for the probability of default, given where each feature's category weight is to be found."""
-        bounded = " + ".join([f"{self.intercept}D", *(f"coalesce({weights[name]}, 0D)" for name in self.categorical)])
-        numeric = (f"{t.weight * _HEADROOM / t.spread}D * ({t.feature} - {t.center}D)" for t in self.numeric)
-        total = " + ".join([f"({bounded}) * {_HEADROOM}D", *numeric])
-        return f"1 / (1 + exp(({total}) * {-1 / _HEADROOM}D))"
-
-    @staticmethod
-    def predict_each(models: Mapping[str, LogisticModel], loans: DataFrame) -> DataFrame:
-        """Add one probability column per named model. The loans are joined once, to all models' weights together."""
-        tagged = (
-            model.categories.rows.selectExpr("feature", "category", "weight", f"'{name}' AS model")
-            for name, model in models.items()
-        )
-        side_by_side = ", ".join(f"max(weight) FILTER (WHERE model = '{name}') AS {name}" for name in models)
-        pooled = reduce(DataFrame.union, tagged).groupBy("feature", "category")
-        size_bytes = sum(model.categories.size_bytes for model in models.values())
-        table = CategoryTable(pooled.agg(F.expr(f"struct({side_by_side}) AS weights")), size_bytes)
-        features = list(dict.fromkeys(name for model in models.values() for name in model.categorical))
-        probabilities = {
-            name: F.expr(model._probability({feature: f"weights_{feature}.{name}" for feature in features}))
-            for name, model in models.items()
-        }
-        weighted = table.attach(loans, features, "weights")
-        return weighted.withColumns(probabilities).drop(*(f"weights_{feature}" for feature in features))
+
+def predict_each(models: Sequence[LogisticModel], loans: DataFrame) -> DataFrame:
+    """Each loan once per model, with the model's index as ``model`` and its ``prob``.
+
+    The loans are read and joined once, to all models' weights side by side, and one formula serves all models.
+    """
+    numeric = list(dict.fromkeys(name for model in models for name in model.features.numeric))
+    categorical = list(dict.fromkeys(name for model in models for name in model.categorical))
+
+    def parameters(model: LogisticModel) -> str:
+        values = {"intercept": model.intercept}
+        terms = {term.feature: term for term in model.numeric}
+        for name, center, spread, weight in (terms.get(name, NumericTerm(name, 0.0, 1.0, 0.0)) for name in numeric):
+            values |= {f"center_{name}": center, f"slope_{name}": weight / spread}
+        return f"struct({', '.join(f'{value}D AS {name}' for name, value in values.items())})"
+
+    prob = _probability(
+        "parameters.intercept",
+        [(name, f"parameters.center_{name}", f"parameters.slope_{name}") for name in numeric],
+        [f"get(weights_{name}, model)" for name in categorical],
+    )
+    return (
+        _side_by_side(models)
+        .attach(loans, categorical, "weights")
+        .selectExpr("*", f"posexplode(array({', '.join(map(parameters, models))})) AS (model, parameters)")
+        .select(*loans.columns, "model", prob.alias("prob"))
+    )
+
+
+def _side_by_side(models: Sequence[LogisticModel]) -> CategoryTable:
+    tagged = (
+        model.categories.rows.selectExpr("feature", "category", "weight", f"{index} AS model")
+        for index, model in enumerate(models)
+    )
+    weights = ", ".join(f"max(weight) FILTER (WHERE model = {index})" for index in range(len(models)))
+    pooled = reduce(DataFrame.union, tagged).groupBy("feature", "category").agg(F.expr(f"array({weights}) AS weights"))
+    return CategoryTable(pooled, sum(model.categories.size_bytes for model in models))
+
+
+def _probability(intercept: str, lines: Iterable[tuple[str, str, str]], weights: Iterable[str]) -> Column:
+    """The probability of default from SQL for the intercept, each value with its center and slope, and each weight."""
+    bounded = " + ".join([intercept, *(f"coalesce({weight}, 0D)" for weight in weights)])
+    unbounded = (f"{slope} * {_HEADROOM}D * ({value} - {center})" for value, center, slope in lines)
+    total = " + ".join([f"({bounded}) * {_HEADROOM}D", *unbounded])
+    return evaluated_once(F.expr(f"1 / (1 + exp(({total}) * {-1 / _HEADROOM}D))"))

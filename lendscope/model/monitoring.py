@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lendscope.domain import LABEL, REASONS, RISK_BANDS
 from lendscope.functions.bands import risk_band
+from lendscope.functions.planning import evaluated_once
 from lendscope.functions.text import sql_strings
 from lendscope.model.bundle import Bundle
 from lendscope.model.encoding import category_counts
-from lendscope.model.logistic import LogisticModel
+from lendscope.model.logistic import LogisticModel, predict_each
 from lendscope.operators.portfolio import TOTAL_AMOUNT
 from lendscope.operators.validation import ROW_RULES, validate
 from lendscope.sources.base import literal_rows
@@ -66,7 +67,7 @@ def leading_factors(loans: DataFrame, model: LogisticModel, count: int = LEADING
     # Sorting plain doubles is many times faster than sorting pairs, so names are found afterwards by their values.
     # Subtracting from zero reverses the order and leaves no negative zero behind.
     ranks = f"array({', '.join(f'coalesce(0D - contribution_{name}, 0D)' for name in names)})"
-    rows = model.explain(loans).selectExpr("loan_id", f"{ranks} AS ranks")
+    rows = model.explain(loans).select("loan_id", evaluated_once(F.expr(ranks)).alias("ranks"))
     rows = rows.selectExpr("*", "sort_array(ranks) AS sorted")
     places = [f"place_{index}" for index in range(min(count, len(names)))]
     for index, place in enumerate(places):
@@ -101,13 +102,14 @@ def compare_bundles(loans: DataFrame, bundles: Mapping[int, Bundle]) -> DataFram
     spark = loans.sparkSession
     if not bundles:
         return literal_rows(spark, [], _COMPARISON_SCHEMA)
-    names = {bundle_id: f"prob_{index}" for index, bundle_id in enumerate(bundles)}
-    predicted = LogisticModel.predict_each({names[key]: bundle.model for key, bundle in bundles.items()}, loans)
-    bands = {f"band_{names[key]}": risk_band(names[key], bundle.cut_points) for key, bundle in bundles.items()}
-    per_bundle = ", ".join(f"{key}L, band_{name}, {name}" for key, name in names.items())
+    predicted = predict_each([bundle.model for bundle in bundles.values()], loans)
+    cut_points = [
+        F.expr(f"array({', '.join(f'{cut}D' for cut in per_bundle)})[model]")
+        for per_bundle in zip(*(bundle.cut_points for bundle in bundles.values()))
+    ]
+    bundle_id = F.expr(f"array({', '.join(f'{key}L' for key in bundles)})[model]")
     found = (
-        predicted.withColumns(bands)
-        .selectExpr(LABEL, f"stack({len(bundles)}, {per_bundle}) AS (bundle_id, risk_band, prob)")
+        predicted.withColumns({"bundle_id": bundle_id, "risk_band": risk_band("prob", cut_points)})
         .groupBy("bundle_id", "risk_band")
         .agg(F.expr("count(*) AS loans"), F.expr(f"sum({LABEL}) AS defaults"), F.expr("avg(prob) AS mean_prob"))
     )

@@ -58,7 +58,7 @@ class Feed:
     """A kind of message, the table that it fills, and the table that its rows must belong to.
 
     ``tracked`` is the target with one more column, which records the messages that a row came from. That is what
-    makes redeliveries, late messages and repeated loads harmless.
+    makes redeliveries, late messages and repeated loads harmless, so other writers must use it too.
     """
 
     messages: TableSpec

@@ -86,7 +86,7 @@ def lookup(
     hot = _hot_key_hashes(keys, key)
     salts = min(shuffle_partitions(rows.sparkSession) * 4, MAX_SALTS)
     spread_by = spread_by or [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    row_salt = F.when(_is_among(key, hot), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    row_salt = F.zeroifnull(F.when(_is_among(key, hot), F.pmod(F.hash(*spread_by), F.lit(salts))))
     as_row_key = f"try_cast({table_key} AS {rows.schema[key].dataType.simpleString()})"
     last_salt = F.when(_is_among(as_row_key, hot), salts - 1).otherwise(0)
     copies = table.withColumn(f"table_{_SALT}", F.explode(F.sequence(F.lit(0), last_salt)))

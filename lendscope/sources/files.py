@@ -24,6 +24,10 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def matching(self, pattern: str) -> list[str]:
+        """The absolute paths that a glob pattern matches."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

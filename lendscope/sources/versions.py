@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from lendscope.errors import WriteConflictError
 from lendscope.sources.files import FileSystem
 
+NOTES_FOLDER = "_versions"
 # For how many further versions a replaced folder stays, for the sake of readers that are still at work on it.
 GRACE_VERSIONS = 100
 
@@ -76,5 +77,10 @@ class VersionLog:
             for folder in self._replaced.popleft():
                 self.files.discard(folder)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and of writes that were never finished, or that are still under way."""
+        written = self.files.matching(f"{self.root}/[0-9]*-*")
+        return sorted(set(written) - set(map(self.files.absolute, self.current().folders)))
+
     def _note_path(self, number: int) -> str:
-        return f"{self.root}/_versions/{number:010d}.json"
+        return f"{self.root}/{NOTES_FOLDER}/{number:010d}.json"

@@ -7,8 +7,12 @@ import json
 import pytest
 
 from lendscope.cli import main
+from lendscope.jobs.workspace import Workspace
+from lendscope.plans import book
 from lendscope.schemas import MODEL_DATASET, SCORES
-from tests.books import customer, deliver, line, loan, loan_message, model_tables, score, write_tables
+from lendscope.streaming.extracts import REASON_COUNTS
+from lendscope.streaming.repayments import LOAN_FIGURES
+from tests.books import customer, deliver, frame, line, loan, loan_message, model_tables, repayment, score, write_tables
 from tests.support import by_key, csv_rows
 
 
@@ -64,6 +68,31 @@ def test_a_supplied_file_is_scored(run, data, tmp_path):
     assert {row["loan_id"]: row["prob_default"] for row in csv_rows(result["folder"])} == {"1": "0.4378", "2": ""}
 
 
+def test_replaced_folders_are_listed_and_left_in_place(spark, run, workspace):
+    assert run("list-unused") == ""
+    workspace.export.replace(spark.range(3))
+    replaced = workspace.export.location()
+    Workspace(spark, workspace.root).export.replace(spark.range(1))
+    workspace.store.table(SCORES).append(frame(spark, SCORES, [score(1, 1)]))
+    assert run("list-unused").split() == [f"file:{replaced}"]
+    assert len(csv_rows(replaced)) == 3
+
+
+def test_training_from_a_view_in_the_catalog(spark, run, data):
+    book.model_dataset(spark, data, name="our_dataset")
+    report = json.loads(run("train", "--source", "catalog:", "--dataset", "our_dataset"))
+    assert (report["dataset_summary"]["total_rows"], report["dataset_summary"]["valid_rows"]) == (3, 2)
+
+
+def test_the_other_streams_drain_their_inbox(run, data, workspace):
+    deliver(data, repayments=[repayment(1, 1, 40)], dataset_extracts=[line(1)])
+    run("adopt", "--source", data)
+    run("live", "--inbox", data, "--bundles", data, "--drain")
+    run("rollup", "--inbox", data, "--drain")
+    run("watch-extracts", "--inbox", data, "--drain")
+    assert [workspace.store.read(spec).count() for spec in (SCORES, LOAN_FIGURES, REASON_COUNTS)] == [3, 1, 1]
+
+
 def test_a_known_failure_ends_with_its_message(spark, tmp_path, capsys):
     assert main(["census", "--source", str(tmp_path)]) == 1
     assert "Cannot read table customers" in capsys.readouterr().err

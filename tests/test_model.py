@@ -117,6 +117,17 @@ def test_either_kind_of_feature_can_be_left_out(loans, loan_frame, features):
     assert_predicts_like(ExactModel(loans, features), loans, by_key(predicted))
 
 
+def test_a_wild_outlier_is_fitted_exactly_and_an_impossible_one_is_refused(loans, loan_frame):
+    def with_income(income):
+        return loan_frame.withColumn("annual_income", F.expr(f"if(loan_id = 0, {income}D, annual_income)"))
+
+    changed = [loan | {"annual_income": 2.5e15} if loan["loan_id"] == 0 else loan for loan in loans]
+    predicted = fit_model(with_income(2.5e15)).predict(with_income(2.5e15))
+    assert_predicts_like(ExactModel(changed), changed, by_key(predicted))
+    with pytest.raises(TrainingDataError, match="too large"):
+        fit_model(with_income(1e300))
+
+
 def test_a_step_that_overshoots_is_halved():
     batch = pa.record_batch({"loan_id": range(4), "default_flag": [0, 1, 0, 1], "fold": [0] * 4, "x": [-9.0, 9, 8, -7]})
     groups = np.arange(2)
