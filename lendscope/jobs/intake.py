@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -103,8 +103,12 @@ def run_daily_cycle(
 def screen_feeds(feeds: Source, store: Store) -> DataFrame:
     """Quarantine what the tables, as they are, would refuse of the three feeds, and load nothing."""
     with Scratch(store.spark) as work:
-        refused = (refused_messages(_check(store, feed, feeds.read(feed.messages), work), feed) for feed in FEEDS)
-        store.table(QUARANTINE).merge(work.keep(reduce(DataFrame.union, refused)))
+
+        def refused_of(feed: Feed) -> DataFrame:
+            return work.keep(refused_messages(_check(store, feed, feeds.read(feed.messages), work), feed))
+
+        refused = run_together(store.spark, *(partial(refused_of, feed) for feed in FEEDS))
+        store.table(QUARANTINE).merge(reduce(DataFrame.union, refused))
     return store.read(QUARANTINE)
 
 

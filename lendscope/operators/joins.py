@@ -22,15 +22,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's own estimate, which it derives from file sizes without running a job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast these rows of its own accord, under the session's threshold."""
+    """Whether Spark would broadcast these rows of its own accord. Its estimate comes from file sizes; no job is run."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def measured(rows: DataFrame, work: Scratch | None = None, like: DataFrame | None = None) -> DataFrame:

@@ -9,18 +9,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.joins import estimated_bytes, fits_broadcast, measured, shuffle_partitions
+from lendscope.operators.joins import fits_broadcast, measured, shuffle_partitions
 from lendscope.sources.scratch import keep
 
 SLICE = "order_slice"
 SLICES_PER_PARTITION = 4
-MIN_SLICES = 16
 MAX_SLICES = 8192
-MIN_SLICE_BYTES = 256 * 1024
 
 
 def sliced_by_value(rows: DataFrame, column: str) -> DataFrame:
@@ -28,14 +26,13 @@ def sliced_by_value(rows: DataFrame, column: str) -> DataFrame:
 
     The borders come from a sketch, which decides only how the work is divided and never a result.
     """
-    wanted = min(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, estimated_bytes(rows) // MIN_SLICE_BYTES)
-    slices = min(max(wanted, MIN_SLICES), MAX_SLICES)
-    borders = rows.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices)
-    splits = [-math.inf, *sorted({0.0, *borders}), math.inf]
+    spark = rows.sparkSession
+    slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
+    slicer = QuantileDiscretizer(numBuckets=slices, relativeError=0.25 / slices, inputCol=column, outputCol=SLICE)
     # Adding zero turns -0.0 into 0.0, which would otherwise fall on the two sides of a border.
     unsigned = rows.withColumn(column, F.expr(f"{column} + 0D"))
-    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(unsigned)
-    return sliced.withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), 0)"))
+    never_empty = unsigned.select(column).union(spark.sql("SELECT 0D"))
+    return slicer.fit(never_empty).transform(unsigned).withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), 0)"))
 
 
 def sliced_by_hash(rows: DataFrame, column: str) -> DataFrame:
@@ -76,8 +73,9 @@ def values_at_ranks(sliced: DataFrame, group: str, column: str, ranks: Mapping[s
 
 
 def totals_from_top(sliced: DataFrame, group: str, column: str, amounts: Sequence[str]) -> DataFrame:
-    """For each amount, add ``running_<amount>`` over the group's rows from its highest ``column`` down to this one,
-    and ``total_<amount>`` over all of them. Within a group, ``column`` has each value once.
+    """Add ``running_<amount>`` and ``total_<amount>`` per group, within which ``column`` has each value once.
+
+    A running total covers the rows from the group's highest value down to this one.
     """
     higher_slices = f"OVER (PARTITION BY {group} ORDER BY {SLICE} DESC ROWS UNBOUNDED PRECEDING)"
     offsets = (

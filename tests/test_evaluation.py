@@ -118,6 +118,11 @@ def test_exact_quantiles_match_numpy_however_the_rows_are_partitioned(spark, dat
         assert found[name][f"q{percent}"] == pytest.approx(np.percentile(probs, percent), rel=1e-12, abs=0)
 
 
+@pytest.mark.parametrize("query", [evaluation.ranking_metrics, evaluation.risk_band_summary])
+def test_no_predictions_give_no_rows(spark, tmp_path, query):
+    assert query(spark, write_tables(tmp_path)).isEmpty()
+
+
 def test_sketched_quantiles_keep_their_bounds(spark, data):
     rows = evaluation.approx_probability_quantiles(spark, data).collect()
     assert len(rows) == 9 * len(VERSIONS)
