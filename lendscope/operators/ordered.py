@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.joins import fits_broadcast, measured, shuffle_partitions
-from lendscope.sources.scratch import keep
+from lendscope.sources.scratch import Scratch
 
 SLICE = "order_slice"
 SLICES_PER_PARTITION = 4
@@ -96,17 +96,25 @@ def totals_from_top(sliced: DataFrame, group: str, column: str, amounts: Sequenc
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    first: int = 1,
+    *,
+    dtype: str = "int",
+    work: Scratch | None = None,
+) -> DataFrame:
     """Add an integer column that counts up from ``first`` in any order.
 
     Here the slices are the partitions of Spark's own distributed sort. Their borders differ from run to run, so the
     sorted rows are written down before the slices are counted.
     """
     places = (f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() AS serial")
-    ordered = keep(rows.orderBy(*order).selectExpr("*", *places))
+    ordered = (work or Scratch(rows.sparkSession)).keep(rows.orderBy(*order).selectExpr("*", *places))
     shifts, start = [], first
     for number, first_serial, size in sorted(ordered.groupBy(SLICE).agg(F.min("serial"), F.count("*")).collect()):
         shifts += [start - first_serial] * (number + 1 - len(shifts))
         start += size
     shift = f"array({', '.join(f'{value}L' for value in shifts or [0])})[{SLICE}]"
-    return ordered.selectExpr(*rows.columns, f"int(serial + {shift}) AS {name}")
+    return ordered.selectExpr(*rows.columns, f"{dtype}(serial + {shift}) AS {name}")

@@ -40,11 +40,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Make a file appear with all of its text at once. False if the name is taken."""
+        return self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> bool:
+        """Make a file appear with all of its content at once. False if the name is taken."""
         draft = self.new_name(path.rpartition("/")[0], "_draft")
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         created = not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
