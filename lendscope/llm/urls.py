@@ -94,7 +94,8 @@ def _digested(rows: DataFrame, host: str, path: str, prefix_bytes: int) -> DataF
 
 
 def _host_and_path() -> tuple[Column, Column]:
-    return _lower(F.regexp_extract("url", _PARTS, 1)).alias("host"), F.regexp_extract("url", _PARTS, 2).alias("path")
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, group) for group in (1, 2))
+    return _lower(host).alias("host"), path.alias("path")
 
 
 def _lower(text: Column) -> Column:
