@@ -107,7 +107,7 @@ def format_conversations(
     role = F.replace(escape(F.col("role").cast("string")), F.lit("\n"), F.lit(LINE_BREAK))
     flat = turns.select(
         "conv_id",
-        F.expr(f"coalesce(bigint(turn) div {turns_per_row}, {2**63 - 1}L) AS segment"),
+        F.expr(f"coalesce(floor(bigint(turn) / {turns_per_row}), {2**63 - 1}L) AS segment"),
         F.col("turn").cast("long").alias("turn"),
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("opening"),
         F.col("role").cast("string").isin(*trained_roles).alias("trained"),
