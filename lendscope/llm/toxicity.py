@@ -11,7 +11,6 @@ than a short one, and clean text cannot dilute an insult. The leak takes up labe
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,7 +27,7 @@ from lendscope.llm.words import ALPHANUMERIC, Words
 
 SENTENCE_ENDS = b".!?\n"
 # Word beginnings of these many bytes are cues too, so that what is learned of a word holds for its inflections.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 # A cue must be in this many toxic documents, and this many times as common among them as among the others.
 MIN_SUPPORT, MIN_LIFT = 2, 2.0
 

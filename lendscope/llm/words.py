@@ -80,7 +80,7 @@ class Words:
         return owners(sizes), ranges(self.offsets[:-1], sizes)
 
     def stem_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words of at least ``length`` bytes, which is below eight, and hashes of that many leading bytes."""
+        """The words of at least ``length`` bytes, which is at most eight, and hashes of that many leading bytes."""
         words = np.flatnonzero(self.ends - self.starts >= length)
         return words, mix(~(self._heads[words] & _LOW_BYTES[length]))
 
