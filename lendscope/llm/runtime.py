@@ -106,9 +106,13 @@ def annotate(
     """Per document: its id, the carried columns, and the columns of ``schema`` that ``task`` derives from the texts."""
     added = StructType.fromDDL(schema)
     kept = ["doc_id", *carried(carry, "doc_id", *added.names)]
-    source = documents.select(*map(quoted, dict.fromkeys([*kept, "text"])))
-    result = StructType([*(source.schema[name] for name in kept), *added])
-    return map_chunks(source, lambda chunk: [*chunk.select(kept).columns, *task(chunk["text"])], result)
+    # Spark cannot hand columns with dots or backticks in their names to Python.
+    plain = ["text" if name == "text" else f"carried_{number}" for number, name in enumerate(kept)]
+    others = (F.col(quoted(name)).alias(alias) for name, alias in zip(kept, plain) if name != "text")
+    source = documents.select("text", *others)
+    result = StructType([*(source.schema[name] for name in plain), *added])
+    annotated = map_chunks(source, lambda chunk: [*chunk.select(plain).columns, *task(chunk["text"])], result)
+    return annotated.toDF(*kept, *added.names)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -122,6 +126,19 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(first, size)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key``, so that no key is split between two."""
+    rest = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if complete := int(np.searchsorted(keys, keys[-1])):
+            yield pa.concat_batches([*rest, batch.slice(0, complete)])
+            rest = []
+        rest.append(batch.slice(complete))
+    if rest:
+        yield pa.concat_batches(rest)
+
+
 def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The rows that have an id, each id once, with its greatest value. If no id repeats, only the ids are shuffled."""
     rows = rows.withColumn(key, F.col(key).cast("long")).where(F.col(key).isNotNull())
