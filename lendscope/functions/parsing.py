@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ _TIME = _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 # Everything up to the next NaN that stands outside a JSON string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of text"
+# Drawn anew for each run, so that no sender can write it into a text.
+_END_MARK = uuid4().hex
 
 
 def _matches(column: str, pattern: str) -> str:
@@ -66,7 +68,7 @@ def json_object(text: Column | str) -> Column:
     """The members of one complete JSON object as ``map<string, string>``, or null for any other text.
 
     A map keeps an explicit null apart from a member that was left out. Spark's parser stops at the end of the first
-    value and would overlook whatever follows, so the text is parsed as a list that must close with a known mark.
+    value and would overlook whatever follows, so the text is parsed as a list that must close with a secret mark.
     """
     as_list = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":null}}]'))
     parsed = F.from_json(as_list, "array<map<string, string>>", _STRICT_JSON)

@@ -84,6 +84,7 @@ def test_only_one_complete_object_is_json(spark):
     objects = {' {"a": "b", "c": null} ': {"a": "b", "c": None}, "{}": {}}
     cut_off = ['{"a":"b"', '{"a":"', '{"a":', "{", "", None]
     overlong = ['{"a":"b"} x', '{"a":"b"}]', '{"a":"b"}}', '{"a":"b"}{"a":"c"}', '{"a":"b"},{"a":"c"}']
+    overlong += ['{"a":"b"},{"end of text":null}] junk']
     others = ["[]", '[{"a":"b"}]', "null", '"x"', "{'a':'b'}", '{"a":NaN}', '{"a":"b",}']
     assert_reads(spark, json_object("text"), objects | dict.fromkeys(cut_off + overlong + others))
 
