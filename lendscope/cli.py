@@ -8,7 +8,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -18,22 +18,25 @@ from pyspark.sql.streaming import StreamingQuery
 from lendscope.domain import ALL_FEATURES, DEFAULT_DATASET_NAME, DEFAULT_MODEL_VERSION, REASONS
 from lendscope.errors import ConfigurationError, LendscopeError
 from lendscope.functions.clock import utc_now
-from lendscope.jobs.dataset import StoredDataset
+from lendscope.jobs.dataset import StoredDataset, named_dataset
 from lendscope.jobs.export import export_portfolio
 from lendscope.jobs.inspection import audit_tables, count_tables, inspect_dataset
-from lendscope.jobs.intake import run_daily_cycle
+from lendscope.jobs.intake import load_orphans, run_daily_cycle
+from lendscope.jobs.retraining import SHIFT_LIMIT, UNSEEN_SHARE_LIMIT, retrain_if_drifted
 from lendscope.jobs.scoring import Scorer
 from lendscope.jobs.training import train, train_on_dataset
-from lendscope.jobs.workspace import Workspace
+from lendscope.jobs.workspace import Workspace, csv_reports
 from lendscope.model.bundle import SCORE_COLUMNS, BundleSource, score_frame
+from lendscope.model.families import CHALLENGERS
 from lendscope.model.registry import BundleTables
 from lendscope.operators.feeds import FEEDS
-from lendscope.schemas import BOOK_TABLES, EXTRACTS, LOANS, MODEL_DATASET, REPAYMENTS, SCORING_TABLES
+from lendscope.operators.validation import TRAINING_COLUMNS
+from lendscope.schemas import BOOK_TABLES, EXTRACTS, LOANS, REPAYMENTS, SCORING_TABLES, TableSpec
 from lendscope.session import build_session
 from lendscope.sources.base import Source, WritableSource
 from lendscope.sources.catalog import Catalog
-from lendscope.sources.database import Database
-from lendscope.sources.folder import FILE_FORMATS, TableFolder
+from lendscope.sources.database import DEFAULT_CONNECTIONS, Database
+from lendscope.sources.folder import FILE_FORMATS, Arrivals, TableFolder
 from lendscope.sources.reports import CSV_READ_OPTIONS, CsvReport
 from lendscope.streaming.daemon import start_polling, start_scoring_daemon
 from lendscope.streaming.extracts import start_extract_validation
@@ -44,6 +47,7 @@ from lendscope.streaming.runner import DEFAULT_POLL_SECONDS, Pace, keep_running
 # Database credentials come from the environment, so that they show in neither the process list nor the shell history.
 CREDENTIAL_VARIABLES = {"user": "LENDSCOPE_DB_USER", "password": "LENDSCOPE_DB_PASSWORD"}
 SHOWN_ROWS = 100
+DEFAULT_FILES_PER_BATCH = 1000
 
 
 class Run:
@@ -58,7 +62,7 @@ class Run:
     def workspace(self) -> Workspace:
         if not self.options.workspace:
             raise ConfigurationError("This command needs --workspace.")
-        return Workspace(self.spark, self.options.workspace)
+        return Workspace(self.spark, self.options.workspace, self.options.output)
 
     @cached_property
     def source(self) -> Source:
@@ -93,7 +97,7 @@ class Run:
         names = dict(self.options.table)
         if place.startswith("jdbc:"):
             credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-            return Database(self.spark, place, credentials, names)
+            return Database(self.spark, place, credentials, names, self.options.connections)
         if place.startswith("catalog:"):
             return Catalog(self.spark, place.removeprefix("catalog:"), names)
         return self.folder(place)
@@ -101,6 +105,9 @@ class Run:
     def folder(self, place: str) -> TableFolder:
         return TableFolder(self.spark, place, self.options.format)
 
+    def stream(self, place: str, spec: TableSpec) -> Arrivals:
+        return self.folder(place).stream(spec, self.options.files_per_batch)
+
 
 def census(run: Run) -> None:
     """Check that the source can be read, and count its tables."""
@@ -109,7 +116,7 @@ def census(run: Run) -> None:
 
 def inspect(run: Run) -> None:
     """Show how much of the book is fit for training, and why loans fail."""
-    _show(inspect_dataset(run.source, run.now))
+    _show(inspect_dataset(run.source, run.now, run.options.dataset))
 
 
 def audit(run: Run) -> None:
@@ -133,16 +140,25 @@ def refresh_dataset(run: Run) -> None:
 def train_model(run: Run) -> None:
     """Train, evaluate and publish a model."""
     settings = (run.workspace, run.options.model_version, run.now, ALL_FEATURES.without(*run.options.without))
+    challengers = CHALLENGERS if run.options.compare_families else None
     if run.options.dataset:
-        _print(train_on_dataset(run.source.read(MODEL_DATASET.named(run.options.dataset)), *settings))
+        dataset = named_dataset(run.source, run.options.dataset, TRAINING_COLUMNS)
+        _print(train_on_dataset(dataset, *settings, challengers=challengers))
     else:
-        _print(train(run.source, *settings))
+        _print(train(run.source, *settings, challengers=challengers))
+
+
+def check_model(run: Run) -> None:
+    """Compare the book with the published model, and retrain if it has drifted."""
+    limits = (run.options.shift_limit, run.options.unseen_share_limit)
+    _print(asdict(retrain_if_drifted(run.source, run.workspace, run.now, *limits, run.options.model_version)))
 
 
 def score(run: Run) -> None:
     """Score every loan that has no score yet."""
-    run.source.verify(*BOOK_TABLES)
-    summary = run.scorer.run(run.now)
+    if not run.options.dataset:
+        run.source.verify(*BOOK_TABLES)
+    summary = replace(run.scorer, dataset=run.options.dataset).run(run.now)
     _print(asdict(summary))
     if summary.scored_rows:
         _show(run.scorer.preview(run.now))
@@ -150,6 +166,8 @@ def score(run: Run) -> None:
 
 def score_file(run: Run) -> None:
     """Score a supplied dataset with one row per loan, and change no table."""
+    if not run.options.output:
+        raise ConfigurationError("This command needs --output.")
     options = CSV_READ_OPTIONS if run.options.format == "csv" else {}
     rows = run.spark.read.load(run.options.file, run.options.format, **options)
     result = score_frame(rows, run.models.current(), run.now, run.options.date_format)
@@ -160,10 +178,18 @@ def score_file(run: Run) -> None:
 
 def export(run: Run) -> None:
     """Write the scored portfolio as CSV."""
-    written = export_portfolio(run.source, run.store, run.workspace.export)
+    written = export_portfolio(run.source, run.store, run.workspace.export, run.options.dataset)
     _print({"rows_exported": written.row_count, "folder": written.folder})
 
 
+def reports(run: Run) -> None:
+    """Name the place of each report's current edition, or null if it has none."""
+    if run.options.output and not run.options.workspace:
+        _print({name: report.location() for name, report in csv_reports(run.spark, run.options.output).items()})
+    else:
+        _print(run.workspace.report_places())
+
+
 def daily(run: Run) -> None:
     """Load the three feeds into the workspace's book, then score what is pending."""
     run.workspace.store.verify(*BOOK_TABLES)
@@ -172,10 +198,18 @@ def daily(run: Run) -> None:
     _print({**{name: asdict(load) for name, load in loads.items()}, "scoring": asdict(summary)})
 
 
+def retry_orphans(run: Run) -> None:
+    """Load the quarantined messages whose borrower or loan has arrived since."""
+    run.workspace.store.verify(*BOOK_TABLES)
+    _print({name: asdict(load) for name, load in load_orphans(run.workspace.store, run.now).items()})
+
+
 def daemon(run: Run) -> None:
     """Score continuously: a folder's loan files as they arrive, any other source by polling."""
+    run.source.verify(*BOOK_TABLES)
     if isinstance(run.source, TableFolder):
-        run.follow(lambda: start_scoring_daemon(run.source.stream(LOANS), run.scorer, run.workspace, run.pace))
+        loan_files = run.stream(run.options.source, LOANS)
+        run.follow(lambda: start_scoring_daemon(loan_files, run.scorer, run.workspace, run.pace))
     else:
         run.follow(lambda: start_polling(run.scorer, run.workspace, run.pace))
 
@@ -183,20 +217,19 @@ def daemon(run: Run) -> None:
 def live(run: Run) -> None:
     """Load the three feeds into the workspace's book as their files arrive, and score after each batch."""
     run.workspace.store.verify(*BOOK_TABLES)
-    inbox = run.folder(run.options.inbox)
-    streams = {feed: inbox.stream(feed.messages) for feed in FEEDS}
+    streams = {feed: run.stream(run.options.inbox, feed.messages) for feed in FEEDS}
     run.follow(lambda: start_feed_scoring(streams, run.workspace, run.models, pace=run.pace))
 
 
 def rollup(run: Run) -> None:
     """Keep each loan's repayment figures current as instalment files arrive."""
-    instalments = run.folder(run.options.inbox).stream(REPAYMENTS)
+    instalments = run.stream(run.options.inbox, REPAYMENTS)
     run.follow(lambda: start_repayment_rollup(instalments, run.workspace, run.pace))
 
 
 def watch_extracts(run: Run) -> None:
     """Validate partner files as they arrive, and count each sender's rejection reasons."""
-    lines = run.folder(run.options.inbox).stream(EXTRACTS)
+    lines = run.stream(run.options.inbox, EXTRACTS)
     run.follow(lambda: start_extract_validation(lines, run.workspace, run.pace))
 
 
@@ -207,8 +240,10 @@ def list_unused(run: Run) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    common, source, inbox, models, paced = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    common, source, dataset, inbox, models, paced = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     common.add_argument("--workspace", help="folder for the tables, model and reports that jobs write")
+    common.add_argument("--output", help="folder for the CSV reports (default: reports in the workspace)")
+    common.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="per read or write of a database")
     common.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="format of input files")
     common.add_argument(
         "--table", action="append", default=[], nargs=2, metavar=("USUAL", "ACTUAL"), help="rename a source table"
@@ -216,9 +251,11 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--now", type=datetime.fromisoformat, help="time of the run in UTC (default: the clock)")
     common.add_argument("--master", help="Spark master (default: that of spark-submit)")
     source.add_argument("--source", help="folder, JDBC URL or catalog:NAMESPACE (default: the workspace's book)")
+    dataset.add_argument("--dataset", help="a table or view with the model dataset (default: build it from the book)")
     inbox.add_argument("--inbox", required=True, help="folder in which the input arrives")
     models.add_argument("--bundles", help="folder or JDBC URL with model tables (default: the workspace's model)")
     paced.add_argument("--poll-seconds", type=float, default=DEFAULT_POLL_SECONDS)
+    paced.add_argument("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH)
     paced.add_argument("--drain", action="store_true", help="handle what has arrived, then stop")
 
     parser = argparse.ArgumentParser(prog="lendscope", description="Credit-risk analytics on Spark.")
@@ -230,21 +267,26 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("census", census, source)
-    command("inspect", inspect, source)
+    command("inspect", inspect, source, dataset)
     command("audit", audit, source)
-    training = command("train", train_model, source)
+    training = command("train", train_model, source, dataset)
     training.add_argument("--model-version", default=DEFAULT_MODEL_VERSION)
-    training.add_argument("--dataset", help="a table or view with the model dataset (default: build it from the book)")
+    training.add_argument("--compare-families", action="store_true", help="publish a tree model if it is clearly better")
     training.add_argument("--without", nargs="+", default=[], choices=ALL_FEATURES.columns, metavar="FEATURE")
-    command("score", score, source, models)
+    check = command("check-model", check_model, source)
+    check.add_argument("--model-version", default=DEFAULT_MODEL_VERSION)
+    check.add_argument("--shift-limit", type=float, default=SHIFT_LIMIT, help="in spreads of any feature's mean")
+    check.add_argument("--unseen-share-limit", type=float, default=UNSEEN_SHARE_LIMIT, help="of loans with a new value")
+    command("score", score, source, dataset, models)
     supplied = command("score-file", score_file, models)
     supplied.add_argument("file")
-    supplied.add_argument("--output", required=True, help="folder for the CSV of scores and reasons")
     supplied.add_argument("--date-format", action="append", default=[], help="birth date pattern beside yyyy-MM-dd")
-    command("export", export, source)
+    command("export", export, source, dataset)
+    command("reports", reports)
     command("daemon", daemon, source, models, paced)
     command("adopt", adopt, source).add_argument("--with-scores", action="store_true", help="scores and ledger too")
     command("daily", daily, inbox, models)
+    command("retry-orphans", retry_orphans)
     command("live", live, inbox, models, paced)
     command("refresh-dataset", refresh_dataset).add_argument("--name", default=DEFAULT_DATASET_NAME)
     command("rollup", rollup, inbox, paced)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lendscope.domain import DEFAULT_DATASET_NAME
-from lendscope.operators.dataset import Book, model_dataset
-from lendscope.operators.joins import measured
-from lendscope.operators.repayments import LATENESS_TOTALS, with_added_repayments
-from lendscope.schemas import BOOK_TABLES, MODEL_DATASET, REPAYMENTS
+from lendscope.operators.dataset import Book, dataset_rows, model_dataset
+from lendscope.operators.joins import measured, narrowed, with_keys_of
+from lendscope.operators.repayments import LATENESS_TOTALS, TOTALS, with_added_repayments, with_repayment_figures
+from lendscope.schemas import BOOK_TABLES, CUSTOMERS, LOANS, MODEL_DATASET, REPAYMENTS, TableSpec
 from lendscope.sources.base import Source
 from lendscope.sources.scratch import Scratch
-from lendscope.sources.store import Store
+from lendscope.sources.store import Marks, Store
 
 
 def publish_view(source: Source, name: str = DEFAULT_DATASET_NAME) -> DataFrame:
@@ -21,6 +23,13 @@ def publish_view(source: Source, name: str = DEFAULT_DATASET_NAME) -> DataFrame:
     return dataset
 
 
+def named_dataset(source: Source, name: str, needed: Sequence[str]) -> DataFrame:
+    """The table or view ``name`` as a model dataset. It must exist and have the ``needed`` columns; others may be null."""
+    spec = MODEL_DATASET.named(name).needing(*needed)
+    source.verify(spec)
+    return source.read(spec)
+
+
 class StoredDataset:
     """The model dataset as a table beside the book that it is built from.
 
@@ -36,20 +45,34 @@ class StoredDataset:
         return self._table.read().select(MODEL_DATASET.columns)
 
     def refresh(self) -> None:
-        """Catch up with the book.
+        """Catch up with the book, by merging just the loans that are new, changed or gone, or whose borrower is.
 
-        If instalments were appended and nothing else happened, only they are read and only their loans are merged.
-        The first time, and after any other change, the dataset is built from scratch.
+        The first time, and after a table was replaced or a stored instalment edited, the dataset is built from scratch.
         """
         versions = {spec.name: self._store.table(spec).version for spec in BOOK_TABLES}
-        moved = [name for name, version in versions.items() if self._table.mark(name) != version]
-        if not moved:
+        if all(self._table.mark(name) == version for name, version in versions.items()):
             return
-        added = None
-        if moved == [REPAYMENTS.name]:
-            added = self._store.table(REPAYMENTS).appended_since(self._table.mark(REPAYMENTS.name))
-        if added is None:
+        changes = [self._changes(spec) for spec in BOOK_TABLES]
+        if any(rows is None for rows in changes):
             self._table.replace(model_dataset(Book.read(self._store), self._table.spec), versions)
             return
         with Scratch(self._store.spark) as work:
-            self._table.merge(measured(with_added_repayments(self._table.read(), added), work), marks=versions)
+            self._merge(Book(*changes), versions, work)
+
+    def _changes(self, spec: TableSpec) -> DataFrame | None:
+        seen = self._table.mark(spec.name)
+        return None if seen is None else self._store.table(spec).changes_since(seen, additions_only=spec is REPAYMENTS)
+
+    def _merge(self, changes: Book, versions: Marks, work: Scratch) -> None:
+        """A stored loan carries its totals forward. Old instalments are read only for loans that enter the dataset."""
+        all_loans = self._store.read(LOANS)
+        touched = work.keep(changes.loan_ids_touched(all_loans))
+        loans = measured(with_keys_of(all_loans, touched, "loan_id"), work)
+        stored = measured(with_keys_of(self._table.read().select("loan_id", *TOTALS), touched, "loan_id"), work)
+        entering = measured(loans.join(stored, "loan_id", "left_anti"), work)
+        with_figures = with_added_repayments(loans.join(stored, "loan_id"), changes.repayments).unionByName(
+            with_repayment_figures(entering, narrowed(self._store.read(REPAYMENTS), entering, "loan_id"))
+        )
+        customers = narrowed(self._store.read(CUSTOMERS), loans, "customer_id")
+        rows = work.keep(dataset_rows(with_figures, customers, self._table.spec, keys_like=loans))
+        self._table.merge(rows, stored.join(rows, "loan_id", "left_anti"), versions)

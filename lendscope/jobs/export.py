@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lendscope.operators.portfolio import scored_portfolio
+from lendscope.jobs.dataset import named_dataset
+from lendscope.operators.portfolio import EXPORT_COLUMNS, scored_dataset, scored_portfolio
 from lendscope.schemas import CUSTOMERS, LOANS, SCORES
 from lendscope.sources.base import Source
 from lendscope.sources.reports import CsvReport
@@ -22,9 +23,15 @@ class Export:
     folder: str
 
 
-def export_portfolio(source: Source, store: Source, report: CsvReport) -> Export:
-    """Replace ``report`` with the scores in ``store`` and the loans and borrowers in ``source``, in a single pass."""
-    rows = scored_portfolio(source.read(LOANS), source.read(CUSTOMERS), store.read(SCORES))
+def export_portfolio(source: Source, store: Source, report: CsvReport, dataset: str | None = None) -> Export:
+    """Replace ``report`` with the scores in ``store`` and the loans and borrowers in ``source``, in a single pass.
+
+    With the name of a ``dataset``, loans and borrowers come from that table or view of the source alone.
+    """
+    if dataset:
+        rows = scored_dataset(named_dataset(source, dataset, EXPORT_COLUMNS), store.read(SCORES))
+    else:
+        rows = scored_portfolio(source.read(LOANS), source.read(CUSTOMERS), store.read(SCORES))
     export = Export(rows, report.replace(rows), report.location())
     log.info("Exported %s loans to %s", export.row_count, export.folder)
     return export

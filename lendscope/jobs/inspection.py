@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lendscope.functions.clock import utc_now
+from lendscope.jobs.dataset import named_dataset
 from lendscope.operators.audit import constraint_violations
 from lendscope.operators.dataset import Book, census
 from lendscope.operators.quality import inspection_report
-from lendscope.operators.validation import validate_book
+from lendscope.operators.validation import TRAINING_COLUMNS, TRAINING_RULES, validate, validate_book
 from lendscope.schemas import BOOK_TABLES, SCORING_TABLES
 from lendscope.sources.base import Source
+from lendscope.sources.scratch import NoScratch
 
 
 def count_tables(source: Source) -> DataFrame:
@@ -21,10 +23,14 @@ def count_tables(source: Source) -> DataFrame:
     return census(Book.read(source))
 
 
-def inspect_dataset(source: Source, as_of: date | None = None) -> DataFrame:
-    """How much of the book is fit for training, why loans fail, and a few loans of each kind."""
+def inspect_dataset(source: Source, as_of: date | None = None, dataset: str | None = None) -> DataFrame:
+    """How much of the book, or of its named ``dataset``, is fit for training, why loans fail, and a few of each kind."""
+    as_of = as_of or utc_now()
+    if dataset:
+        rows = named_dataset(source, dataset, TRAINING_COLUMNS)
+        return inspection_report(validate(rows, TRAINING_RULES, as_of, work=NoScratch()))
     source.verify(*BOOK_TABLES)
-    return inspection_report(validate_book(Book.read(source), as_of or utc_now()))
+    return inspection_report(validate_book(Book.read(source), as_of))
 
 
 def audit_tables(source: Source, store: Source) -> DataFrame:

@@ -63,7 +63,12 @@ def load_feed(store: Store, feed: Feed, messages: DataFrame, now: datetime | Non
                 if summary.refused or not released.isEmpty():
                     quarantine.merge(refused_messages(checked, feed), released)
 
-        run_together(store.spark, apply_accepted, set_refused_aside)
+        if quarantine.version:
+            # The quarantine may hold the only copy of a message, so it lets go of one only after its row is stored.
+            apply_accepted()
+            set_refused_aside()
+        else:
+            run_together(store.spark, apply_accepted, set_refused_aside)
     log.info("%s: %s", feed.name, summary)
     return summary
 
@@ -80,12 +85,25 @@ def load_feeds(
     for feed in (feed for feed in FEEDS if feed in messages):
         offered = messages[feed].select(feed.messages.columns)
         if retry_orphans and feed.parent:
-            orphans = store.read(QUARANTINE).where(f"feed = '{feed.name}' AND reason = '{UNKNOWN_PARENT}'")
-            offered = offered.union(orphans.select(feed.messages.columns))
+            offered = offered.union(orphans(store, feed))
         summaries[feed.name] = load_feed(store, feed, offered, now)
     return summaries
 
 
+def orphans(store: Store, feed: Feed) -> DataFrame:
+    """The messages of a feed that are in the quarantine because their borrower or loan was not known."""
+    refused = store.read(QUARANTINE).where(f"feed = '{feed.name}' AND reason = '{UNKNOWN_PARENT}'")
+    return refused.select(feed.messages.columns)
+
+
+def load_orphans(store: Store, now: datetime | None = None) -> dict[str, LoadSummary]:
+    """Offer the orphans again, from the quarantine alone. Loans come first, so a recovered one frees its instalments.
+
+    A loaded message leaves the quarantine, and the others stay with the reason that now applies.
+    """
+    return load_feeds(store, {feed: orphans(store, feed) for feed in FEEDS if feed.parent}, now)
+
+
 def run_daily_cycle(
     feeds: Source,
     workspace: Workspace,
@@ -113,13 +131,12 @@ def screen_feeds(feeds: Source, store: Store) -> DataFrame:
 
 
 def rows_from_feed(store: Store, feed: Feed) -> DataFrame:
-    """The loans or instalments that came from messages. The files that the table began with are skipped if possible."""
-    table = store.table(feed.tracked)
-    added = table.appended_since(1) if table.version else None
-    return (table.read() if added is None else added).where("message_id IS NOT NULL").select(feed.target.columns)
+    """The loans or instalments that came from messages, with their ``message_id``. Adopted files are not read."""
+    return store.table(feed.tracked).read(adopted=False).where("message_id IS NOT NULL")
 
 
 def _check(store: Store, feed: Feed, messages: DataFrame, work: Scratch) -> DataFrame:
     if feed.adds_rows_only:
-        return check_messages(messages, feed, store.read(feed.tracked), store.read(feed.parent), work)
+        stored, parents = store.read(feed.target), store.read(feed.parent)
+        return check_messages(messages, feed, stored, rows_from_feed(store, feed), parents, work)
     return parse_messages(messages, feed).selectExpr("*", "fault IS NULL AS is_new")

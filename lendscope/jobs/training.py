@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,9 @@ from lendscope.functions.clock import utc_now
 from lendscope.jobs.workspace import Workspace
 from lendscope.model.bundle import Bundle
 from lendscope.model.evaluation import evaluate
-from lendscope.model.fitting import TrainingSet, cross_validate
+from lendscope.model.families import choose_model
+from lendscope.model.fitting import TrainingSet
+from lendscope.model.trees import Family
 from lendscope.operators.dataset import Book, model_dataset
 from lendscope.operators.validation import (
     ROW_RULES,
@@ -27,9 +29,11 @@ from lendscope.operators.validation import (
     summarize,
     valid_rows,
     validate,
+    validate_book,
 )
 from lendscope.schemas import BOOK_TABLES
 from lendscope.sources.base import Source
+from lendscope.sources.reports import CsvReport
 from lendscope.sources.scratch import Scratch
 
 _HEADLINES = """
@@ -51,10 +55,17 @@ def train(
     model_version: str = DEFAULT_MODEL_VERSION,
     now: datetime | None = None,
     features: FeatureSet = ALL_FEATURES,
+    *,
+    challengers: Mapping[str, Family] | None = None,
 ) -> dict[str, Any]:
-    """Train on the book in ``source``, publish the bundle to ``workspace``, and return the training report."""
+    """Train on the book in ``source``, publish the bundle to ``workspace``, and return the training report.
+
+    With ``challengers``, those kinds of tree model compete with the logistic one. The winner is published, and the report
+    lists all under ``model_families``.
+    """
     source.verify(*BOOK_TABLES)
-    return train_on_dataset(model_dataset(Book.read(source)), workspace, model_version, now, features, ROW_RULES)
+    dataset = model_dataset(Book.read(source))
+    return train_on_dataset(dataset, workspace, model_version, now, features, ROW_RULES, challengers=challengers)
 
 
 def train_on_dataset(
@@ -64,6 +75,8 @@ def train_on_dataset(
     now: datetime | None = None,
     features: FeatureSet = ALL_FEATURES,
     rules: Sequence[Rule] = TRAINING_RULES,
+    *,
+    challengers: Mapping[str, Family] | None = None,
 ) -> dict[str, Any]:
     """``train`` for any dataset with one row per loan. Until the very last step, the previous bundle stays current."""
     spark, now = workspace.spark, now or utc_now()
@@ -81,29 +94,35 @@ def train_on_dataset(
         training, _ = run_together(
             spark, prepare, lambda: workspace.training_rejects.replace(rejected_rows(checked), keep_if_empty=False)
         )
-        predictions, final_fit = cross_validate(training)
-        evaluation = evaluate(work.keep(predictions))
-
-    details = {
-        "trained_at": now.isoformat(timespec="seconds"),
-        "validation_mode": training.balance.validation_mode,
-        "dataset_summary": asdict(summary),
-        "decision_threshold": evaluation.threshold_stats["threshold"],
-        "decision_threshold_stats": evaluation.threshold_stats,
-        "risk_band_summary": evaluation.band_summary,
-        "metrics": evaluation.metrics,
-    }
-    report = {
-        "model_version": model_version,
-        **details,
-        "risk_band_thresholds": evaluation.cut_points._asdict(),
-        "feature_columns": features.columns,
-    }
-    bundle = Bundle(training.model_of(final_fit), model_version, evaluation.cut_points, details)
-    workspace.models.publish(bundle, report)
+        choice = choose_model(training, valid_rows(checked), work, challengers)
+        evaluation = evaluate(choice.predictions)
+        details = {
+            "trained_at": now.isoformat(timespec="seconds"),
+            "validation_mode": training.balance.validation_mode,
+            "dataset_summary": asdict(summary),
+            "decision_threshold": evaluation.threshold_stats["threshold"],
+            "decision_threshold_stats": evaluation.threshold_stats,
+            "risk_band_summary": evaluation.band_summary,
+            "metrics": evaluation.metrics,
+            **({"model_families": choice.ranking} if choice.ranking else {}),
+        }
+        report = {
+            "model_version": model_version,
+            **details,
+            "risk_band_thresholds": evaluation.cut_points._asdict(),
+            "feature_columns": features.columns,
+        }
+        workspace.models.publish(Bundle(choice.model, model_version, evaluation.cut_points, details), report)
     return workspace.models.report()
 
 
+def report_training_rejects(source: Source, report: CsvReport, as_of: date | None = None) -> DataFrame:
+    """Without training, replace ``report`` with the loans that training would leave out, and return those."""
+    rejected = rejected_rows(validate_book(Book.read(source), as_of or utc_now()))
+    report.replace(rejected, keep_if_empty=False)
+    return rejected
+
+
 def report_headlines(workspace: Workspace) -> DataFrame:
     """The main figures of the current training report as one row, read from the saved file."""
     report = workspace.spark.read.json(workspace.models.report_path(), _HEADLINES, multiLine=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from lendscope.errors import NoModelError
 from lendscope.model.registry import ModelRegistry
 from lendscope.sources.files import FileSystem
 from lendscope.sources.reports import CsvReport
@@ -11,21 +12,40 @@ from lendscope.sources.scratch import Scratch
 from lendscope.sources.store import Store
 from lendscope.sources.versions import NOTES_FOLDER, VersionLog
 
+# The names under which the reports are published.
+TRAINING_REJECTS, SCORING_REJECTS, EXPORT = "training_rejections", "latest_scoring_rejections", "scored_loans"
+TRAINING_REPORT = "training_report"
+
+
+def csv_reports(spark: SparkSession, output: str) -> dict[str, CsvReport]:
+    """The CSV reports in an output folder, by name. A reporting tool needs nothing else to find their editions."""
+    return {name: CsvReport(spark, f"{output}/{name}") for name in (TRAINING_REJECTS, SCORING_REJECTS, EXPORT)}
+
 
 class Workspace:
-    """Tables, model, reports and stream checkpoints under one ``root``.
+    """Tables, model, reports and stream checkpoints under one ``root``. The CSV reports can go to ``output`` instead.
 
     Without a root they go to the cluster's shared folder and last as long as the application, which suits a dry run.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, output: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else Scratch(spark).folder
         self.store = Store(spark, f"{self.root}/tables")
         self.models = ModelRegistry(spark, f"{self.root}/model")
-        self.training_rejects = CsvReport(spark, f"{self.root}/reports/training_rejections")
-        self.scoring_rejects = CsvReport(spark, f"{self.root}/reports/latest_scoring_rejections")
-        self.export = CsvReport(spark, f"{self.root}/reports/scored_loans")
+        self.output = str(output).rstrip("/") if output else f"{self.root}/reports"
+        self._reports = csv_reports(spark, self.output)
+        self.training_rejects, self.scoring_rejects, self.export = self._reports.values()
+
+    def report_places(self) -> dict[str, str | None]:
+        """Where the current, complete edition of each report lies; None for a report that has none."""
+        try:
+            training_report = self.models.report_path()
+        except NoModelError:
+            training_report = None
+        if training_report and not FileSystem(self.spark, training_report).exists(training_report):
+            training_report = None
+        return {name: report.location() for name, report in self._reports.items()} | {TRAINING_REPORT: training_report}
 
     def checkpoint(self, stream: str) -> str:
         """A stream's progress belongs with the tables that it has written, so the two are kept together."""
@@ -33,6 +53,7 @@ class Workspace:
 
     def unused_folders(self) -> list[str]:
         """The folders that no current table, bundle or report consists of. They can go once no job is running."""
-        logs = FileSystem(self.spark, self.root).matching(f"{self.root}/{{model,tables/*,reports/*}}/{NOTES_FOLDER}")
+        logs = FileSystem(self.spark, self.root).matching(f"{self.root}/{{model,tables/*}}/{NOTES_FOLDER}")
+        logs += FileSystem(self.spark, self.output).matching(f"{self.output}/*/{NOTES_FOLDER}")
         roots = (path.removesuffix(f"/{NOTES_FOLDER}") for path in logs)
         return [folder for root in roots for folder in VersionLog(self.spark, root).unused_folders()]

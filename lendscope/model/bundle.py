@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendscope.domain import DEFAULT_CUT_POINTS, DEFAULT_MODEL_VERSION, REASONS, CutPoints
 from lendscope.functions.bands import risk_band
 from lendscope.model.logistic import LogisticModel
+from lendscope.model.trees import TreeModel
 from lendscope.operators.validation import (
     SCORING_RULES,
     ValidationSummary,
@@ -24,12 +25,14 @@ from lendscope.operators.validation import (
 
 SCORE_COLUMNS = ("prob_default", "risk_band", "model_version")
 
+Model = LogisticModel | TreeModel
+
 
 @dataclass(frozen=True)
 class Bundle:
     """A published model. ``details``, such as training time and metrics, are for people; scoring ignores them."""
 
-    model: LogisticModel
+    model: Model
     model_version: str = DEFAULT_MODEL_VERSION
     cut_points: CutPoints = DEFAULT_CUT_POINTS
     details: Mapping[str, Any] = field(default_factory=dict)
@@ -37,7 +40,7 @@ class Bundle:
     @classmethod
     def with_defaults(
         cls,
-        model: LogisticModel,
+        model: Model,
         model_version: str | None,
         cut_points: Sequence[float | None],
         details: Mapping[str, Any],

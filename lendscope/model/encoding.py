@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import ALL_FEATURES, LABEL, NUMERIC_FEATURES, FeatureSet
-from lendscope.errors import TrainingDataError
 from lendscope.model.categories import ROW_BYTES, CategoryTable
 from lendscope.operators.ordered import numbered
 
-# Beyond this, a sum of squares would overflow.
-LARGEST_VALUE = 1e140
+# Squares of values above the first number could overflow, so their moments are taken at the second fraction of their
+# size. Both are powers of two, which change no digit.
+_HUGE, _SHRINK = 2.0**400, 2.0**-600
 
 
 class Scale(NamedTuple):
@@ -33,7 +33,7 @@ class Moments(NamedTuple):
 
     loans: int
     mean: float
-    variance: float
+    deviation: float
     lowest: float
     highest: float
 
@@ -41,10 +41,14 @@ class Moments(NamedTuple):
 def moments_by(loans: DataFrame, features: Sequence[str], group: str) -> dict[Any, list[Moments]]:
     """The moments of each feature for each value of ``group``, a SQL expression that takes only a few values."""
     values = f"CAST(array({', '.join(features)}) AS array<double>)"
+    mean, deviation = (
+        f"if(max(abs(value)) > {_HUGE}D, {moment}(value * {_SHRINK}D) / {_SHRINK}D, {moment}(value))"
+        for moment in ("avg", "stddev_pop")
+    )
     per_feature = (
         loans.selectExpr(f"{group} AS part", f"posexplode({values}) AS (place, value)")
         .groupBy("place", "part")
-        .agg(F.expr("struct(count(*), avg(value), var_pop(value), min(value), max(value))"))
+        .agg(F.expr(f"struct(count(*), {mean}, {deviation}, min(value), max(value))"))
     )
     moments = defaultdict(list)
     for _, part, figures in sorted(per_feature.collect(), key=lambda row: row.place):
@@ -59,11 +63,11 @@ def pooled_scales(groups: Sequence[Sequence[Moments]]) -> list[Scale]:
     """
     scales = []
     for parts in zip(*groups):
-        loans, means, variances, lowest, highest = np.array(parts).T
-        if max(-lowest.min(), highest.max()) > LARGEST_VALUE:
-            raise TrainingDataError(f"A feature has a value beyond {LARGEST_VALUE}, too large to learn a scale from.")
-        mean = np.average(means, weights=loans)
-        deviation = math.sqrt(np.average(variances + (means - mean) ** 2, weights=loans))
+        loans, means, deviations, lowest, highest = np.array(parts).T
+        unit = 2.0 ** (math.frexp(max(-lowest.min(), highest.max()))[1] - 1)
+        mean = unit * np.average(means / unit, weights=loans)
+        variances = (deviations / unit) ** 2 + (means / unit - mean / unit) ** 2
+        deviation = unit * math.sqrt(np.average(variances, weights=loans))
         varies = lowest.min() < highest.max() and deviation > 0
         scales.append(Scale(float(mean), deviation) if varies else Scale(float(lowest.min()), 1.0))
     return scales
@@ -89,12 +93,12 @@ def scales_of(standardized: DataFrame) -> dict[str, Scale]:
     return {field.name: Scale(**field.metadata) for field in standardized.schema if "spread" in field.metadata}
 
 
-def category_counts(loans: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature and value, null included: the ``loans`` that have it and the ``defaults`` among them."""
+def category_counts(loans: DataFrame, features: Sequence[str], *groups: str) -> DataFrame:
+    """Per feature, value and group, null included: the ``loans`` that have it and the ``defaults`` among them."""
     values = f"CAST(map({', '.join(f'{name!r}, {name}' for name in features)}) AS map<string, string>)"
     return (
-        loans.selectExpr(LABEL, f"explode({values}) AS (feature, category)")
-        .groupBy("feature", "category")
+        loans.selectExpr(LABEL, *groups, f"explode({values}) AS (feature, category)")
+        .groupBy("feature", "category", *groups)
         .agg(F.expr("count(*) AS loans"), F.expr(f"count_if({LABEL} = 1) AS defaults"))
     )
 

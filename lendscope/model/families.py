@@ -2,117 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Any
 
-from pyspark.ml.classification import (
-    Classifier,
-    DecisionTreeClassifier,
-    GBTClassifier,
-    ProbabilisticClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.concurrency import run_together
-from lendscope.domain import ALL_FEATURES, LABEL, FeatureSet
-from lendscope.model.derivatives import LEADING_COLUMNS
+from lendscope.model.bundle import Model
 from lendscope.model.fitting import TrainingSet, cross_validate
-from lendscope.model.folds import SHUFFLE_SEED
+from lendscope.model.trees import Family, TreeTrainingSet
 from lendscope.operators.decisions import best_thresholds
 from lendscope.operators.ranking import ranking_metrics
-from lendscope.sources.scratch import keep
+from lendscope.sources.scratch import Scratch
 
 LOGISTIC = "logistic_regression"
-CHALLENGERS: Mapping[str, Callable[..., Classifier]] = {
+CHALLENGERS: Mapping[str, Family] = {
     "gradient_boosted_trees": partial(GBTClassifier, maxIter=12, maxDepth=3, stepSize=0.3),
     "random_forest": partial(RandomForestClassifier, numTrees=30, maxDepth=6),
     "decision_tree": partial(DecisionTreeClassifier, maxDepth=5),
 }
 # A logistic model can be explained to a borrower term by term, so a challenger must beat its ROC AUC by this much.
 REQUIRED_GAIN = 0.005
-# Trees split on a category directly up to this many values. Beyond it they see how common the value is.
-MAX_TREE_CATEGORIES = 32
 # Each tree fit caches its own copy of the input, so fits overlap only while a core holds fewer loans than this.
 CACHED_LOANS_PER_CORE = 2_000_000
 
-_INPUT = "model_input"
-_WEIGHT = "class_weight"
 
+@dataclass(frozen=True)
+class Choice:
+    """The chosen family's model, fitted on all loans, and its out-of-fold predictions.
 
-def compare_families(
+    After a contest, ``ranking`` has each family's metrics, its ``position`` by ROC AUC and whether it is ``selected``.
+    """
+
+    model: Model
+    predictions: DataFrame
+    ranking: list[dict[str, Any]]
+
+
+def choose_model(
+    training: TrainingSet,
     loans: DataFrame,
-    features: FeatureSet = ALL_FEATURES,
-    challengers: Mapping[str, Callable[..., Classifier]] = CHALLENGERS,
+    work: Scratch,
+    challengers: Mapping[str, Family] | None = None,
     required_gain: float = REQUIRED_GAIN,
-) -> DataFrame:
-    """One row per family with its out-of-fold metrics, its ``position`` by ROC AUC, and whether it is ``selected``."""
-    predictions = keep(family_predictions(loans, features, challengers))
-    tuned = best_thresholds(predictions).select("model_version", "threshold", "balanced_accuracy", "f1")
-    results = ranking_metrics(predictions).join(tuned, "model_version").withColumnRenamed("model_version", "family")
-    merit = f"struct(roc_auc + if(family = '{LOGISTIC}', {required_gain}D, 0), -brier_score, family)"
-    return (
-        results.selectExpr(
-            "sort_array(collect_list(struct(-roc_auc AS rank, struct(*) AS result))).result AS ranked",
-            f"max_by(family, {merit}) AS winner",
-        )
-        .selectExpr("winner", "posexplode(ranked) AS (index, result)")
-        .selectExpr("result.*", "index + 1 AS position", "result.family = winner AS selected")
-    )
-
-
-def family_predictions(
-    loans: DataFrame, features: FeatureSet, challengers: Mapping[str, Callable[..., Classifier]]
-) -> DataFrame:
-    """Each valid loan's out-of-fold ``prob`` under each family, whose name is the ``model_version``."""
-    spark, training = loans.sparkSession, TrainingSet.prepare(loans, features, folded=True)
-    tree_input = keep(_tree_input(training, loans))
-
-    def by_logistic() -> DataFrame:
-        return cross_validate(training)[0].selectExpr(f"'{LOGISTIC}' AS model_version", "*")
+) -> Choice:
+    """The logistic model, or the best of the ``challengers`` if it is clearly better. The result reads from ``work``."""
+    if not challengers:
+        predictions, final_fit = cross_validate(training)
+        return Choice(training.model_of(final_fit), work.keep(predictions), [])
+
+    spark, trees = loans.sparkSession, TreeTrainingSet(training, loans, work)
 
     def by_challenger(family: str, fold: int | None) -> DataFrame:
-        balance = training.balance.without_fold(fold)
-        weight = f"if({LABEL} = 1, {balance.weight(1)}D, {balance.weight(0)}D) AS {_WEIGHT}"
-        learn_from, apply_to = ("true", "true") if fold is None else (f"fold != {fold}", f"fold = {fold}")
-        classifier = challengers[family](featuresCol=_INPUT, labelCol=LABEL, weightCol=_WEIGHT, seed=SHUFFLE_SEED)
-        fitted = classifier.fit(tree_input.where(learn_from).selectExpr("*", weight))
-        predicted = _with_probability(fitted, tree_input.where(apply_to))
-        return predicted.selectExpr(f"'{family}' AS model_version", *LEADING_COLUMNS, "prob")
-
-    folds = range(training.balance.folds) or [None]
+        return trees.held_out_predictions(challengers[family], fold).withColumn("model_version", F.lit(family))
+
+    folds, cores = range(training.balance.folds) or [None], spark.sparkContext.defaultParallelism
     fits = [partial(by_challenger, family, fold) for family in challengers for fold in folds]
-    cores = spark.sparkContext.defaultParallelism
     at_once = min(cores, max(1, cores * CACHED_LOANS_PER_CORE // training.balance.loans))
-    return reduce(DataFrame.union, run_together(spark, by_logistic, *fits, at_once=at_once))
-
-
-def _with_probability(fitted: ProbabilisticClassificationModel, rows: DataFrame) -> DataFrame:
-    if getattr(fitted, "hasSummary", False):
-        # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a metric.
-        fitted._java_obj.setSummary(getattr(rows.sparkSession._jvm, "scala.Option").empty())
-    return fitted.transform(rows).withColumn("prob", vector_to_array(F.col("probability"))[1])
+    (by_logistic, final_fit), *by_trees = run_together(spark, partial(cross_validate, training), *fits, at_once=at_once)
+    predictions = work.keep(reduce(DataFrame.union, by_trees, by_logistic.withColumn("model_version", F.lit(LOGISTIC))))
 
+    ranking = _ranking(predictions, required_gain)
+    (winner,) = (result["family"] for result in ranking if result["selected"])
+    model = training.model_of(final_fit) if winner == LOGISTIC else trees.final_model(challengers[winner])
+    return Choice(model, predictions.where(F.col("model_version") == winner), ranking)
 
-def _tree_input(training: TrainingSet, loans: DataFrame) -> DataFrame:
-    """One dense column per feature, where an indicator per value would make the trees' cost grow with the vocabulary.
 
-    How common a value is says nothing about outcomes, so the counts can be shared between folds.
-    """
-    vocabulary = training.vocabulary
-    spans = {name: vocabulary.spans[name] for name in vocabulary.features.categorical}
-    wide = [name for name, span in spans.items() if len(span) > MAX_TREE_CATEGORIES]
-    narrow = {name: span for name, span in spans.items() if 1 < len(span) <= MAX_TREE_CATEGORIES}
-    commonness = vocabulary.table.attach(loans.select("loan_id", *wide), wide, "loans")
-    levels = [
-        F.expr(f"position_{name} - {span.start}").alias(
-            f"level_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(span)}}
-        )
-        for name, span in narrow.items()
-    ]
-    inputs = [*vocabulary.features.numeric, *(f"level_{name}" for name in narrow), *(f"loans_{name}" for name in wide)]
-    rows = training.rows.join(commonness, "loan_id").select("*", *levels)
-    return VectorAssembler(inputCols=inputs, outputCol=_INPUT).transform(rows).select(*LEADING_COLUMNS, _INPUT)
+def _ranking(predictions: DataFrame, required_gain: float) -> list[dict[str, Any]]:
+    tuned = best_thresholds(predictions).select("model_version", "threshold", "balanced_accuracy", "f1")
+    results = ranking_metrics(predictions).join(tuned, "model_version").withColumnRenamed("model_version", "family")
+    ranked = sorted(results.collect(), key=lambda row: (-row.roc_auc, row.family))
+    best = max(ranked, key=lambda row: (row.roc_auc + required_gain * (row.family == LOGISTIC), -row.brier_score))
+    return [{**row.asDict(), "position": position, "selected": row is best} for position, row in enumerate(ranked, 1)]

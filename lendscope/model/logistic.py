@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendscope.domain import FeatureSet
 from lendscope.functions.planning import evaluated_once
 from lendscope.model.categories import CategoryTable
+from lendscope.model.encoding import Scale
 from lendscope.sources.base import literal_rows
 
 _TERM_SCHEMA = "kind string, feature string, category string, center double, spread double, weight double"
@@ -44,6 +45,10 @@ class LogisticModel:
     def features(self) -> FeatureSet:
         return FeatureSet(tuple(term.feature for term in self.numeric), self.categorical)
 
+    @property
+    def scales(self) -> dict[str, Scale]:
+        return {term.feature: Scale(term.center, term.spread) for term in self.numeric}
+
     def predict(self, loans: DataFrame) -> DataFrame:
         """Add ``prob``, the probability of default, and ``unseen_values``, the number of unknown categories."""
         weights = [f"weight_{name}" for name in self.categorical]
@@ -113,6 +118,6 @@ def _side_by_side(models: Sequence[LogisticModel]) -> CategoryTable:
 def _probability(intercept: str, lines: Iterable[tuple[str, str, str]], weights: Iterable[str]) -> Column:
     """The probability of default from SQL for the intercept, each value with its center and slope, and each weight."""
     bounded = " + ".join([intercept, *(f"coalesce({weight}, 0D)" for weight in weights)])
-    unbounded = (f"{slope} * {_HEADROOM}D * ({value} - {center})" for value, center, slope in lines)
+    unbounded = (f"{slope} * ({_HEADROOM}D * ({value} - {center}))" for value, center, slope in lines)
     total = " + ".join([f"({bounded}) * {_HEADROOM}D", *unbounded])
     return evaluated_once(F.expr(f"1 / (1 + exp(({total}) * {-1 / _HEADROOM}D))"))

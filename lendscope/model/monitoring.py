@@ -12,7 +12,7 @@ from lendscope.domain import LABEL, REASONS, RISK_BANDS
 from lendscope.functions.bands import risk_band
 from lendscope.functions.planning import evaluated_once
 from lendscope.functions.text import sql_strings
-from lendscope.model.bundle import Bundle
+from lendscope.model.bundle import Bundle, Model
 from lendscope.model.encoding import category_counts
 from lendscope.model.logistic import LogisticModel, predict_each
 from lendscope.operators.portfolio import TOTAL_AMOUNT
@@ -31,7 +31,7 @@ _COMPARISON_SCHEMA = """
 """
 
 
-def unseen_categories(loans: DataFrame, model: LogisticModel) -> DataFrame:
+def unseen_categories(loans: DataFrame, model: Model) -> DataFrame:
     """The category values of valid loans that the model has no term for, with their count and share of the loans."""
     counts = keep(category_counts(loans, model.categorical))
     # Every loan has one value per feature, so the counts of all features add up to that many times the loans.
@@ -41,17 +41,31 @@ def unseen_categories(loans: DataFrame, model: LogisticModel) -> DataFrame:
     return unseen.selectExpr("feature", "category", "loans", f"loans / {total}L AS share")
 
 
-def feature_drift(loans: DataFrame, model: LogisticModel) -> DataFrame:
+def drift_summary(loans: DataFrame, model: Model) -> DataFrame:
+    """One row on how the model fits the valid loans: ``loans``, ``max_shift``, ``unseen_loans`` and ``brier_score``.
+
+    A shift is the distance of a feature's mean from the model's center, in spreads.
+    """
+    shifts = (f"abs(avg({name}) - {center}D) / {spread}D" for name, (center, spread) in model.scales.items())
+    return model.predict(loans).selectExpr(
+        "count(*) AS loans",
+        f"round(array_max(array({', '.join(['avg(0D)', *shifts])})), 4) AS max_shift",
+        "count_if(unseen_values > 0) AS unseen_loans",
+        f"avg(pow(prob - {LABEL}, 2)) AS brier_score",
+    )
+
+
+def feature_drift(loans: DataFrame, model: Model) -> DataFrame:
     """Per quarter of payout and numeric feature: how many spreads its mean lies from the model's, and its outliers."""
     drifts = ", ".join(
         f"""struct(
-            '{term.feature}' AS feature,
+            '{name}' AS feature,
             count(*) AS loans,
-            avg({term.feature}) AS mean_value,
-            (avg({term.feature}) - {term.center}D) / {term.spread}D AS shift,
-            count_if(abs({term.feature} - {term.center}D) > {OUTLIER_SPREADS * term.spread}D) AS outliers
+            avg({name}) AS mean_value,
+            (avg({name}) - {center}D) / {spread}D AS shift,
+            count_if(abs({name} - {center}D) > {OUTLIER_SPREADS * spread}D) AS outliers
         )"""
-        for term in model.numeric
+        for name, (center, spread) in model.scales.items()
     )
     return (
         loans.where("disdursment_date IS NOT NULL")

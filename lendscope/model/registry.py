@@ -6,15 +6,18 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.domain import CATEGORICAL_FEATURES, NUMERIC_FEATURES, CutPoints
 from lendscope.errors import NoModelError
 from lendscope.functions.text import sql_strings
-from lendscope.model.bundle import Bundle
+from lendscope.model.bundle import Bundle, Model
 from lendscope.model.categories import ROW_BYTES, CategoryTable
+from lendscope.model.encoding import Scale
 from lendscope.model.logistic import LogisticModel, NumericTerm
+from lendscope.model.trees import TreeModel
 from lendscope.schemas import BUNDLES, TERMS
 from lendscope.sources.base import Source
 from lendscope.sources.versions import VersionLog
@@ -22,7 +25,7 @@ from lendscope.sources.versions import VersionLog
 BUNDLE_FILE = "bundle.json"
 REPORT_FILE = "training_report.json"
 CATEGORIES_FOLDER = "categories"
-_CATEGORY_SCHEMA = "feature string, category string, weight double"
+TREES_FOLDER = "trees"
 _NUMERIC = f"feature IN ({sql_strings(NUMERIC_FEATURES)})"
 
 
@@ -36,18 +39,13 @@ class ModelRegistry:
     def publish(self, bundle: Bundle, report: Mapping[str, Any] | None = None) -> str:
         """Make ``bundle`` the current one and return its folder, which the report gets as ``model_artifact``."""
         previous, folder, model = self._log.current(), self._log.new_folder(), bundle.model
-        model.categories.rows.select("feature", "category", "weight").write.parquet(f"{folder}/{CATEGORIES_FOLDER}")
         description = {
             **bundle.details,
             "model_version": bundle.model_version,
             "risk_band_thresholds": bundle.cut_points._asdict(),
             "numeric_features": model.features.numeric,
             "categorical_features": model.categorical,
-            "model": {
-                "intercept": model.intercept,
-                "numeric_terms": [term._asdict() for term in model.numeric],
-                "category_bytes": model.categories.size_bytes,
-            },
+            "model": {**self._save(model, folder), "category_bytes": model.categories.size_bytes},
         }
         self._log.files.create_text(f"{folder}/{BUNDLE_FILE}", json.dumps(description, indent=2))
         if report is not None:
@@ -62,13 +60,7 @@ class ModelRegistry:
         stored = details.pop("model", None)
         if not stored:
             raise NoModelError(f"The bundle at {folder} holds no model.")
-        categories = self._spark.read.schema(_CATEGORY_SCHEMA).parquet(f"{folder}/{CATEGORIES_FOLDER}")
-        model = LogisticModel(
-            stored["intercept"],
-            tuple(NumericTerm(**term) for term in stored["numeric_terms"]),
-            tuple(details["categorical_features"]),
-            CategoryTable(categories, stored["category_bytes"]),
-        )
+        model = self._load(stored, tuple(details["categorical_features"]), folder)
         cuts = details.get("risk_band_thresholds") or {}
         return Bundle.with_defaults(model, details.get("model_version"), [*map(cuts.get, CutPoints._fields)], details)
 
@@ -85,6 +77,28 @@ class ModelRegistry:
     def report(self) -> dict[str, Any]:
         return json.loads(self._log.files.read_text(self.report_path()))
 
+    @staticmethod
+    def _save(model: Model, folder: str) -> dict[str, Any]:
+        """Write the parts of a model that can be large, and return the others."""
+        value = "rate" if isinstance(model, TreeModel) else "weight"
+        model.categories.rows.select("feature", "category", value).write.parquet(f"{folder}/{CATEGORIES_FOLDER}")
+        if isinstance(model, TreeModel):
+            model.trees.save(f"{folder}/{TREES_FOLDER}")
+            return {"base_rate": model.base_rate, "scales": {name: own._asdict() for name, own in model.scales.items()}}
+        return {"intercept": model.intercept, "numeric_terms": [term._asdict() for term in model.numeric]}
+
+    def _load(self, stored: Mapping[str, Any], categorical: tuple[str, ...], folder: str) -> Model:
+        is_logistic = "intercept" in stored
+        schema = f"feature string, category string, {'weight' if is_logistic else 'rate'} double"
+        rows = self._spark.read.schema(schema).parquet(f"{folder}/{CATEGORIES_FOLDER}")
+        categories = CategoryTable(rows, stored["category_bytes"])
+        if is_logistic:
+            numeric = tuple(NumericTerm(**term) for term in stored["numeric_terms"])
+            return LogisticModel(stored["intercept"], numeric, categorical, categories)
+        scales = {name: Scale(**scale) for name, scale in stored["scales"].items()}
+        trees = PipelineModel.read().session(self._spark).load(f"{folder}/{TREES_FOLDER}")
+        return TreeModel(trees, scales, categorical, categories, stored["base_rate"])
+
 
 class BundleTables:
     """Bundles kept as rows of ``model_bundles`` and ``model_terms``, ordered by training time and then by id."""

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.joins import lookup, narrowed
+from lendscope.operators.joins import lookup, narrowed, with_keys_of
 from lendscope.operators.repayments import with_repayment_figures
 from lendscope.schemas import BOOK_TABLES, CUSTOMERS, MODEL_DATASET, REPAYMENTS, TableSpec
 from lendscope.sources.base import Source
@@ -35,6 +35,12 @@ class Book:
         customers = narrowed(source.read(CUSTOMERS), loans, "customer_id")
         return cls(customers, loans, narrowed(source.read(REPAYMENTS), loans, "loan_id"))
 
+    def loan_ids_touched(self, loans: DataFrame) -> DataFrame:
+        """Taking this book as a set of changes: the ids of its loans and instalments, and of its borrowers' ``loans``."""
+        of_borrowers = with_keys_of(loans.select("loan_id", "customer_id"), self.customers, "customer_id")
+        ids = (rows.select("loan_id") for rows in (self.loans, self.repayments, of_borrowers))
+        return reduce(DataFrame.union, ids).distinct()
+
 
 def with_borrower(loans: DataFrame, customers: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Each loan with its borrower's columns and ``full_name``. Loans without a known borrower drop out."""
@@ -47,8 +53,12 @@ def model_dataset(book: Book, spec: TableSpec = MODEL_DATASET) -> DataFrame:
 
     Instalments are rolled up before any join, and the wide borrower columns come last so that they are shuffled once.
     """
-    loans = with_repayment_figures(book.loans, book.repayments)
-    rows = with_borrower(loans, book.customers, keys_like=book.loans)
+    return dataset_rows(with_repayment_figures(book.loans, book.repayments), book.customers, spec, keys_like=book.loans)
+
+
+def dataset_rows(loans: DataFrame, customers: DataFrame, spec: TableSpec, keys_like: DataFrame) -> DataFrame:
+    """``model_dataset`` for loans that have their repayment figures already."""
+    rows = with_borrower(loans, customers, keys_like)
     return rows.withColumn("default_flag", F.expr(DEFAULT_FLAG)).select(spec.columns)
 
 

@@ -125,23 +125,25 @@ def parse_messages(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def check_messages(
-    messages: DataFrame, feed: Feed, stored: DataFrame, parents: DataFrame, work: Scratch | None = None
+    messages: DataFrame, feed: Feed, stored: DataFrame, loaded: DataFrame, parents: DataFrame, work: Scratch
 ) -> DataFrame:
     """``parse_messages`` for a feed of new rows, with the faults that depend on the tables too, and ``is_new``.
 
     A key goes to the faultless message with the lowest id unless it is stored already. The message that a stored row
-    came from is neither new nor at fault when it is seen again.
+    came from is neither new nor at fault when it is seen again; ``loaded`` holds at least the rows that came from any.
     """
     (key,), (link,) = feed.target.key, feed.parent.key
     parsed = measured(parse_messages(messages, feed), work, like=messages)
     linked = flag_known(parsed, link, parents, "has_parent", messages, work)
     orphan = f"if({link} IS NOT NULL AND NOT has_parent, '{UNKNOWN_PARENT}', NULL)"
     linked = linked.withColumn("fault", F.expr(f"coalesce(fault, {orphan})"))
+    # The next steps read this twice, which must not scan a large table of parents twice.
+    linked = measured(linked, work, like=parents.select(link))
 
     claims = linked.groupBy(key).agg(F.expr("min(message_id) FILTER (WHERE fault IS NULL) AS message_id"))
     claims = flag_known(claims, key, stored, "is_taken", messages, work)
     winners = claims.selectExpr("message_id", "NOT is_taken AS is_new")
-    checked = flag_known(linked, "message_id", stored, "is_loaded", messages, work).join(winners, "message_id", "left")
+    checked = flag_known(linked, "message_id", loaded, "is_loaded", messages, work).join(winners, "message_id", "left")
     return checked.withColumns(
         {
             "fault": F.expr(f"if(is_new OR is_loaded, NULL, coalesce(fault, '{DUPLICATE_KEY}'))"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, IntegralType
 
 from lendscope.sources.scratch import Scratch
 
@@ -14,6 +15,8 @@ from lendscope.sources.scratch import Scratch
 HOT_KEY_SHARE = 0.001
 # The most tasks that one hot key is spread over.
 MAX_SALTS = 2048
+# The most ranges of ids that a scan is told to look for.
+MAX_KEY_RANGES = 16
 
 _SALT = "join_salt"
 
@@ -42,13 +45,24 @@ def measured(rows: DataFrame, work: Scratch | None = None, like: DataFrame | Non
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """``table``, less the rows whose key is not in ``wanted`` if those can be dropped without a shuffle.
 
-    This only saves work, and the caller still has to join. With few wanted keys, as in a micro-batch, a large table is
-    filtered while it is scanned and just the survivors are shuffled. With many, it is returned whole.
+    This only saves work, and the caller still has to join. With few wanted keys, as in a micro-batch, the scan of a large
+    table skips the files and row groups outside their ranges, and just the matching rows are shuffled. With many, the
+    table is returned whole.
     """
     if fits_broadcast(table):
         return table
     keys = wanted.select(key)
-    return table.join(keys, key, "left_semi") if fits_broadcast(keys) else table
+    if not fits_broadcast(keys):
+        return table
+    if isinstance(keys.schema[key].dataType, IntegralType):
+        table = table.where(_in_ranges_of(keys, key))
+    return table.join(keys, key, "left_semi").select(table.columns)
+
+
+def with_keys_of(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows of ``table`` whose key is in ``wanted``."""
+    fewer = narrowed(table, wanted, key)
+    return table.join(wanted.select(key), key, "left_semi").select(table.columns) if fewer is table else fewer
 
 
 def lookup(
@@ -92,6 +106,17 @@ def lookup(
     )
 
 
+def _in_ranges_of(keys: DataFrame, key: str) -> str:
+    """A condition that scans can use: the span of the keys, which are few enough to broadcast, less its widest gaps."""
+    ids = np.unique(keys.toArrow()[key].drop_null().to_numpy()).astype(np.int64)
+    if not len(ids):
+        return "false"
+    gaps = np.diff(ids.view(np.uint64))
+    cuts = np.sort(np.argsort(gaps)[::-1][: MAX_KEY_RANGES - 1])
+    runs = np.split(ids, cuts[gaps[cuts] > 1] + 1)
+    return " OR ".join(f"({key} >= {run[0]}L AND {key} <= {run[-1]}L)" for run in runs)
+
+
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     """Found in one pass with a sketch of fixed size. A few ordinary keys may be among them, which does no harm."""
     return rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]

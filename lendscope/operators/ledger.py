@@ -12,9 +12,10 @@ from lendscope.functions.clock import time_literal
 from lendscope.functions.parsing import bare_nan_as_null, json_object
 from lendscope.functions.text import strip_sql
 from lendscope.operators.dataset import with_borrower
-from lendscope.operators.joins import lookup, narrowed
+from lendscope.operators.joins import lookup, narrowed, with_keys_of
 from lendscope.operators.ordered import numbered
 from lendscope.schemas import LEDGER
+from lendscope.sources.scratch import Scratch
 
 # What ledger entries say about where they come from.
 SCORING_STAGE = "scoring_validation"
@@ -48,7 +49,7 @@ def one_record_per_loan(records: DataFrame) -> DataFrame:
 
 def entries_for(records: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
     """The ledger entries that the records become. A loan that has an entry keeps the time of its first rejection."""
-    known = ledger.selectExpr("loan_id", "created_at", "true AS is_known")
+    known = narrowed(ledger.select("loan_id", "created_at"), records, "loan_id").selectExpr("*", "true AS is_known")
     moment = time_literal(now)
     times = {"created_at": F.when(F.col("is_known"), F.col("created_at")).otherwise(moment), "updated_at": moment}
     return records.join(known, "loan_id", "left").withColumns(times).select(LEDGER.columns)
@@ -57,7 +58,19 @@ def entries_for(records: DataFrame, ledger: DataFrame, now: datetime) -> DataFra
 def entries_of(ledger: DataFrame, loans: DataFrame) -> DataFrame:
     """The ids of those ``loans`` that have a ledger entry."""
     entries = ledger.select("loan_id")
-    return entries.join(narrowed(loans.select("loan_id"), entries, "loan_id"), "loan_id", "left_semi")
+    return with_keys_of(entries, narrowed(loans.select("loan_id"), entries, "loan_id"), "loan_id")
+
+
+def pending_and_stranded(
+    loans: DataFrame, scores: DataFrame, ledger: DataFrame, work: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan of the scores: the ``loans`` that have none, and the ids of the ledger entries that have one."""
+    both = loans.selectExpr("*", "false AS is_entry").unionByName(
+        ledger.selectExpr("loan_id", "true AS is_entry"), allowMissingColumns=True
+    )
+    scored = narrowed(scores.select("loan_id"), both, "loan_id").selectExpr("loan_id", "true AS is_scored")
+    found = work.keep(both.join(scored, "loan_id", "left").where("is_entry = (is_scored IS NOT NULL)"))
+    return found.where("NOT is_entry").select(loans.columns), found.where("is_entry").select("loan_id")
 
 
 def with_outcomes(loans: DataFrame, scores: DataFrame, ledger: DataFrame) -> DataFrame:

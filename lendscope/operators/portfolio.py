@@ -41,6 +41,11 @@ def scored_portfolio(loans: DataFrame, customers: DataFrame, scores: DataFrame)
     return with_borrower(scored, customers, keys_like=loans).select(*EXPORT_COLUMNS)
 
 
+def scored_dataset(dataset: DataFrame, scores: DataFrame) -> DataFrame:
+    """``scored_portfolio`` with the loan and borrower columns of a model dataset."""
+    return dataset.join(scores.drop("customer_id"), "loan_id").select(*EXPORT_COLUMNS)
+
+
 def exposure_by_band(portfolio: DataFrame) -> DataFrame:
     """Loans, borrowers, money lent and money at risk per state, loan type and band."""
     return portfolio.groupBy(strip("state").alias("state"), strip("loan_type").alias("loan_type"), "risk_band").agg(

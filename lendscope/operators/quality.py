@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import NUMERIC_FEATURES, REASONS
-from lendscope.operators.validation import rejected_rows, valid_rows, validation_counts
-from lendscope.sources.scratch import keep
+from lendscope.operators.joins import shuffle_partitions
+from lendscope.operators.validation import validation_counts
 
 PREVIEW_ROWS = 5
+GROUPS_PER_PARTITION = 4
 # Quantile sketches are off by at most one row in this many.
 SKETCH_ACCURACY = 10_000
 
@@ -19,29 +20,40 @@ _ROW_COUNTS = ("total_rows", "valid_rows", "rejected_rows")
 
 
 def inspection_report(checked: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Row counts, a count per reason, and the valid and rejected loans with the lowest ids. Empty for no rows."""
-    verdicts = keep(checked.select("loan_id", "customer_id", REASONS))
+    """Row counts, a count per reason, and the valid and rejected loans with the lowest ids. Empty for no rows.
+
+    It takes one pass and writes nothing: three narrow columns are dealt into even groups, and the aggregation that
+    counts them also gathers the first few loans of each group.
+    """
+    group = f"pmod(xxhash64(loan_id, customer_id), {shuffle_partitions(checked.sparkSession) * GROUPS_PER_PARTITION})"
+    place = f"row_number() OVER (PARTITION BY {group}, {REASONS} IS NULL ORDER BY loan_id, customer_id, {REASONS})"
+    verdicts = checked.selectExpr("loan_id", "customer_id", REASONS, f"{place} AS place")
+    lines = f"collect_list(struct(loan_id, customer_id, {REASONS})) FILTER (WHERE place <= {preview_rows})"
+    counts = validation_counts(verdicts, also=[F.expr(f"sort_array({lines}) AS firsts")]).where("total_rows > 0")
+
+    def counted(lines: str) -> str:
+        return f"transform({lines}, line -> {_line('line.reason', 'line.row_count', 'NULL', 'NULL')})"
+
+    def sample(condition: str) -> str:
+        chosen = f"slice(filter(firsts, line -> line.{REASONS} {condition}), 1, {preview_rows})"
+        return f"transform({chosen}, line -> {_line(f'line.{REASONS}', 'NULL', 'line.loan_id', 'line.customer_id')})"
+
     totals = ", ".join(f"struct('{name}' AS reason, {name} AS row_count)" for name in _ROW_COUNTS)
-    counts = (
-        validation_counts(verdicts)
-        .where("total_rows > 0")
-        .selectExpr(f"explode(map('summary', array({totals}), 'reason', breakdown)) AS (section, lines)")
+    sections = f"""map(
+        'summary', {counted(f"array({totals})")},
+        'reason', {counted("breakdown")},
+        'valid_sample', {sample("IS NULL")},
+        'rejected_sample', {sample("IS NOT NULL")}
+    )"""
+    return (
+        counts.selectExpr(f"explode({sections}) AS (section, lines)")
         .selectExpr("section", "posexplode(lines) AS (index, line)")
-        .selectExpr("section", "index + 1 AS position", "line.reason AS detail", "line.row_count")
+        .selectExpr("section", "index + 1 AS position", "line.*")
     )
-    valid = _preview(valid_rows(verdicts), "valid_sample", preview_rows)
-    rejected = _preview(rejected_rows(verdicts).withColumnRenamed(REASONS, "detail"), "rejected_sample", preview_rows)
-    return counts.unionByName(valid, allowMissingColumns=True).unionByName(rejected, allowMissingColumns=True)
 
 
-def _preview(rows: DataFrame, section: str, size: int) -> DataFrame:
-    return (
-        rows.orderBy("loan_id")
-        .limit(size)
-        .selectExpr("sort_array(collect_list(struct(*))) AS lines")
-        .selectExpr("posexplode(lines) AS (index, line)")
-        .selectExpr(f"'{section}' AS section", "index + 1 AS position", "line.*")
-    )
+def _line(detail: str, row_count: str, loan_id: str, customer_id: str) -> str:
+    return f"struct({detail} AS detail, {row_count} AS row_count, {loan_id} AS loan_id, {customer_id} AS customer_id)"
 
 
 def summary_by(checked: DataFrame, group: str) -> DataFrame:

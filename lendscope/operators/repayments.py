@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import REPAYMENT_FIGURES
-from lendscope.operators.joins import lookup, narrowed
+from lendscope.operators.joins import lookup
 from lendscope.schemas import BIGINT, Field
 
 SERIOUSLY_LATE = "days_late > 30"
@@ -51,14 +51,10 @@ def with_repayment_figures(loans: DataFrame, repayments: DataFrame) -> DataFrame
 
 
 def with_added_repayments(loans: DataFrame, added: DataFrame) -> DataFrame:
-    """Those of ``loans`` that gain instalments, with their stored totals advanced and the mean worked out anew."""
+    """Loans that have their totals so far, with those advanced by further instalments and the mean worked out anew."""
     gains = repayment_totals(added).withColumnsRenamed({name: f"added_{name}" for name in TOTALS})
-    advanced = (
-        narrowed(loans, added, "loan_id")
-        .join(gains, "loan_id")
-        .withColumns({name: F.expr(f"{name} + added_{name}") for name in TOTALS})
-    )
-    return figures_from_totals(advanced).select(loans.columns)
+    advanced = {name: F.expr(f"{name} + coalesce(added_{name}, 0)") for name in TOTALS}
+    return figures_from_totals(loans.join(gains, "loan_id", "left").withColumns(advanced).select(loans.columns))
 
 
 def figures_when_scored(scores: DataFrame, repayments: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ from lendscope.schemas import require_columns
 from lendscope.sources.scratch import Scratch
 
 REPEATED = "loan_id_is_repeated"
+# What a dataset must have to be scored, and to be trained on.
+SCORING_COLUMNS = ("loan_id", "customer_id", *INPUT_COLUMNS)
+TRAINING_COLUMNS = (*SCORING_COLUMNS, LABEL)
 
 
 class Rule(NamedTuple):
@@ -72,8 +75,7 @@ def validate(
 
     A missing column is an error, but for ``date_of_birth``: without it, every row is rejected for lack of one.
     """
-    label = [LABEL] if LABEL_RULE in rules else []
-    require_columns(rows.columns, ["loan_id", "customer_id", *INPUT_COLUMNS, *label])
+    require_columns(rows.columns, TRAINING_COLUMNS if LABEL_RULE in rules else SCORING_COLUMNS)
     featured = with_features(rows, as_of, date_formats)
     if UNIQUE_ID_RULE in rules:
         featured = flag_repeated_ids(featured, work)
@@ -114,8 +116,8 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
     return checked.where(f"{REASONS} IS NOT NULL")
 
 
-def validation_counts(checked: DataFrame, *groups: str) -> DataFrame:
-    """Per group: ``total_rows``, ``valid_rows``, ``rejected_rows`` and ``breakdown``.
+def validation_counts(checked: DataFrame, *groups: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Per group: ``total_rows``, ``valid_rows``, ``rejected_rows``, ``breakdown`` and the aggregates in ``also``.
 
     The breakdown lists ``(reason, row_count)`` for the messages that occur, in code point order. There is one counter
     per rule, so a single aggregation does it all and shuffles one row per group and task.
@@ -129,6 +131,7 @@ def validation_counts(checked: DataFrame, *groups: str) -> DataFrame:
         F.expr(f"count(*) - count({REASONS}) AS valid_rows"),
         F.expr(f"count({REASONS}) AS rejected_rows"),
         F.expr(f"filter(array({counters}), counter -> counter.row_count > 0) AS breakdown"),
+        *also,
     )
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.domain import ALL_FEATURES, DEFAULT_DATASET_NAME, DERIVED_FEATURES, LABEL, REASONS, REPAYMENT_FIGURES
 from lendscope.jobs.dataset import publish_view
 from lendscope.jobs.inspection import audit_tables, count_tables, inspect_dataset
+from lendscope.jobs.training import report_training_rejects
 from lendscope.jobs.workspace import Workspace
 from lendscope.operators import dataset
 from lendscope.operators.features import with_features
 from lendscope.operators.quality import feature_profile
 from lendscope.operators.repayments import figures_when_scored, with_repayment_figures
-from lendscope.operators.validation import rejected_rows, validate_book
 from lendscope.plans.inputs import BOOKS_CLOSED, book, table, valid_book
 from lendscope.schemas import LOANS, REPAYMENTS, SCORES
 from lendscope.sources.folder import TableFolder
@@ -68,8 +68,7 @@ def training_rejects_report(
 ) -> DataFrame:
     """Write the loans that training leaves out as CSV, and read their derived features and reasons back from it."""
     report = Workspace(spark, workspace_dir).training_rejects
-    rejected = rejected_rows(validate_book(book(spark, data_dir), now))
-    report.replace(rejected, keep_if_empty=False)
+    rejected = report_training_rejects(TableFolder(spark, data_dir), report, now)
     return report.read(rejected.schema).select("loan_id", "customer_id", *DERIVED_FEATURES, REASONS)
 
 

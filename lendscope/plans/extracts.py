@@ -15,19 +15,19 @@ from lendscope.model.encoding import Vocabulary, encode, learn_scales
 from lendscope.operators.features import INPUT_COLUMNS, coerce_inputs
 from lendscope.operators.quality import repeated_loan_ids, summary_by
 from lendscope.operators.validation import SCORING_RULES, TRAINING_RULES, valid_rows, validate, validation_counts
-from lendscope.plans.inputs import BOOKS_CLOSED, current_bundle, table, valid_book
+from lendscope.plans.inputs import BOOKS_CLOSED, current_bundle, supplied_lines, table, valid_book
 from lendscope.schemas import EXTRACTS
 from lendscope.sources.scratch import Scratch
 
 
 def coerce_extract_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's inputs as numbers, a date and trimmed categories."""
-    return coerce_inputs(table(spark, data_dir, EXTRACTS)).select("extract_row_id", "date_of_birth", *INPUT_COLUMNS)
+    return coerce_inputs(supplied_lines(spark, data_dir)).select("extract_row_id", "date_of_birth", *INPUT_COLUMNS)
 
 
 def validate_extract_rows(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
     """Every line's verdict under the training rules, with all of its reasons."""
-    checked = validate(table(spark, data_dir, EXTRACTS), TRAINING_RULES, now)
+    checked = validate(supplied_lines(spark, data_dir), TRAINING_RULES, now)
     return checked.selectExpr("extract_row_id", f"{REASONS} IS NULL AS is_valid", REASONS)
 
 
@@ -38,18 +38,18 @@ def duplicate_loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_summary_by_sender(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
     """For each partner: how many of its lines are usable, and what goes wrong most often."""
-    return summary_by(validate(table(spark, data_dir, EXTRACTS), TRAINING_RULES, now), "sender")
+    return summary_by(validate(supplied_lines(spark, data_dir), TRAINING_RULES, now), "sender")
 
 
 def score_supplied_frame(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
     """Every line's score under the current bundle, or the reasons why it gets none."""
-    result = score_frame(table(spark, data_dir, EXTRACTS), current_bundle(spark, data_dir), now)
+    result = score_frame(supplied_lines(spark, data_dir), current_bundle(spark, data_dir), now)
     return result.rows.select("extract_row_id", "loan_id", "customer_id", *SCORE_COLUMNS, REASONS)
 
 
 def supplied_rejection_breakdown(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
     """Why lines get no score: the lines with each reason, beside the totals of the whole dataset."""
-    counts = validation_counts(validate(table(spark, data_dir, EXTRACTS), SCORING_RULES, now))
+    counts = validation_counts(validate(supplied_lines(spark, data_dir), SCORING_RULES, now))
     return counts.selectExpr("inline(breakdown)", "total_rows", "valid_rows", "rejected_rows")
 
 
@@ -58,7 +58,7 @@ def train_on_supplied_rows(
 ) -> DataFrame:
     """Run the training job on the partners' labelled lines instead of the book, and show its headline figures."""
     workspace = Workspace(spark, workspace_dir)
-    train_on_dataset(table(spark, data_dir, EXTRACTS), workspace, now=now)
+    train_on_dataset(supplied_lines(spark, data_dir), workspace, now=now)
     return report_headlines(workspace)
 
 
@@ -67,5 +67,5 @@ def encode_supplied_rows(spark: SparkSession, data_dir: str, now: datetime = BOO
     with Scratch(spark) as work:
         loans = work.keep(valid_book(spark, data_dir, now).select(*ALL_FEATURES.columns, LABEL))
         scales, vocabulary = run_together(spark, lambda: learn_scales(loans), lambda: Vocabulary.learn(loans))
-    lines = valid_rows(validate(table(spark, data_dir, EXTRACTS), SCORING_RULES, now))
+    lines = valid_rows(validate(supplied_lines(spark, data_dir), SCORING_RULES, now))
     return encode(lines, scales, vocabulary, "extract_row_id")

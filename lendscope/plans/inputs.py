@@ -13,7 +13,7 @@ from lendscope.model.registry import BundleTables
 from lendscope.operators.dataset import Book, unscored, with_borrower
 from lendscope.operators.ledger import with_outcomes
 from lendscope.operators.validation import valid_loans
-from lendscope.schemas import BOOK_TABLES, CUSTOMERS, LEDGER, LOANS, SCORES, SCORING_TABLES, TableSpec
+from lendscope.schemas import BOOK_TABLES, CUSTOMERS, EXTRACTS, LEDGER, LOANS, SCORES, SCORING_TABLES, TableSpec
 from lendscope.sources.folder import TableFolder
 
 BOOKS_CLOSED = datetime(2025, 1, 1)
@@ -23,6 +23,11 @@ def table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return TableFolder(spark, data_dir).read(spec)
 
 
+def supplied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partners' lines with whatever columns their files have."""
+    return TableFolder(spark, data_dir).read_as_supplied(EXTRACTS)
+
+
 def book(spark: SparkSession, data_dir: str) -> Book:
     return Book.read(TableFolder(spark, data_dir))
 
@@ -44,9 +49,10 @@ def workspace_over(
     data_dir: str,
     workspace_dir: str | None,
     tables: tuple[TableSpec, ...] = BOOK_TABLES + SCORING_TABLES,
+    output: str | None = None,
 ) -> Workspace:
     """A workspace whose tables start as those of the folder. Nothing is copied."""
-    workspace = Workspace(spark, workspace_dir)
+    workspace = Workspace(spark, workspace_dir, output)
     workspace.store.adopt(TableFolder(spark, data_dir), *tables)
     return workspace
 

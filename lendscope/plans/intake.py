@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.domain import REASONS, REPAYMENT_FIGURES
+from lendscope.domain import DEFAULT_DATASET_NAME, REASONS, REPAYMENT_FIGURES
 from lendscope.jobs.dataset import StoredDataset
-from lendscope.jobs.intake import load_feed, rows_from_feed, run_daily_cycle, screen_feeds
+from lendscope.jobs.export import export_portfolio
+from lendscope.jobs.inspection import inspect_dataset
+from lendscope.jobs.intake import (
+    load_feed,
+    load_feeds,
+    load_orphans,
+    orphans,
+    rows_from_feed,
+    run_daily_cycle,
+    screen_feeds,
+)
+from lendscope.jobs.scoring import Scorer
 from lendscope.jobs.workspace import Workspace
 from lendscope.operators.dataset import unscored, with_borrower
-from lendscope.operators.feeds import BORROWER_CHANGES, NEW_LOANS, NEW_REPAYMENTS, Feed
+from lendscope.operators.feeds import BORROWER_CHANGES, FEEDS, NEW_LOANS, NEW_REPAYMENTS, QUARANTINE, Feed
 from lendscope.plans.inputs import BOOKS_CLOSED, bundles, outcomes_in, pending_in, scorer_in, table, workspace_over
 from lendscope.schemas import BOOK_TABLES, CUSTOMERS, LOANS, REPAYMENTS, SCORES
 from lendscope.sources.folder import TableFolder
 from lendscope.streaming.runner import DEFAULT_POLL_SECONDS
 
+log = logging.getLogger(__name__)
+
 
 def ingest_loans(
     spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED, workspace_dir: str | None = None
@@ -33,7 +47,7 @@ def ingest_repayments(
     """The instalments that the repayment feed adds to the repayment table."""
     workspace = workspace_over(spark, data_dir, workspace_dir, (LOANS, REPAYMENTS))
     _load(workspace, data_dir, NEW_REPAYMENTS, now)
-    return rows_from_feed(workspace.store, NEW_REPAYMENTS)
+    return rows_from_feed(workspace.store, NEW_REPAYMENTS).select(REPAYMENTS.columns)
 
 
 def merge_customer_feed(
@@ -94,5 +108,56 @@ def retry_after_corrections(
     )
 
 
+def retry_quarantined_orphans(
+    spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED, workspace_dir: str | None = None
+) -> DataFrame:
+    """Load the feeds children first, retry the messages that were refused for want of a parent, and show their fate."""
+    workspace = workspace_over(spark, data_dir, workspace_dir, BOOK_TABLES)
+    store = workspace.store
+    for feed in reversed(FEEDS):
+        _load(workspace, data_dir, feed, now)
+    loans, repayments = orphans(store, NEW_LOANS), orphans(store, NEW_REPAYMENTS)
+    load_orphans(store, now)
+
+    def outcomes(retried: DataFrame, feed: Feed, amount: str, status: str) -> DataFrame:
+        refused = store.read(QUARANTINE).where(f"feed = '{feed.name}'").select("message_id", "reason")
+        loaded = rows_from_feed(store, feed).select("message_id", amount, status)
+        return (
+            retried.join(refused, "message_id", "left")
+            .join(loaded, "message_id", "left")
+            .selectExpr(
+                f"'{feed.name}' AS feed",
+                "message_id",
+                f"{feed.target.key[0]} AS row_id",
+                f"{feed.parent.key[0]} AS parent_id",
+                "coalesce(reason, 'loaded') AS outcome",
+                f"CAST({amount} AS decimal(20, 2)) AS amount",
+                f"{status} AS status",
+            )
+        )
+
+    of_loans = outcomes(loans, NEW_LOANS, "loan_amount", "loan_status")
+    return of_loans.union(outcomes(repayments, NEW_REPAYMENTS, "emi_amount", "status"))
+
+
+def score_from_named_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = BOOKS_CLOSED,
+    workspace_dir: str | None = None,
+    name: str = DEFAULT_DATASET_NAME,
+) -> DataFrame:
+    """Store the model dataset, merge the feeds' changes into it, then inspect, score and export from its name alone."""
+    workspace = workspace_over(spark, data_dir, workspace_dir)
+    store, dataset = workspace.store, StoredDataset(workspace.store, name)
+    dataset.refresh()
+    load_feeds(store, {feed: table(spark, data_dir, feed.messages) for feed in FEEDS}, now)
+    dataset.refresh()
+    for line in inspect_dataset(store, now, name).collect():
+        log.info("%s", line)
+    Scorer(store, store, bundles(spark, data_dir), workspace.scoring_rejects, dataset=name).run(now)
+    return export_portfolio(store, store, workspace.export, name).rows
+
+
 def _load(workspace: Workspace, data_dir: str, feed: Feed, now: datetime) -> None:
     load_feed(workspace.store, feed, table(workspace.spark, data_dir, feed.messages), now)

@@ -3,18 +3,38 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from lendscope.concurrency import run_together
 from lendscope.jobs.export import export_portfolio
-from lendscope.jobs.workspace import Workspace
+from lendscope.jobs.intake import load_feed
+from lendscope.jobs.training import report_training_rejects
+from lendscope.jobs.workspace import Workspace, csv_reports
 from lendscope.model import monitoring
 from lendscope.operators import portfolio
 from lendscope.operators.dataset import model_dataset
-from lendscope.plans.inputs import BOOKS_CLOSED, book, bundles, current_bundle, table, valid_book
-from lendscope.schemas import CUSTOMERS, LOANS, SCORES
+from lendscope.operators.feeds import BORROWER_CHANGES
+from lendscope.plans.inputs import (
+    BOOKS_CLOSED,
+    book,
+    bundles,
+    current_bundle,
+    scorer_in,
+    table,
+    valid_book,
+    workspace_over,
+)
+from lendscope.schemas import CUSTOMER_FEED, CUSTOMERS, LOANS, SCORES
 from lendscope.sources.folder import TableFolder
 
+_REPORTED = """
+    loan_id bigint, customer_id bigint, annual_income decimal(10, 2), prob_default decimal(6, 4),
+    rejection_reasons string
+"""
+
 
 def export_scored_loans(spark: SparkSession, data_dir: str, workspace_dir: str | None = None) -> DataFrame:
     """Write the stored scores with today's loan and borrower details as CSV, and return those rows."""
@@ -22,6 +42,32 @@ def export_scored_loans(spark: SparkSession, data_dir: str, workspace_dir: str |
     return export_portfolio(folder, folder, Workspace(spark, workspace_dir).export).rows
 
 
+def publish_current_reports(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = BOOKS_CLOSED,
+    workspace_dir: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the three CSV reports before and after the borrower feed, and read them as a reporting tool would."""
+    workspace = workspace_over(spark, data_dir, workspace_dir, output=output)
+    store, scorer = workspace.store, scorer_in(workspace, data_dir)
+
+    def score_and_export() -> None:
+        scorer.run(now)
+        export_portfolio(store, store, workspace.export)
+
+    jobs = (partial(report_training_rejects, store, workspace.training_rejects, now), score_and_export)
+    run_together(spark, *jobs)
+    load_feed(store, BORROWER_CHANGES, table(spark, data_dir, CUSTOMER_FEED), now)
+    run_together(spark, *jobs)
+    editions = (
+        report.read(StructType.fromDDL(_REPORTED)).selectExpr(f"'{name}' AS report", "*")
+        for name, report in csv_reports(spark, workspace.output).items()
+    )
+    return reduce(DataFrame.union, editions)
+
+
 def portfolio_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, borrowers and money at risk by state, loan type and risk band."""
     loans, customers, scores = (table(spark, data_dir, spec) for spec in (LOANS, CUSTOMERS, SCORES))

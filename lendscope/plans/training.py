@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.domain import ALL_FEATURES, LABEL, NUMERIC_FEATURES, PERSONAL_TRAITS, FeatureSet
 from lendscope.jobs.export import export_portfolio
+from lendscope.jobs.retraining import retrain_if_drifted
 from lendscope.jobs.scoring import Scorer
 from lendscope.jobs.training import report_headlines, train
 from lendscope.jobs.workspace import Workspace
 from lendscope.model.encoding import category_positions, learn_scales, standardize
-from lendscope.model.families import compare_families
+from lendscope.model.families import CHALLENGERS
 from lendscope.model.fitting import TrainingSet, Variant, cross_validate, fit_model
 from lendscope.model.folds import ClassBalance, fold_of
 from lendscope.plans.book import training_input
-from lendscope.plans.inputs import BOOKS_CLOSED, valid_book
+from lendscope.plans.inputs import BOOKS_CLOSED, current_bundle, valid_book
 from lendscope.sources.base import literal_rows
 from lendscope.sources.folder import TableFolder
 from lendscope.sources.scratch import Scratch, keep
@@ -25,6 +26,14 @@ from lendscope.sources.scratch import Scratch, keep
 NEWER_LOANS_FROM = date(2024, 1, 1)
 
 _BALANCE_SCHEMA = "default_flag int, loans bigint, class_weight double, validation_mode string, folds int"
+_RANKING_SCHEMA = """
+    family string, loans bigint, defaults bigint, roc_auc double, average_precision double, brier_score double,
+    threshold double, balanced_accuracy double, f1 double, position int, selected boolean
+"""
+_CHECK_SCHEMA = """
+    run_number int, model_version string, loans bigint, max_shift double, unseen_loans bigint, brier_score double,
+    retrained boolean
+"""
 
 
 def train_and_publish_model(
@@ -116,10 +125,22 @@ def out_of_time_probabilities(
     return model.predict(loans.where("is_newer")).select("loan_id", LABEL, "unseen_values", "prob")
 
 
-def compare_model_families(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED) -> DataFrame:
-    """The out-of-fold metrics of the logistic model and of three kinds of tree model, and which one to publish."""
-    with Scratch(spark) as work:
-        return compare_families(work.keep(training_input(spark, data_dir, now)))
+def compare_model_families(
+    spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED, workspace_dir: str | None = None
+) -> DataFrame:
+    """The out-of-fold metrics of the logistic model and of three kinds of tree model. The selected one is published."""
+    report = train(TableFolder(spark, data_dir), Workspace(spark, workspace_dir), now=now, challengers=CHALLENGERS)
+    return literal_rows(spark, report["model_families"], _RANKING_SCHEMA)
+
+
+def retrain_on_drift(
+    spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED, workspace_dir: str | None = None
+) -> DataFrame:
+    """Two runs of the model check, starting from the folder's current bundle. After a retraining, nothing has drifted."""
+    source, workspace = TableFolder(spark, data_dir), Workspace(spark, workspace_dir)
+    workspace.models.publish(current_bundle(spark, data_dir))
+    checks = [{"run_number": number, **vars(retrain_if_drifted(source, workspace, now))} for number in (1, 2)]
+    return literal_rows(spark, checks, _CHECK_SCHEMA)
 
 
 def _training_set(

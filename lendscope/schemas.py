@@ -31,7 +31,10 @@ TIME = TimestampNTZType()
 
 @dataclass(frozen=True)
 class Field:
-    """A column and its constraints. ``default`` and ``defaults_to_now`` apply when a new row leaves it out."""
+    """A column and its constraints. ``default`` and ``defaults_to_now`` apply when a new row leaves it out.
+
+    An input that lacks the column altogether is refused, unless it ``may_be_absent``; it then reads as null.
+    """
 
     name: str
     dtype: DataType
@@ -41,6 +44,7 @@ class Field:
     parent: str | None = None
     default: str | int | None = None
     defaults_to_now: bool = False
+    may_be_absent: bool = False
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def needed(self) -> list[str]:
+        return [field.name for field in self.fields if not field.may_be_absent]
+
     @property
     def key(self) -> list[str]:
         return self.columns[: self.key_width]
@@ -69,7 +77,19 @@ class TableSpec:
 
     def extended(self, *fields: Field) -> TableSpec:
         """The same table with more columns, which read as null from files written without them."""
-        return replace(self, fields=self.fields + fields)
+        return replace(self, fields=self.fields + tuple(replace(field, may_be_absent=True) for field in fields))
+
+    def needing(self, *names: str) -> TableSpec:
+        """The same table, for a reader that can do without all other columns."""
+        fields = tuple(replace(field, may_be_absent=field.name not in names) for field in self.fields)
+        return replace(self, fields=fields)
+
+    def conformed(self, found: Iterable[str]) -> list[str]:
+        """SQL for the declared columns and types, from an input with the ``found`` columns. Raises if one is needed."""
+        found = {name.lower() for name in found}
+        require_columns(found, self.needed, table=self.name)
+        values = ((field, field.name if field.name in found else "NULL") for field in self.fields)
+        return [f"CAST({value} AS {field.dtype.simpleString()}) AS {field.name}" for field, value in values]
 
     def named(self, name: str) -> TableSpec:
         return replace(self, name=name)
@@ -239,7 +259,7 @@ EXTRACTS = TableSpec(
         Field("sender", TEXT),
         Field("loan_id", BIGINT),
         Field("customer_id", BIGINT),
-        Field("date_of_birth", TEXT),
+        Field("date_of_birth", TEXT, may_be_absent=True),
         Field("gender", TEXT),
         Field("marital_status", TEXT),
         Field("employment_status", TEXT),

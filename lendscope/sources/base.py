@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -21,11 +21,19 @@ class Source(Protocol):
     spark: SparkSession
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table as it is now, with its declared columns and types."""
+        """The table as it is now, with its declared columns and types. Raises if it lacks a needed column."""
 
     def verify(self, *specs: TableSpec) -> None:
         """Raise unless each table can be opened and has its declared columns."""
 
+    def state(self, spec: TableSpec) -> Hashable | None:
+        """Something that differs whenever the table's rows do, found without reading them. None if there is no such."""
+        return None
+
+    def changes(self, spec: TableSpec, then: Any, now: Any, *, additions_only: bool = False) -> DataFrame | None:
+        """At least the rows that were added, overwritten or removed between two states; None if that is not known."""
+        return None
+
 
 class Table(Protocol):
     """A table that takes each write completely or not at all. One job writes to it at a time."""

@@ -8,10 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.errors import UnreadableTableError
-from lendscope.schemas import TableSpec, require_columns
+from lendscope.schemas import TableSpec
+from lendscope.sources.base import Source
 
 
-class Catalog:
+class Catalog(Source):
     """The tables of one ``namespace``. ``table_names`` maps the usual name of a table to the one that it has here.
 
     The catalog knows how a table is laid out. If loans, instalments and scores are bucketed alike by ``loan_id``, the
@@ -31,8 +32,7 @@ class Catalog:
             rows = self.spark.table(name)
         except AnalysisException as error:
             raise UnreadableTableError(f"Cannot read table {name} from the catalog") from error
-        require_columns(rows.columns, spec.columns, table=name)
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.dtype.simpleString()}) AS {f.name}" for f in spec.fields))
+        return rows.selectExpr(*spec.named(name).conformed(rows.columns))
 
     def verify(self, *specs: TableSpec) -> None:
         for spec in specs:

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that Spark has listed for a frame."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
+def literal_pattern(path: str) -> str:
+    """Spark's readers take every path as a glob pattern. This one matches just ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 class FileSystem:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
+        self._columns_by_schema: dict[str, list[str]] = {}
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -32,6 +46,15 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def parquet_columns(self, path: str) -> list[str]:
+        """The columns that the footer of a Parquet file names."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._fs.getConf(), self._path(path)).getFileMetaData().getSchema()
+        text = schema.toString()
+        if text not in self._columns_by_schema:
+            self._columns_by_schema[text] = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+        return self._columns_by_schema[text]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -2,63 +2,118 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.concurrency import run_together
 from lendscope.errors import UnreadableTableError
 from lendscope.schemas import TableSpec, require_columns
-from lendscope.sources.files import FileSystem
+from lendscope.sources.files import FileSystem, input_paths, literal_pattern
 from lendscope.sources.reports import CSV_READ_OPTIONS
 
 FILE_FORMATS = ("parquet", "orc", "csv")
+# The columns of this many files are looked up side by side.
+FILES_AT_ONCE = 32
+
+# The path, size and time of change of each file of a table.
+FileStates = frozenset[tuple[str, int, int]]
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A streaming frame, and a check of its input that raises if a batch must not be processed."""
+
+    rows: DataFrame
+    check: Callable[[], None] = lambda: None
 
 
 class TableFolder:
-    """Read-only tables, always read with their declared schemas."""
+    """Read-only tables.
+
+    Under a declared schema, a column that a file lacks would read as all null, and absent arrears would be scored as
+    none. So the columns of every file are looked up, once, before its rows are used.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.file_format = file_format
         self._options = CSV_READ_OPTIONS if file_format == "csv" else {}
+        self._sound_files: dict[TableSpec, set[str]] = {}
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.{self.file_format}"
 
-    def existing_path(self, spec: TableSpec) -> str:
-        path = self.path(spec)
-        if not FileSystem(self.spark, path).exists(path):
-            raise UnreadableTableError(f"There is no table {spec.name} at {path}")
-        return path
-
     def read(self, spec: TableSpec) -> DataFrame:
+        rows = self._load(spec, self.path(spec))
+        self._require_columns(spec, input_paths(rows))
+        return rows
+
+    def read_as_supplied(self, spec: TableSpec) -> DataFrame:
+        """The table with the columns and types of its files. A declared column that one file has, all must have."""
         with self._opening(spec):
-            return self.spark.read.load(self.path(spec), self.file_format, spec.schema, **self._options)
+            rows = self.spark.read.load(self.path(spec), self.file_format, mergeSchema=True, **self._options)
+        self._require_columns(spec.needing(*set(spec.needed).intersection(rows.columns)), input_paths(rows))
+        return rows
 
-    def stream(self, spec: TableSpec, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spec: TableSpec, max_files_per_batch: int | None = None) -> Arrivals:
         """The table's files as a stream: those already there, then each new one."""
+        self.verify(spec)
         path = self.path(spec)
         if FileSystem(self.spark, path).is_file(path):
             # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         pace = {"maxFilesPerTrigger": str(max_files_per_batch)} if max_files_per_batch else {}
         with self._opening(spec):
-            return self.spark.readStream.load(path, self.file_format, spec.schema, **self._options, **pace)
+            rows = self.spark.readStream.load(path, self.file_format, spec.schema, **self._options, **pace)
+        return Arrivals(rows, partial(self.verify, spec))
 
     def verify(self, *specs: TableSpec) -> None:
-        """Look into the files themselves: under a declared schema an absent column would read as all null."""
-        run_together(self.spark, *(partial(self._verify, spec) for spec in specs))
+        for spec in specs:
+            self.read(spec)
+
+    def state(self, spec: TableSpec) -> FileStates:
+        """The table's files. They are listed and not opened."""
+        with self._opening(spec):
+            files = self.spark.read.load(self.path(spec), "binaryFile")
+            return frozenset(map(tuple, files.selectExpr("path", "length", "unix_micros(modificationTime)").collect()))
 
-    def _verify(self, spec: TableSpec) -> None:
+    def changes(
+        self, spec: TableSpec, then: FileStates, now: FileStates, *, additions_only: bool = False
+    ) -> DataFrame | None:
+        """The rows of the new files; None if a file has been removed or overwritten."""
+        if then <= now:
+            return self._load(spec, [literal_pattern(path) for path, _, _ in now - then])
+        self._sound_files.pop(spec, None)
+        return None
+
+    def _load(self, spec: TableSpec, paths: str | list[str]) -> DataFrame:
         with self._opening(spec):
-            found = self.spark.read.load(self.path(spec), self.file_format, **self._options).columns
-        require_columns(found, spec.columns, table=spec.name)
+            return self.spark.read.load(paths, self.file_format, spec.schema, **self._options)
+
+    def _require_columns(self, spec: TableSpec, paths: Sequence[str]) -> None:
+        sound = self._sound_files.setdefault(spec, set())
+        new = [path for path in paths if path not in sound]
+        is_parquet = self.file_format == "parquet"
+        columns_of = FileSystem(self.spark, self.folder).parquet_columns if is_parquet else self._inferred_columns
+        common = set(spec.needed)
+        with self._opening(spec), ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            for path, columns in zip(new, (pool.map if len(new) > 1 else map)(columns_of, new)):
+                # A CSV file without even a header has no rows either. Partition columns stand in the path.
+                if columns:
+                    common &= {name.lower() for name in (*columns, *re.findall(r"/(\w+)=", path))}
+        require_columns(common, spec.needed, table=spec.name)
+        sound.update(new)
+
+    def _inferred_columns(self, path: str) -> list[str]:
+        return self.spark.read.load(literal_pattern(path), self.file_format, **self._options).columns
 
     @contextmanager
     def _opening(self, spec: TableSpec) -> Iterator[None]:

@@ -25,7 +25,7 @@ class CsvReport:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._editions = VersionLog(spark, str(root), grace_versions=0)
+        self._editions = VersionLog(spark, str(root), grace_replacements=0)
 
     def location(self) -> str | None:
         """The folder of the current edition; None if there is none."""
@@ -43,6 +43,11 @@ class CsvReport:
             self.withdraw()
         return row_count
 
+    def amend(self, rows: DataFrame, outdated: DataFrame) -> int:
+        """Replace the lines that match ``outdated`` in its columns by ``rows``. An empty report is withdrawn."""
+        standing = self.read(rows.schema).join(outdated, outdated.columns, "left_anti")
+        return self.replace(rows.unionByName(standing), keep_if_empty=False)
+
     def withdraw(self) -> None:
         """Leave the report without a current edition."""
         previous = self._editions.current()
@@ -50,8 +55,10 @@ class CsvReport:
             self._editions.publish(previous, [])
 
     def read(self, schema: StructType) -> DataFrame:
-        """The current edition. Empty text reads as null."""
+        """Those columns of the current edition that ``schema`` names. Empty text, or no such column, reads as null."""
         folder = self.location()
         if folder is None:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).options(**CSV_READ_OPTIONS, lineSep="\n").csv(folder)
+        lines = self._spark.read.options(**CSV_READ_OPTIONS, lineSep="\n").csv(folder)
+        texts = (F.col(f"`{name}`") if name in lines.columns else F.lit(None) for name in schema.names)
+        return lines.select(*(text.cast(field.dataType).alias(field.name) for text, field in zip(texts, schema)))

@@ -64,6 +64,16 @@ class Scratch:
         self._files.discard(self.folder)
 
 
+class NoScratch(Scratch):
+    """For jobs that must write nothing. Rows are computed again wherever they are used."""
+
+    def __init__(self) -> None:
+        pass
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 def keep(rows: DataFrame) -> DataFrame:
     """``Scratch.keep`` for rows that a lazy result depends on, and that must last as long as the application."""
     return Scratch(rows.sparkSession).keep(rows)

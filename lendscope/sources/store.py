@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType
 
 from lendscope.errors import UnreadableTableError
-from lendscope.schemas import TableSpec
+from lendscope.schemas import TableSpec, require_columns
 from lendscope.sources.base import DELETED, Source, as_changes, no_rows
+from lendscope.sources.files import FileSystem, input_paths, literal_pattern
 from lendscope.sources.folder import TableFolder
 from lendscope.sources.versions import Version, VersionLog
 
-# A table of this many folders has its smaller ones rewritten into one by the next append.
+# With this many folders of plain rows, or this many layers of changes, the next write first compacts some of them.
 MAX_FOLDERS = 24
-# A merge rewrites a table below this size. A larger one collects its changes on the side, up to a share of its size.
-REWRITE_BELOW_BYTES = 256 * 1024**2
+MAX_LAYERS = 8
+# A compaction rewrites the plain rows only once the changes have reached this share of their size.
 MAX_CHANGES_SHARE = 0.2
+# A reader that is further behind than this many writes is told to start afresh.
+MAX_TRACED_VERSIONS = 256
+
+_APPEND, _MERGE, _REPLACE, _COMPACTION = "append", "merge", "replace", "compaction"
+_FILE_LIST = ".files.json"
 
 Marks = Mapping[str, int]
 
 
 class StoredTable:
-    """A keyed table whose writes are atomic and cost in proportion to the change.
+    """A keyed table whose writes are atomic. An append or merge writes just its own rows, as a new folder.
+
+    Merged rows form layers above the plain ones, and the newest layer with a key wins on reading. Now and then a write is
+    preceded by a compaction, which changes no row.
 
     A write can carry ``marks``, numbers that are saved in the same step as the rows. Incremental jobs use them to
     record how much of their input the table already reflects.
@@ -41,72 +53,120 @@ class StoredTable:
     def mark(self, name: str) -> int | None:
         return self._log.current().details.get("marks", {}).get(name)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not show in the returned frame."""
-        base, changes = self._layers(self._log.current())
-        rows = self._scan(base, self.spec.schema)
-        return self._applied(rows, self._scan_changes(changes)) if changes else rows
+    def read(self, *, adopted: bool = True) -> DataFrame:
+        """The rows as they are now; later writes do not show in the returned frame.
 
-    def appended_since(self, version: int) -> DataFrame | None:
-        """The rows added after ``version``; None if the table has been rewritten or merged into since."""
-        then, now = self._log.version(version), self._log.current()
-        if then.folders != now.folders and (self._layers(now)[1] or not set(then.folders) <= set(now.folders)):
-            return None
-        return self._scan([folder for folder in now.folders if folder not in then.folders], self.spec.schema)
+        Without ``adopted``, rows that still lie in the files that the table began with are left out.
+        """
+        current = self._log.current()
+        require_columns(current.details.get("columns", self.spec.columns), self.spec.needed, table=self.spec.name)
+        base, layers = self._parts(current)
+        return self._applied([part for part in base if adopted or not part.endswith(_FILE_LIST)], layers)
+
+    def changes_since(self, version: int, *, additions_only: bool = False) -> DataFrame | None:
+        """The rows written after ``version``, and a row with just the key for each removal.
 
-    def create(self, existing_files: str | None = None) -> None:
-        """Make the table unless it exists: empty, or from Parquet files that stay where they are."""
+        None if that cannot be told, as after a replacement, or if ``additions_only`` is asked and there was a merge.
+        """
+        newest, folders = self.version, []
+        if newest - version > MAX_TRACED_VERSIONS:
+            return None
+        for step in map(self._log.version, range(version + 1, newest + 1)):
+            write = step.details.get("write")
+            if write == _APPEND or (write == _MERGE and not additions_only):
+                folders.append(step.folders[-1])
+            elif write != _COMPACTION:
+                return None
+        return self._scan(folders) if all(map(self._log.files.exists, folders)) else None
+
+    def create(self) -> None:
+        """Make the table, empty, unless it exists."""
         current = self._log.current()
         if current.number == 0:
-            self._publish(current, [self._log.files.absolute(existing_files)] if existing_files else [])
+            self._publish(current, _REPLACE, [])
+
+    def adopt(self, files: Sequence[str], root: str) -> None:
+        """Let the table be exactly these Parquet files under ``root``, which stay where they are."""
+        current, system = self._log.current(), FileSystem(self._spark, root)
+        folder = system.absolute(root).rpartition("/")[0] if system.is_file(root) else system.absolute(root)
+        listing = self._log.new_folder() + _FILE_LIST
+        self._log.files.create_text(listing, json.dumps({"folder": folder, "bytes": system.size(root), "files": files}))
+        self._publish(current, _REPLACE, [listing] if files else [])
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         current = self._log.current()
-        self._publish(current, [self._write(rows.select(self.spec.columns))], marks=marks)
+        self._publish(current, _REPLACE, [self._write(rows.select(self.spec.columns))], marks=marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        current = self._log.current()
-        base, changes = self._layers(current)
-        if changes:
-            self.merge(rows, marks=marks)
-            return
-        rows = rows.select(self.spec.columns)
-        if len(base) >= MAX_FOLDERS:
-            by_size = sorted(base, key=self._log.files.size, reverse=True)
-            base, smaller = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-            rows = rows.unionByName(self._scan(smaller, self.spec.schema)).hint("rebalance")
-        self._publish(current, [*base, self._write(rows)], marks=marks)
+        current = self._compacted()
+        base, layers = self._parts(current)
+        if layers:
+            # A layer may have removed one of these keys, so the rows must lie above it.
+            layers.append(self._write(as_changes(self._spark, self.spec, rows, None)))
+        else:
+            base.append(self._write(rows.select(self.spec.columns)))
+        self._publish(current, _APPEND, base, layers, marks)
 
     def merge(
         self, upserts: DataFrame | None = None, deletes: DataFrame | None = None, marks: Marks | None = None
     ) -> None:
-        current = self._log.current()
-        base, earlier = self._layers(current)
-        changes = as_changes(self._spark, self.spec, upserts, deletes)
-        if earlier:
-            changes = self._without_keys(self._scan_changes(earlier), changes).unionByName(changes)
-        if self._is_worth_rewriting(base, earlier):
-            rows = self._applied(self._scan(base, self.spec.schema), changes)
-            self._publish(current, [self._write(rows)], marks=marks)
+        current = self._compacted()
+        base, layers = self._parts(current)
+        if current.folders:
+            layers.append(self._write(as_changes(self._spark, self.spec, upserts, deletes)))
         else:
-            self._publish(current, base, self._write(changes), marks)
+            base.append(self._write(as_changes(self._spark, self.spec, upserts, None).drop(DELETED)))
+        self._publish(current, _MERGE, base, layers, marks)
 
-    def _is_worth_rewriting(self, base: Sequence[str], changes: str | None) -> bool:
-        base_bytes = sum(map(self._log.files.size, base))
-        changed_bytes = self._log.files.size(changes) if changes else 0
-        return base_bytes < REWRITE_BELOW_BYTES or changed_bytes > base_bytes * MAX_CHANGES_SHARE
-
-    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._without_keys(rows, changes).unionByName(changes.where(f"NOT {DELETED}").drop(DELETED))
-
-    def _without_keys(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes.select(self.spec.key), self.spec.key, "left_anti")
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*folders) if folders else no_rows(self._spark, schema)
-
-    def _scan_changes(self, folder: str) -> DataFrame:
-        return self._scan([folder], self.spec.schema.add(DELETED, BooleanType()))
+    def _compacted(self) -> Version:
+        """The current version, after folding small folders together if there are too many."""
+        current = self._log.current()
+        base, layers = self._parts(current)
+        if len(base) >= MAX_FOLDERS:
+            base.sort(key=self._size, reverse=True)
+            base[MAX_FOLDERS // 2 :] = [self._write(self._scan(base[MAX_FOLDERS // 2 :]).hint("rebalance"))]
+        elif len(layers) >= MAX_LAYERS:
+            sizes = list(map(self._size, layers))
+            if sum(sizes) > MAX_CHANGES_SHARE * sum(map(self._size, base)):
+                base, layers = [self._write(self._applied(base, layers))], []
+            else:
+                # A layer is rewritten only together with at least as much newer data, so no row is rewritten often.
+                first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(layers) - 2)
+                layers[first:] = [self._write(self._newest(layers[first:]))]
+        else:
+            return current
+        self._publish(current, _COMPACTION, base, layers)
+        return self._log.current()
+
+    def _applied(self, base: Sequence[str], layers: Sequence[str]) -> DataFrame:
+        if not layers:
+            return self._scan(base)
+        untouched = self._scan(base).join(self._scan(layers).select(self.spec.key), self.spec.key, "left_anti")
+        return untouched.unionByName(self._newest(layers).where(f"NOT {DELETED}").drop(DELETED))
+
+    def _newest(self, layers: Sequence[str]) -> DataFrame:
+        """Each key's change in the last layer that has one."""
+        schema = self.spec.schema.add(DELETED, BooleanType())
+        scans = [self._spark.read.schema(schema).parquet(layer) for layer in layers]
+        if len(scans) == 1:
+            return scans[0]
+        stacked = reduce(DataFrame.union, (scan.selectExpr("*", f"{at} AS layer") for at, scan in enumerate(scans)))
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.spec.key)} ORDER BY layer DESC) AS layer_age"
+        return stacked.selectExpr("*", age).where("layer_age = 1").select(schema.names)
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        schema, folders = self.spec.schema, [part for part in parts if not part.endswith(_FILE_LIST)]
+        scans = [self._spark.read.schema(schema).parquet(*folders)] if folders else []
+        for listing in (self._listing(part) for part in parts if part.endswith(_FILE_LIST)):
+            reader = self._spark.read.schema(schema).option("basePath", listing["folder"])
+            scans.append(reader.parquet(*map(literal_pattern, listing["files"])).select(schema.names))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self._spark, schema)
+
+    def _listing(self, part: str) -> dict[str, Any]:
+        return json.loads(self._log.files.read_text(part))
+
+    def _size(self, part: str) -> int:
+        return self._listing(part)["bytes"] if part.endswith(_FILE_LIST) else self._log.files.size(part)
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._log.new_folder()
@@ -114,17 +174,17 @@ class StoredTable:
         return folder
 
     def _publish(
-        self, previous: Version, base: Sequence[str], changes: str | None = None, marks: Marks | None = None
+        self, previous: Version, write: str, base: Sequence[str], layers: Sequence[str] = (), marks: Marks | None = None
     ) -> None:
-        details = {"ends_with_changes": bool(changes), "marks": {**previous.details.get("marks", {}), **(marks or {})}}
-        self._log.publish(previous, [*base, changes] if changes else base, details)
+        marks = {**previous.details.get("marks", {}), **(marks or {})}
+        details = {"write": write, "layers": len(layers), "columns": self.spec.columns, "marks": marks}
+        self._log.publish(previous, [*base, *layers], details)
 
     @staticmethod
-    def _layers(version: Version) -> tuple[Sequence[str], str | None]:
-        """The folders of plain rows, and the folder of changes that override them, if there is one."""
-        if version.details.get("ends_with_changes"):
-            return version.folders[:-1], version.folders[-1]
-        return version.folders, None
+    def _parts(version: Version) -> tuple[list[str], list[str]]:
+        """The folders of plain rows, and the layers of changes above them, oldest first."""
+        plain = len(version.folders) - version.details.get("layers", version.details.get("ends_with_changes", 0))
+        return list(version.folders[:plain]), list(version.folders[plain:])
 
 
 class Store:
@@ -148,12 +208,24 @@ class Store:
             if self.table(spec).version == 0:
                 raise UnreadableTableError(f"The store at {self.root} has no table {spec.name}")
 
+    def state(self, spec: TableSpec) -> int:
+        return self.table(spec).version
+
+    def changes(self, spec: TableSpec, then: int, now: int, *, additions_only: bool = False) -> DataFrame | None:
+        return self.table(spec).changes_since(then, additions_only=additions_only)
+
     def adopt(self, source: Source, *specs: TableSpec) -> Store:
-        """Let absent tables start as those of ``source``. Parquet files are pointed to, never copied or changed."""
+        """Let absent tables start as those of ``source`` are now. Files that arrive there later are not part of them.
+
+        Parquet files are pointed to, never copied or changed.
+        """
         for spec in specs:
             table = self.table(spec)
+            if table.version:
+                continue
+            rows = source.read(spec)
             if isinstance(source, TableFolder) and source.file_format == "parquet":
-                table.create(source.existing_path(spec))
-            elif table.version == 0:
-                table.replace(source.read(spec))
+                table.adopt(input_paths(rows), source.path(spec))
+            else:
+                table.replace(rows)
         return self

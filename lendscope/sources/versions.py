@@ -19,8 +19,8 @@ from lendscope.errors import WriteConflictError
 from lendscope.sources.files import FileSystem
 
 NOTES_FOLDER = "_versions"
-# For how many further versions a replaced folder stays, for the sake of readers that are still at work on it.
-GRACE_VERSIONS = 100
+# For how many further replacements a replaced folder stays, for the sake of readers that are still at work on it.
+GRACE_REPLACEMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -38,10 +38,10 @@ class VersionLog:
     Replaced folders are removed only if this same object made them. What earlier runs wrote is never touched.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grace_versions: int = GRACE_VERSIONS):
+    def __init__(self, spark: SparkSession, root: str, grace_replacements: int = GRACE_REPLACEMENTS):
         self.files = FileSystem(spark, root)
         self.root = root.rstrip("/")
-        self._grace_versions = grace_versions
+        self._grace_replacements = grace_replacements
         self._newest_seen = 0
         self._replaced: deque[set[str]] = deque()
 
@@ -72,8 +72,9 @@ class VersionLog:
         note = {"folders": [folder.removeprefix(f"{self.root}/") for folder in folders], "details": details or {}}
         if not self.files.create_text(self._note_path(previous.number + 1), json.dumps(note, indent=2)):
             raise WriteConflictError(f"Another job wrote to {self.root} at the same time.")
-        self._replaced.append(set(previous.folders) - set(folders))
-        if len(self._replaced) > self._grace_versions:
+        if replaced := set(previous.folders) - set(folders):
+            self._replaced.append(replaced)
+        if len(self._replaced) > self._grace_replacements:
             for folder in self._replaced.popleft():
                 self.files.discard(folder)
 

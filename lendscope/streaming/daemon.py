@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,47 +11,73 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendscope.jobs.scoring import Scorer
 from lendscope.jobs.workspace import Workspace
-from lendscope.operators.dataset import unscored
+from lendscope.operators.joins import with_keys_of
 from lendscope.operators.ledger import CONTINUOUS_PASS
-from lendscope.schemas import BIGINT, LOANS, SCORES, Field
+from lendscope.operators.validation import valid_rows
+from lendscope.schemas import BIGINT, CUSTOMERS, LOANS, REPAYMENTS, Field
+from lendscope.sources.folder import Arrivals
+from lendscope.sources.scratch import Scratch
+from lendscope.streaming.retries import BookWatcher
 from lendscope.streaming.runner import CONTINUOUS, Pace, heartbeat, start_batches, with_heartbeat
 
-# The loans that have arrived and had no score at the start of the last pass.
+# The loans that have arrived and have no score yet.
 WAITING_LOANS = LOANS.extended(Field("arrived_at", BIGINT)).named("waiting_loans")
 
 
+class ArrivalScorer:
+    """Scores arriving loans, with the tables and the bundle of that moment.
+
+    Loans that get no score, because they are rejected or their borrower is not known yet, wait in a table of their own,
+    so no pass reads old loan files again. A waiting loan is retried when it is sent again, in which case its newest copy
+    counts, when its borrower or its instalments change, and on each new day. A pass without any of this does nothing.
+    """
+
+    def __init__(self, scorer: Scorer, workspace: Workspace):
+        self._scorer = replace(scorer, source_script=CONTINUOUS_PASS)
+        self._waiting = workspace.store.table(WAITING_LOANS)
+        self._watcher = BookWatcher(scorer.source, (CUSTOMERS, REPAYMENTS))
+
+    def run(self, arrivals: DataFrame, now: datetime) -> None:
+        with self._watcher.news(now.date()) as news:
+            if news.is_empty and arrivals.isEmpty():
+                return
+            with Scratch(self._scorer.store.spark) as work:
+                arrivals, waiting = work.keep(arrivals), self._waiting.read()
+                retried = news.concerned(waiting, work)
+                if not news.concerns_all:
+                    retried = work.keep(retried.union(with_keys_of(waiting, arrivals, "loan_id")))
+                due = _newest_copies(retried.unionByName(arrivals))
+                batch = self._scorer.validate_pending(work, now, due, is_partial=not news.concerns_all)
+                self._scorer.store_verdicts(batch)
+                left = batch.pending.join(valid_rows(batch.checked), "loan_id", "left_anti")
+                self._waiting.merge(left, retried.select("loan_id").distinct().join(left, "loan_id", "left_anti"))
+
+
 def start_scoring_daemon(
-    loan_files: DataFrame,
+    loan_files: Arrivals,
     scorer: Scorer,
     workspace: Workspace,
     pace: Pace = CONTINUOUS,
     *,
     retry_when_idle: bool = True,
 ) -> StreamingQuery:
-    """Give each batch of a stream of loan files a scoring pass, with the tables and the bundle of that moment.
-
-    Loans that get no score, because they are rejected or their borrower is not known yet, wait in a table of their own
-    and take part in every later pass. So no pass reads old loan files again. If a loan is sent again before it has a
-    score, its newest copy counts.
+    """Give each batch of a stream of loan files to an ``ArrivalScorer``.
 
-    With ``retry_when_idle`` there is a pass at every poll, arrivals or not. A workspace must stay with one choice.
+    With ``retry_when_idle`` it looks for changes at every poll, arrivals or not. A workspace must stay with one choice.
     """
-    scorer = replace(scorer, source_script=CONTINUOUS_PASS)
-    waiting = workspace.store.table(WAITING_LOANS)
+    passes = ArrivalScorer(scorer, workspace)
 
     def score_batch(arrivals: DataFrame, batch_id: int) -> None:
-        scorer.store.table(SCORES).create()
-        open_loans = unscored(waiting.read().unionByName(arrivals), scorer.store.read(SCORES))
-        waiting.replace(_newest_copies(open_loans))
-        scorer.run(pace.clock(), waiting.read())
+        loan_files.check()
+        passes.run(arrivals, pace.clock())
 
-    stamped = loan_files.selectExpr("*", "unix_micros(_metadata.file_modification_time) AS arrived_at")
+    stamped = loan_files.rows.selectExpr("*", "unix_micros(_metadata.file_modification_time) AS arrived_at")
     arrivals = with_heartbeat(stamped) if retry_when_idle else stamped
     return start_batches(arrivals, score_batch, workspace.checkpoint("scoring_daemon"), pace)
 
 
 def start_polling(scorer: Scorer, workspace: Workspace, pace: Pace = CONTINUOUS) -> StreamingQuery:
-    """Give the whole source a scoring pass at every poll. This suits a database, which cannot announce new loans."""
+    """Give the whole source a scoring pass at every poll. This suits a database, which finds the pending loans itself."""
     scorer = replace(scorer, source_script=CONTINUOUS_PASS)
 
     def score_pending(_: DataFrame, batch_id: int) -> None:

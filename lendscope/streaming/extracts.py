@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lendscope.concurrency import run_together
 from lendscope.domain import REASON_SEPARATOR, REASONS
 from lendscope.jobs.workspace import Workspace
-from lendscope.operators.joins import measured, narrowed
+from lendscope.operators.joins import narrowed, with_keys_of
 from lendscope.operators.validation import TRAINING_RULES, UNIQUE_ID_RULE, rejected_rows, validate
 from lendscope.schemas import BIGINT, EXTRACTS, TEXT, Field, TableSpec
+from lendscope.sources.folder import Arrivals
 from lendscope.sources.scratch import Scratch
 from lendscope.streaming.runner import CONTINUOUS, Pace, start_batches
 
@@ -21,11 +22,13 @@ REASON_COUNTS = TableSpec(
     "extract_reason_counts", (Field("sender", TEXT), Field("reason", TEXT), Field("row_count", BIGINT)), key_width=2
 )
 REJECTED_LINES = EXTRACTS.extended(Field(REASONS, TEXT)).named("extract_quarantine")
-# One row per loan id seen so far. While an id has a single line, that line is kept, as a later copy would reject it.
+# One row per loan id seen so far. While an id has a single line, that line is named, as a later copy would reject it.
 SEEN_IDS = TableSpec(
     "extract_loan_ids",
-    (Field("id_text", TEXT, required=True), Field("loan_id", BIGINT), Field("line", EXTRACTS.schema)),
+    (Field("id_text", TEXT, required=True), Field("loan_id", BIGINT), Field("extract_row_id", BIGINT)),
 )
+# The lines that were the only one of their id when they arrived. One is read again only if its id repeats.
+FIRST_LINES = EXTRACTS.named("extract_first_lines")
 
 _BATCH_MARK = "batch"
 # Missing ids equal each other, so they share a key too.
@@ -33,17 +36,19 @@ _ID_TEXT = "coalesce(string(loan_id), '') AS id_text"
 _IS_REPEATED = f"contains({REASONS}, '{UNIQUE_ID_RULE.message}') IS TRUE"
 
 
-def start_extract_validation(extracts: DataFrame, workspace: Workspace, pace: Pace = CONTINUOUS) -> StreamingQuery:
+def start_extract_validation(extracts: Arrivals, workspace: Workspace, pace: Pace = CONTINUOUS) -> StreamingQuery:
     """Maintain the counts per sender and reason, and the quarantine of rejected lines as they were sent."""
-    counts, quarantine, seen = map(workspace.store.table, (REASON_COUNTS, REJECTED_LINES, SEEN_IDS))
+    counts, quarantine = workspace.store.table(REASON_COUNTS), workspace.store.table(REJECTED_LINES)
+    seen, first_lines = workspace.store.table(SEEN_IDS), workspace.store.table(FIRST_LINES)
 
     def validate_batch(lines: DataFrame, batch_id: int) -> None:
         # The seen ids are written last. Until then a replay reaches the same verdicts, and afterwards it is skipped.
         if seen.mark(_BATCH_MARK) == batch_id:
             return
+        extracts.check()
         mark = {_BATCH_MARK: batch_id}
         with Scratch(workspace.spark) as work:
-            contenders = _with_earlier_copies(lines, seen.read(), work)
+            contenders = _with_earlier_copies(lines, seen.read(), first_lines.read(), work)
             checked = validate(contenders, TRAINING_RULES, pace.clock(), work=work)
             verdicts = work.keep(checked.select("loan_id", "line", "is_earlier", REASONS).where("line IS NOT NULL"))
 
@@ -54,22 +59,30 @@ def start_extract_validation(extracts: DataFrame, workspace: Workspace, pace: Pa
             def update_quarantine() -> None:
                 quarantine.merge(rejected_rows(verdicts).select("line.*", REASONS))
 
-            run_together(workspace.spark, update_counts, update_quarantine)
+            def keep_first_lines() -> None:
+                if first_lines.mark(_BATCH_MARK) != batch_id:
+                    first_lines.append(verdicts.where(f"NOT ({_IS_REPEATED})").select("line.*"), mark)
+
+            run_together(workspace.spark, update_counts, update_quarantine, keep_first_lines)
             seen.merge(_seen_ids(verdicts), marks=mark)
 
-    return start_batches(extracts, validate_batch, workspace.checkpoint("extract_validation"), pace)
+    return start_batches(extracts.rows, validate_batch, workspace.checkpoint("extract_validation"), pace)
 
 
-def _with_earlier_copies(lines: DataFrame, seen: DataFrame, work: Scratch) -> DataFrame:
+def _with_earlier_copies(lines: DataFrame, seen: DataFrame, first_lines: DataFrame, work: Scratch) -> DataFrame:
     """The new lines and one earlier line for each of their ids that was seen before, all with a raw copy in ``line``.
 
     An id that was already repeated is represented by a blank line, which only serves to reject the new ones.
     """
-    ids = lines.selectExpr(_ID_TEXT)
-    earlier = measured(narrowed(seen, ids, "id_text").join(ids.distinct(), "id_text", "left_semi"), work)
-    values = (name if name == "loan_id" else f"line.{name}" for name in EXTRACTS.columns)
-    return earlier.selectExpr(*values, "line", "true AS is_earlier").unionByName(
-        lines.selectExpr(*EXTRACTS.columns, f"struct({', '.join(EXTRACTS.columns)}) AS line", "false AS is_earlier")
+    nearby = narrowed(seen.where("loan_id IS NOT NULL"), lines, "loan_id").union(seen.where("id_text = ''"))
+    earlier = work.keep(nearby.join(lines.selectExpr(_ID_TEXT).distinct(), "id_text", "left_semi"))
+    singles = with_keys_of(first_lines, earlier, "extract_row_id")
+    blanks = earlier.where("extract_row_id IS NULL").selectExpr("loan_id", "true AS is_earlier")
+    with_copy = (*EXTRACTS.columns, f"struct({', '.join(EXTRACTS.columns)}) AS line")
+    return (
+        lines.selectExpr(*with_copy, "false AS is_earlier")
+        .union(singles.selectExpr(*with_copy, "true AS is_earlier"))
+        .unionByName(blanks, allowMissingColumns=True)
     )
 
 
@@ -91,6 +104,6 @@ def _counts_after(counts: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _seen_ids(verdicts: DataFrame) -> DataFrame:
-    single = verdicts.where(f"NOT ({_IS_REPEATED})").selectExpr(_ID_TEXT, "loan_id", "line")
+    single = verdicts.where(f"NOT ({_IS_REPEATED})").selectExpr(_ID_TEXT, "loan_id", "line.extract_row_id")
     repeated = verdicts.where(_IS_REPEATED).selectExpr(_ID_TEXT, "loan_id").distinct()
     return single.unionByName(repeated, allowMissingColumns=True)

@@ -16,8 +16,10 @@ from lendscope.operators.feeds import FEEDS, NEW_LOANS, Feed
 from lendscope.operators.joins import measured
 from lendscope.operators.ledger import CONTINUOUS_PASS
 from lendscope.schemas import LEDGER, LOANS
+from lendscope.sources.folder import Arrivals
 from lendscope.sources.scratch import Scratch
 from lendscope.sources.store import Store
+from lendscope.streaming.retries import BookWatcher
 from lendscope.streaming.runner import CONTINUOUS, Pace, start_batches
 
 
@@ -26,7 +28,7 @@ def all_loans(store: Store) -> DataFrame:
 
 
 def loans_from_feed(store: Store) -> DataFrame:
-    return rows_from_feed(store, NEW_LOANS)
+    return rows_from_feed(store, NEW_LOANS).select(LOANS.columns)
 
 
 def rejected_loans(store: Store) -> DataFrame:
@@ -34,7 +36,7 @@ def rejected_loans(store: Store) -> DataFrame:
 
 
 def start_feed_scoring(
-    streams: Mapping[Feed, DataFrame],
+    streams: Mapping[Feed, Arrivals],
     workspace: Workspace,
     models: BundleSource,
     scope: Callable[[Store], DataFrame] = all_loans,
@@ -44,18 +46,25 @@ def start_feed_scoring(
 
     The feeds are read as one stream, so each table has a single writer and parents are loaded first. Where several
     feeds run, a message that overtakes its parent waits in the quarantine and is loaded once the parent is there.
+
+    The first pass of a run and of each day covers the whole scope. The others cover just the loans that the batch has
+    added, or whose borrower or instalments it has changed.
     """
     store = workspace.store
     scorer = Scorer(store, store, models, workspace.scoring_rejects, CONTINUOUS_PASS)
-    feeds = [feed for feed in FEEDS if feed in streams]
+    feeds, watcher = [feed for feed in FEEDS if feed in streams], BookWatcher(store)
 
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
         now = pace.clock()
+        for feed in feeds:
+            streams[feed].check()
         with Scratch(workspace.spark) as work:
             by_feed = {feed: measured(messages.where(f"feed = '{feed.name}'"), work) for feed in feeds}
             load_feeds(store, by_feed, now, retry_orphans=len(feeds) > 1)
-        scorer.run(now, scope(store))
+            with watcher.news(now.date()) as news:
+                if not news.is_empty:
+                    scorer.run(now, news.concerned(scope(store), work), is_partial=not news.concerns_all)
 
-    tagged = (streams[feed].selectExpr("*", f"'{feed.name}' AS feed") for feed in feeds)
+    tagged = (streams[feed].rows.selectExpr("*", f"'{feed.name}' AS feed") for feed in feeds)
     messages = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     return start_batches(messages, apply_batch, workspace.checkpoint("-".join(feed.name for feed in feeds)), pace)

@@ -9,13 +9,13 @@ from lendscope.domain import REPAYMENT_FIGURES
 from lendscope.jobs.workspace import Workspace
 from lendscope.operators.repayments import figures_from_totals, repayment_totals
 from lendscope.schemas import MODEL_DATASET, TableSpec
-from lendscope.sources.scratch import Scratch
+from lendscope.sources.folder import Arrivals
 from lendscope.streaming.runner import CONTINUOUS, Pace, start_batches
 
 LOAN_FIGURES = TableSpec("repayment_figures", MODEL_DATASET.pick("loan_id", *REPAYMENT_FIGURES))
 
 
-def start_repayment_rollup(repayments: DataFrame, workspace: Workspace, pace: Pace = CONTINUOUS) -> StreamingQuery:
+def start_repayment_rollup(repayments: Arrivals, workspace: Workspace, pace: Pace = CONTINUOUS) -> StreamingQuery:
     """Maintain the table ``repayment_figures`` from a stream of instalments.
 
     Spark's state holds five exact totals per loan. There is no watermark, as an instalment counts however late it
@@ -24,8 +24,8 @@ def start_repayment_rollup(repayments: DataFrame, workspace: Workspace, pace: Pa
     table = workspace.store.table(LOAN_FIGURES)
 
     def store_batch(totals: DataFrame, batch_id: int) -> None:
-        with Scratch(workspace.spark) as work:
-            table.merge(work.keep(figures_from_totals(totals).select(LOAN_FIGURES.columns)))
+        repayments.check()
+        table.merge(figures_from_totals(totals))
 
     checkpoint = workspace.checkpoint(LOAN_FIGURES.name)
-    return start_batches(repayment_totals(repayments), store_batch, checkpoint, pace, output_mode="update")
+    return start_batches(repayment_totals(repayments.rows), store_batch, checkpoint, pace, output_mode="update")

@@ -196,13 +196,13 @@ def frame(spark, spec: TableSpec, rows):
     return spark.createDataFrame(as_arrow(spec, rows), spec.schema)
 
 
-def deliver(folder, **tables) -> None:
+def deliver(folder, without=(), **tables) -> None:
     """Add one more file to each of the named tables. It appears at once, as a running stream needs it to."""
     for name, rows in tables.items():
         place = Path(folder) / f"{name}.parquet"
         place.mkdir(parents=True, exist_ok=True)
         draft = place / f"_{uuid4().hex}"
-        pq.write_table(as_arrow(SOURCE_TABLES[name], rows), draft)
+        pq.write_table(as_arrow(SOURCE_TABLES[name], rows).drop_columns(list(without)), draft)
         draft.rename(place / f"{uuid4().hex}.parquet")
 
 

@@ -50,8 +50,7 @@ def workspace(spark, tmp_path) -> Workspace:
 
 
 @pytest.fixture
-def large_scale(spark, monkeypatch):
+def large_scale(spark):
     """Make every size check fail, so that small data takes the paths that are meant for very large data."""
-    monkeypatch.setattr("lendscope.sources.store.REWRITE_BELOW_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -37,7 +37,7 @@ def run(workspace, capsys):
     return run_command
 
 
-def test_check_train_score_and_export(run, data, workspace):
+def test_check_train_score_and_export(run, data, tmp_path):
     assert "model_rows" in run("census", "--source", data)
     assert "loan_type must match allowed values" in run("inspect", "--source", data)
     report = json.loads(run("train", "--source", data, "--model-version", "spring", "--without", "gender"))
@@ -45,9 +45,17 @@ def test_check_train_score_and_export(run, data, workspace):
     assert "Pending loans scored successfully." in run("score", "--source", data)
     deliver(data, loan=[loan(4, 1)])
     run("daemon", "--source", data, "--drain")
-    exported = json.loads(run("export", "--source", data))
+    exported = json.loads(run("export", "--source", data, "--output", tmp_path / "out"))
     assert exported["rows_exported"] == 3
     assert {row["model_version"] for row in csv_rows(exported["folder"])} == {"spring"}
+    assert exported["folder"].startswith(f"{tmp_path}/out/scored_loans/")
+    assert json.loads(run("reports", "--output", tmp_path / "out")) == {
+        "training_rejections": None,
+        "latest_scoring_rejections": None,
+        "scored_loans": exported["folder"],
+        "training_report": f"{report['model_artifact']}/training_report.json",
+    }
+    assert json.loads(run("check-model", "--source", data))["retrained"] is False
 
 
 def test_a_book_kept_in_the_workspace(run, data, workspace):
@@ -58,6 +66,10 @@ def test_a_book_kept_in_the_workspace(run, data, workspace):
     run("refresh-dataset")
     assert workspace.store.read(MODEL_DATASET).count() == 4
     assert "foreign_key" in run("audit")
+    assert json.loads(run("retry-orphans"))["loan_feed"] == {"applied": 0, "refused": 0}
+    assert "All pending loans failed validation." in run("score", "--dataset", MODEL_DATASET.name, "--bundles", data)
+    assert "rejected_sample" in run("inspect", "--dataset", MODEL_DATASET.name)
+    assert json.loads(run("export", "--dataset", MODEL_DATASET.name))["rows_exported"] == 3
 
 
 def test_a_supplied_file_is_scored(run, data, tmp_path):

@@ -9,11 +9,11 @@ from decimal import Decimal
 import pytest
 
 from lendscope.jobs.dataset import StoredDataset
-from lendscope.jobs.intake import load_feed, run_daily_cycle
+from lendscope.jobs.intake import load_feed, load_orphans, rows_from_feed, run_daily_cycle
 from lendscope.operators.dataset import Book, model_dataset
 from lendscope.operators.feeds import BORROWER_CHANGES, NEW_LOANS, NEW_REPAYMENTS, QUARANTINE
 from lendscope.plans.inputs import bundles, workspace_over
-from lendscope.schemas import BOOK_TABLES, CUSTOMERS, LOANS, REPAYMENTS, SCORES, SCORING_TABLES
+from lendscope.schemas import BOOK_TABLES, CUSTOMERS, LOANS, MODEL_DATASET, REPAYMENTS, SCORES, SCORING_TABLES
 from lendscope.sources.folder import TableFolder
 from tests.books import (
     EARLIER,
@@ -127,10 +127,47 @@ def test_the_stored_dataset_counts_each_instalment_once(spark, store):
         assert_is_current()
         assert_is_current()
     assert by_key(dataset.read())[1].avg_days_late == 8.0
-    load(store, NEW_LOANS, [loan_message(1, 3, 1)])
+    store.table(REPAYMENTS).merge(deletes=spark.range(4, 5).toDF("repayment_id"))
     assert_is_current()
 
 
+def test_the_stored_dataset_merges_just_the_loans_that_changes_touch(spark, tmp_path, workspace, monkeypatch):
+    data = write_tables(
+        tmp_path / "book",
+        customers=[*map(customer, (1, 2, 3))],
+        loan=[loan(1, 1), loan(2, 1), loan(3, 2), loan(4, 3), loan(5, 4), loan(6, 2)],
+        repayments=[repayment(1, 1, 10), repayment(2, 5, 20), repayment(3, 7, 40)],
+    )
+    store = workspace.store.adopt(TableFolder(spark, data), *BOOK_TABLES)
+    dataset = StoredDataset(store)
+    dataset.refresh()
+    write_tables(data, repayments=[repayment(9, 3, 99)])
+    load(store, BORROWER_CHANGES, [message(1, {"city": "C"}, customer_id=1), message(2, {}, customer_id=4)])
+    load(store, NEW_LOANS, [loan_message(1, 7, 2)])
+    load(store, NEW_REPAYMENTS, [message(key, DUE, repayment_id=10 + key, loan_id=key) for key in (1, 5, 7)])
+    store.table(BORROWER_CHANGES.tracked).merge(deletes=spark.range(3, 4).toDF("customer_id"))
+    store.table(NEW_LOANS.tracked).merge(deletes=spark.range(6, 7).toDF("loan_id"))
+    monkeypatch.delattr("lendscope.jobs.dataset.model_dataset")
+    dataset.refresh()
+    assert by_key(dataset.read()) == by_key(model_dataset(Book.read(store)))
+    assert by_key(store.table(MODEL_DATASET).changes_since(1)).keys() == {1, 2, 4, 5, 6, 7}
+
+
+def test_orphans_are_retried_from_the_quarantine_and_survive_a_stop(store):
+    load(store, NEW_REPAYMENTS, [message(1, DUE, repayment_id=50, loan_id=20)])
+    orphans = [loan_message(1, 20, 70), loan_message(2, 20, 70), loan_message(3, 21, 70), loan_message(4, 22, 71)]
+    load(store, NEW_LOANS, [*orphans, loan_message(5, 21, 1)])
+    load(store, BORROWER_CHANGES, [message(1, {}, customer_id=70)])
+    for write in ("append", "merge"):
+        with stop_at(f"lendscope.sources.store.StoredTable.{write}"):
+            load_orphans(store, NOW)
+    for _ in range(2):
+        load_orphans(store, NOW)
+        assert refusals(store) == {2: "duplicate_key", 3: "duplicate_key", 4: "unknown_parent"}
+        assert {key: row.customer_id for key, row in by_key(rows_from_feed(store, NEW_LOANS)).items()} == {20: 70, 21: 1}
+        assert by_key(rows_from_feed(store, NEW_REPAYMENTS)).keys() == {20}
+
+
 def test_the_daily_cycle_loads_parents_first_and_can_be_stopped_and_repeated(spark, tmp_path):
     fields = {name: str(value) for name, value in customer(2).items() if name != "customer_id"}
     data = write_tables(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,19 @@ from pyspark.sql import functions as F
 
 from lendscope.domain import ALL_FEATURES, CATEGORICAL_FEATURES, NUMERIC_FEATURES, PERSONAL_TRAITS, FeatureSet
 from lendscope.errors import TrainingDataError
+from lendscope.jobs.training import train_on_dataset
 from lendscope.model import newton
+from lendscope.model.bundle import score_frame
 from lendscope.model.derivatives import Candidate, cell_count, loss_and_derivatives
 from lendscope.model.encoding import scales_of
-from lendscope.model.families import LOGISTIC, compare_families
-from lendscope.model.fitting import fit_model
+from lendscope.model.families import CHALLENGERS, LOGISTIC, choose_model
+from lendscope.model.fitting import TrainingSet, fit_model
 from lendscope.model.folds import ClassBalance, fold_of
+from lendscope.model.trees import TreeModel
 from lendscope.plans import training
 from lendscope.plans.training import NEWER_LOANS_FROM
-from tests.books import random_book, write_tables
+from lendscope.sources.scratch import Scratch
+from tests.books import NOW, random_book, write_tables
 from tests.exact_model import ExactModel
 from tests.support import by_key, stated
 
@@ -117,15 +122,15 @@ def test_either_kind_of_feature_can_be_left_out(loans, loan_frame, features):
     assert_predicts_like(ExactModel(loans, features), loans, by_key(predicted))
 
 
-def test_a_wild_outlier_is_fitted_exactly_and_an_impossible_one_is_refused(loans, loan_frame):
+def test_an_outlier_of_any_size_is_fitted_exactly(loans, loan_frame):
     def with_income(income):
         return loan_frame.withColumn("annual_income", F.expr(f"if(loan_id = 0, {income}D, annual_income)"))
 
     changed = [loan | {"annual_income": 2.5e15} if loan["loan_id"] == 0 else loan for loan in loans]
-    predicted = fit_model(with_income(2.5e15)).predict(with_income(2.5e15))
-    assert_predicts_like(ExactModel(changed), changed, by_key(predicted))
-    with pytest.raises(TrainingDataError, match="too large"):
-        fit_model(with_income(1e300))
+    # Beside any of these, all other incomes are as good as equal, so the standardized inputs are the same.
+    for income in (2.5e15, 1e300, 1.7e308):
+        predicted = fit_model(with_income(income)).predict(with_income(income))
+        assert_predicts_like(ExactModel(changed), changed, by_key(predicted))
 
 
 def test_a_step_that_overshoots_is_halved():
@@ -186,9 +191,45 @@ def test_every_family_beats_chance_on_held_out_loans(spark, data, loans):
     assert sum(row.selected for row in rows) == 1
 
 
-def test_a_tree_is_selected_where_no_line_separates_the_defaults(loan_frame):
-    middling_rates_default = loan_frame.withColumn("default_flag", F.expr("int(intrest_rate BETWEEN 12 AND 18)"))
-    challengers = {"tree": DecisionTreeClassifier, "forest": RandomForestClassifier}
-    rows = by_key(compare_families(middling_rates_default, FeatureSet(("intrest_rate",), ()), challengers), "family")
-    assert rows["tree"].roc_auc > 0.99 > 0.7 > rows[LOGISTIC].roc_auc
-    assert not rows[LOGISTIC].selected
+def ranking_by_city(spark, cities, size, defaults_if):
+    """A quick contest on loans that have nothing but a city."""
+    quick = {"gradient_boosted_trees": {"maxIter": 1}, "random_forest": {"numTrees": 3}, "decision_tree": {}}
+    challengers = {name: partial(family, maxDepth=2, **quick[name]) for name, family in CHALLENGERS.items()}
+    loans = spark.range(size, numPartitions=1).selectExpr("id AS loan_id", f"'city ' || id % {cities} AS city")
+    with Scratch(spark) as work:
+        loans = work.keep(loans.withColumn("default_flag", F.expr(f"int({defaults_if})")))
+        prepared = TrainingSet.prepare(loans, FeatureSet((), ("city",)), folded=True)
+        return {row["family"]: row["roc_auc"] for row in choose_model(prepared, loans, work, challengers).ranking}
+
+
+@pytest.mark.parametrize("cities", [8, 32, 33, 500])
+def test_every_family_learns_a_category_of_any_width(spark, cities):
+    found = ranking_by_city(spark, cities, 10_000, f"loan_id % {cities} % 3 = 0")
+    assert len(found) == 4 and min(found.values()) > 0.95
+
+
+def test_no_label_leaks_through_the_rate_of_a_rare_category(spark):
+    assert max(ranking_by_city(spark, 1_000, 2_000, "pmod(hash(loan_id), 2) = 0").values()) < 0.56
+
+
+def test_a_tree_that_wins_is_published_reloaded_and_scores_unchanged(spark, data, workspace, monkeypatch):
+    published, publish = [], workspace.models.publish
+    monkeypatch.setattr(workspace.models, "publish", lambda *given: published.append(given[0]) or publish(*given))
+    monkeypatch.setattr(Scratch, "__exit__", lambda *_: None)
+    dataset = spark.createDataFrame(stated("model_dataset", data))
+    dataset = dataset.withColumn("default_flag", F.expr("int(intrest_rate BETWEEN 12 AND 18)"))
+    challengers = {"tree": DecisionTreeClassifier, "forest": partial(RandomForestClassifier, numTrees=3)}
+    features = FeatureSet(("intrest_rate",), ("city",))
+    report = train_on_dataset(dataset, workspace, now=NOW, features=features, challengers=challengers)
+    rows = {row["family"]: row for row in report["model_families"]}
+    assert report["metrics"]["roc_auc"] >= rows["tree"]["roc_auc"] > 0.99 > 0.7 > rows[LOGISTIC]["roc_auc"]
+    assert not rows[LOGISTIC]["selected"]
+
+    changes = {"city": "if(loan_id = 1, 'new', city)", "intrest_rate": "if(loan_id = 2, NULL, intrest_rate)"}
+    supplied = dataset.withColumns({name: F.expr(value) for name, value in changes.items()})
+    reloaded = workspace.models.current()
+    assert isinstance(reloaded.model, TreeModel) and reloaded.model.features == features
+    scored = by_key(score_frame(supplied, reloaded, NOW).rows)
+    assert scored == by_key(score_frame(supplied, published[0], NOW).rows)
+    assert (scored[1].unseen_values, scored.pop(2).prob) == (1, None)
+    assert all(round(row.prob) == row.default_flag for row in scored.values())

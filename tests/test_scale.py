@@ -9,17 +9,22 @@ import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendscope.errors import UnreadableTableError
+from lendscope.jobs.inspection import inspect_dataset
 from lendscope.operators.dataset import Book, model_dataset
 from lendscope.operators.ids import flag_known, repeated_ids
 from lendscope.operators.joins import lookup, narrowed
 from lendscope.operators.ordered import SLICE, numbered, sliced_by_value
 from lendscope.plans import book, evaluation, extracts, reporting, scoring, training
-from lendscope.schemas import BOOK_TABLES, SCORES
+from lendscope.plans.inputs import BOOKS_CLOSED, scorer_in, workspace_over
+from lendscope.schemas import BOOK_TABLES, CUSTOMERS, LOANS, SCORES
 from lendscope.sources.catalog import Catalog
+from lendscope.sources.files import FileSystem
 from lendscope.sources.folder import TableFolder
+from lendscope.sources.scratch import Scratch
 from tests.support import assert_same_rows, final_plan, session_settings, stated
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -135,3 +140,41 @@ def test_scoring_broadcasts_the_model_once_and_nothing_else(spark, small_data, l
 
 def test_the_review_list_is_cut_before_the_shuffle(spark, small_data):
     assert re.search("WindowGroupLimit.*Partial", final_plan(reporting.riskiest_loans_by_state(spark, small_data)))
+
+
+def test_the_keys_of_a_small_batch_reach_the_large_scans(spark, medium_data):
+    source = TableFolder(spark, medium_data)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "8k", "spark.sql.maxMetadataStringLength": "5000"}
+    with Scratch(spark) as work, session_settings(spark, settings):
+        loans = work.keep(source.read(LOANS).join(source.read(CUSTOMERS), "customer_id", "left_semi").limit(1))
+        plan, wanted = final_plan(model_dataset(Book.around(loans, source))), loans.first()
+    for table, key in (("repayments", "loan_id"), ("customers", "customer_id")):
+        assert re.search(rf"{table}\.parquet.*PushedFilters.*LessThanOrEqual\({key},{wanted[key]}\)", plan)
+
+
+def test_key_ranges_lose_no_key_however_the_keys_are_scattered(spark):
+    keys = [None, -(2**63), 2**63 - 1, *(step**3 for step in range(-20, 40))]
+    wanted = spark.createDataFrame(pa.table({"id": keys}))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        table = spark.range(-8_000, 60_000).union(wanted.where("abs(id / 2) > 1e9"))
+        assert {row.id for row in narrowed(table, wanted, "id").collect()} == set(keys[1:])
+        assert narrowed(table, wanted.limit(0), "id").isEmpty()
+
+
+def test_a_pass_scans_the_scores_once(spark, small_data, large_scale, monkeypatch):
+    workspace, scanned = workspace_over(spark, small_data, None), spark.sparkContext.accumulator(0)
+    scores, read = workspace.store.read(SCORES), workspace.store.read
+    counted = scores.mapInArrow(lambda batches: (scanned.add(len(one)) or one for one in batches), scores.schema)
+    monkeypatch.setattr(workspace.store, "read", lambda spec: counted if spec is SCORES else read(spec))
+    assert scorer_in(workspace, small_data).run().scored_rows
+    assert scanned.value == scores.count()
+
+
+@pytest.mark.parametrize("dataset", [None, "vm_model_dataset"])
+def test_inspection_writes_nothing(spark, small_data, large_scale, monkeypatch, dataset):
+    book.model_dataset(spark, small_data)
+    monkeypatch.delattr(DataFrameWriter, "__init__")
+    monkeypatch.delattr(FileSystem, "new_name")
+    report = inspect_dataset(Catalog(spark) if dataset else TableFolder(spark, small_data), BOOKS_CLOSED, dataset)
+    assert_same_rows(report, stated("inspect_training_dataset", small_data))
+    assert final_plan(report).count("repayments.parquet") <= 1

@@ -10,21 +10,36 @@ from decimal import Decimal
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from lendscope.errors import MissingColumnsError, NoModelError, UnreadableTableError, WriteConflictError
 from lendscope.jobs.export import export_portfolio
+from lendscope.jobs.inspection import inspect_dataset
 from lendscope.jobs.rejections import clear_rejections, record_rejections
 from lendscope.jobs.scoring import NOTHING_PENDING, NOTHING_VALID, SCORED, Scorer
 from lendscope.model.bundle import score_frame
 from lendscope.operators.ledger import rejection_records
 from lendscope.operators.portfolio import EXPORT_COLUMNS
-from lendscope.plans import reporting, scoring
+from lendscope.plans import book, reporting, scoring
 from lendscope.plans.inputs import bundles, scorer_in, workspace_over
-from lendscope.schemas import BOOK_TABLES, CUSTOMERS, EXTRACTS, LEDGER, LOANS, SCORES
-from lendscope.sources.database import Database
+from lendscope.schemas import BOOK_TABLES, CUSTOMERS, EXTRACTS, LEDGER, LOANS, MODEL_DATASET, REPAYMENTS, SCORES
+from lendscope.sources.catalog import Catalog
+from lendscope.sources.database import Database, PendingPart
 from lendscope.sources.folder import TableFolder
-from tests.books import EARLIER, NOW, customer, frame, ledger_entry, line, loan, model_tables, score, write_tables
-from tests.support import by_key, csv_rows, stop_at
+from tests.books import (
+    EARLIER,
+    NOW,
+    customer,
+    frame,
+    ledger_entry,
+    line,
+    loan,
+    model_tables,
+    repayment,
+    score,
+    write_tables,
+)
+from tests.support import assert_same_rows, by_key, csv_rows, final_plan, stated, stop_at
 
 # A made-up name with everything that text formats stumble over.
 AWKWARD_NAME = ' "Zo\N{LATIN SMALL LETTER E WITH DIAERESIS}", \\ \r\n\N{HOUSE BUILDING}\r'
@@ -244,3 +259,53 @@ def test_the_database_names_what_it_cannot_read(spark, database):
     database.save(frame(spark, LOANS, []).drop("loan_type"), LOANS.name)
     with pytest.raises(MissingColumnsError, match="loan_type"):
         database.read(LOANS)
+
+
+def test_the_database_sends_only_what_concerns_pending_loans(spark, database):
+    tables = {
+        CUSTOMERS: map(customer, (1, 2, 3)),
+        LOANS: [loan(1, 1), loan(2, 2), loan(3, 2), loan(4, None)],
+        REPAYMENTS: [repayment(1, 1), repayment(2, 2), repayment(3, 3), repayment(4, 99)],
+        SCORES: [score(1, 1), score(2, 2)],
+        LEDGER: [ledger_entry(2), ledger_entry(3)],
+    }
+    for spec, rows in tables.items():
+        database.table(spec).create()
+        database.table(spec).append(frame(spark, spec, rows))
+    scans = [PendingPart(database).read(spec) for spec in (*BOOK_TABLES, SCORES)]
+    assert [sorted(row[0] for row in scan.collect()) for scan in scans] == [[2], [3, 4], [3], [2]]
+    assert not any("Join" in final_plan(scan) for scan in scans)
+
+
+@pytest.mark.parametrize("changes", [{"loan_id": 1}, {"rejection_reasons": None}, {"rejection_stage": "x" * 51}])
+def test_a_ledger_made_in_a_database_enforces_its_constraints(spark, database, changes):
+    ledger = database.table(LEDGER)
+    ledger.create()
+    ledger.append(frame(spark, LEDGER, [ledger_entry(1)]))
+    with pytest.raises(Py4JJavaError):
+        ledger.append(frame(spark, LEDGER, [ledger_entry(2) | changes, ledger_entry(3)]))
+    assert by_key(ledger.read()).keys() == {1}
+
+
+def test_a_named_dataset_alone_gives_the_scores_and_export_of_the_book(spark, small_data, workspace):
+    store = workspace.store.adopt(TableFolder(spark, small_data), SCORES, LEDGER)
+    store.table(MODEL_DATASET.named("ours")).replace(book.model_dataset(spark, small_data))
+    assert_same_rows(inspect_dataset(store, NOW, "ours"), stated("inspect_training_dataset", small_data))
+    exported = export_portfolio(store, store, workspace.export, "ours")
+    assert_same_rows(exported.rows, stated("export_scored_loans", small_data))
+    Scorer(store, store, bundles(spark, small_data), workspace.scoring_rejects, dataset="ours").run(NOW)
+    assert_same_rows(store.read(SCORES), stated("score_pending_loans", small_data))
+
+
+def test_a_named_dataset_may_lack_only_what_scoring_does_not_need(spark, tmp_path, workspace):
+    data = write_tables(tmp_path / "book", customers=[customer(1)], loan=[loan(1, 1), loan(2, 1)], **model_tables())
+    rows = book.model_dataset(spark, data)
+    scorer = Scorer(Catalog(spark), workspace.store, bundles(spark, data), workspace.scoring_rejects, dataset="theirs")
+    rows.drop("num_missed_payments", "avg_days_late", "full_name").createOrReplaceTempView("theirs")
+    with pytest.raises(MissingColumnsError, match="theirs: avg_days_late, num_missed_payments$"):
+        scorer.run(NOW)
+    rows.drop("date_of_birth").createOrReplaceTempView("theirs")
+    assert scorer.run(NOW).message == NOTHING_VALID
+    rows.union(rows.where("loan_id = 2")).drop("full_name", "default_flag").createOrReplaceTempView("theirs")
+    assert astuple(scorer.run(NOW))[:4] == (3, 1, 2, 1)
+    assert [by_key(workspace.store.read(spec)).keys() for spec in (SCORES, LEDGER)] == [{1}, {2}]

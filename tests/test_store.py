@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,8 +19,8 @@ from lendscope.sources.folder import TableFolder
 from lendscope.sources.reports import CsvReport
 from lendscope.sources.scratch import Scratch, shared_folder
 from lendscope.sources.store import Store
-from lendscope.sources.versions import VersionLog
-from tests.books import loan, write_tables
+from lendscope.sources.versions import GRACE_REPLACEMENTS, VersionLog
+from tests.books import deliver, frame, loan, write_tables
 from tests.support import csv_rows
 
 NOTES = TableSpec("notes", (Field("id", BIGINT, required=True), Field("note", TEXT)))
@@ -64,7 +66,13 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert (contents(table.read()), table.mark("batch")) == ([(8, "old")], 1)
 
 
-def test_small_changes_leave_the_files_of_a_large_table_alone(spark, table, large_scale):
+def stored_rows(folder):
+    """The number of rows in each Parquet file under a folder."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}
+
+
+def test_small_changes_leave_the_files_of_a_large_table_alone(spark, table, large_scale, monkeypatch):
+    monkeypatch.setattr("lendscope.sources.store.MAX_LAYERS", 2)
     table.append(notes(spark, 0, 20_000))
     base_files = set(table.read().inputFiles())
     table.merge(notes(spark, 0, 2, "new"), deletes=spark.range(2, 4))
@@ -80,16 +88,63 @@ def test_small_changes_leave_the_files_of_a_large_table_alone(spark, table, larg
     assert (contents(table.read().where("id < 5")), table.read().count()) == (expected, 19_999)
 
 
-def test_many_appends_are_compacted(spark, table, monkeypatch):
+def test_a_one_row_merge_after_a_large_one_writes_one_row(spark, tmp_path, table):
+    table.append(notes(spark, 0, 50_000))
+    table.merge(notes(spark, 0, 30_000, "new"))
+    before = stored_rows(tmp_path)
+    table.merge(notes(spark, 7, 8, "newest"))
+    assert sum(rows for path, rows in stored_rows(tmp_path).items() if path not in before) == 1
+    assert contents(table.read().groupBy("note").count()) == [("new", 29_999), ("newest", 1), ("old", 20_000)]
+
+
+def test_disk_use_stays_bounded_over_many_merges(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr("lendscope.sources.store.MAX_LAYERS", 3)
+    draw, expected = random.Random(0), dict.fromkeys(range(5_000), "old")
+    table.append(notes(spark, 0, 5_000))
+    for step in range(30):
+        first, size = draw.randrange(3_900), draw.choice([1, 1_000])
+        table.merge(notes(spark, first, first + size, step), deletes=spark.range(first + size, first + size + 9, 1, 1))
+        expected |= dict.fromkeys(range(first, first + size), str(step))
+        expected = {key: note for key, note in expected.items() if not 0 <= key - first - size < 9}
+        assert sum(stored_rows(tmp_path).values()) <= (GRACE_REPLACEMENTS + 1) * (5_000 + 3 * 1_009)
+    assert contents(table.read()) == sorted(expected.items())
+
+
+def test_many_appends_are_compacted_and_changes_are_traced_while_their_files_last(spark, table, monkeypatch):
     monkeypatch.setattr("lendscope.sources.store.MAX_FOLDERS", 4)
-    for index in range(4):
+    for index in range(6):
         table.append(notes(spark, index, index + 1))
-    assert contents(table.appended_since(2)) == [(2, "old"), (3, "old")]
-    for index in range(4, 9):
+    assert contents(table.changes_since(3, additions_only=True)) == [(3, "old"), (4, "old"), (5, "old")]
+    for index in range(6, 9):
         table.append(notes(spark, index, index + 1))
     assert contents(table.read()) == [(index, "old") for index in range(9)]
     assert len(table.read().inputFiles()) <= 4
-    assert table.appended_since(4) is None
+    assert table.changes_since(0) is None
+
+    version = table.version
+    table.merge(notes(spark, 0, 1, "new"), deletes=spark.range(1, 2))
+    assert contents(table.changes_since(version)) == [(0, "new"), (1, None)]
+    assert table.changes_since(version, additions_only=True) is None
+    table.replace(notes(spark, 0, 1))
+    assert table.changes_since(version) is None
+
+
+@pytest.mark.parametrize("max_layers", [1, 8], ids=["rewritten", "layered"])
+def test_files_that_arrive_after_adoption_never_count(spark, tmp_path, monkeypatch, max_layers):
+    monkeypatch.setattr("lendscope.sources.store.MAX_LAYERS", max_layers)
+    source = TableFolder(spark, write_tables(tmp_path / "our source 100%", loan=[loan(1, 1)]))
+    store = Store(spark, tmp_path / "store").adopt(source, LOANS)
+    for step in (1, 2):
+        deliver(source.folder, loan=[loan(10 + step, 1)])
+        store.table(LOANS).merge(frame(spark, LOANS, [loan(1 + step, 1)]))
+    assert sorted(row.loan_id for row in store.read(LOANS).collect()) == [1, 2, 3]
+
+
+def test_a_partitioned_folder_can_be_read_and_adopted(spark, tmp_path):
+    notes(spark, 0, 2).union(notes(spark, 2, 3, "n[e]w")).write.partitionBy("note").parquet(f"{tmp_path}/notes.parquet")
+    store = Store(spark, tmp_path / "store").adopt(TableFolder(spark, tmp_path), NOTES)
+    store.table(NOTES).append(notes(spark, 3, 4))
+    assert contents(store.read(NOTES)) == [(0, "old"), (1, "old"), (2, "n[e]w"), (3, "old")]
 
 
 def test_adopted_files_are_neither_copied_nor_changed(spark, tmp_path):

@@ -3,24 +3,40 @@
 from __future__ import annotations
 
 import time
+from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendscope.jobs.scoring import Scorer
-from lendscope.operators.feeds import FEEDS, NEW_LOANS, QUARANTINE
+from lendscope.operators.feeds import BORROWER_CHANGES, FEEDS, NEW_LOANS, QUARANTINE
 from lendscope.plans.inputs import bundles
 from lendscope.schemas import BOOK_TABLES, EXTRACTS, LEDGER, LOAN_FEED, LOANS, REPAYMENTS, SCORES
 from lendscope.sources.folder import TableFolder
+from lendscope.sources.scratch import Scratch
 from lendscope.sources.store import StoredTable
-from lendscope.streaming.daemon import start_polling, start_scoring_daemon
+from lendscope.streaming.daemon import WAITING_LOANS, ArrivalScorer, start_polling, start_scoring_daemon
 from lendscope.streaming.extracts import REASON_COUNTS, REJECTED_LINES, SEEN_IDS, start_extract_validation
 from lendscope.streaming.intake import loans_from_feed, start_feed_scoring
 from lendscope.streaming.repayments import LOAN_FIGURES, start_repayment_rollup
 from lendscope.streaming.runner import Pace, keep_running
-from tests.books import NOW, customer, deliver, line, loan, loan_message, message, model_tables, repayment, write_tables
-from tests.support import Stopped, assert_same_rows, by_key, stated
+from tests.books import (
+    NOW,
+    customer,
+    deliver,
+    frame,
+    line,
+    loan,
+    loan_message,
+    message,
+    model_tables,
+    repayment,
+    write_tables,
+)
+from tests.support import Stopped, assert_same_rows, by_key, csv_rows, stated
 
 DRAIN = Pace.drain_at(NOW)
 
@@ -171,3 +187,64 @@ def test_a_later_copy_of_an_id_rejects_the_earlier_ones(inbox, workspace, monkey
         row["extract_row_id"]: row["rejection_reasons"] for row in verdicts if not row["is_valid"]
     }
     assert quarantined[12].loan_amount == "48,500"
+
+
+def test_a_pass_costs_what_has_changed_and_an_idle_one_nothing(spark, inbox, scorer, workspace, monkeypatch):
+    judged, store_verdicts = [], Scorer.store_verdicts
+
+    def recording(self, batch):
+        judged.extend(row.loan_id for row in batch.pending.collect())
+        return store_verdicts(self, batch)
+
+    def judged_by_pass(loans=(), now=NOW):
+        judged.clear()
+        passes.run(frame(spark, WAITING_LOANS, [one | {"arrived_at": 0} for one in loans]), now)
+        return sorted(judged)
+
+    def reported():
+        assert by_key(workspace.store.read(LEDGER)).keys() == {
+            int(row["loan_id"]) for row in csv_rows(workspace.scoring_rejects.location())
+        }
+        return sorted(int(row["loan_id"]) for row in csv_rows(workspace.scoring_rejects.location()))
+
+    monkeypatch.setattr(Scorer, "store_verdicts", recording)
+    passes = ArrivalScorer(scorer, workspace)
+    deliver(inbox.folder, customers=[customer(3, date_of_birth=date(2007, 1, 2))], repayments=[repayment(1, 1, -5)])
+    assert judged_by_pass([loan(1, 1), loan(2, 2), loan(3, 3), loan(4, 1, loan_type=None)]) == [1, 2, 3, 4]
+
+    files = set(Path(workspace.root).rglob("*"))
+    with mock.patch.object(TableFolder, "_load", side_effect=Stopped), mock.patch.object(Scratch, "keep", None):
+        assert judged_by_pass() == []
+    assert set(Path(workspace.root).rglob("*")) == files
+
+    assert (judged_by_pass([loan(5, 1, loan_type="")]), reported()) == ([5], [1, 3, 4, 5])
+    deliver(inbox.folder, customers=[customer(2)], repayments=[repayment(2, 1, 9)])
+    assert (judged_by_pass(), reported()) == ([1, 2], [3, 4, 5])
+    assert (judged_by_pass(now=NOW + timedelta(days=1)), reported()) == ([3, 4, 5], [4, 5])
+    assert (versions_by_loan(workspace).keys(), by_key(workspace.store.read(WAITING_LOANS)).keys()) == ({1, 2, 3}, {4, 5})
+
+
+def test_a_correction_retries_just_its_borrower_s_loans(inbox, scorer, workspace):
+    times = iter(NOW + timedelta(seconds=step) for step in range(9))
+    deliver(inbox.folder, customers=[customer(2, city=""), customer(3, city="")], loan=[loan(2, 2), loan(3, 3)])
+    for key, payload in ((1, {}), (2, {"city": "A"})):
+        deliver(inbox.folder, customer_feed=[message(key, payload, customer_id=key)])
+        time.sleep(0.01)
+    workspace.store.adopt(inbox, *BOOK_TABLES)
+    streams = {BORROWER_CHANGES: inbox.stream(BORROWER_CHANGES.messages, max_files_per_batch=1)}
+    start_feed_scoring(streams, workspace, scorer.models, pace=Pace(None, lambda: next(times))).awaitTermination()
+    assert versions_by_loan(workspace) == {2: "first"}
+    assert [(row.loan_id, row.updated_at) for row in workspace.store.read(LEDGER).collect()] == [(3, NOW)]
+    assert [row["loan_id"] for row in csv_rows(workspace.scoring_rejects.location())] == ["3"]
+
+
+@pytest.mark.parametrize(
+    ("table", "absent"), [("loan", ["intrest_rate", "loan_amount"]), ("repayments", ["days_late", "status"])]
+)
+def test_a_file_that_arrives_without_columns_stops_the_daemon_before_any_score(inbox, scorer, workspace, table, absent):
+    deliver(inbox.folder, loan=[loan(1, 1)])
+    arrivals = inbox.stream(LOANS)
+    deliver(inbox.folder, absent, **{table: []})
+    with pytest.raises(StreamingQueryException, match=f"{table}: {', '.join(absent)}"):
+        start_scoring_daemon(arrivals, scorer, workspace, DRAIN).awaitTermination()
+    assert versions_by_loan(workspace) == {}
