@@ -1,36 +1,39 @@
 """Pack documents into training sequences by best fit, cutting only those that are longer than a sequence.
 
-Packing runs in bulk-synchronous rounds. Each round range-sorts the waiting pieces and the gaps of the open sequences by
-size, which gives each a rank. Pieces of one size all want the same successor, the smallest gap that holds them. Rank
-settles who may have which: pieces and gaps are dealt to lanes by rank, so every gap has one owner and every lane sees
-the size distribution of the whole corpus. The lanes are swept side by side, longest piece first, each piece taking its
-successor gap or else opening a sequence. A lane's last few pieces, too few to fill a sequence, wait. The next round
-matches them against the updated gaps of all lanes.
+Packing runs in bulk-synchronous supersteps, each of which matches all waiting pieces against all gaps at once:
+
+1. Pieces and gaps are range-sorted together, largest first, and ranked.
+2. In that order a gap is like an opening bracket and a piece like a closing one. A piece's partner, the last bracket
+   still open, is its successor: the smallest free gap that holds it. Partners are neighbours among the rows of their
+   depth, and a row's depth follows from its rank, so the depths are swept independently all over the cluster.
+3. Pieces that want the same gap have successive ranks and so successive depths: the first gets it, the next one the
+   next.
+4. The longest pieces left without a gap open new sequences. The others wait for the updated gaps of the next superstep.
+
+Only the counts of each size, of which there are no more than a sequence has tokens, ever leave the executors. The
+longest waiting piece about halves with each superstep.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left, insort
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendscope.llm.arrays import offsets_of, owners, ranges, to_binaries
-from lendscope.llm.runtime import Columns, Steps, as_documents, map_chunks, map_groups
+from lendscope.llm.runtime import Columns, Steps, as_documents, map_chunks
 from lendscope.llm.tokens import encode
 from lendscope.operators.ordered import numbered
 from lendscope.sources.base import no_rows
 
 SEQUENCE_TOKENS = 2048
-# The pieces and gaps that one task sweeps.
-LANE_ROWS = 32_768
 
-# A piece has a document and, once placed, a sequence. A gap has just a sequence, and its length is the room left there.
-_SWEPT = "doc_id long, piece int, length long, sequence_id long, offset long"
+_PLACES = "doc_id long, piece int, sequence_id long, offset long"
+_GAPS = "sequence_id long, room long"
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -51,37 +54,31 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
     return map_chunks(as_documents(documents), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_rows: int = LANE_ROWS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the rows of ``cut_pieces``. A sequence is filled from 0 without holes.
+def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to the rows of ``cut_pieces``. Both count from 0 without holes.
 
-    Only ``doc_id``, ``piece`` and ``length`` take part in the rounds; other columns are kept. Pieces of equal length
-    are placed in order of id, so the result does not depend on partitioning. A piece that is empty, too long or without
-    a length is an error.
+    Only ``doc_id``, ``piece`` and ``length`` take part in the supersteps; other columns are kept. Pieces of equal
+    length are placed in order of id, so the result does not depend on partitioning. A piece that is empty, too long or
+    without a length is an error.
     """
     spark = pieces.sparkSession
-    work = Steps(spark)
+    work, places = Steps(spark), [no_rows(spark, StructType.fromDDL(_PLACES))]
     pieces = work.keep(pieces.drop("sequence_id", "offset"))
-    waiting, gaps = pieces.select("doc_id", "piece", "length"), no_rows(spark, _swept_rows(pieces).schema)
-    if not waiting.where(f"length IS NULL OR length NOT BETWEEN 1 AND {capacity}").isEmpty():
-        raise ValueError(f"Every piece must have between 1 and {capacity} tokens.")
-
-    placed, ranks_used, waiting_before = [gaps], 0, math.inf
+    waiting = pieces.selectExpr("doc_id", "piece", f"if(length BETWEEN 1 AND {capacity}, bigint(length), 0) AS size")
+    gaps, sequences = no_rows(spark, StructType.fromDDL(_GAPS)), 0
     while True:
-        count, shortest = waiting.selectExpr("count(*)", "min(length)").first()
-        if not count:
-            break
-        usable = gaps.where(f"length >= {shortest}")
-        rows = count + usable.count()
-        lanes = math.ceil(rows / lane_rows)
-        order = [F.isnull("doc_id"), F.desc("length"), "doc_id", "piece", "sequence_id"]
-        ranked = numbered(_swept_rows(waiting).union(usable), order, "rank", ranks_used, dtype="bigint", work=work)
-        # Waiting pays only while there are other lanes, and while the rounds shrink the work quickly.
-        sweep = partial(_sweep, capacity, lanes > 1 and 2 * count <= waiting_before)
-        swept = work.keep(map_groups(ranked.withColumn("lane", F.col("rank") % lanes), ["lane"], sweep, _SWEPT))
-        placed.append(swept.where("offset IS NOT NULL"))
-        waiting, gaps = swept.where("sequence_id IS NULL"), swept.where("doc_id IS NULL")
-        ranks_used, waiting_before = ranks_used + rows, count
-    return pieces.join(reduce(DataFrame.union, placed).drop("length"), ["doc_id", "piece"])
+        piece_counts, gap_counts = _counts_by_size(waiting, gaps, capacity)
+        if piece_counts[0]:
+            raise ValueError(f"Every piece must have between 1 and {capacity} tokens.")
+        if not piece_counts.any():
+            return pieces.join(reduce(DataFrame.union, places), ["doc_id", "piece"])
+        slots, slot_counts = _slots(gaps, gap_counts, piece_counts)
+        carries, sequences = _carries(piece_counts, slot_counts, gap_counts, sequences)
+        matched = _match(waiting, slots, spark.createDataFrame(carries), capacity, work)
+        settled = work.keep(_settle(matched, capacity))
+        places.append(settled.where("doc_id IS NOT NULL AND sequence_id IS NOT NULL").select(places[0].columns))
+        waiting = settled.where("sequence_id IS NULL").select(waiting.columns)
+        gaps = settled.where("room > 0").select(gaps.columns)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -99,27 +96,93 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _swept_rows(pieces: DataFrame) -> DataFrame:
-    unplaced = ("bigint(NULL) AS sequence_id", "bigint(NULL) AS offset")
-    return pieces.selectExpr("bigint(doc_id) AS doc_id", "int(piece) AS piece", "bigint(length) AS length", *unplaced)
-
-
-def _sweep(capacity: int, may_wait: bool, lane: pa.Table) -> Columns:
-    """Place a lane's pieces, and return them with its gaps. A new sequence is named by the rank of its first piece."""
-    lane = lane.sort_by("rank")
-    count = len(lane) - lane["doc_id"].null_count
-    pieces, gaps = lane.slice(0, count).to_pydict(), lane.slice(count).to_pydict()
-    gaps = sorted(zip(gaps["length"], gaps["sequence_id"]))
-    rows, tokens_left = [], sum(pieces["length"])
-    for doc_id, piece, length, rank in zip(pieces["doc_id"], pieces["piece"], pieces["length"], pieces["rank"]):
-        successor = bisect_left(gaps, (length,))
-        if successor == len(gaps) and may_wait and tokens_left < capacity:
-            rows.append((doc_id, piece, length, None, None))
-            continue
-        room, sequence = gaps.pop(successor) if successor < len(gaps) else (capacity, rank)
-        rows.append((doc_id, piece, length, sequence, capacity - room))
-        tokens_left -= length
-        if room > length:
-            insort(gaps, (room - length, sequence))
-    rows += [(None, None, room, sequence, None) for room, sequence in gaps]
-    return [*map(list, zip(*rows))]
+def _counts_by_size(waiting: DataFrame, gaps: DataFrame, capacity: int) -> np.ndarray:
+    sizes = waiting.selectExpr("0 AS kind", "size").union(gaps.selectExpr("1", "room"))
+    counts = np.zeros((2, capacity + 1), np.int64)
+    for kind, size, count in sizes.groupBy("kind", "size").count().collect():
+        counts[kind, size] = count
+    return counts
+
+
+def _slots(gaps: DataFrame, gap_counts: np.ndarray, piece_counts: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The gaps as slots for one piece each, and their counts by size.
+
+    A gap with room for several of the longest piece is parted into as many slots, as far as there are pieces for them.
+    Otherwise a crowd of tiny pieces would take as many supersteps as a gap holds of them.
+    """
+    lengths, rooms = np.flatnonzero(piece_counts), np.arange(len(gap_counts))
+    shortest, longest = lengths[0], lengths[-1]
+    most = -(-piece_counts.sum() // max(gap_counts[2 * longest :].sum(), 1))
+    parts, counts = np.clip(rooms // longest, 1, most), np.zeros_like(gap_counts)
+    np.add.at(counts, rooms // parts, parts * gap_counts * (rooms >= shortest))
+    usable = gaps.where(f"room >= {shortest}")
+    parted = usable.selectExpr("*", f"least(greatest(room div {longest}, 1), {most}) AS parts")
+    return parted.selectExpr(*gaps.columns, "room div parts AS size", "explode(sequence(1, parts)) AS slot"), counts
+
+
+def _carries(pieces: np.ndarray, slots: np.ndarray, gaps: np.ndarray, sequences: int) -> tuple[pa.Table, int]:
+    """What the sweep carries into each size from the larger ones, and the number of sequences afterwards.
+
+    Pieces that find no slot are those that reach a new lowest depth, so their depths are -1, -2 and so on. They fill
+    new sequences in that order, down to half the length of the first: shorter ones may fit the gaps that this leaves.
+    So may those that an old gap holds twice. The largest gap is not counted, as the last new sequence is usually half
+    empty.
+    """
+    capacity = len(pieces) - 1
+    pieces_from, slots_from, gaps_from = (np.cumsum(counts[::-1])[::-1] for counts in (pieces, slots, gaps))
+    unmatched_from = np.maximum.accumulate(np.maximum(pieces_from - slots_from, 0)[::-1])[::-1]
+    unmatched = -np.diff(unmatched_from, append=0)
+    limit = np.flatnonzero((unmatched > 0) | (gaps_from > 1)).max(initial=0) // 2
+
+    openings, room = [None] * len(pieces), 0
+    for size in (size for size in range(capacity, limit, -1) if unmatched[size]):
+        count, per_sequence, fitting = int(unmatched[size]), capacity // size, room // size
+        openings[size] = sequences * per_sequence - fitting - (int(unmatched_from[size]) - count) - 1
+        opened = -((fitting - count) // per_sequence) if count > fitting else 0
+        in_last = count - fitting - (opened - 1) * per_sequence
+        sequences, room = sequences + opened, capacity - in_last * size if opened else room - count * size
+    carries = {
+        "size": np.arange(len(pieces)),
+        "larger_pieces": pieces_from - pieces,
+        "slots_so_far": slots_from,
+        "opening": pa.array(openings, pa.int64()),
+    }
+    return pa.table(carries).filter(pieces + slots > 0), sequences
+
+
+def _match(waiting: DataFrame, slots: DataFrame, carries: DataFrame, capacity: int, work: Steps) -> DataFrame:
+    """Slots and pieces, the latter with the ``sequence_id`` and ``room`` of their successor or their new sequence."""
+    order = [F.desc("size"), F.asc_nulls_first("doc_id"), "piece", "sequence_id", "slot"]
+    ranked = numbered(waiting.unionByName(slots, allowMissingColumns=True), order, "rank", 0, dtype="bigint", work=work)
+    depth = F.expr("if(doc_id IS NULL, rank - 2 * larger_pieces, 2 * slots_so_far - rank - 1)")
+    # A depth has at most one slot and one piece of each size, however many rows there are.
+    sweep = "OVER (PARTITION BY depth ORDER BY rank)"
+    opened = f"(opening - depth) div ({capacity} div size)"
+    return (
+        ranked.join(F.broadcast(carries), "size")
+        .withColumn("depth", depth)
+        .selectExpr(
+            *waiting.columns,
+            "rank",
+            f"coalesce(sequence_id, lag(sequence_id) {sweep}, {opened}) AS sequence_id",
+            f"coalesce(room, lag(room) {sweep}, {capacity}) AS room",
+        )
+    )
+
+
+def _settle(matched: DataFrame, capacity: int) -> DataFrame:
+    """Give each placed piece its ``offset``. The last row of each sequence gets the ``room`` that is left."""
+    within = "OVER (PARTITION BY coalesce(sequence_id, ~rank) ORDER BY rank"
+    filled = f"sum(if(doc_id IS NULL, 0, size)) {within} ROWS UNBOUNDED PRECEDING) AS filled"
+    return (
+        matched.selectExpr("*", filled, f"lead(rank) {within}) IS NULL AS is_last")
+        .where("doc_id IS NOT NULL OR is_last")
+        .selectExpr(
+            "doc_id",
+            "piece",
+            "size",
+            "sequence_id",
+            f"{capacity} - room + filled - size AS offset",
+            "if(is_last AND sequence_id IS NOT NULL, room - filled, 0) AS room",
+        )
+    )

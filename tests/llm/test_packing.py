@@ -31,24 +31,38 @@ def sequential_count(lengths, capacity):
 def checked_sequences(rows, capacity):
     in_order = sorted(rows, key=lambda row: (row.sequence_id, row.offset))
     sequences = {key: list(own) for key, own in groupby(in_order, lambda row: row.sequence_id)}
+    assert list(sequences) == list(range(len(sequences)))
     for own in sequences.values():
         *offsets, total = accumulate((row.length for row in own), initial=0)
         assert [row.offset for row in own] == offsets and total <= capacity
     return sequences
 
 
-@pytest.mark.parametrize("lane_rows", [150, 10_000])
-def test_many_lanes_pack_about_as_tightly_as_one(spark, lane_rows):
+@pytest.mark.parametrize(
+    "draw_length",
+    [
+        lambda draw: min(int(draw.lognormvariate(4.5, 1)) + 1, 512),
+        lambda draw: draw.randint(1, 512),
+        lambda draw: draw.choices([257, 250, 126, 1], [500, 1, 1000, 1500])[0],
+    ],
+    ids=["long tail", "uniform", "gaps that hold two"],
+)
+def test_supersteps_pack_about_as_tightly_as_the_sequential_algorithm(spark, draw_length):
     draw = random.Random(0)
-    lengths = [min(int(draw.lognormvariate(4.5, 1)) + 1, 512) for _ in range(3000)]
-    rows = pack_best_fit(pieces_of(spark, lengths), 512, lane_rows).collect()
+    lengths = [draw_length(draw) for _ in range(5000)]
+    rows = pack_best_fit(pieces_of(spark, lengths), 512).collect()
     assert sorted((row.doc_id, row.length) for row in rows) == list(enumerate(lengths))
-    assert len(checked_sequences(rows, 512)) <= sequential_count(lengths, 512) * (1.005 if lane_rows < 3000 else 1)
+    assert len(checked_sequences(rows, 512)) <= sequential_count(lengths, 512) * 1.005
+
+
+def test_a_piece_takes_the_smallest_gap_that_holds_it_and_rank_settles_a_conflict(spark):
+    sequences = checked_sequences(pack_best_fit(pieces_of(spark, [60, 70, 80, 90, 25, 25, 9]), 100).collect(), 100)
+    assert [[row.doc_id for row in own] for own in sequences.values()] == [[3, 6], [2], [1, 4], [0, 5]]
 
 
 def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark):
     pieces = pieces_of(spark, [1] * 200 + [34] * 20 + [100] * 3)
-    one, other = (sorted(pack_best_fit(pieces.repartition(parts), 100, lane_rows=40).collect()) for parts in (1, 4))
+    one, other = (sorted(pack_best_fit(pieces.repartition(parts), 100).collect()) for parts in (1, 4))
     assert one == other and len(one) == 223
     checked_sequences(one, 100)
 
@@ -60,12 +74,9 @@ def test_sequences_give_back_every_document_and_only_long_ones_are_cut(spark, pl
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for key, own in checked_sequences(rows, 64).items():
         assert list(zip(sequences[key].doc_ids, sequences[key].lengths)) == [(row.doc_id, row.length) for row in own]
-    found = {
-        (row.doc_id, row.piece, row.start): np.frombuffer(sequences[row.sequence_id].ids, "<u4", row.length, 4 * row.offset)
-        for row in rows
-    }
-    whole = [[*plain_ids(text), 0] for text in texts]
-    expected = {(key, at // 64, at): ids[at : at + 64] for key, ids in enumerate(whole) for at in range(0, len(ids), 64)}
+    found = {row[:3]: np.frombuffer(sequences[row.sequence_id].ids, "<u4", row.length, 4 * row.offset) for row in rows}
+    whole = enumerate([*plain_ids(text), 0] for text in texts)
+    expected = {(key, at // 64, at): ids[at : at + 64] for key, ids in whole for at in range(0, len(ids), 64)}
     assert len(rows) == len(expected)
     assert {key: ids.tolist() for key, ids in found.items()} == expected
 
