@@ -57,8 +57,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its words inside any repeated 35-word window, and a digest of the others joined by single spaces."""
-    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    """Per document, its words inside any repeated 35-word window, and a digest of the others, single-spaced."""
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
     cleaned = remove_repeats(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "one",
     "?!",
     "\x00 \x1c \x7f",
-    "Zo\N{LATIN SMALL LETTER E WITH DIAERESIS}\N{NO-BREAK SPACE}\N{HOUSE BUILDING} \N{LATIN CAPITAL LETTER E WITH ACUTE}",
+    "Zo\xeb\N{NO-BREAK SPACE}\N{HOUSE BUILDING} \N{LATIN CAPITAL LETTER E WITH ACUTE}",
     "x" * 3000,
 ]
 # Names that the operators use for their own columns, and one that needs quoting.

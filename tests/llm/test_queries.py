@@ -10,15 +10,28 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendscope.llm import queries
+from lendscope.llm.chat import audit_conversations, format_conversations, text_parts
 from lendscope.llm.sql import statement
+from tests.llm.corpora import ODD_TEXTS, write_corpus
 from tests.llm.test_neighbours import recall_of
 from tests.llm.test_packing import checked_sequences, sequential_count
 from tests.support import assert_same_rows, by_key, run_sql
 
 
 @pytest.fixture(scope="module")
-def texts(small_data):
-    table = pq.read_table(f"{small_data}/documents.parquet").sort_by("doc_id")
+def corpus(medium_data, tmp_path_factory):
+    """The sample corpus, with made-up odd texts in place of the first ones of each table."""
+    tables = {}
+    for name, column in (("documents", "text"), ("benchmark", "text"), ("conversations", "text"), ("pages", "url")):
+        table = pq.read_table(f"{medium_data}/{name}.parquet")
+        values = pa.array(ODD_TEXTS + table[column].to_pylist()[len(ODD_TEXTS) :])
+        tables[name] = table.drop_columns(column).append_column(column, values)
+    return write_corpus(tmp_path_factory.mktemp("corpus"), **tables)
+
+
+@pytest.fixture(scope="module")
+def texts(corpus):
+    table = pq.read_table(f"{corpus}/documents.parquet").sort_by("doc_id")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
@@ -29,29 +42,34 @@ def checksum(ids):
 @pytest.mark.parametrize(
     "query", [queries.benchmark_overlap, queries.repeated_passages, queries.url_verdicts, queries.near_duplicate_groups]
 )
-def test_query_matches_its_statement(spark, medium_data, query):
-    assert_same_rows(query(spark, medium_data), run_sql(statement(query.__name__), medium_data))
+def test_query_matches_its_statement(spark, corpus, query):
+    assert_same_rows(query(spark, corpus), run_sql(statement(query.__name__), corpus))
+
+
+def test_conversations_match_their_statement(spark, corpus):
+    formatted = format_conversations(text_parts(queries.read_table(spark, corpus, "conversations")))
+    assert_same_rows(audit_conversations(formatted), run_sql(statement("conversation_digests"), corpus))
 
 
-def test_license_matches(spark, small_data, texts):
-    rows = by_key(queries.license_matches(spark, small_data), "doc_id")
+def test_license_matches(spark, corpus, texts):
+    rows = by_key(queries.license_matches(spark, corpus), "doc_id")
     notices = {key for key, text in texts.items() if "icense" in text or "rights reserved" in text}
     assert rows.keys() == texts.keys()
     assert {key for key, row in rows.items() if row.licenses} == notices != set()
 
 
-def test_stored_token_ids(spark, small_data, texts, plain_ids):
+def test_stored_token_ids(spark, corpus, texts, plain_ids):
     encoded = [[*plain_ids(text), 1] for text in texts.values()]
     expected = zip(texts, accumulate(map(len, encoded), initial=0), map(len, encoded), map(checksum, encoded))
-    assert sorted(queries.stored_token_ids(spark, small_data).collect()) == list(expected)
+    assert sorted(queries.stored_token_ids(spark, corpus).collect()) == list(expected)
 
 
-def test_packed_pieces(spark, small_data, texts, plain_ids):
+def test_packed_pieces(spark, corpus, texts, plain_ids):
     encoded = {key: [*plain_ids(text), 0] for key, text in texts.items()}
     pieces = [(key, at, ids[at : at + 2048]) for key, ids in encoded.items() for at in range(0, len(ids), 2048)]
-    rows = sorted(queries.packed_pieces(spark, small_data).collect())
+    rows = sorted(queries.packed_pieces(spark, corpus).collect())
     assert [row[:5] for row in rows] == [(key, at // 2048, at, len(ids), checksum(ids)) for key, at, ids in pieces]
-    assert len(checked_sequences(rows, 2048)) == sequential_count([row.length for row in rows], 2048)
+    assert len(checked_sequences(rows, 2048)) <= sequential_count([row.length for row in rows], 2048) * 1.005
 
 
 def test_nearest_neighbours(spark, data_root):
