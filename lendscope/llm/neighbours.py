@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, through a forest of random-projection trees.
 
-The forest is grown on a bounded sample, and every vector is filed under one leaf per tree. A query walks all trees through
-one priority queue, meets the vectors of its best leaves in a join on the leaf, and is scored against them exactly. How
-many leaves it takes is not guessed: some queries are answered by brute force first, and the number is set from those.
+The forest is grown on a bounded sample, and every vector is filed under one leaf per tree. A query walks all trees
+through one priority queue, meets the vectors of its best leaves in a join on the leaf, and is scored against them
+exactly. How many leaves it takes is not guessed: some queries are answered by brute force first, and the number is set
+from those.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ class Calibration:
 
 
 class NeighbourIndex:
-    """An index of all ``embeddings`` (``vec_id``, ``embedding``), with a forest fitted on at most ``sample_rows`` of them.
+    """An index of all ``embeddings`` (``vec_id``, ``embedding``), with a forest fitted on at most ``sample_rows``.
 
     Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite component, take no part,
     as queries either. Rows that share an id count once, with the greatest vector. A vector shorter than the longest is
@@ -58,22 +59,23 @@ class NeighbourIndex:
         self._forest = self._spark.sparkContext.broadcast(_fit(vectors, trees, leaf_size, sample_rows, seed))
         schema = f"{vectors.schema.toDDL()}, leaves array<int>"
         self._filed = self._work.keep(map_chunks(vectors, partial(_file, self._forest), schema, "embedding"))
-        self._leaf_sizes = self._per_leaf(self._filed)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.96, leaves: int | None = None) -> DataFrame:
         """The ``k`` best vectors found for each of ``queries`` (``vec_id``, ``embedding``), other than its own id.
 
-        Each query takes ``leaves`` leaves, by default as many as ``calibrate`` finds for the wanted ``recall``, and more
-        if those do not hold ``k`` other vectors.
+        Each query takes ``leaves`` leaves, by default as many as ``calibrate`` finds for the wanted ``recall``, and
+        more if those do not hold ``k`` other vectors.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller id.
         """
         leaves = self.calibrate(queries, k, recall).leaves if leaves is None else leaves
-        queries, sizes = _usable(queries), self._spark.sparkContext.broadcast(self._leaf_sizes)
+        contenders = self._contenders(k)
+        leaf_sizes = self._per_leaf(contenders)
+        queries, sizes = _usable(queries), self._spark.sparkContext.broadcast(leaf_sizes)
         task, schema = partial(_route, self._forest, sizes, leaves, k), f"{queries.schema.toDDL()}, leaves array<int>"
         routed = self._work.keep(map_chunks(queries, task, schema, "embedding"))
 
-        parts, shifts = -(-self._leaf_sizes // CELL_VECTORS), -(-self._per_leaf(routed) // CELL_QUERIES)
+        parts, shifts = -(-leaf_sizes // CELL_VECTORS), -(-self._per_leaf(routed) // CELL_QUERIES)
         in_use = np.flatnonzero(parts * shifts)
         grid = pa.table({"leaf": in_use, "parts": parts[in_use], "shifts": shifts[in_use]})
         grid = F.broadcast(self._spark.createDataFrame(grid))
@@ -83,7 +85,7 @@ class NeighbourIndex:
             cell = (f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0L, {every}s - 1)) AS {every}")
             return in_leaves.selectExpr("vec_id", "embedding", f"{is_query} AS is_query", "leaf", *cell)
 
-        cells = in_cells(self._filed, "part", "shift", False).unionByName(in_cells(routed, "shift", "part", True))
+        cells = in_cells(contenders, "part", "shift", False).unionByName(in_cells(routed, "shift", "part", True))
         return _merged(map_groups(cells, ["leaf", "part", "shift"], partial(_score_cell, k), _BEST), k)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 200) -> Calibration:
@@ -103,6 +105,15 @@ class NeighbourIndex:
         leaves = int(np.quantile(reached, recall, method="higher"))
         return Calibration(leaves, float(np.mean(reached <= leaves)))
 
+    def _contenders(self, k: int) -> DataFrame:
+        """The rows that can be in a result: of equal vectors, which tie, the first ``k`` and one for the query.
+
+        A vector with a great many copies thus costs each query no more than any other. Spark applies the limit in every
+        task before the shuffle.
+        """
+        copy = F.expr("row_number() OVER (PARTITION BY embedding ORDER BY vec_id)")
+        return self._work.keep(self._filed.withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy"))
+
     def _per_leaf(self, rows: DataFrame) -> np.ndarray:
         found = rows.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
         counts = np.zeros(self._forest.value.leaf_count, np.int64)
@@ -155,7 +166,9 @@ def _steps_to(homes: np.ndarray, forest: Forest, query: np.ndarray) -> np.ndarra
     return steps
 
 
-def _route(forest: Broadcast[Forest], sizes: Broadcast[np.ndarray], leaves: int, k: int, chunk: pa.RecordBatch) -> Columns:
+def _route(
+    forest: Broadcast[Forest], sizes: Broadcast[np.ndarray], leaves: int, k: int, chunk: pa.RecordBatch
+) -> Columns:
     forest, sizes, routes = forest.value, sizes.value.tolist(), []
     per_tree = forest.leaf_count // forest.trees
     for query in _matrix(chunk, forest.dimensions):

@@ -54,7 +54,7 @@ def test_recall_with_vectors_of_unequal_length(spark, spread, most_leaves):
     assert recall_of(index.search(queries, 10, leaves=calibration.leaves), vectors, 10, 10) > 0.92
 
 
-def test_a_third_of_the_rows_on_one_vector_is_split_and_ties_go_to_the_smaller_id(spark, monkeypatch):
+def test_split_leaves_and_a_third_of_the_rows_on_one_vector_change_no_result(spark, monkeypatch):
     monkeypatch.setattr("lendscope.llm.neighbours.CELL_VECTORS", 70)
     monkeypatch.setattr("lendscope.llm.neighbours.CELL_QUERIES", 16)
     vectors = np.random.default_rng(2).standard_normal((600, 33)).astype(np.float32)
@@ -66,7 +66,8 @@ def test_a_third_of_the_rows_on_one_vector_is_split_and_ties_go_to_the_smaller_i
 
 def test_odd_vectors_take_no_part_and_short_lists_hold_all_candidates(spark):
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf]]
-    given = embeddings(spark, [[1, 2], [3], [-1, 1], [-1, 1], [-9, 0], [5, 5], *odd], [0, 1, 2, 2, 2, None, *range(3, 9)])
+    ids = [0, 1, 2, 2, 2, None, *range(3, 9)]
+    given = embeddings(spark, [[1, 2], [3], [-1, 1], [-1, 1], [-9, 0], [5, 5], *odd], ids)
     assert sorted(NeighbourIndex(given).search(given, 5).collect()) == [
         *((0, 1, 1, 3), (0, 2, 2, 1)),
         *((1, 1, 0, 3), (1, 2, 2, -3)),
