@@ -271,7 +271,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("audit", audit, source)
     training = command("train", train_model, source, dataset)
     training.add_argument("--model-version", default=DEFAULT_MODEL_VERSION)
-    training.add_argument("--compare-families", action="store_true", help="publish a tree model if it is clearly better")
+    training.add_argument("--compare-families", action="store_true", help="publish a tree model if clearly better")
     training.add_argument("--without", nargs="+", default=[], choices=ALL_FEATURES.columns, metavar="FEATURE")
     check = command("check-model", check_model, source)
     check.add_argument("--model-version", default=DEFAULT_MODEL_VERSION)

@@ -24,7 +24,7 @@ def publish_view(source: Source, name: str = DEFAULT_DATASET_NAME) -> DataFrame:
 
 
 def named_dataset(source: Source, name: str, needed: Sequence[str]) -> DataFrame:
-    """The table or view ``name`` as a model dataset. It must exist and have the ``needed`` columns; others may be null."""
+    """The table or view ``name`` as a model dataset. It must have the ``needed`` columns; others may be absent."""
     spec = MODEL_DATASET.named(name).needing(*needed)
     source.verify(spec)
     return source.read(spec)

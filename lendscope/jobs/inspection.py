@@ -24,7 +24,7 @@ def count_tables(source: Source) -> DataFrame:
 
 
 def inspect_dataset(source: Source, as_of: date | None = None, dataset: str | None = None) -> DataFrame:
-    """How much of the book, or of its named ``dataset``, is fit for training, why loans fail, and a few of each kind."""
+    """How much of the book or a named ``dataset`` is fit for training, why loans fail, and a few of each kind."""
     as_of = as_of or utc_now()
     if dataset:
         rows = named_dataset(source, dataset, TRAINING_COLUMNS)

@@ -50,7 +50,9 @@ def retrain_if_drifted(
     now, bundle = now or utc_now(), workspace.models.current()
     source.verify(*BOOK_TABLES)
     found = drift_summary(valid_loans(Book.read(source), now), bundle.model).first()
-    drifted = found.loans > 0 and (found.max_shift > shift_limit or found.unseen_loans / found.loans > unseen_share_limit)
+    drifted = found.loans > 0 and (
+        found.max_shift > shift_limit or found.unseen_loans / found.loans > unseen_share_limit
+    )
     if drifted:
         train(source, workspace, model_version, now, bundle.model.features)
     check = ModelCheck(bundle.model_version, **found.asDict(), retrained=drifted)

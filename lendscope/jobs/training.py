@@ -60,8 +60,8 @@ def train(
 ) -> dict[str, Any]:
     """Train on the book in ``source``, publish the bundle to ``workspace``, and return the training report.
 
-    With ``challengers``, those kinds of tree model compete with the logistic one. The winner is published, and the report
-    lists all under ``model_families``.
+    With ``challengers``, those kinds of tree model compete with the logistic one. The winner is published, and the
+    report lists all under ``model_families``.
     """
     source.verify(*BOOK_TABLES)
     dataset = model_dataset(Book.read(source))

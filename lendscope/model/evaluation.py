@@ -11,6 +11,7 @@ from lendscope.concurrency import run_together
 from lendscope.domain import LABEL, CutPoints
 from lendscope.operators.calibration import CUT_POINTS, band_summary, calibrate
 from lendscope.operators.decisions import METRICS, best_thresholds, classification_report
+from lendscope.operators.ordered import sliced_by_value
 from lendscope.operators.ranking import ranking_metrics
 
 
@@ -26,7 +27,7 @@ class Evaluation:
 
 def evaluate(predictions: DataFrame) -> Evaluation:
     """Evaluate rows of ``default_flag`` and ``prob``. They are read several times, so should be written down."""
-    pooled = predictions.selectExpr("'pooled' AS model_version", LABEL, "prob")
+    pooled = sliced_by_value(predictions.selectExpr("'pooled' AS model_version", LABEL, "prob"), "prob")
     best = best_thresholds(pooled).selectExpr("*", f"struct(threshold, {', '.join(METRICS)}) AS stats")
     ranking, lines, bands = run_together(
         predictions.sparkSession,

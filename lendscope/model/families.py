@@ -50,7 +50,7 @@ def choose_model(
     challengers: Mapping[str, Family] | None = None,
     required_gain: float = REQUIRED_GAIN,
 ) -> Choice:
-    """The logistic model, or the best of the ``challengers`` if it is clearly better. The result reads from ``work``."""
+    """The logistic model, or the best challenger if it is clearly better. The result reads from ``work``."""
     if not challengers:
         predictions, final_fit = cross_validate(training)
         return Choice(training.model_of(final_fit), work.keep(predictions), [])

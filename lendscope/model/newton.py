@@ -4,7 +4,8 @@ Cross-validation and the final fit are six models on nearly the same loans. Fitt
 MLlib does it, each takes a hundred passes or more. With the curvature too, and all models sharing every pass, about
 ten passes serve them all, and nothing has to be cached.
 
-Only sums leave the executors: two numbers per weight, and a curvature matrix of bounded size.
+Only sums leave the executors: two numbers per weight, and a curvature matrix of bounded size. The weights travel the
+other way as broadcasts. Models share a pass only as far as both stay within a checked size.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ import math
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 
+from lendscope.errors import TrainingDataError
 from lendscope.model import derivatives
 from lendscope.model.derivatives import Candidate
 
@@ -29,6 +30,8 @@ TOLERANCE = 1e-7
 # A step is taken if it delivers this share of what its slope promised, and is halved otherwise.
 SUFFICIENT_DECREASE = 1e-4
 REMEMBERED_STEPS = 6
+# The weights of the models in one pass take at most this much memory, and their sums twice as much.
+MAX_WEIGHT_BYTES = 256 * 1024**2
 
 log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(derivatives)
@@ -88,6 +91,13 @@ class Search:
 
 def minimize(rows: DataFrame, searches: Sequence[Search], groups: np.ndarray) -> int:
     """Advance all searches until they are done, and return the number of passes over ``rows`` that it took."""
+    together = MAX_WEIGHT_BYTES // searches[0].candidate.weights.nbytes
+    if not together:
+        raise TrainingDataError(f"{len(groups)} inputs are too many for one model. Leave out a free-text feature.")
+    return sum(_minimize(rows, searches[at : at + together], groups) for at in range(0, len(searches), together))
+
+
+def _minimize(rows: DataFrame, searches: Sequence[Search], groups: np.ndarray) -> int:
     for passes in range(MAX_ITERATIONS):
         running = [search for search in searches if not search.is_done]
         if not running:
@@ -101,18 +111,29 @@ def minimize(rows: DataFrame, searches: Sequence[Search], groups: np.ndarray) ->
 def predict(rows: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
     """The leading columns of ``rows``, and each candidate's probability as ``model_<index>``."""
     schema = f"{rows.select(*derivatives.LEADING_COLUMNS).schema.toDDL()}, {_model_columns(candidates)}"
-    return rows.mapInArrow(partial(derivatives.probabilities, candidates), schema)
+    shared, task = _broadcast(rows, candidates), derivatives.probabilities
+    return rows.mapInArrow(lambda batches: task([Candidate(**one.value) for one in shared], batches), schema)
 
 
 def _sums(rows: DataFrame, candidates: Sequence[Candidate], groups: np.ndarray) -> np.ndarray:
+    shared, shared_groups = _broadcast(rows, candidates), rows.sparkSession.sparkContext.broadcast(groups)
+    task = derivatives.loss_and_derivatives
     per_task = rows.mapInArrow(
-        partial(derivatives.loss_and_derivatives, candidates, groups), f"cell bigint, {_model_columns(candidates)}"
+        lambda batches: task([Candidate(**one.value) for one in shared], shared_groups.value, batches),
+        f"cell bigint, {_model_columns(candidates)}",
     )
     cells, *totals = per_task.groupBy("cell").sum(*per_task.columns[1:]).toArrow().columns
+    for used in (*shared, shared_groups):
+        used.destroy()
     sums = np.zeros((len(candidates), derivatives.cell_count(groups)))
     sums[:, cells.to_numpy()] = [total.to_numpy() for total in totals]
     return sums
 
 
+def _broadcast(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Broadcast]:
+    """Each candidate as plain values, which executors can load without this library."""
+    return [rows.sparkSession.sparkContext.broadcast(vars(candidate)) for candidate in candidates]
+
+
 def _model_columns(candidates: Sequence[Candidate]) -> str:
     return ", ".join(f"model_{index} double" for index in range(len(candidates)))

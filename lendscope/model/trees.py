@@ -101,7 +101,7 @@ class TreeTrainingSet:
         classifier = family(featuresCol=_INPUT, labelCol=LABEL, weightCol=_WEIGHT, seed=SHUFFLE_SEED)
         fitted = classifier.fit(_with_input(rows, self._inputs(held_out)).withColumn(_WEIGHT, weight))
         if getattr(fitted, "hasSummary", False):
-            # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a metric.
+            # The summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a metric.
             fitted._java_obj.setSummary(getattr(rows.sparkSession._jvm, "scala.Option").empty())
         return PipelineModel([fitted.setProbabilityCol(_OUTPUT).setRawPredictionCol("").setPredictionCol("")])
 
@@ -112,10 +112,8 @@ class TreeTrainingSet:
 
     def _rate(self, tallies: str, held_out: int | None, without: Sequence[str]) -> str:
         """SQL for a value's rate over all folds but those that ``without`` computes. The last tally is the total."""
-        defaults, loans = (
-            " - ".join([f"element_at({tallies}, -1).{name}", *(f"nvl(get({tallies}, {at}).{name}, 0)" for at in without)])
-            for name in ("defaults", "loans")
-        )
+        terms = [f"element_at({tallies}, -1)", *(f"get({tallies}, {fold})" for fold in without)]
+        defaults, loans = (" - ".join(f"nvl({term}.{name}, 0)" for term in terms) for name in ("defaults", "loans"))
         return f"({defaults} + {PRIOR_LOANS * self._base_rate(held_out)}D) / ({loans} + {PRIOR_LOANS})"
 
     def _base_rate(self, held_out: int | None) -> float:

@@ -36,7 +36,7 @@ class Book:
         return cls(customers, loans, narrowed(source.read(REPAYMENTS), loans, "loan_id"))
 
     def loan_ids_touched(self, loans: DataFrame) -> DataFrame:
-        """Taking this book as a set of changes: the ids of its loans and instalments, and of its borrowers' ``loans``."""
+        """Taking this book as changes: the loan ids in its loans and instalments, and its borrowers' ``loans``."""
         of_borrowers = with_keys_of(loans.select("loan_id", "customer_id"), self.customers, "customer_id")
         ids = (rows.select("loan_id") for rows in (self.loans, self.repayments, of_borrowers))
         return reduce(DataFrame.union, ids).distinct()

@@ -45,9 +45,9 @@ def measured(rows: DataFrame, work: Scratch | None = None, like: DataFrame | Non
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """``table``, less the rows whose key is not in ``wanted`` if those can be dropped without a shuffle.
 
-    This only saves work, and the caller still has to join. With few wanted keys, as in a micro-batch, the scan of a large
-    table skips the files and row groups outside their ranges, and just the matching rows are shuffled. With many, the
-    table is returned whole.
+    This only saves work, and the caller still has to join. With few wanted keys, as in a micro-batch, the scan of a
+    large table skips the files and row groups outside their ranges, and just the matching rows are shuffled. With many,
+    the table is returned whole.
     """
     if fits_broadcast(table):
         return table

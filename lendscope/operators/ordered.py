@@ -24,15 +24,19 @@ MAX_SLICES = 8192
 def sliced_by_value(rows: DataFrame, column: str) -> DataFrame:
     """Add a slice that rises with a number. Slices hold about equally many rows, however crowded the values are.
 
-    The borders come from a sketch, which decides only how the work is divided and never a result.
+    The borders come from a sketch, which decides only how the work is divided and never a result. Rows that have been
+    sliced by this column before keep their slices, so several measures can share one sketch.
     """
+    if SLICE in rows.columns and rows.schema[SLICE].metadata.get("of") == column:
+        return rows
     spark = rows.sparkSession
     slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
     slicer = QuantileDiscretizer(numBuckets=slices, relativeError=0.25 / slices, inputCol=column, outputCol=SLICE)
     # Adding zero turns -0.0 into 0.0, which would otherwise fall on the two sides of a border.
     unsigned = rows.withColumn(column, F.expr(f"{column} + 0D"))
     never_empty = unsigned.select(column).union(spark.sql("SELECT 0D"))
-    return slicer.fit(never_empty).transform(unsigned).withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), 0)"))
+    sliced = slicer.fit(never_empty).transform(unsigned).withColumn(SLICE, F.expr(f"coalesce(int({SLICE}), 0)"))
+    return sliced.withMetadata(SLICE, {"of": column})
 
 
 def sliced_by_hash(rows: DataFrame, column: str) -> DataFrame:

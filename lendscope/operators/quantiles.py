@@ -20,7 +20,7 @@ def exact_quantiles(predictions: DataFrame, percents: Sequence[int]) -> DataFram
 
     Spark's own exact percentile would gather all values of a version in one task.
     """
-    sliced = sliced_by_value(predictions.select("model_version", "prob"), "prob")
+    sliced = sliced_by_value(predictions, "prob")
     # Positions are kept in whole hundredths, so that one which falls on a rank is not missed by a rounding error.
     positions = {percent: f"{percent} * (group_size - 1)" for percent in percents}
     ranks = {f"low_{percent}": f"({position}) div 100" for percent, position in positions.items()}

@@ -92,7 +92,7 @@ def _steps(predictions: DataFrame) -> DataFrame:
     Ties are merged before the sort, so neither a dominant version nor a dominant value makes a large task.
     """
     ties = (
-        sliced_by_value(predictions.select("model_version", "default_flag", "prob"), "prob")
+        sliced_by_value(predictions, "prob")
         .groupBy("model_version", SLICE, "prob")
         .agg(*map(F.expr, _CLASS_COUNTS))
     )

@@ -136,7 +136,7 @@ def compare_model_families(
 def retrain_on_drift(
     spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED, workspace_dir: str | None = None
 ) -> DataFrame:
-    """Two runs of the model check, starting from the folder's current bundle. After a retraining, nothing has drifted."""
+    """Two runs of the model check, from the folder's current bundle on. After a retraining, nothing has drifted."""
     source, workspace = TableFolder(spark, data_dir), Workspace(spark, workspace_dir)
     workspace.models.publish(current_bundle(spark, data_dir))
     checks = [{"run_number": number, **vars(retrain_if_drifted(source, workspace, now))} for number in (1, 2)]

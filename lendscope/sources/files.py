@@ -9,6 +9,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write to a folder whose name nobody learns before it is complete, so that it needs no marker of success."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+
+
 def input_paths(rows: DataFrame) -> list[str]:
     """The files that Spark has listed for a frame."""
     return sorted(map(unquote, rows.inputFiles()))

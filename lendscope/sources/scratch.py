@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.errors import ConfigurationError
-from lendscope.sources.files import FileSystem
+from lendscope.sources.files import FileSystem, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,7 +54,7 @@ class Scratch:
         tells the optimizer the true size.
         """
         path = self._files.new_name(self.folder, "rows")
-        rows.write.parquet(path)
+        write_parquet(rows, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType
 from lendscope.errors import UnreadableTableError
 from lendscope.schemas import TableSpec, require_columns
 from lendscope.sources.base import DELETED, Source, as_changes, no_rows
-from lendscope.sources.files import FileSystem, input_paths, literal_pattern
+from lendscope.sources.files import FileSystem, input_paths, literal_pattern, write_parquet
 from lendscope.sources.folder import TableFolder
 from lendscope.sources.versions import Version, VersionLog
 
@@ -34,8 +34,8 @@ Marks = Mapping[str, int]
 class StoredTable:
     """A keyed table whose writes are atomic. An append or merge writes just its own rows, as a new folder.
 
-    Merged rows form layers above the plain ones, and the newest layer with a key wins on reading. Now and then a write is
-    preceded by a compaction, which changes no row.
+    Merged rows form layers above the plain ones, and the newest layer with a key wins on reading. Now and then a write
+    is preceded by a compaction, which changes no row.
 
     A write can carry ``marks``, numbers that are saved in the same step as the rows. Incremental jobs use them to
     record how much of their input the table already reflects.
@@ -170,7 +170,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._log.new_folder()
-        rows.write.parquet(folder)
+        write_parquet(rows, folder)
         return folder
 
     def _publish(

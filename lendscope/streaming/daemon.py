@@ -28,8 +28,9 @@ class ArrivalScorer:
     """Scores arriving loans, with the tables and the bundle of that moment.
 
     Loans that get no score, because they are rejected or their borrower is not known yet, wait in a table of their own,
-    so no pass reads old loan files again. A waiting loan is retried when it is sent again, in which case its newest copy
-    counts, when its borrower or its instalments change, and on each new day. A pass without any of this does nothing.
+    so no pass reads old loan files again. A waiting loan is retried when it is sent again, in which case its newest
+    copy counts, when its borrower or its instalments change, and on each new day. A pass without any of this does
+    nothing.
     """
 
     def __init__(self, scorer: Scorer, workspace: Workspace):
@@ -77,7 +78,7 @@ def start_scoring_daemon(
 
 
 def start_polling(scorer: Scorer, workspace: Workspace, pace: Pace = CONTINUOUS) -> StreamingQuery:
-    """Give the whole source a scoring pass at every poll. This suits a database, which finds the pending loans itself."""
+    """Give the whole source a scoring pass at every poll. This suits a database, which finds pending loans itself."""
     scorer = replace(scorer, source_script=CONTINUOUS_PASS)
 
     def score_pending(_: DataFrame, batch_id: int) -> None:

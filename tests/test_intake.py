@@ -164,7 +164,7 @@ def test_orphans_are_retried_from_the_quarantine_and_survive_a_stop(store):
     for _ in range(2):
         load_orphans(store, NOW)
         assert refusals(store) == {2: "duplicate_key", 3: "duplicate_key", 4: "unknown_parent"}
-        assert {key: row.customer_id for key, row in by_key(rows_from_feed(store, NEW_LOANS)).items()} == {20: 70, 21: 1}
+        assert sorted(rows_from_feed(store, NEW_LOANS).select("loan_id", "message_id").collect()) == [(20, 1), (21, 5)]
         assert by_key(rows_from_feed(store, NEW_REPAYMENTS)).keys() == {20}
 
 

@@ -163,7 +163,15 @@ def test_each_fold_is_predicted_by_a_model_of_the_other_folds_alone(spark, data,
         assert_predicts_like(model, [loan for loan in loans if folds[loan["loan_id"]] == fold], rows)
 
 
-def test_personal_traits_can_be_left_out(spark, data, loans, exact):
+def test_weights_beyond_the_broadcast_bound_are_refused(loan_frame, monkeypatch):
+    monkeypatch.setattr("lendscope.model.newton.MAX_WEIGHT_BYTES", 100)
+    with pytest.raises(TrainingDataError, match="too many"):
+        fit_model(loan_frame)
+
+
+@pytest.mark.parametrize("models_per_pass", [1, 2])
+def test_personal_traits_can_be_left_out(spark, data, loans, exact, monkeypatch, models_per_pass):
+    monkeypatch.setattr("lendscope.model.newton.MAX_WEIGHT_BYTES", models_per_pass * exact.weights.nbytes)
     rows = by_key(training.train_without_personal_traits(spark, data))
     assert_predicts_like(exact, loans, rows, "prob_full")
     assert_predicts_like(ExactModel(loans, ALL_FEATURES.without(*PERSONAL_TRAITS)), loans, rows, "prob_restricted")

@@ -50,7 +50,8 @@ def test_after_retraining_the_book_has_not_drifted(spark, small_data, workspace)
     first, second = retrain_on_drift(spark, small_data, workspace_dir=workspace.root).collect()
     loans = stated("training_input", small_data).to_pylist()
     labels = {loan["loan_id"]: loan["default_flag"] for loan in loans}
-    before = np.mean([(row["prob"] - labels[row["loan_id"]]) ** 2 for row in stated("score_portfolio", small_data).to_pylist()])
+    scores = stated("score_portfolio", small_data).to_pylist()
+    before = np.mean([(row["prob"] - labels[row["loan_id"]]) ** 2 for row in scores])
     after = np.mean((ExactModel(loans).predict(loans) - np.array([*labels.values()])) ** 2)
     assert (first.loans, first.brier_score, first.retrained) == (len(loans), pytest.approx(before), True)
     assert tuple(second) == (2, DEFAULT_MODEL_VERSION, len(loans), 0, 0, pytest.approx(after, abs=1e-4), False)

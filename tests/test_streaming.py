@@ -221,7 +221,8 @@ def test_a_pass_costs_what_has_changed_and_an_idle_one_nothing(spark, inbox, sco
     deliver(inbox.folder, customers=[customer(2)], repayments=[repayment(2, 1, 9)])
     assert (judged_by_pass(), reported()) == ([1, 2], [3, 4, 5])
     assert (judged_by_pass(now=NOW + timedelta(days=1)), reported()) == ([3, 4, 5], [4, 5])
-    assert (versions_by_loan(workspace).keys(), by_key(workspace.store.read(WAITING_LOANS)).keys()) == ({1, 2, 3}, {4, 5})
+    assert versions_by_loan(workspace).keys() == {1, 2, 3}
+    assert by_key(workspace.store.read(WAITING_LOANS)).keys() == {4, 5}
 
 
 def test_a_correction_retries_just_its_borrower_s_loans(inbox, scorer, workspace):

@@ -11,6 +11,8 @@ import pytest
 from lendscope.plans import evaluation, extracts, reporting, scoring, training
 from tests.books import EARLIER, NOW, customer, ledger_entry, line, loan, model_tables, predictions, score, write_tables
 
+BORROWER_FEATURES = ("gender", "marital_status", "employment_status", "city", "state")
+
 
 @pytest.fixture
 def rows_of(spark, tmp_path):
@@ -94,11 +96,13 @@ def test_riskiest_loans_by_state(rows_of):
 
 
 def test_unseen_categories(rows_of):
-    known = [(name, customer(1)[name], 0.0) for name in ("gender", "marital_status", "employment_status", "city", "state")]
+    known = [(name, customer(1)[name], 0.0) for name in BORROWER_FEATURES]
     known += [("loan_type", "Home", 0.0), ("colletral_type", None, 0.0)]
-    bundles = together(model_tables(1, categories=known, trained_at=NOW), model_tables(2, categories=[("city", "a", 0.0)]))
+    retired = model_tables(2, categories=[("city", "a", 0.0)])
+    bundles = together(model_tables(1, categories=known, trained_at=NOW), retired)
     loans = [loan(1, 1, colletral_type=None), loan(2, 1, colletral_type=" "), loan(3, 2), loan(4, 2)]
-    tables = {"customers": [customer(1, city=" A "), customer(2, city="a")], "loan": [*loans, loan(5, 2, loan_type="X")]}
+    loans += [loan(5, 2, loan_type="X")]
+    tables = {"customers": [customer(1, city=" A "), customer(2, city="a")], "loan": loans}
     assert rows_of(reporting.unseen_categories, 2, **tables, **bundles) == {
         ("city", "a"): (2, 0.5),
         ("colletral_type", "House"): (2, 0.5),
@@ -128,9 +132,10 @@ def test_stored_score_backtest(rows_of):
 
 
 def test_scoring_coverage(rows_of):
+    without_borrower = [loan(2, None, loan_amount=D(-3)), loan(3, 9, loan_amount=D(1))]
     tables = {
         "customers": [customer(1)],
-        "loan": [loan(1, 1), loan(2, None, loan_amount=D(-3)), loan(3, 9, loan_amount=D(1)), loan(4, 1, loan_amount=None)],
+        "loan": [loan(1, 1), *without_borrower, loan(4, 1, loan_amount=None)],
         "model_score": [score(1, 1, prob_default=None), score(7, 1)],
         "model_score_rejections": map(ledger_entry, (1, 8, 9)),
     }
@@ -211,7 +216,7 @@ def test_band_candidates(rows_of):
 def test_category_vocabulary(rows_of):
     kinds = [None, "", " None", "None", "null", "\N{HOUSE BUILDING}", "\N{FULLWIDTH TILDE}"]
     loans = [loan(key, 1, colletral_type=kind, loan_status="Default" * (key == 2)) for key, kind in enumerate(kinds)]
-    usual = [(name, customer(1)[name], 7, 1) for name in ("gender", "marital_status", "employment_status", "city", "state")]
+    usual = [(name, customer(1)[name], 7, 1) for name in BORROWER_FEATURES]
     collateral = [("", 1, 0), ("None", 2, 1), ("null", 1, 0), (kinds[6], 1, 0), (kinds[5], 1, 0), (None, 1, 0)]
     expected = [*usual, ("loan_type", "Home", 7, 1), *(("colletral_type", *rest) for rest in collateral)]
     tables = {"customers": [customer(1)], "loan": [*loans, loan(9, 1, loan_type="X")]}
