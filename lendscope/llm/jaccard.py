@@ -23,10 +23,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import from_lists, mix, offsets_of, to_binaries, to_lists, to_records
+from lendscope.llm.arrays import from_lists, mix, offsets_of, run_starts, to_binaries, to_lists, to_records
 from lendscope.llm.components import connected_components
-from lendscope.llm.runtime import Columns, Steps, annotate, as_documents, map_chunks, map_groups
-from lendscope.llm.segments import BAND_MASK, Banding, Subsets, shingle_sets
+from lendscope.llm.runtime import (
+    Columns,
+    Steps,
+    annotate,
+    as_documents,
+    map_batches,
+    map_chunks,
+    map_groups,
+    whole_groups,
+)
+from lendscope.llm.segments import BAND_MASK, Banding, Subsets, allocate_units, shingle_sets
 
 # One task compares about this many shingles of visitors with this many of residents.
 BLOCK_SHINGLES = 250_000
@@ -36,7 +45,8 @@ LEAST_WEIGHT = 100
 _LIST = ["signature", "deleted"]
 _BLOCK = ["hub", "part"]
 _LINKS = "left long, right long, shared long, union_size long"
-_ENTRIES = "signature long, deleted boolean, doc_id long, segment int, shingles int"
+_ENTRIES = "signature long, deleted boolean, doc_id long, set_size int, segment int, subset_size int"
+_PROBES = "signature long, deleted boolean, doc_id long, weight long, typicality double"
 
 
 class JaccardJoin:
@@ -91,7 +101,7 @@ class JaccardJoin:
 
     @cached_property
     def _digests(self) -> DataFrame:
-        schema = "n_shingles long, digest binary, seats array<struct<band: long, segments: long, units: long>>"
+        schema = "n_shingles long, digest binary, seats array<struct<band: long, units: long>>"
         return self._work.keep(annotate(self._documents, partial(_describe, self._shingle_words, self._banding), schema))
 
     @cached_property
@@ -100,8 +110,8 @@ class JaccardJoin:
         return self._work.keep(of_one_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
     @cached_property
-    def _seats(self) -> DataFrame:
-        """The seats of each class that may have a partner. A subset is private if only the class's copies have it."""
+    def _suspects(self) -> DataFrame:
+        """The ids of the classes that may have a partner. A subset is private if only the class's copies have it."""
         task = partial(_filled_subsets, self._shingle_words, self._banding)
         private = (
             map_chunks(self._documents, task, "signature long, doc_id long")
@@ -111,17 +121,12 @@ class JaccardJoin:
             .agg(F.count("*").alias("private"))
         )
         seats = self._classes.join(self._digests.drop("digest"), "doc_id")
-        return self._work.keep(
-            seats.selectExpr("doc_id", "copies", "n_shingles", "inline(seats)")
-            .join(private, ["doc_id", "copies", "band"], "left")
-            .withColumn("is_open", F.expr("any(nvl(private, 0) < units) OVER (PARTITION BY doc_id)"))
-            .where("is_open")
-            .selectExpr("doc_id", "band", "n_shingles", "2 * segments - units AS spare_units")
-        )
+        seats = seats.selectExpr("doc_id", "copies", "inline(seats)").join(private, ["doc_id", "copies", "band"], "left")
+        return self._work.keep(seats.where("nvl(private, 0) < units").select("doc_id"))
 
     @cached_property
     def _sets(self) -> DataFrame:
-        texts = self._documents.join(self._seats.select("doc_id"), "doc_id", "left_semi")
+        texts = self._documents.join(self._suspects, "doc_id", "left_semi")
         return self._work.keep(annotate(texts, partial(_list_shingles, self._shingle_words), "shingles array<long>"))
 
     @cached_property
@@ -137,43 +142,10 @@ class JaccardJoin:
 
     @cached_property
     def _probes(self) -> DataFrame:
-        """The lists that each set must look into, once it has struck as many of its dearest units as it can spare.
-
-        A segment's first unit probes equal subsets. The second probes deletions equal to the subset, and subsets equal
-        to its deletions. A unit costs the length of those lists; units without postings are free and need no row.
-        """
-        seat = "PARTITION BY doc_id, band"
-        segments = (
-            self._postings.repartition("doc_id")
-            .groupBy("doc_id", F.expr(f"signature & {BAND_MASK} AS band"), "segment")
-            .agg(
-                F.expr("sum(if(deleted, 0, subsets - 1)) AS first_cost"),
-                F.expr("sum(if(deleted, subsets, deletions)) AS second_cost"),
-                F.expr("collect_list(struct(signature, deleted)) FILTER (WHERE NOT deleted) AS first_lists"),
-                F.expr(
-                    "collect_list(struct(signature, NOT deleted AS deleted)) FILTER (WHERE deletions > 0) AS second_lists"
-                ),
-                F.expr("sum(shingles * bigint(100 * ln(subsets))) AS support"),
-            )
-        )
-        both_units = "1, first_cost, first_lists, 2, greatest(first_cost, second_cost), second_lists"
-        return self._work.keep(
-            segments.selectExpr("doc_id", "band", "segment", "support", f"stack(2, {both_units}) AS (unit, cost, lists)")
-            .selectExpr(
-                "*",
-                f"row_number() OVER ({seat} ORDER BY cost DESC, unit DESC, segment) AS dearness",
-                f"sum(support) OVER ({seat}) AS total_support",
-            )
-            .where("cost > 0 AND size(lists) > 0")
-            .join(self._seats, ["doc_id", "band"])
-            .where("dearness > spare_units")
-            .selectExpr(
-                "doc_id",
-                f"greatest(n_shingles, {LEAST_WEIGHT}) AS weight",
-                "total_support / n_shingles AS typicality",
-                "inline(lists)",
-            )
-        )
+        """The lists that each set must look into."""
+        in_order = self._postings.repartition("doc_id").sortWithinPartitions("doc_id")
+        task = partial(_choose_probes, self._banding)
+        return self._work.keep(map_batches(in_order, lambda batches: map(task, whole_groups(batches, "doc_id")), _PROBES))
 
     @cached_property
     def _homes(self) -> DataFrame:
@@ -227,8 +199,8 @@ def _describe(shingle_words: int, banding: Banding, texts: pa.Array) -> Columns:
         digests[sizes > 0, half] = np.add.reduceat(terms, offsets_of(sizes)[:-1][sizes > 0])
     seats = banding.seats(sizes)
     order = np.argsort(seats.rows, kind="stable")
-    fields = {"band": seats.bands[order], "segments": seats.segments[order], "units": seats.units[order]}
-    return sizes, to_binaries(2 * np.arange(len(sizes) + 1), digests.ravel()), to_records(seats.rows, len(sizes), **fields)
+    listed = to_records(seats.rows, len(sizes), band=seats.bands[order], units=seats.units[order])
+    return sizes, to_binaries(2 * np.arange(len(sizes) + 1), digests.ravel()), listed
 
 
 def _list_shingles(shingle_words: int, texts: pa.Array) -> Columns:
@@ -249,16 +221,48 @@ def _index_entries(banding: Banding, chunk: pa.RecordBatch) -> Columns:
     seats = banding.seats(sizes)
     subsets = Subsets(sizes, shingles.view(np.uint64), seats)
     sources = np.append(np.arange(len(subsets.sizes)), subsets.of_shingles)
-    deleted = np.arange(len(sources)) >= len(subsets.sizes)
+    deleted, rows = np.arange(len(sources)) >= len(subsets.sizes), seats.rows[subsets.seats[sources]]
     return (
         np.append(subsets.signatures(), subsets.deletions()),
         deleted,
-        chunk["doc_id"].to_numpy()[seats.rows][subsets.seats[sources]],
+        chunk["doc_id"].to_numpy()[rows],
+        sizes[rows],
         subsets.numbers[sources],
         subsets.sizes[sources] * ~deleted,
     )
 
 
+def _choose_probes(banding: Banding, postings: pa.RecordBatch) -> Columns:
+    """Spend each set's units where the lists are shortest, given all of its postings.
+
+    A segment's first unit probes equal subsets. The second probes deletions equal to the subset, and subsets equal to its
+    deletions. A set is the more typical, the more sets share the subsets that its shingles are in.
+    """
+    own = {name: postings[name].to_numpy(zero_copy_only=False) for name in postings.schema.names}
+    order = np.lexsort((own["segment"], own["signature"] & BAND_MASK, own["doc_id"]))
+    own = {name: values[order] for name, values in own.items()}
+    bands, sizes, deleted = own["signature"] & BAND_MASK, own["set_size"].astype(np.int64), own["deleted"]
+    new_seat, new_segment = run_starts(own["doc_id"], bands), run_starts(own["doc_id"], bands, own["segment"])
+    seats, segments = np.cumsum(new_seat) - 1, np.cumsum(new_segment) - 1
+
+    first_costs = np.bincount(segments, np.where(deleted, 0, own["subsets"] - 1))
+    second_costs = np.bincount(segments, np.where(deleted, own["subsets"], own["deletions"]))
+    available, needed = banding.demands(sizes[new_seat], bands[new_seat])
+    units = allocate_units(seats[new_segment], first_costs, second_costs, 2 * available - needed)[segments]
+
+    first = np.flatnonzero((units >= 1) & ~deleted & (own["subsets"] > 1))
+    second = np.flatnonzero((units == 2) & (own["deletions"] > 0))
+    chosen = np.append(first, second)
+    support = np.bincount(seats, own["subset_size"] * np.log(own["subsets"]))
+    return (
+        own["signature"][chosen],
+        np.append(deleted[first], ~deleted[second]),
+        own["doc_id"][chosen],
+        np.maximum(sizes[chosen], LEAST_WEIGHT),
+        support[seats[chosen]] / sizes[chosen],
+    )
+
+
 def _compare_block(banding: Banding, spanning: bool, block: pa.Table) -> Columns:
     """Links from visitors to residents: all to a greater id, or if ``spanning`` just enough to connect the same sets."""
     visitors, residents = block.filter(block["visiting"]), block.filter(pc.invert(block["visiting"]))

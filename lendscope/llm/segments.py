@@ -68,10 +68,14 @@ class Banding:
         lower = np.searchsorted(self.tops, -(-sizes * numerator // denominator))
         rows = np.append(np.flatnonzero(sizes), np.flatnonzero(lower < own))
         bands = np.append(own[sizes > 0], lower[lower < own])
-        size, top = sizes[rows], self.tops[bands]
-        largest_partner = np.where(size <= top, size * denominator // numerator, top)
-        most_units = self._units(top, top * denominator // numerator)
-        return Seats(rows, bands, (most_units * SEGMENT_SLACK).astype(np.int64) + 2, self._units(size, largest_partner))
+        return Seats(rows, bands, *self.demands(sizes[rows], bands))
+
+    def demands(self, sizes: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The segments of each band, and the units that a set of each size must spend in it."""
+        (numerator, denominator), tops = self.threshold.as_integer_ratio(), self.tops[bands]
+        largest_partners = np.where(sizes <= tops, sizes * denominator // numerator, tops)
+        most_units = self._units(tops, tops * denominator // numerator)
+        return (most_units * SEGMENT_SLACK).astype(np.int64) + 2, self._units(sizes, largest_partners)
 
     def are_similar(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         return shared * self.threshold.denominator >= union * self.threshold.numerator
@@ -108,5 +112,17 @@ class Subsets:
         return _with_band(self._sums[self.of_shingles] - self._shingles, self._bands[self.of_shingles])
 
 
+def allocate_units(seats: np.ndarray, first_costs: np.ndarray, second_costs: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """The units, 0 to 2, that each segment gets if every seat strikes its ``spare`` dearest ones.
+
+    Segments come in order of their ``seats``. Those that cost nothing may be left out, as they are never struck first.
+    """
+    costs = np.append(np.maximum(first_costs, second_costs), first_costs)
+    # The sort is stable, so a second unit is struck before the first one of its segment even at equal cost.
+    segments = np.lexsort((-costs, np.tile(seats, 2))) % len(seats)
+    stays = ranges(0, 2 * np.bincount(seats)) >= spare[seats[segments]]
+    return np.bincount(segments[stays], minlength=len(seats))
+
+
 def _with_band(sums: np.ndarray, bands: np.ndarray) -> np.ndarray:
     return sums & ~np.uint64(BAND_MASK) | bands
