@@ -16,7 +16,7 @@ from lendscope.llm.decontamination import find_contamination
 from lendscope.llm.jaccard import JaccardJoin
 from lendscope.llm.packing import assemble_sequences, cut_pieces, pack_best_fit
 from lendscope.llm.queries import PACKING_END_ID, read_table
-from lendscope.llm.runtime import Steps, as_documents, quoted
+from lendscope.llm.runtime import IdSet, Steps, as_documents, quoted
 from lendscope.llm.substrings import remove_repeats
 from lendscope.llm.tokens import vocabulary_file
 from lendscope.llm.toxicity import train_toxicity
@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group of exact and near copies, keep the document with the smallest id."""
     with Steps(spark) as work:
         groups = JaccardJoin(docs, work=work).components()
-        copies = Steps(spark).keep(groups.where("doc_id <> component_id").select("doc_id"))
-    return _unfolded(as_documents(_folded(docs), ["others"]).join(copies, "doc_id", "left_anti"), docs)
+        copies = IdSet(groups.where("doc_id <> component_id"), Steps(spark))
+    return _unfolded(copies.without(as_documents(_folded(docs), ["others"])), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from lendscope.llm.arrays import from_lists, mix, offsets_of, run_starts, to_bin
 from lendscope.llm.components import connected_components
 from lendscope.llm.runtime import (
     Columns,
+    IdSet,
     Steps,
     annotate,
     as_documents,
@@ -110,7 +111,7 @@ class JaccardJoin:
         return self._work.keep(of_one_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
     @cached_property
-    def _suspects(self) -> DataFrame:
+    def _suspects(self) -> IdSet:
         """The ids of the classes that may have a partner. A subset is private if only the class's copies have it."""
         task = partial(_filled_subsets, self._shingle_words, self._banding)
         private = (
@@ -122,11 +123,11 @@ class JaccardJoin:
         )
         seats = self._classes.join(self._digests.drop("digest"), "doc_id")
         seats = seats.selectExpr("doc_id", "copies", "inline(seats)").join(private, ["doc_id", "copies", "band"], "left")
-        return self._work.keep(seats.where("nvl(private, 0) < units").select("doc_id"))
+        return IdSet(seats.where("nvl(private, 0) < units"), self._work)
 
     @cached_property
     def _sets(self) -> DataFrame:
-        texts = self._documents.join(self._suspects, "doc_id", "left_semi")
+        texts = self._suspects.only(self._documents)
         return self._work.keep(annotate(texts, partial(_list_shingles, self._shingle_words), "shingles array<long>"))
 
     @cached_property

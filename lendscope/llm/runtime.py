@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 import lendscope
 from lendscope.llm.arrays import offsets_of, run_starts
+from lendscope.operators.joins import fits_broadcast
 from lendscope.sources.files import FileSystem
 from lendscope.sources.scratch import Scratch
 
@@ -45,6 +46,32 @@ class Steps(Scratch):
             settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+class IdSet:
+    """Document ids packed into bitmaps of 64 neighbours.
+
+    Ids are mostly handed out in sequence, so Spark can broadcast up to 64 times as many of them in this form, and then
+    filters the texts where they lie. Beyond its broadcast threshold it shuffles them, as for any join.
+    """
+
+    def __init__(self, rows: DataFrame, work: Steps):
+        blocks = rows.groupBy(F.expr("shiftright(doc_id, 6) AS id_block"))
+        self._bitmaps = work.keep(blocks.agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS id_bits")))
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return fits_broadcast(self._bitmaps)
+
+    def only(self, documents: DataFrame) -> DataFrame:
+        return self._join(documents, "left_semi")
+
+    def without(self, documents: DataFrame) -> DataFrame:
+        return self._join(documents, "left_anti")
+
+    def _join(self, documents: DataFrame, how: str) -> DataFrame:
+        is_member = F.expr("shiftright(doc_id, 6) = id_block AND getbit(id_bits, int(doc_id & 63)) = 1")
+        return documents.join(self._bitmaps, is_member, how)
+
+
 def prepare(spark: SparkSession) -> None:
     """Send this library to the executors, and keep Arrow batches small unless the user has chosen a size."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
