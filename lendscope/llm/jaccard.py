@@ -4,8 +4,9 @@
 2. Segment subsets are counted over the corpus. A set that can spend all its units on subsets which no other class has
    is without a partner. Most sets end here, and their shingles are never shuffled.
 3. The other sets index their subsets and one-deletion neighbourhoods, and spend their units where lists are shortest.
-4. Candidates are verified in blocks. Sets that probe the same lists gather around a *hub*, the most typical of them, and
-   a set *visits* each block in which its probes find something. So a family of near copies is never written out as pairs.
+4. Candidates are verified in blocks. Sets that probe the same lists gather around a *hub*, the most typical of them,
+   and are compared there first. Then a set *visits* each other block in which its probes find something that it is not
+   connected to yet. So a family of near copies is never written out as pairs.
 
 See ``segments`` for subsets and units. Every summary is written out before it is joined back, which leaves adaptive
 execution free to split the rows of a hot signature, class or hub.
@@ -13,17 +14,17 @@ execution free to split the rows of a hot signature, class or hub.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from fractions import Fraction
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import from_lists, mix, offsets_of, run_starts, to_binaries, to_lists, to_records
+from lendscope.llm.blocks import connect_visitors, find_leaders, list_links
 from lendscope.llm.components import connected_components
 from lendscope.llm.runtime import (
     Columns,
@@ -42,6 +43,8 @@ from lendscope.llm.segments import BAND_MASK, Banding, Subsets, allocate_units,
 BLOCK_SHINGLES = 250_000
 # A smaller set counts as this large, which bounds the number of sets in a block.
 LEAST_WEIGHT = 100
+# Sets that share only an empty subset are unrelated and lie in as many blocks, so such a list costs this much more.
+EMPTY_SUBSET_COST = 100
 
 _LIST = ["signature", "deleted"]
 _BLOCK = ["hub", "part"]
@@ -53,9 +56,9 @@ _PROBES = "signature long, deleted boolean, doc_id long, weight long, typicality
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words`` consecutive words have a similarity of ``threshold`` or more.
 
-    Words are parted by ASCII white space, with A-Z lower-cased, and shingles are told apart by 64-bit hashes. A text with
-    fewer words has its whole sequence as one shingle. A null or blank text has none and is linked with nothing, not even
-    with another such text. See the package's docstring for other odd rows.
+    Words are parted by ASCII white space, with A-Z lower-cased, and shingles are told apart by 64-bit hashes. A text
+    with fewer words has its whole sequence as one shingle. A null or blank text has none and is linked with nothing,
+    not even with another such text. See the package's docstring for other odd rows.
 
     Results read from ``work``, by default a folder that lasts as long as the application.
     """
@@ -86,15 +89,17 @@ class JaccardJoin:
         """
         blocks = self._postings.join(self._homes, "doc_id").select(*_LIST, *_BLOCK)
         visits = self._probes.join(self._work.keep(blocks.distinct()), _LIST)
-        return self._verify(visits, spanning=False).withColumn("similarity", F.expr("shared / union_size"))
+        return self._verify(visits, list_links, _LINKS).withColumn("similarity", F.expr("shared / union_size"))
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-        to_hubs = self._verify(self._homes.selectExpr("hub AS doc_id", "1L AS weight", *_BLOCK), spanning=True)
-        others = self._verify(self._open_visits(to_hubs), spanning=True)
-        groups = connected_components(to_hubs.union(others), self._work).withColumnRenamed("node", "doc_id")
+        labelled = self._labelled()
+        between_blocks = self._verify(self._open_visits(labelled), connect_visitors, "left long, right long")
+        links = between_blocks.union(labelled.select("doc_id", "label.leader"))
+        groups = connected_components(links, self._work).withColumnRenamed("node", "doc_id")
         classes = self._classes.join(groups, "doc_id", "left")
-        return self._per_document(classes.selectExpr("digest", "nvl(component, doc_id) AS component_id"), "component_id")
+        by_digest = classes.selectExpr("digest", "nvl(component, doc_id) AS component_id")
+        return self._per_document(by_digest, "component_id")
 
     def _per_document(self, by_digest: DataFrame, name: str) -> DataFrame:
         joined = self._digests.where("n_shingles > 0").join(by_digest, "digest").select("doc_id", "n_shingles", name)
@@ -103,7 +108,8 @@ class JaccardJoin:
     @cached_property
     def _digests(self) -> DataFrame:
         schema = "n_shingles long, digest binary, seats array<struct<band: long, units: long>>"
-        return self._work.keep(annotate(self._documents, partial(_describe, self._shingle_words, self._banding), schema))
+        task = partial(_describe, self._shingle_words, self._banding)
+        return self._work.keep(annotate(self._documents, task, schema))
 
     @cached_property
     def _classes(self) -> DataFrame:
@@ -121,8 +127,11 @@ class JaccardJoin:
             .groupBy("doc_id", "copies", F.expr(f"signature & {BAND_MASK} AS band"))
             .agg(F.count("*").alias("private"))
         )
-        seats = self._classes.join(self._digests.drop("digest"), "doc_id")
-        seats = seats.selectExpr("doc_id", "copies", "inline(seats)").join(private, ["doc_id", "copies", "band"], "left")
+        seats = (
+            self._classes.join(self._digests.drop("digest"), "doc_id")
+            .selectExpr("doc_id", "copies", "inline(seats)")
+            .join(private, ["doc_id", "copies", "band"], "left")
+        )
         return IdSet(seats.where("nvl(private, 0) < units"), self._work)
 
     @cached_property
@@ -146,7 +155,8 @@ class JaccardJoin:
         """The lists that each set must look into."""
         in_order = self._postings.repartition("doc_id").sortWithinPartitions("doc_id")
         task = partial(_choose_probes, self._banding)
-        return self._work.keep(map_batches(in_order, lambda batches: map(task, whole_groups(batches, "doc_id")), _PROBES))
+        probes = map_batches(in_order, lambda batches: map(task, whole_groups(batches, "doc_id")), _PROBES)
+        return self._work.keep(probes)
 
     @cached_property
     def _homes(self) -> DataFrame:
@@ -159,24 +169,28 @@ class JaccardJoin:
         part = F.expr(f"pmod(xxhash64(doc_id), ceil(family_weight / {self._block_shingles}))")
         return self._work.keep(chosen.join(families, "hub").withColumn("part", part))
 
-    def _open_visits(self, to_hubs: DataFrame) -> DataFrame:
-        """The visits that could still join two groups, given which sets are linked to their hub.
+    def _labelled(self) -> DataFrame:
+        """Each probing set's block, and a label that it shares only with sets that it is connected to."""
+        hubs = self._homes.selectExpr("hub AS doc_id", *_BLOCK, "true AS visiting").distinct()
+        meeting = hubs.union(self._homes.selectExpr("doc_id", *_BLOCK, "false")).join(self._sets, "doc_id")
+        leaders = map_groups(meeting, _BLOCK, partial(find_leaders, self._banding), "doc_id long, leader long")
+        label = "struct(if(leader = hub, family_weight, 0) AS pull, leader) AS label"
+        return self._work.keep(self._homes.join(leaders, "doc_id").selectExpr("doc_id", *_BLOCK, label))
+
+    def _open_visits(self, labelled: DataFrame) -> DataFrame:
+        """The visits that could still join two groups.
 
-        Sets with one label are known to be connected. Both ends of a link find each other, so it is enough that the end
-        with the lesser label visits. Large families have the greatest labels and stay at home.
+        Both ends of a link find each other, so it is enough that the end with the lesser label visits. Large families
+        have the greatest labels and stay at home.
         """
-        label = "if(left IS NULL, struct(0L AS pull, doc_id AS id), struct(family_weight AS pull, hub AS id))"
-        linked = to_hubs.selectExpr("right AS doc_id", "left")
-        labelled = self._homes.join(linked, "doc_id", "left").selectExpr("doc_id", *_BLOCK, f"{label} AS label")
-        labelled = self._work.keep(labelled)
         listed = self._postings.select(*_LIST, "doc_id").join(labelled, "doc_id")
         blocks = self._work.keep(listed.groupBy(*_LIST, *_BLOCK).agg(F.max("label").alias("block_label")))
         lists = self._work.keep(blocks.groupBy(*_LIST).agg(F.max("block_label").alias("list_label")))
-        probes = self._probes.join(labelled.select("doc_id", "label"), "doc_id")
+        probes = self._probes.join(labelled.select("doc_id", "label", F.struct(*_BLOCK).alias("home")), "doc_id")
         outdone = self._work.keep(probes.join(lists, _LIST).where("label < list_label"))
-        return outdone.join(blocks, _LIST).where("label < block_label")
+        return outdone.join(blocks, _LIST).where("label < block_label AND home <> struct(hub, part)")
 
-    def _verify(self, visits: DataFrame, spanning: bool) -> DataFrame:
+    def _verify(self, visits: DataFrame, compare: Callable[[Banding, pa.Table], Columns], schema: str) -> DataFrame:
         """Compare visitors with the residents of the blocks they visit. A crowded block receives them in shifts."""
         visits = self._work.keep(visits.select("doc_id", "weight", *_BLOCK).distinct())
         shifts = visits.groupBy(*_BLOCK).agg(F.expr(f"ceil(sum(weight) / {self._block_shingles}) AS shifts"))
@@ -188,8 +202,7 @@ class JaccardJoin:
             "doc_id", *_BLOCK, "false AS visiting", "explode(sequence(0L, shifts - 1)) AS shift"
         )
         meeting = visitors.union(residents).join(self._sets, "doc_id")
-        task = partial(_compare_block, self._banding, spanning)
-        return self._work.keep(map_groups(meeting, [*_BLOCK, "shift"], task, _LINKS))
+        return self._work.keep(map_groups(meeting, [*_BLOCK, "shift"], partial(compare, self._banding), schema))
 
 
 def _describe(shingle_words: int, banding: Banding, texts: pa.Array) -> Columns:
@@ -229,15 +242,15 @@ def _index_entries(banding: Banding, chunk: pa.RecordBatch) -> Columns:
         chunk["doc_id"].to_numpy()[rows],
         sizes[rows],
         subsets.numbers[sources],
-        subsets.sizes[sources] * ~deleted,
+        subsets.sizes[sources] - deleted,
     )
 
 
 def _choose_probes(banding: Banding, postings: pa.RecordBatch) -> Columns:
     """Spend each set's units where the lists are shortest, given all of its postings.
 
-    A segment's first unit probes equal subsets. The second probes deletions equal to the subset, and subsets equal to its
-    deletions. A set is the more typical, the more sets share the subsets that its shingles are in.
+    A segment's first unit probes equal subsets. The second probes deletions equal to the subset, and subsets equal to
+    its deletions. A set is the more typical, the more sets share the subsets that its shingles are in.
     """
     own = {name: postings[name].to_numpy(zero_copy_only=False) for name in postings.schema.names}
     order = np.lexsort((own["segment"], own["signature"] & BAND_MASK, own["doc_id"]))
@@ -246,15 +259,16 @@ def _choose_probes(banding: Banding, postings: pa.RecordBatch) -> Columns:
     new_seat, new_segment = run_starts(own["doc_id"], bands), run_starts(own["doc_id"], bands, own["segment"])
     seats, segments = np.cumsum(new_seat) - 1, np.cumsum(new_segment) - 1
 
-    first_costs = np.bincount(segments, np.where(deleted, 0, own["subsets"] - 1))
-    second_costs = np.bincount(segments, np.where(deleted, own["subsets"], own["deletions"]))
+    price = np.where(own["subset_size"] == 0, EMPTY_SUBSET_COST, 1)
+    first_costs = np.bincount(segments, price * np.where(deleted, 0, own["subsets"] - 1))
+    second_costs = np.bincount(segments, price * np.where(deleted, own["subsets"], own["deletions"]))
     available, needed = banding.demands(sizes[new_seat], bands[new_seat])
     units = allocate_units(seats[new_segment], first_costs, second_costs, 2 * available - needed)[segments]
 
     first = np.flatnonzero((units >= 1) & ~deleted & (own["subsets"] > 1))
     second = np.flatnonzero((units == 2) & (own["deletions"] > 0))
     chosen = np.append(first, second)
-    support = np.bincount(seats, own["subset_size"] * np.log(own["subsets"]))
+    support = np.bincount(seats, own["subset_size"] * ~deleted * np.log(own["subsets"]))
     return (
         own["signature"][chosen],
         np.append(deleted[first], ~deleted[second]),
@@ -262,34 +276,3 @@ def _choose_probes(banding: Banding, postings: pa.RecordBatch) -> Columns:
         np.maximum(sizes[chosen], LEAST_WEIGHT),
         support[seats[chosen]] / sizes[chosen],
     )
-
-
-def _compare_block(banding: Banding, spanning: bool, block: pa.Table) -> Columns:
-    """Links from visitors to residents: all to a greater id, or if ``spanning`` just enough to connect the same sets."""
-    visitors, residents = block.filter(block["visiting"]), block.filter(pc.invert(block["visiting"]))
-    ids = residents["doc_id"].to_numpy()
-    groups, links = np.arange(len(ids)), [np.zeros((4, 0), np.int64)]
-    for visitor, shared, union in _overlaps(visitors, residents):
-        similar = np.flatnonzero(banding.are_similar(shared, union))
-        if spanning:
-            met, firsts = np.unique(groups[similar], return_index=True)
-            groups[np.isin(groups, met)] = met[:1]
-            similar = similar[firsts]
-        else:
-            similar = similar[ids[similar] > visitor]
-        links.append(np.stack([np.full(len(similar), visitor), ids[similar], shared[similar], union[similar]]))
-    return [*np.concatenate(links, axis=1)]
-
-
-def _overlaps(visitors: pa.Table, residents: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each visitor: its id, and the sizes of its intersection and its union with every resident."""
-    sizes, shingles = from_lists(residents["shingles"])
-    visitor_sizes, visitor_shingles = from_lists(visitors["shingles"])
-    known, codes = np.unique(np.append(shingles, visitor_shingles), return_inverse=True)
-    resident_codes, *visitor_codes = np.split(codes, len(shingles) + offsets_of(visitor_sizes)[:-1])
-    held, starts = np.zeros(len(known), bool), offsets_of(sizes)[:-1]
-    for visitor, own in zip(visitors["doc_id"].to_pylist(), visitor_codes):
-        held[own] = True
-        shared = np.add.reduceat(held.take(resident_codes), starts, dtype=np.int64)
-        held[own] = False
-        yield visitor, shared, sizes + len(own) - shared

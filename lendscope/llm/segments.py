@@ -1,8 +1,9 @@
 """Shingle sets, and the partition of their universe into segments that the Jaccard join rests on.
 
 Two similar sets differ in at most H shingles. If the universe is cut into more than H segments, the two sets agree on
-at least one of them. More generally, let a set spend H + 1 *units* on its segments: one unit finds partners that agree on
-the segment, a second also those that differ there by one shingle. Every partner is then found (Deng and others, 2015).
+at least one of them. More generally, let a set spend H + 1 *units* on its segments: one unit finds partners that agree
+on the segment, a second also those that differ there by one shingle. Every partner is then found (Deng and others,
+2015).
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ BAND_MASK = 63
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes and the sorted 64-bit members of each text's set. A text of fewer words, but not none, is one shingle."""
+    """The size and sorted 64-bit members of each text's set. A text of fewer words, but not none, is one shingle."""
     words = Words(texts, CASELESS)
     counts = np.maximum(words.counts - length + 1, words.counts > 0)
     rows, starts = owners(counts), ranges(words.offsets[:-1], counts)
@@ -112,7 +113,9 @@ class Subsets:
         return _with_band(self._sums[self.of_shingles] - self._shingles, self._bands[self.of_shingles])
 
 
-def allocate_units(seats: np.ndarray, first_costs: np.ndarray, second_costs: np.ndarray, spare: np.ndarray) -> np.ndarray:
+def allocate_units(
+    seats: np.ndarray, first_costs: np.ndarray, second_costs: np.ndarray, spare: np.ndarray
+) -> np.ndarray:
     """The units, 0 to 2, that each segment gets if every seat strikes its ``spare`` dearest ones.
 
     Segments come in order of their ``seats``. Those that cost nothing may be left out, as they are never struck first.

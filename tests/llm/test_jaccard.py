@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lendscope.llm.blocks import connect_visitors, list_links
 from lendscope.llm.components import connected_components
 from lendscope.llm.jaccard import BLOCK_SHINGLES, JaccardJoin
 from lendscope.llm.runtime import Steps
@@ -43,7 +44,8 @@ def assert_like_brute_force(join, texts, length, threshold):
     components = smallest_reachable(classes, [link[:2] for link in links])
     assert sorted(tuple(row)[:4] for row in join.pairs().collect()) == links
     assert sorted(join.membership().collect()) == [(key, len(own), classes[key]) for key, own in enumerate(sets)]
-    assert sorted(join.components().collect()) == [(key, len(own), components[classes[key]]) for key, own in enumerate(sets)]
+    expected = [(key, len(own), components[classes[key]]) for key, own in enumerate(sets)]
+    assert sorted(join.components().collect()) == expected
     return links
 
 
@@ -79,8 +81,8 @@ def test_any_two_sizes_that_can_be_similar_meet_with_enough_units(threshold):
 @pytest.mark.parametrize(("length", "threshold", "block"), [(1, 0.8, 400), (2, 0.55, BLOCK_SHINGLES)])
 def test_no_link_is_lost_near_the_threshold_or_between_blocks(spark, length, threshold, block):
     texts = drifting_families(length)
-    links = assert_like_brute_force(JaccardJoin(documents(spark, texts), length, threshold, block), texts, length, threshold)
-    assert len(links) > 200
+    join = JaccardJoin(documents(spark, texts), length, threshold, block)
+    assert len(assert_like_brute_force(join, texts, length, threshold)) > 200
 
 
 def test_odd_rows_copies_exact_thresholds_and_very_long_texts(spark):
@@ -91,14 +93,25 @@ def test_odd_rows_copies_exact_thresholds_and_very_long_texts(spark):
     assert [link[:2] for link in links] == [(0, 1), (6, 7)]
 
 
-def test_a_family_of_near_copies_takes_about_one_link_each(spark, monkeypatch):
-    verified, verify = [], JaccardJoin._verify
-    monkeypatch.setattr(JaccardJoin, "_verify", lambda *given, **named: verified.append(verify(*given, **named)) or verified[-1])
+def test_a_family_of_near_copies_is_connected_almost_without_visits_between_blocks(spark, monkeypatch):
+    visitors, verify = [], JaccardJoin._verify
+
+    def recording(join, visits, *how):
+        visitors.extend(visits.select("doc_id").distinct().collect())
+        return verify(join, visits, *how)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", recording)
     base = words(150, 1)
     texts = [" ".join([*base[: key % 150], f"edit{key}", *base[key % 150 + 1 :]]) for key in range(1500)]
     groups = JaccardJoin(documents(spark, texts), block_shingles=30_000).components()
     assert {row.component_id for row in groups.collect()} == {0}
-    assert sum(links.count() for links in verified) < 2 * len(texts)
+    assert len(visitors) < len(texts) / 20
+
+
+def test_a_shift_without_visitors_has_no_links():
+    block = pa.table({"doc_id": [1, 2], "visiting": [False, False], "shingles": [[7], [7]]})
+    for compare in (connect_visitors, list_links):
+        assert {len(column) for column in compare(Banding(Fraction(4, 5)), block)} == {0}
 
 
 def test_no_documents(spark):
@@ -110,6 +123,7 @@ def test_components_of_a_long_path_and_a_tangle(spark):
     path = draw.sample(range(100, 140), 40)
     links = [*zip(path, path[1:]), *((draw.randrange(-30, 30), draw.randrange(-30, 30)) for _ in range(40))]
     left, right = zip(*links)
+    edges = spark.createDataFrame(pa.table({"left": left, "right": right}))
     with Steps(spark) as work:
-        found = dict(connected_components(spark.createDataFrame(pa.table({"left": left, "right": right})), work).collect())
+        found = dict(connected_components(edges, work).collect())
     assert found == {node: least for node, least in smallest_reachable(left + right, links).items() if node != least}
