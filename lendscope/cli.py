@@ -36,7 +36,7 @@ from lendscope.session import build_session
 from lendscope.sources.base import Source, WritableSource
 from lendscope.sources.catalog import Catalog
 from lendscope.sources.database import DEFAULT_CONNECTIONS, Database
-from lendscope.sources.folder import FILE_FORMATS, Arrivals, TableFolder
+from lendscope.sources.folder import DEFAULT_FILES_PER_BATCH, FILE_FORMATS, Arrivals, TableFolder
 from lendscope.sources.reports import CSV_READ_OPTIONS, CsvReport
 from lendscope.streaming.daemon import start_polling, start_scoring_daemon
 from lendscope.streaming.extracts import start_extract_validation
@@ -47,7 +47,6 @@ from lendscope.streaming.runner import DEFAULT_POLL_SECONDS, Pace, keep_running
 # Database credentials come from the environment, so that they show in neither the process list nor the shell history.
 CREDENTIAL_VARIABLES = {"user": "LENDSCOPE_DB_USER", "password": "LENDSCOPE_DB_PASSWORD"}
 SHOWN_ROWS = 100
-DEFAULT_FILES_PER_BATCH = 1000
 
 
 class Run:

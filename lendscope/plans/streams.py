@@ -13,6 +13,7 @@ from lendscope.operators.feeds import BORROWER_CHANGES, NEW_LOANS
 from lendscope.plans.inputs import BOOKS_CLOSED, bundles, outcomes_in, pending_in, scorer_in, workspace_over
 from lendscope.schemas import BOOK_TABLES, CUSTOMER_FEED, EXTRACTS, LOAN_FEED, LOANS, REPAYMENTS
 from lendscope.sources.folder import TableFolder
+from lendscope.sources.scratch import keep
 from lendscope.streaming.daemon import start_scoring_daemon
 from lendscope.streaming.extracts import REASON_COUNTS, start_extract_validation
 from lendscope.streaming.intake import loans_from_feed, rejected_loans, start_feed_scoring
@@ -55,7 +56,7 @@ def stream_retry_rejected(
     workspace = workspace_over(spark, data_dir, workspace_dir)
     scorer = scorer_in(workspace, data_dir)
     scorer.run(now)
-    rejected = pending_in(workspace)
+    rejected = keep(pending_in(workspace))
     streams = {BORROWER_CHANGES: TableFolder(spark, data_dir).stream(CUSTOMER_FEED)}
     start_feed_scoring(streams, workspace, scorer.models, rejected_loans, Pace.drain_at(now)).awaitTermination()
     return outcomes_in(workspace, rejected).select("loan_id", "customer_id", "outcome", *_VERDICT)

@@ -21,6 +21,8 @@ from lendscope.sources.reports import CSV_READ_OPTIONS
 FILE_FORMATS = ("parquet", "orc", "csv")
 # The columns of this many files are looked up side by side.
 FILES_AT_ONCE = 32
+# A stream works off a backlog in batches of this many files, so that a failure loses only that much work.
+DEFAULT_FILES_PER_BATCH = 1000
 
 # The path, size and time of change of each file of a table.
 FileStates = frozenset[tuple[str, int, int]]
@@ -63,7 +65,7 @@ class TableFolder:
         self._require_columns(spec.needing(*set(spec.needed).intersection(rows.columns)), input_paths(rows))
         return rows
 
-    def stream(self, spec: TableSpec, max_files_per_batch: int | None = None) -> Arrivals:
+    def stream(self, spec: TableSpec, max_files_per_batch: int | None = DEFAULT_FILES_PER_BATCH) -> Arrivals:
         """The table's files as a stream: those already there, then each new one."""
         self.verify(spec)
         path = self.path(spec)
@@ -83,6 +85,7 @@ class TableFolder:
         """The table's files. They are listed and not opened."""
         with self._opening(spec):
             files = self.spark.read.load(self.path(spec), "binaryFile")
+            files = files.coalesce(self.spark.sparkContext.defaultParallelism)
             return frozenset(map(tuple, files.selectExpr("path", "length", "unix_micros(modificationTime)").collect()))
 
     def changes(

@@ -47,6 +47,8 @@ class ArrivalScorer:
                 retried = news.concerned(waiting, work)
                 if not news.concerns_all:
                     retried = work.keep(retried.union(with_keys_of(waiting, arrivals, "loan_id")))
+                    if arrivals.isEmpty() and retried.isEmpty():
+                        return
                 due = _newest_copies(retried.unionByName(arrivals))
                 batch = self._scorer.validate_pending(work, now, due, is_partial=not news.concerns_all)
                 self._scorer.store_verdicts(batch)
