@@ -4,8 +4,9 @@ A difference cover modulo a period holds, for any distance, two positions that f
 at cover positions, two copies of a long passage still have an anchor at the same place in the passage, however they
 are shifted against each other. Only about a quarter of all positions then go through the corpus-wide shuffle.
 
-A shared anchor is extended in two steps. Its *reach* is the stretch of all windows that hold it. If every occurrence has
-the same reach, all of that is repeated. If not, a match ends nearby, and each of those windows is compared on its own.
+A shared anchor is extended in two steps. Its *reach* is the stretch of all windows that hold it. If every occurrence
+has the same reach, all of that is repeated. If not, a match ends nearby, and each of those windows is compared on its
+own.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from lendscope.llm.arrays import (
     to_binaries,
     to_records,
 )
-from lendscope.llm.runtime import Columns, Steps, as_documents, carried, chunks, map_batches, map_chunks, quoted
+from lendscope.llm.runtime import Columns, IdSet, Steps, as_documents, carried, chunks, map_batches, map_chunks, quoted
 from lendscope.llm.words import SEQUENCE_BASES, VERBATIM, SpanHasher, Words
 
 # Perfect difference sets, by period: each nonzero remainder is the difference of exactly one pair.
@@ -94,18 +95,29 @@ def remove_repeats(documents: DataFrame, window: int = 35, carry: Sequence[str]
     texts = documents.select("doc_id", "text")
     with Steps(spark) as work:
         anchors = work.keep(_shared(texts, partial(_anchors, anchoring), by="fingerprint"))
-        near_an_end = texts.join(anchors.where("size(diverging) > 0").select("doc_id", "diverging"), "doc_id")
+        diverging = anchors.where("size(diverging) > 0").select("doc_id", "diverging")
+        concerned = IdSet(diverging, work)
+        near_an_end = (concerned.only(texts) if concerned.fits_broadcast else texts).join(diverging, "doc_id")
         windows = _shared(near_an_end, partial(_extensions, anchoring), by="fingerprint, detail")
         repeats = Steps(spark).keep(
             anchors.selectExpr("doc_id", "repeated AS anchors")
             .join(windows.selectExpr("doc_id", "repeated AS windows"), "doc_id", "left")
             .where("size(anchors) > 0 OR windows IS NOT NULL")
         )
-    marked = documents.select("doc_id", "text", F.struct(*kept).alias("kept")).join(repeats, "doc_id", "left")
+    marked = _with_marks(documents.select("doc_id", "text", F.struct(*kept).alias("kept")), repeats)
     result = map_chunks(marked.drop("doc_id"), partial(_cut, anchoring), StructType([marked.schema["kept"], *cleaned]))
     return result.select("kept.*", *cleaned.names)
 
 
+def _with_marks(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """A left join in which, if their ids can be broadcast, only the marked documents are shuffled."""
+    marked = IdSet(marks, Steps(documents.sparkSession))
+    if not marked.fits_broadcast:
+        return documents.join(marks, "doc_id", "left")
+    joined = marked.only(documents).join(marks, "doc_id")
+    return joined.unionByName(marked.without(documents), allowMissingColumns=True)
+
+
 def _shared(texts: DataFrame, fingerprints: Callable[[pa.RecordBatch], Columns], by: str) -> DataFrame:
     """Per document, the positions whose fingerprint occurs elsewhere too.
 
@@ -172,7 +184,8 @@ def _settle_locally(fingerprints: np.ndarray, details: np.ndarray, ids: np.ndarr
     """Decide what these rows show on their own, so that a passage found everywhere does not meet in one task.
 
     Rows that repeat here are flagged, or lose their detail if they diverge. One of them keeps the fingerprint and
-    speaks for all in the shuffle; the others get scattered fingerprints that match nothing.
+    speaks for all in the shuffle; the others get scattered fingerprints that match nothing. A repeated task decides
+    alike, given its documents in the same order, as files and sorted joins deliver them.
     """
     order = np.argsort(fingerprints)
     is_first = run_starts(fingerprints[order])

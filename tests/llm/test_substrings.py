@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lendscope.llm.substrings import DIFFERENCE_COVERS, Anchoring, _settle_locally, remove_repeats
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows, words
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import by_key
 
 
@@ -37,23 +37,24 @@ def test_the_usual_window_hashes_under_a_quarter_of_the_positions():
 
 def test_a_passage_of_just_one_window_is_found_at_every_pair_of_shifts_and_a_shorter_one_never(spark):
     texts = [
-        " ".join([*words(shift, 2 * case + side), *words(length, -1 - case - 10**6), *words(case % 3, 10**7 + case + side)])
+        f"{prose(shift, 2 * case + side)} {prose(length, 10**6 + case)} {prose(case % 3, 10**7 + case + side)}"
         for length in (34, 35)
         for case in range(length * 441, length * 441 + 441)
         for side, shift in enumerate(divmod(case % 441, 21))
     ]
-    assert_like_brute_force(remove_repeats(documents(spark, texts[0::2] + texts[1::2])), texts[0::2] + texts[1::2], 35)
+    apart = texts[0::2] + texts[1::2]
+    assert_like_brute_force(remove_repeats(documents(spark, apart)), apart, 35)
 
 
 @pytest.mark.parametrize(("window", "vocabulary"), [(1, 5000), (12, 2)])
-def test_chance_repeats_that_overlap_in_every_way(spark, window, vocabulary):
+def test_chance_repeats_that_overlap_in_every_way_without_broadcasts(spark, large_scale, window, vocabulary):
     texts = [prose(seed, seed, vocabulary) for seed in range(60)]
     assert_like_brute_force(remove_repeats(documents(spark, texts), window), texts, window)
 
 
 def test_odd_rows_copies_and_a_very_long_text(spark):
-    shared = prose(80, 1)
-    texts = [prose(50, 2), shared, shared, f"{prose(150_000, 3)}\n{shared[:400]} end", "la " * 36, "lo " * 35, *ODD_TEXTS]
+    shared, long = prose(80, 1), prose(150_000, 3)
+    texts = [prose(50, 2), shared, shared, f"{long}\n{shared[:400]} end", "la " * 36, "lo " * 35, *ODD_TEXTS]
     result = remove_repeats(with_odd_rows(spark, texts), carry=["kept", "n_words", "a.b`c"])
     assert result.columns == ["doc_id", "kept", "a.b`c", "text", "n_words", "n_removed", "removed"]
     assert_like_brute_force(result, texts, 35)
