@@ -38,11 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 35 words or more that occurs twice. A document goes only if it consisted of such passages."""
+    """Cut every passage of 35 words or more that occurs twice. A document goes only if nothing else is left."""
     cleaned = remove_repeats(_folded(docs), carry=["others"]).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-        cleaned = cleaned.withColumn("others", F.col("others").withField("n_chars", F.coalesce(length, "others.n_chars")))
+        others = F.col("others").withField("n_chars", length.otherwise(F.col("others.n_chars")))
+        cleaned = cleaned.withColumn("others", others)
     return _unfolded(cleaned, docs)
 
 
@@ -67,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and stays until the next one is."""
+    """Apply the stages to ``documents``. Each result stays in the shared folder until the next one is written."""
     docs = read_table(spark, sf_dir, "documents")
     with ExitStack() as earlier:
         for _, stage in STAGES:

@@ -85,7 +85,7 @@ class HashIndex:
         self._present[hashes >> self._shift] = True
 
     def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a place in ``hashes`` and a place in the list that hold the same hash, in order of the first."""
+        """Every pair of a place in ``hashes`` and a place in the list with the same hash, in order of the first."""
         places = np.flatnonzero(self._present.take((hashes >> self._shift).view(np.int64)))
         first = np.searchsorted(self._sorted, hashes[places], "left")
         sizes = np.searchsorted(self._sorted, hashes[places], "right") - first

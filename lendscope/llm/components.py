@@ -11,7 +11,7 @@ from lendscope.llm.runtime import Steps
 def connected_components(links: DataFrame, work: Steps) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for the links between ``left`` and ``right``.
 
-    The smallest node of a component gets no row. The rounds grow only with the logarithm of a component's size. Minima
+    The smallest node of a component gets no row. The steps grow only with the logarithm of a component's size. Minima
     are aggregated before each shuffle and written out before each join, so that Spark can split a crowded node.
     """
     edges = links.where("left <> right").selectExpr("greatest(left, right) AS node", "least(left, right) AS parent")
@@ -44,4 +44,5 @@ def _lowest_parents(edges: DataFrame, work: Steps) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a parent has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    return ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(has_parent) AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

@@ -31,9 +31,9 @@ def find_contamination(
 ) -> DataFrame:
     """Search every document for every run of ``window`` words of every item of ``benchmark`` (``item_id``, ``text``).
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. An item shorter than a window
-    is searched for whole, and one without words is ignored. An item without an id causes hits but is not listed; rows
-    with one id are listed once. See the package's docstring for odd documents.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. An item shorter than a
+    window is searched for whole, and one without words is ignored. An item without an id causes hits but is not listed;
+    rows with one id are listed once. See the package's docstring for odd documents.
 
     The corpus is scanned once, with no shuffle, for each ``shard_bytes`` of benchmark text.
 
@@ -74,7 +74,7 @@ def find_contamination(
 
 
 class ItemSearch:
-    """The windows of some benchmark items, with one searcher per length so that short items do not shorten the skips."""
+    """The windows of some benchmark items, with a searcher per length so that short items shorten no skips."""
 
     def __init__(self, items: pa.Table, window: int):
         ids = items["item_id"].combine_chunks().dictionary_encode()
@@ -108,7 +108,8 @@ class ItemSearch:
             sizes = item_offsets[patterns + 1] - item_offsets[patterns]
             sightings.append((np.repeat(rows, sizes), items[ranges(item_offsets[patterns], sizes)]))
         starts, ends, rows = merge_spans(*map(np.concatenate, zip(*spans)))
-        hit = to_lists(np.bincount(rows, ends - starts, len(texts)), ranges(starts - words.offsets[rows], ends - starts))
+        positions = ranges(starts - words.offsets[rows], ends - starts)
+        hit = to_lists(np.bincount(rows, ends - starts, len(texts)), positions)
         rows, items = _distinct_pairs(*map(np.concatenate, zip(*sightings)))
         return words.counts, hit, to_lists(np.bincount(rows, minlength=len(texts)), self._item_ids.take(items))
 

@@ -1,7 +1,7 @@
 """A forest of random-projection trees for the largest inner product.
 
-Vectors are scaled into the unit ball and given one more component that lifts them onto the sphere, while queries get a 0
-there. The nearest point in that space is then the one with the largest inner product (Bachrach and others, 2014).
+Vectors are scaled into the unit ball and given one more component that lifts them onto the sphere, while queries get a
+0 there. The nearest point in that space is then the one with the largest inner product (Bachrach and others, 2014).
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ TURNING_STEPS, TURNING_ROWS = 2, 256
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, indexed by tree and node. Node ``n`` has the children ``2n`` and ``2n + 1``; the root is 1.
+    """Complete binary trees, indexed by tree and node.
 
-    Leaves are numbered in one run over all trees.
+    The root is 1, and node ``n`` has the children ``2n`` and ``2n + 1``. Leaves are numbered in one run over all trees.
     """
 
     normals: np.ndarray

@@ -89,7 +89,8 @@ def standard_templates() -> list[Template]:
     templates += [Template(name, text) for name, texts in MENTIONS.items() for text in texts]
     for short, name, versions in GNU_FAMILY:
         for version in versions:
-            wordings = (_GNU_NOTICE.format(name=name, version=version), f"{name}, version {version}", f"{name} v{version}")
+            notice = _GNU_NOTICE.format(name=name, version=version)
+            wordings = (notice, f"{name}, version {version}", f"{name} v{version}")
             templates += [Template(f"{short}-{float(version)}", text) for text in wordings]
     for code in CC_FAMILY:
         spelled = "-".join(CC_TERMS[term] for term in code.split("-"))

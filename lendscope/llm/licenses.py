@@ -1,9 +1,9 @@
 """Find licence texts and notices in documents, also where they were reworded a little.
 
 Templates and documents are winnowed alike: of every few consecutive word n-grams only the one with the least hash is
-kept (Schleimer and others, 2003), and equal passages keep the same ones. An inverted index of the templates' fingerprints
-turns a document's fingerprints into votes for a template at an offset. Where enough votes agree, the template is aligned
-with the document in a band around that offset.
+kept (Schleimer and others, 2003), and equal passages keep the same ones. An inverted index of the templates'
+fingerprints turns a document's fingerprints into votes for a template at an offset. Where enough votes agree, the
+template is aligned with the document in a band around that offset.
 """
 
 from __future__ import annotations
@@ -46,13 +46,13 @@ def scan_licenses(
     """Search every whole text for the ``templates``, by default the standard ones, in one pass without shuffling it.
 
     Case, punctuation and layout do not matter. A match has at least ``min_coverage`` of its template's words, in order,
-    and drifts no more than ``band`` words from its fingerprints. Of overlapping matches the best-aligned one is kept, then
-    the more complete one, then the earlier template. A null or empty text has no match, nor has a template without words.
-    See the package's docstring for other odd rows.
+    and drifts no more than ``band`` words from its fingerprints. Of overlapping matches the best-aligned one is kept,
+    then the more complete one, then the earlier template. A null or empty text has no match, nor has a template without
+    words. See the package's docstring for other odd rows.
 
-    Returns ``doc_id``, the carried columns, ``n_words``, the sorted ``licenses``, and the ``matches`` in order. Each has
-    the licence, the number of its template, its ``coverage``, its ``start`` and ``end``, and the ``spans`` of consecutive
-    matching words, all as half-open ranges of code points.
+    Returns ``doc_id``, the carried columns, ``n_words``, the sorted ``licenses``, and the ``matches`` in order. Each
+    has the licence, the number of its template, its ``coverage``, its ``start`` and ``end``, and the ``spans`` of
+    consecutive matching words, all as half-open ranges of code points.
     """
     index = TemplateIndex(standard_templates() if templates is None else templates, min_coverage, band)
     shared = documents.sparkSession.sparkContext.broadcast(index)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +33,33 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 _SUPPLIED_APPLICATIONS: set[str] = set()
 _SUPPLY_LOCK = Lock()
+# Per session with steps under way: the user's own cleanup setting, once for each such step.
+_RUNNING_STEPS: dict[SparkSession, list[str]] = {}
+_STEPS_LOCK = Lock()
 
 
 class Steps(Scratch):
     """A working folder for a job of many steps. Once a step's rows are written, its shuffle files are released."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(SHUFFLE_CLEANUP_SETTING)
-        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-        try:
+        with _releasing_shuffles(rows.sparkSession):
             return super().keep(rows)
-        finally:
-            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _STEPS_LOCK:
+        running = _RUNNING_STEPS.setdefault(spark, [])
+        running.append(running[0] if running else spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _STEPS_LOCK:
+            before = running.pop()
+            if not running:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+                del _RUNNING_STEPS[spark]
 
 
 class IdSet:
@@ -85,7 +101,7 @@ def prepare(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{Scratch(spark).folder}/lendscope-tasks.zip"
+        path = f"{Scratch(spark).folder}/lendscope-{uuid4().hex}.zip"
         files = FileSystem(spark, path)
         files.create(path, content.getvalue())
         spark.sparkContext.addPyFile(files.absolute(path))

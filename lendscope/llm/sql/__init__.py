@@ -1,4 +1,4 @@
-"""The corpus queries that SQL can state, by brute force in DuckDB's dialect. The tests hold each query to its statement."""
+"""The corpus queries that SQL can state, by brute force in DuckDB's dialect. The tests hold each query to its own."""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """A tokenized corpus on disk, as shards that can be read, counted and searched without a separate index.
 
-Each shard is one Zstandard-compressed Parquet file with a single row: a run of whole documents in ascending order of id,
-their lengths, and the wavelet matrix of their token ids. Spark's own writer commits the files, so a lost executor leaves
-no partial or doubled shard.
+Each shard is one Zstandard-compressed Parquet file with a single row: a run of whole documents in ascending order of
+id, their lengths, and the wavelet matrix of their token ids. Spark's own writer commits the files, so a lost executor
+leaves no partial or doubled shard.
 """
 
 from __future__ import annotations

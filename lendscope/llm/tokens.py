@@ -124,7 +124,7 @@ class WordEncoder(TextEncoder):
         return entries
 
     def _in_phrases(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call. A run of letters has at least one closing id; if none has more, those part them."""
+        """Encode many words per call. A run of letters has a closing id; if none has several, those part the words."""
         _, ids = self._each([" ".join(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)])
         lasts = np.flatnonzero(self._closes_word[ids])
         return (np.diff(lasts, prepend=-1), ids) if len(lasts) == len(words) else self._each(words)

@@ -30,9 +30,9 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     """Judge ``pages`` (``page_id``, ``url``) by ``rules`` (``verdict``, ``host``, ``path``).
 
-    The host follows the first ``://`` and has A-Z lower-cased; the path ends before ``?`` or ``#``. Both are empty for a
-    null URL or one without ``://``. A rule fits its host and all subdomains if the path starts with its own. The longest
-    rule wins, then the one with the longer host, then a block. Without a rule, the verdict is ``default``.
+    The host follows the first ``://`` and has A-Z lower-cased; the path ends before ``?`` or ``#``. Both are empty for
+    a null URL or one without ``://``. A rule fits its host and all subdomains if the path starts with its own. The
+    longest rule wins, then the one with the longer host, then a block. Without a rule, the verdict is ``default``.
 
     A rule without host or verdict is ignored, and a null path fits every path. Pages that are equal in id and URL give
     one row, and a null id is an id like any other. Other columns are ignored.
@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
         "digest AS rule_digest",
         "struct(length(host || path) AS size, length(host) AS host_size, host || path AS rule, verdict) AS rule",
     )
-    # A hot host makes a hot prefix. It is never shuffled if the rules are broadcast, and split by Spark if they are not.
+    # A hot host makes a hot prefix. It is not shuffled if the rules are broadcast, and split by Spark otherwise.
     winners = (
         _digested(_expressions(pages, rules), "host_suffix", "path_prefix", prefix_bytes)
         .join(listed, "prefix", "left")
@@ -73,7 +73,7 @@ def _expressions(pages: DataFrame, rules: DataFrame) -> DataFrame:
         "collect_set(length(path))",
         "collect_set(length(path)) FILTER (WHERE NOT endswith(path, '/'))",
     ).first()
-    host_sizes, path_sizes, open_sizes = (f"cast(array({', '.join(map(str, sizes))}) AS array<int>)" for sizes in shapes)
+    host_sizes, path_sizes, open_sizes = (f"cast(array({', '.join(map(str, own))}) AS array<int>)" for own in shapes)
     at_a_label = "size = length(host) OR (size < length(host) AND substr(host, -size - 1, 1) = '.')"
     at_a_cut = f"size <= length(path) AND (substr(path, size, 1) = '/' OR array_contains({open_sizes}, size))"
     suffixes = f"transform(filter({host_sizes}, size -> {at_a_label}), size -> right(host, size))"

@@ -20,7 +20,7 @@ PLACES_AT_ONCE = 8192
 
 @dataclass(frozen=True)
 class WaveletMatrix:
-    """``planes`` is indexed by level, block and byte, lowest bit first. ``ones_before`` has one more block per level."""
+    """``planes`` is indexed by level, block and byte, lowest bit first. ``ones_before`` has one block more."""
 
     size: int
     planes: np.ndarray

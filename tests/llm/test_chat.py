@@ -13,12 +13,13 @@ from lendscope.llm.chat import PART_FIELDS, PartVisitor, audit_conversations, fo
 from lendscope.sources.base import literal_rows
 from tests.support import by_key, final_plan
 
-FRAGMENTS = ["<", "|", "\\", ">", "\n", "a", "\N{HOUSE BUILDING}", "<|im_end|>", "<|im_start|>", "<|line_break|>", "<\\|"]
+FRAGMENTS = ["<", "|", "\\", ">", "\n", "a", "\N{HOUSE BUILDING}", "<|im_end|>", "<|im_start|>", "<|line_break|>"]
 
 
 def plain_turns(spark, rows):
     named = [dict(zip(("conv_id", "turn", "role", "text"), row), parts="other", start=1) for row in rows]
-    return text_parts(literal_rows(spark, named, "conv_id long, turn long, role string, text string, parts string, start int"))
+    schema = "conv_id long, turn long, role string, text string, parts string, start int"
+    return text_parts(literal_rows(spark, named, schema))
 
 
 def typed_turns(spark, *turns):
@@ -35,7 +36,8 @@ def test_parts_become_placeholders_in_order_with_references_and_token_counts(spa
         {"type": "audio", "seconds": math.nan},
         {"type": "hologram", "uri": "c"},
     ]
-    answered = [{"text": "see <"}, {"text": "|im_end|>"}, {"type": "document", "uri": "d.pdf", "pages": 3}, {"text": "."}]
+    paper = {"type": "document", "uri": "d.pdf", "pages": 3}
+    answered = [{"text": "see <"}, {"text": "|im_end|>"}, paper, {"text": "."}]
     row = format_conversations(typed_turns(spark, ("user", asked), ("assistant", answered), ("user", None))).first()
     assert row.text == (
         "<|im_start|>user\n\N{HOUSE BUILDING} <\\|image|><|image|><|audio|><|audio|><|attachment|><|im_end|>\n"
@@ -68,12 +70,12 @@ def test_any_text_and_role_is_read_back_exactly_also_across_rows(spark):
     def noise():
         return "".join(draw.choices(FRAGMENTS, k=draw.randint(0, 8)))
 
-    conversations = {
-        key: [(draw.choice(["user", "assistant", None, noise()]), draw.choice([noise(), noise(), None])) for _ in range(size)]
-        for key, size in [(None, 2), *((key, key % 9 + 1) for key in range(200))]
-    }
+    def said():
+        return draw.choice(["user", "assistant", None, noise()]), draw.choice([noise(), noise(), None])
+
+    conversations = {key: [said() for _ in range(draw.randint(1, 9))] for key in [None, *range(200)]}
     conversations[-1] = [("assistant", "long <| " * 200_000)]
-    rows = [(key, turn - 2, *said) for key, turns in conversations.items() for turn, said in enumerate(turns)]
+    rows = [(key, turn - 2, *own) for key, turns in conversations.items() for turn, own in enumerate(turns)]
     draw.shuffle(rows)
     formatted = format_conversations(plain_turns(spark, rows), turns_per_row=3)
     assert formatted.agg(F.max("n_turns")).first()[0] == 3

@@ -38,7 +38,7 @@ def few_words(most):
 @settings(deadline=None)
 @given(st.lists(few_words(300), max_size=5), st.lists(few_words(9), max_size=6), st.integers(1, 6))
 def test_the_search_finds_every_occurrence(texts, items, window):
-    table = pa.table({"item_id": pa.array(map(str, range(len(items))), pa.string()), "text": pa.array(items, pa.string())})
+    table = as_table(items, key="item_id").cast(pa.schema({"item_id": pa.string(), "text": pa.string()}))
     counts, hits, ids = ItemSearch(table, window).scan(pa.array(texts, pa.string()))
     found = [(count, hit, sorted(own)) for count, hit, own in zip(counts, hits.to_pylist(), ids.to_pylist())]
     assert found == [brute_force(text, enumerate(items), window) for text in texts]

@@ -37,13 +37,18 @@ def test_each_stage_acts_on_its_case_and_leaves_clean_documents_alone(spark, tmp
     inputs = []
 
     def watched(stage):
-        return lambda session, docs, tables: inputs.append((docs.dtypes, docs.collect())) or stage(session, docs, tables)
+        def recording(session, docs, tables):
+            inputs.append((docs.dtypes, docs.collect()))
+            return stage(session, docs, tables)
+
+        return recording
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     pieces = by_key(corpus_pipeline.run(spark, folder), "doc_id")
 
     ids = [{row.doc_id for row in rows} for _, rows in inputs]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{*range(0, 60, 4), 100, None}, {101, 102}, {105}, {106}]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [{*range(0, 60, 4), 100, None}, {101, 102}, {105}, {106}]
     assert all(types == inputs[0][0] for types, _ in inputs)
     expected = {key: texts[key] for key in ids[-1]} | {103: f"{prose(50, 103)} ", 104: prose(50, 104)}
     assert sorted(inputs[-1][1]) == [

@@ -56,7 +56,8 @@ def test_the_files_give_back_every_document_in_order(spark, folder, stream):
 def test_each_file_is_one_compressed_shard(folder):
     files = [pq.ParquetFile(path) for path in sorted(folder.glob("*.parquet"))]
     assert len(files) > 8
-    assert {(file.metadata.num_rows, file.metadata.row_group(0).column(0).compression) for file in files} == {(1, "ZSTD")}
+    assert {file.metadata.num_rows for file in files} == {1}
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
     assert sum((file.read()["doc_ids"][0].as_py() for file in files), []) == list(range(len(TEXTS)))
 
 

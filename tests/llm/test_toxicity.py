@@ -71,7 +71,8 @@ def test_without_toxic_examples_or_documents(spark, model):
 
 def test_held_out_documents_of_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(queries.read_table(spark, folder, "labels"), "doc_id")
     caught, toxic, flagged = judged.selectExpr("sum(toxic * predicted)", "sum(toxic)", "sum(predicted)").first()
     assert toxic > 50
     # About a tenth of this corpus's toxic labels are on junk texts, in which the insults have been overwritten.

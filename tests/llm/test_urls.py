@@ -41,15 +41,15 @@ def test_many_rules_with_colliding_prefixes_and_no_broadcast(spark, large_scale)
     rules = [(draw.choice([ALLOW, BLOCK]), *address()) for _ in range(300)]
     rules = [(verdict, host, path[: draw.choice([0, 2, 3, 4, 5, 5])]) for verdict, host, path in rules if "." in host]
     addresses = [address() for _ in range(300)]
-    judged = judge_urls(pages(spark, ["x://" + "".join(one) for one in addresses]), rule_table(spark, rules), "review", 1)
-    rows = by_key(judged, "page_id")
+    given = pages(spark, [f"x://{host}{path}" for host, path in addresses])
+    rows = by_key(judge_urls(given, rule_table(spark, rules), default="unlisted", prefix_bytes=1), "page_id")
     for key, (host, path) in enumerate(addresses):
         fitting = [
             (len(own_host + own_path), len(own_host), own_host + own_path, verdict)
             for verdict, own_host, own_path in rules
             if f".{host}".endswith(f".{own_host}") and path.startswith(own_path)
         ]
-        assert (rows[key].rule, rows[key].verdict) == max(fitting, default=(0, 0, None, "review"))[2:]
+        assert (rows[key].rule, rows[key].verdict) == max(fitting, default=(0, 0, None, "unlisted"))[2:]
 
 
 def test_odd_rules_repeated_pages_and_empty_tables(spark):
