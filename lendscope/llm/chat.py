@@ -3,9 +3,9 @@
 A turn becomes ``<|im_start|>role\\ncontent<|im_end|>\\n``. Its content is its parts in order: a text as it is, and an
 attachment as a placeholder such as ``<|image|>``, which the trainer expands to the recorded number of tokens.
 
-Every control string starts with ``<|``. In texts and roles, a backslash is put after each ``<`` that stands before a bar,
-a backslash or the end. So no text can forge a control string, not even together with the next part, and dropping the
-backslash after each ``<`` restores it.
+Every control string starts with ``<|``. In texts and roles, a backslash is put after each ``<`` that stands before a
+bar, a backslash or the end. So no text can forge a control string, not even together with the next part, and dropping
+the backslash after each ``<`` restores it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendscope.operators.joins import measured
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # Stands for a line break within a role, where a real one would end the role.
 LINE_BREAK = "<|line_break|>"
@@ -95,14 +97,14 @@ def format_conversations(
 ) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``parts``), with a single shuffle.
 
-    A conversation gets one row for each ``turns_per_row`` turn numbers, so even one of endless length is spread over many
-    tasks; its text is that of its rows in order of ``segment``. Turns without a number come last. Equal numbers are
-    ordered by role, then content, and repeated rows are all kept. A null role, text, part or list of parts is empty, and a
-    null ``conv_id`` is an id like any other. Other columns are ignored, and no turns give no rows.
+    A conversation gets one row for each ``turns_per_row`` turn numbers, so even one of endless length is spread over
+    many tasks; its text is that of its rows in order of ``segment``. Turns without a number come last. Equal numbers
+    are ordered by role, then content, and repeated rows are all kept. A null role, text, part or list of parts is
+    empty, and a null ``conv_id`` is an id like any other. Other columns are ignored, and no turns give no rows.
 
-    Returns ``conv_id``, ``segment``, ``n_turns``, ``text``, the ``loss_spans`` that cover the texts of ``trained_roles``
-    and nothing else, the ``attachments`` in order with ``type``, ``uri`` and ``tokens``, and their sum
-    ``attachment_tokens``. Spans and attachments have a ``start`` and ``length`` in code points of the row's text.
+    Returns ``conv_id``, ``segment``, ``n_turns``, ``text``, the ``loss_spans`` that cover the texts of
+    ``trained_roles`` and nothing else, the ``attachments`` in order with ``type``, ``uri`` and ``tokens``, and their
+    sum ``attachment_tokens``. Spans and attachments have a ``start`` and ``length`` in code points of the row's text.
     """
     role = F.replace(escape(F.col("role").cast("string")), F.lit("\n"), F.lit(LINE_BREAK))
     flat = turns.select(
@@ -156,34 +158,30 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted rows back and digest them, to prove that formatting lost nothing and masked the right text.
 
     Returns per conversation ``conv_id``, ``n_turns``, ``turns_sha256`` (of role and content, each followed by a line
-    break), ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. SHA-256 cannot be taken in pieces, so here, unlike in
-    formatting, a conversation must fit into one string.
+    break), ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. SHA-256 cannot be taken in pieces, so here, unlike
+    in formatting, a conversation must fit into one string.
     """
     turns, newline = parse_turns(F.col("text")), F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["content"], newline))
     read = formatted.withColumn("turns", turns).select(
-        "conv_id",
+        *_ROW,
         F.size("turns").alias("n_turns"),
         F.length("text").alias("formatted_chars"),
-        F.struct(
-            "segment",
-            F.array_join(lines, "").alias("turns"),
-            text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
-        ).alias("row"),
+        F.array_join(lines, "").alias("turns"),
+        text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
-    whole = read.groupBy("conv_id").agg(
+    # A conversation in a single row is digested where it lies. Only the others have their text shuffled again.
+    row_counts = formatted.groupBy(F.col("conv_id").alias("split_id")).agg(F.expr("count(*) > 1 AS is_split"))
+    marked = read.join(measured(row_counts.where("is_split")), F.expr("conv_id <=> split_id"), "left")
+    early = ", ".join(f"if(is_split, {name}, sha2({name}, 256)) AS {name}" for name in ("turns", "loss"))
+    late = "if(is_split, sha2(array_join(rows.{0}, ''), 256), rows[0].{0}) AS {0}_sha256".format
+    whole = marked.groupBy("conv_id", "is_split").agg(
         F.sum("n_turns").alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
         F.sum("formatted_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("row")).alias("rows"),
-    )
-    return whole.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(rows.turns, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(rows.loss, ''))) AS loss_chars",
-        "sha2(array_join(rows.loss, ''), 256) AS loss_sha256",
-        "formatted_chars",
+        F.expr(f"sort_array(collect_list(struct(segment, {early}))) AS rows"),
     )
+    return whole.selectExpr("conv_id", "n_turns", late("turns"), "loss_chars", late("loss"), "formatted_chars")
 
 
 def _typed_parts(turns: DataFrame) -> Column:
