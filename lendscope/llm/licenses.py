@@ -132,7 +132,9 @@ class TemplateIndex:
         sizes = np.diff(firsts, append=len(texts))
         enough = sizes >= self._least_votes[templates[firsts]]
         firsts, lasts = firsts[enough], (firsts + sizes - 1)[enough]
-        bands = diagonals[firsts] - self._band, diagonals[lasts] + self._band
+        # A band that is narrower than its template cannot slip onto a second copy right beside the first.
+        margins = np.minimum(self._sizes[templates[firsts]] - 1, self._band)
+        bands = diagonals[firsts] - margins, diagonals[lasts] + margins
         return zip(*(column.tolist() for column in (texts[firsts], templates[firsts], *bands)))
 
     def _best_apart(self, found: list[tuple[int, Alignment]], word_count: int) -> list[tuple[int, Alignment]]:

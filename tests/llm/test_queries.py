@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,7 +55,7 @@ def test_conversations_match_their_statement(spark, corpus):
 
 def test_license_matches(spark, corpus, texts):
     rows = by_key(queries.license_matches(spark, corpus), "doc_id")
-    notices = {key for key, text in texts.items() if "icense" in text or "rights reserved" in text}
+    notices = {key for key, text in texts.items() if re.search(r"(?i)licensed?\b|rights\W+reserved", text or "")}
     assert rows.keys() == texts.keys()
     assert {key for key, row in rows.items() if row.licenses} == notices != set()
 
