@@ -31,6 +31,8 @@ from lendscope.operators.ordered import numbered
 from lendscope.sources.base import no_rows
 
 SEQUENCE_TOKENS = 2048
+# Pieces stop waiting for gaps once sequences of their own would add no more than this share.
+TOLERANCE = 0.001
 
 _PLACES = "doc_id long, piece int, sequence_id long, offset long"
 _GAPS = "sequence_id long, room long"
@@ -133,6 +135,8 @@ def _carries(pieces: np.ndarray, slots: np.ndarray, gaps: np.ndarray, sequences:
     unmatched_from = np.maximum.accumulate(np.maximum(pieces_from - slots_from, 0)[::-1])[::-1]
     unmatched = -np.diff(unmatched_from, append=0)
     limit = np.flatnonzero((unmatched > 0) | (gaps_from > 1)).max(initial=0) // 2
+    if unmatched[: limit + 1] @ np.arange(limit + 1) <= TOLERANCE * sequences * capacity:
+        limit = 0
 
     openings, room = [None] * len(pieces), 0
     for size in (size for size in range(capacity, limit, -1) if unmatched[size]):
