@@ -4,7 +4,7 @@
 2. Segment subsets are counted over the corpus. A set that can spend all its units on subsets which no other class has
    is without a partner. Most sets end here, and their shingles are never shuffled.
 3. The other sets index their subsets and one-deletion neighbourhoods, and spend their units where lists are shortest.
-4. Candidates are verified in blocks. Sets that probe the same lists gather around a *hub*, the most typical of them,
+4. Candidates are verified in blocks. Sets that have much in common gather around a *hub*, the most typical of them,
    and are compared there first. Then a set *visits* each other block in which its probes find something that it is not
    connected to yet. So a family of near copies is never written out as pairs.
 
@@ -14,7 +14,7 @@ execution free to split the rows of a hot signature, class or hub.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 from functools import cached_property, partial
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import from_lists, mix, offsets_of, run_starts, to_binaries, to_lists, to_records
+from lendscope.llm.arrays import from_lists, mix, offsets_of, ranges, run_starts, to_binaries, to_lists, to_records
 from lendscope.llm.blocks import connect_visitors, find_leaders, list_links
 from lendscope.llm.components import connected_components
 from lendscope.llm.runtime import (
@@ -45,12 +45,14 @@ BLOCK_SHINGLES = 250_000
 LEAST_WEIGHT = 100
 # Sets that share only an empty subset are unrelated and lie in as many blocks, so such a list costs this much more.
 EMPTY_SUBSET_COST = 100
+# A set looks for its hub among the sets that have chosen one of the same so many signatures.
+MEETING_POINTS = 16
 
 _LIST = ["signature", "deleted"]
 _BLOCK = ["hub", "part"]
 _LINKS = "left long, right long, shared long, union_size long"
 _ENTRIES = "signature long, deleted boolean, doc_id long, set_size int, segment int, subset_size int"
-_PROBES = "signature long, deleted boolean, doc_id long, weight long, typicality double"
+_CHOICES = "signature long, deleted boolean, doc_id long, weight long, typicality double, is_probe boolean"
 
 
 class JaccardJoin:
@@ -88,7 +90,7 @@ class JaccardJoin:
         A family of near copies has quadratically many links. Use ``components`` if only the groups matter.
         """
         blocks = self._postings.join(self._homes, "doc_id").select(*_LIST, *_BLOCK)
-        visits = self._probes.join(self._work.keep(blocks.distinct()), _LIST)
+        visits = self._probes.join(self._work.keep(blocks.distinct()), _LIST).drop(*_LIST).distinct()
         return self._verify(visits, list_links, _LINKS).withColumn("similarity", F.expr("shared / union_size"))
 
     def components(self) -> DataFrame:
@@ -151,19 +153,24 @@ class JaccardJoin:
         return self._work.keep(entries.join(self._work.keep(lengths), "signature"))
 
     @cached_property
-    def _probes(self) -> DataFrame:
-        """The lists that each set must look into."""
+    def _choices(self) -> DataFrame:
+        """The lists that each set must probe and, if there are any, its meeting points."""
         in_order = self._postings.repartition("doc_id").sortWithinPartitions("doc_id")
-        task = partial(_choose_probes, self._banding)
-        probes = map_batches(in_order, lambda batches: map(task, whole_groups(batches, "doc_id")), _PROBES)
-        return self._work.keep(probes)
+        task = partial(_choose_lists, self._banding)
+        choices = map_batches(in_order, lambda batches: map(task, whole_groups(batches, "doc_id")), _CHOICES)
+        return self._work.keep(choices)
+
+    @property
+    def _probes(self) -> DataFrame:
+        return self._choices.where("is_probe").select(*_LIST, "doc_id", "weight")
 
     @cached_property
     def _homes(self) -> DataFrame:
         """Each probing set's block. Which hub a set gets decides only how much work there is, never a result."""
         choice = F.expr("struct(typicality, ~doc_id AS precedence, doc_id)")
-        hubs = self._work.keep(self._probes.groupBy(*_LIST).agg(F.max(choice).alias("choice")))
-        chosen = self._probes.join(hubs, _LIST).groupBy("doc_id", "weight").agg(F.expr("max(choice).doc_id AS hub"))
+        points = self._choices.where("NOT is_probe")
+        hubs = self._work.keep(points.groupBy("signature").agg(F.max(choice).alias("choice")))
+        chosen = points.join(hubs, "signature").groupBy("doc_id", "weight").agg(F.expr("max(choice).doc_id AS hub"))
         chosen = self._work.keep(chosen)
         families = self._work.keep(chosen.groupBy("hub").agg(F.sum("weight").alias("family_weight")))
         part = F.expr(f"pmod(xxhash64(doc_id), ceil(family_weight / {self._block_shingles}))")
@@ -174,25 +181,37 @@ class JaccardJoin:
         hubs = self._homes.selectExpr("hub AS doc_id", *_BLOCK, "true AS visiting").distinct()
         meeting = hubs.union(self._homes.selectExpr("doc_id", *_BLOCK, "false")).join(self._sets, "doc_id")
         leaders = map_groups(meeting, _BLOCK, partial(find_leaders, self._banding), "doc_id long, leader long")
-        label = "struct(if(leader = hub, family_weight, 0) AS pull, leader) AS label"
+        label = "struct(family_weight, leader = hub AS is_with_hub, leader) AS label"
         return self._work.keep(self._homes.join(leaders, "doc_id").selectExpr("doc_id", *_BLOCK, label))
 
     def _open_visits(self, labelled: DataFrame) -> DataFrame:
         """The visits that could still join two groups.
 
-        Both ends of a link find each other, so it is enough that the end with the lesser label visits. Large families
-        have the greatest labels and stay at home.
+        Both ends of a link find each other, so it is enough that the end with the lesser label visits. Large families,
+        whose lists are long, have the greatest labels and stay at home.
         """
         listed = self._postings.select(*_LIST, "doc_id").join(labelled, "doc_id")
-        blocks = self._work.keep(listed.groupBy(*_LIST, *_BLOCK).agg(F.max("label").alias("block_label")))
+        # The lists of a large family each reach all of its blocks, so 64 blocks share a row.
+        blocks = listed.groupBy(*_LIST, "hub", F.expr("part - part % 64 AS first_part")).agg(
+            F.max("label").alias("block_label"), F.expr("bit_or(shiftleft(1L, int(part % 64))) AS parts")
+        )
+        blocks = self._work.keep(blocks)
         lists = self._work.keep(blocks.groupBy(*_LIST).agg(F.max("block_label").alias("list_label")))
         probes = self._probes.join(labelled.select("doc_id", "label", F.struct(*_BLOCK).alias("home")), "doc_id")
         outdone = self._work.keep(probes.join(lists, _LIST).where("label < list_label"))
-        return outdone.join(blocks, _LIST).where("label < block_label AND home <> struct(hub, part)")
+        reached = "filter(sequence(first_part, first_part + 63), part -> getbit(parts, int(part % 64)) = 1)"
+        return (
+            outdone.join(blocks, _LIST)
+            .where("label < block_label")
+            .groupBy("doc_id", "weight", "home", "hub", "first_part")
+            .agg(F.bit_or("parts").alias("parts"))
+            .withColumn("part", F.explode(F.expr(reached)))
+            .where("home <> struct(hub, part)")
+        )
 
     def _verify(self, visits: DataFrame, compare: Callable[[Banding, pa.Table], Columns], schema: str) -> DataFrame:
         """Compare visitors with the residents of the blocks they visit. A crowded block receives them in shifts."""
-        visits = self._work.keep(visits.select("doc_id", "weight", *_BLOCK).distinct())
+        visits = self._work.keep(visits.select("doc_id", "weight", *_BLOCK))
         shifts = visits.groupBy(*_BLOCK).agg(F.expr(f"ceil(sum(weight) / {self._block_shingles}) AS shifts"))
         shifts = self._work.keep(shifts)
         visitors = visits.join(shifts, _BLOCK).selectExpr(
@@ -246,7 +265,7 @@ def _index_entries(banding: Banding, chunk: pa.RecordBatch) -> Columns:
     )
 
 
-def _choose_probes(banding: Banding, postings: pa.RecordBatch) -> Columns:
+def _choose_lists(banding: Banding, postings: pa.RecordBatch) -> Columns:
     """Spend each set's units where the lists are shortest, given all of its postings.
 
     A segment's first unit probes equal subsets. The second probes deletions equal to the subset, and subsets equal to
@@ -267,12 +286,29 @@ def _choose_probes(banding: Banding, postings: pa.RecordBatch) -> Columns:
 
     first = np.flatnonzero((units >= 1) & ~deleted & (own["subsets"] > 1))
     second = np.flatnonzero((units == 2) & (own["deletions"] > 0))
-    chosen = np.append(first, second)
+    points = _meeting_points(own)
+    points = points[np.isin(own["doc_id"][points], own["doc_id"][np.append(first, second)])]
+    chosen = np.concatenate([first, second, points])
     support = np.bincount(seats, own["subset_size"] * ~deleted * np.log(own["subsets"]))
     return (
         own["signature"][chosen],
-        np.append(deleted[first], ~deleted[second]),
+        np.concatenate([deleted[first], ~deleted[second], deleted[points]]),
         own["doc_id"][chosen],
         np.maximum(sizes[chosen], LEAST_WEIGHT),
         support[seats[chosen]] / sizes[chosen],
+        np.arange(len(chosen)) < len(first) + len(second),
     )
+
+
+def _meeting_points(postings: Mapping[str, np.ndarray]) -> np.ndarray:
+    """Each set's few shared subsets with the least signatures, on which sets that have much in common tend to agree.
+
+    Subsets far commoner than the set's median come from boilerplate and far rarer ones from chance; both come last.
+    """
+    sets, commonness = np.cumsum(run_starts(postings["doc_id"])) - 1, np.log(postings["subsets"])
+    is_shared = ~postings["deleted"] & (postings["subsets"] > 1) & (postings["subset_size"] > 0)
+    counts = np.bincount(sets)
+    middles = offsets_of(counts)[:-1] + np.bincount(sets[is_shared], minlength=len(counts)) // 2
+    medians = commonness[np.lexsort((commonness, ~is_shared, sets))[middles]]
+    order = np.lexsort((postings["signature"], ~is_shared | (np.abs(commonness - medians[sets]) > 1), sets))
+    return order[ranges(0, counts) < MEETING_POINTS]
