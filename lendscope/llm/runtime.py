@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 import lendscope
 from lendscope.llm.arrays import offsets_of, run_starts
-from lendscope.operators.joins import fits_broadcast
+from lendscope.operators.joins import fits_broadcast, shuffle_partitions
 from lendscope.sources.files import FileSystem
 from lendscope.sources.scratch import Scratch
 
@@ -30,6 +30,8 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 CHUNK_BYTES = 1024**2
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+INPUT_BYTES_PER_FILE = 8 * 1024**2
 
 _SUPPLIED_APPLICATIONS: set[str] = set()
 _SUPPLY_LOCK = Lock()
@@ -43,7 +45,18 @@ class Steps(Scratch):
 
     def keep(self, rows: DataFrame) -> DataFrame:
         with _releasing_shuffles(rows.sparkSession):
-            return super().keep(rows)
+            return super().keep(_in_few_files(rows))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark does not merge small partitions itself, keep a step on little data from writing a file for each."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(name) == "true" for name in MERGING_SETTINGS):
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    files = max(input_bytes // INPUT_BYTES_PER_FILE, spark.sparkContext.defaultParallelism)
+    return rows.repartition(files) if 4 * files < shuffle_partitions(spark) else rows
 
 
 @contextmanager

@@ -13,6 +13,7 @@ import pytest
 from lendscope.llm.packing import assemble_sequences, cut_pieces, pack_best_fit
 from lendscope.llm.tokens import vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows
+from tests.support import session_settings
 
 
 def pieces_of(spark, lengths):
@@ -62,7 +63,10 @@ def test_a_piece_takes_the_smallest_gap_that_holds_it_and_rank_settles_a_conflic
 
 def test_ties_are_placed_alike_however_the_rows_are_partitioned(spark):
     pieces = pieces_of(spark, [1] * 200 + [34] * 20 + [100] * 3)
-    one, other = (sorted(pack_best_fit(pieces.repartition(parts), 100).collect()) for parts in (1, 4))
+    one = sorted(pack_best_fit(pieces.coalesce(1), 100).collect())
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    with session_settings(spark, unmerged):
+        other = sorted(pack_best_fit(pieces.repartition(4), 100).collect())
     assert one == other and len(one) == 223
     checked_sequences(one, 100)
 
