@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 import lendscope
 from lendscope.llm.arrays import offsets_of, run_starts
+from lendscope.llm.worker_memory import end_task
 from lendscope.operators.joins import fits_broadcast, shuffle_partitions
 from lendscope.sources.files import FileSystem
 from lendscope.sources.scratch import Scratch
@@ -139,7 +140,12 @@ def map_batches(
     """``mapInArrow`` for a task that yields plain columns."""
     prepare(rows.sparkSession)
     as_batch = batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, task(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, task(batches))
+        end_task()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

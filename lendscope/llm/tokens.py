@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -15,6 +14,7 @@ from tokenizers import Tokenizer
 from lendscope.errors import ConfigurationError
 from lendscope.llm.arrays import offsets_of, ranges
 from lendscope.llm.words import VERBATIM, Words
+from lendscope.llm.worker_memory import held_between_tasks
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -31,9 +31,9 @@ WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-# A worker remembers up to 2 ** SLOT_BITS words, and starts afresh once they have this many ids: about 100 MB in all.
-SLOT_BITS = 22
-REMEMBERED_IDS = 12_000_000
+# A worker remembers up to 2 ** SLOT_BITS words, and starts afresh once they have this many ids: about 50 MB in all.
+SLOT_BITS = 21
+REMEMBERED_IDS = 8_000_000
 WORDS_PER_CALL = 64
 # After a letter and before white space, such a mark is a token of its own, so the word is remembered without it.
 CLOSING_MARKS = b".,;:!?"
@@ -49,7 +49,7 @@ def vocabulary_file(name: str = DEFAULT_VOCABULARY, folder: str | None = None) -
 
 def encode(texts: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of ids of each text, and all ids in a row. Each text, a null one too, is closed by ``end_id``."""
-    offsets, ids = _encoder(tokenizer_file).encode(texts)
+    offsets, ids = held_between_tasks(tokenizer_file, lambda: _encoder(tokenizer_file)).encode(texts)
     return np.diff(offsets) + 1, np.insert(ids.astype("<u4", copy=False), offsets[1:], end_id)
 
 
@@ -137,9 +137,7 @@ def _ends_latin_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return ((lower >= ord("a")) & (lower <= ord("z"))) | ((data[places - 1] == 0xC3) & (last != 0x97) & (last != 0xB7))
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder per worker process, so that what it remembers serves the following tasks too."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
