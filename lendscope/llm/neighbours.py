@@ -4,12 +4,14 @@ The forest is grown on a bounded sample, and every vector is filed under one lea
 through one priority queue, meets the vectors of its best leaves in a join on the leaf, and is scored against them
 exactly. How many leaves it takes is not guessed: some queries are answered by brute force first, and the number is set
 from those.
+
+The join runs tree by tree, so the disks hold one tree's shuffle at a time. A query brings along the score that it has
+to beat, and later trees report only what reaches it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,19 +21,21 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendscope.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from lendscope.llm.forest import Forest
-from lendscope.llm.runtime import Columns, Steps, batch_maker, map_chunks, map_groups, one_row_per_id
+from lendscope.llm.runtime import Columns, Steps, map_chunks, map_groups, one_row_per_id
+from lendscope.sources.base import no_rows
 
 # One task scores about this many queries against about this many vectors. Fuller leaves are split, never cut short.
-CELL_QUERIES, CELL_VECTORS = 512, 2048
+CELL_QUERIES, CELL_VECTORS = 1024, 2048
 # The sample, and the forest that is broadcast, each hold at most about this many numbers.
 MAX_NUMBERS = 4 * 1024**2
 # A leaf must stand for at least this many rows of the sample.
 MIN_SAMPLE_PER_LEAF = 4
 
-_BEST = "query_id long, vec_ids array<long>, scores array<double>"
+_FOUND = "query_id long, vec_id long, score double"
 _RANKED = "query_id long, rank int, vec_id long, score double"
 
 
@@ -76,25 +80,22 @@ class NeighbourIndex:
         routed = self._work.keep(map_chunks(queries, task, schema, "embedding"))
 
         parts, shifts = -(-leaf_sizes // CELL_VECTORS), -(-self._per_leaf(routed) // CELL_QUERIES)
-        in_use = np.flatnonzero(parts * shifts)
-        grid = pa.table({"leaf": in_use, "parts": parts[in_use], "shifts": shifts[in_use]})
-        grid = F.broadcast(self._spark.createDataFrame(grid))
-
-        def in_cells(rows: DataFrame, own: str, every: str, is_query: bool) -> DataFrame:
-            in_leaves = rows.withColumn("leaf", F.explode("leaves")).join(grid, "leaf")
-            cell = (f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0L, {every}s - 1)) AS {every}")
-            return in_leaves.selectExpr("vec_id", "embedding", f"{is_query} AS is_query", "leaf", *cell)
-
-        cells = in_cells(contenders, "part", "shift", False).unionByName(in_cells(routed, "shift", "part", True))
-        return _merged(map_groups(cells, ["leaf", "part", "shift"], partial(_score_cell, k), _BEST), k)
+        grid = pa.table({"leaf": np.arange(len(parts)), "parts": parts, "shifts": shifts})
+        best = no_rows(self._spark, StructType.fromDDL(_RANKED))
+        for tree in np.split(np.arange(len(grid)), self._forest.value.trees):
+            if len(in_use := tree[parts[tree] * shifts[tree] > 0]):
+                bars = best.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS bar")
+                found = _meet(routed.join(bars, "vec_id", "left"), contenders, grid.take(in_use), k)
+                best = self._work.keep(_ranked(found.unionByName(best.drop("rank")), k))
+        return best
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 200) -> Calibration:
         """Answer at most ``sample_queries`` by brute force, and see how soon their walks reach the true neighbours."""
         queries, forest = _usable(queries), self._forest.value
         sample = _sample(queries, queries.count(), sample_queries)
         shared = self._spark.sparkContext.broadcast(sample)
-        exact = map_chunks(self._filed.drop("leaves"), lambda chunk: _best(k, shared.value, chunk), _BEST, "embedding")
-        truth = F.broadcast(self._work.keep(_merged(exact, k))).join(self._filed, "vec_id").select("query_id", "leaves")
+        exact = map_chunks(self._filed.drop("leaves"), lambda chunk: _best(k, shared.value, chunk), _FOUND, "embedding")
+        truth = F.broadcast(self._work.keep(_ranked(exact, k))).join(self._filed, "vec_id").select("query_id", "leaves")
         truth = truth.toArrow()
         if not len(truth):
             return Calibration(1, 1.0)
@@ -184,12 +185,30 @@ def _route(
     return *chunk.columns, routes
 
 
+def _meet(queries: DataFrame, vectors: DataFrame, grid: pa.Table, k: int) -> DataFrame:
+    """Score queries against the vectors of their leaves. ``grid`` says into how many cells each leaf is split.
+
+    It has a row for at most every leaf of one tree, which ``MAX_NUMBERS`` bounds.
+    """
+    splits = F.broadcast(vectors.sparkSession.createDataFrame(grid))
+
+    def in_cells(rows: DataFrame, own: str, every: str, is_query: bool) -> DataFrame:
+        in_leaves = rows.withColumn("leaf", F.explode("leaves")).drop("leaves").join(splits, "leaf")
+        cell = (f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0L, {every}s - 1)) AS {every}")
+        return in_leaves.selectExpr("*", f"{is_query} AS is_query", *cell)
+
+    askers = in_cells(queries, "shift", "part", True)
+    cells = askers.unionByName(in_cells(vectors, "part", "shift", False), allowMissingColumns=True)
+    return map_groups(cells, ["leaf", "part", "shift"], partial(_score_cell, k), _FOUND)
+
+
 def _score_cell(k: int, cell: pa.Table) -> Columns:
-    return _best(k, cell.filter(cell["is_query"]), cell.filter(pc.invert(cell["is_query"])))
+    queries = cell.filter(cell["is_query"])
+    return _best(k, queries, cell.filter(pc.invert(cell["is_query"])), queries["bar"].fill_null(-np.inf).to_numpy())
 
 
-def _best(k: int, queries: pa.Table, vectors: pa.Table | pa.RecordBatch) -> Columns:
-    """Each query's ``k`` best among these vectors.
+def _best(k: int, queries: pa.Table, vectors: pa.Table | pa.RecordBatch, bars: np.ndarray | float = -np.inf) -> Columns:
+    """Each query's ``k`` best among these vectors, less those that surely score below its bar.
 
     A matrix product finds them, but its rounding depends on a vector's place in the matrix. So all that come within its
     error of the best are summed again component by component, which gives equal vectors equal scores in every cell.
@@ -201,26 +220,17 @@ def _best(k: int, queries: pa.Table, vectors: pa.Table | pa.RecordBatch) -> Colu
     error = 4 * dimensions * np.finfo(float).eps * np.abs(left).sum(axis=1) * np.abs(right).max()
     # One more than k are taken, as the query itself may be among them.
     place = max(len(ids) - k - 1, 0)
-    rows, columns = np.nonzero(~(rough < (np.partition(rough, place, axis=1)[:, place] - error)[:, None]) & is_other)
+    least = np.maximum(np.partition(rough, place, axis=1)[:, place], bars) - error
+    rows, columns = np.nonzero(~(rough < least[:, None]) & is_other)
     scores = np.zeros(len(rows))
     for ours, theirs in zip(left.T.copy(), right.T.copy()):
         scores += ours.take(rows) * theirs.take(columns)
     counts = np.bincount(rows, minlength=len(query_ids))
     best = np.lexsort((ids[columns], -scores, rows))[ranges(offsets_of(counts)[:-1], np.minimum(counts, k))]
-    return query_ids, to_lists(np.minimum(counts, k), ids[columns[best]]), to_lists(np.minimum(counts, k), scores[best])
-
-
-def _merged(best_per_cell: DataFrame, k: int) -> DataFrame:
-    """Fold each query's short lists into one, a batch at a time."""
-    as_batch = batch_maker(_RANKED)
+    return query_ids[rows[best]], ids[columns[best]], scores[best]
 
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        for batch in batches:
-            ids, firsts = np.unique(np.append(ids, from_lists(batch["vec_ids"])[1]), return_index=True)
-            scores = np.append(scores, from_lists(batch["scores"])[1])[firsts]
-            best = np.argsort(-scores, kind="stable")[:k]
-            ids, scores = ids[best], scores[best]
-        yield as_batch([np.full(len(ids), key[0].as_py()), np.arange(1, len(ids) + 1), ids, scores])
 
-    return best_per_cell.groupBy("query_id").applyInArrow(merge, _RANKED)
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best, once each however often they were found. Tasks cut their lists before the shuffle."""
+    rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY nanvl(score, double('-inf')) DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,20 @@ def test_split_leaves_and_a_third_of_the_rows_on_one_vector_change_no_result(spa
     assert recall_of(found, vectors, 20, 20) == 1
 
 
+def test_tree_by_tree_gives_the_best_of_all_leaves_taken_even_among_ties(spark):
+    # Small whole components make many different vectors tie, also with the score that a query has to beat.
+    vectors = np.unique(np.random.default_rng(3).integers(1, 4, (500, 7)), axis=0).astype(np.float32)
+    given = embeddings(spark, vectors)
+    index = NeighbourIndex(given, trees=3, leaf_size=32)
+    forest, expected = index._forest.value, []
+    for key in range(0, len(vectors), 9):
+        taken = list(islice(forest.nearest_leaves(vectors[key].astype(float)), 7))
+        met = set(np.flatnonzero(np.isin(forest.leaves(vectors.astype(float)), taken).any(axis=1))) - {key}
+        best = sorted((-float(vectors[key] @ vectors[other]), other) for other in met)[:5]
+        expected += [(key, rank, other, -score) for rank, (score, other) in enumerate(best, 1)]
+    assert sorted(index.search(given.where("vec_id % 9 = 0"), 5, leaves=7).collect()) == expected
+
+
 def test_odd_vectors_take_no_part_and_short_lists_hold_all_candidates(spark):
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf]]
     ids = [0, 1, 2, 2, 2, None, *range(3, 9)]
