@@ -191,9 +191,10 @@ def _meet(queries: DataFrame, vectors: DataFrame, grid: pa.Table, k: int) -> Dat
     It has a row for at most every leaf of one tree, which ``MAX_NUMBERS`` bounds.
     """
     splits = F.broadcast(vectors.sparkSession.createDataFrame(grid))
+    of_this_tree = F.expr(f"filter(leaves, leaf -> leaf BETWEEN {pc.min(grid['leaf'])} AND {pc.max(grid['leaf'])})")
 
     def in_cells(rows: DataFrame, own: str, every: str, is_query: bool) -> DataFrame:
-        in_leaves = rows.withColumn("leaf", F.explode("leaves")).drop("leaves").join(splits, "leaf")
+        in_leaves = rows.withColumn("leaf", F.explode(of_this_tree)).drop("leaves").join(splits, "leaf")
         cell = (f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0L, {every}s - 1)) AS {every}")
         return in_leaves.selectExpr("*", f"{is_query} AS is_query", *cell)
 
