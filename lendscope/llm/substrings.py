@@ -124,8 +124,7 @@ def _shared(texts: DataFrame, fingerprints: Callable[[pa.RecordBatch], Columns],
     ``repeated`` positions are known to share their detail as well. ``diverging`` ones have a fingerprint that occurs
     with several details; among them is each position that is not ``repeated``, and at least one for each detail.
     """
-    occurrences = map_batches(texts, lambda batches: _combined(map(fingerprints, chunks(batches))), _OCCURRENCES)
-    group = f"OVER (PARTITION BY {by})"
+    occurrences, group = _occurrences(texts, fingerprints), f"OVER (PARTITION BY {by})"
     return (
         occurrences.selectExpr(
             "doc_id",
@@ -143,6 +142,16 @@ def _shared(texts: DataFrame, fingerprints: Callable[[pa.RecordBatch], Columns],
     )
 
 
+def _occurrences(texts: DataFrame, fingerprints: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+    """The rows that tasks hand to the shuffle.
+
+    After the loss of an executor, some of a task's rows are read from its first run and the rest from its second, so
+    both must give the same rows. Those depend on the order of the documents, which a shuffled input does not keep.
+    """
+    in_order = texts.sortWithinPartitions("doc_id")
+    return map_batches(in_order, lambda batches: _combined(map(fingerprints, chunks(batches))), _OCCURRENCES)
+
+
 def _anchors(anchoring: Anchoring, chunk: pa.RecordBatch) -> Columns:
     """The anchors of each text. Their detail is the hash of their reach and of their place in it."""
     words = Words(chunk["text"], VERBATIM)
@@ -184,8 +193,7 @@ def _settle_locally(fingerprints: np.ndarray, details: np.ndarray, ids: np.ndarr
     """Decide what these rows show on their own, so that a passage found everywhere does not meet in one task.
 
     Rows that repeat here are flagged, or lose their detail if they diverge. One of them keeps the fingerprint and
-    speaks for all in the shuffle; the others get scattered fingerprints that match nothing. A repeated task decides
-    alike, given its documents in the same order, as files and sorted joins deliver them.
+    speaks for all in the shuffle; the others get scattered fingerprints that match nothing.
     """
     order = np.argsort(fingerprints)
     is_first = run_starts(fingerprints[order])

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
-from lendscope.llm.substrings import DIFFERENCE_COVERS, Anchoring, _settle_locally, remove_repeats
+from lendscope.llm.substrings import (
+    DIFFERENCE_COVERS,
+    Anchoring,
+    _anchors,
+    _occurrences,
+    _settle_locally,
+    remove_repeats,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import by_key
 
@@ -71,5 +79,14 @@ def test_a_task_sends_one_row_of_a_crowded_fingerprint_to_its_group():
     assert (len(set(fingerprints)), (fingerprints == 7).sum(), repeated.all()) == (1000, 1, True)
 
 
+def test_a_repeated_task_shuffles_the_same_rows_in_whatever_order_its_documents_arrive(spark):
+    ids, texts = [0, 1, 2, 3], [prose(60, 1)] * 4
+    first, second = (
+        sorted(_occurrences(documents(spark, texts, order, partitions=1), partial(_anchors, Anchoring(35))).collect())
+        for order in (ids, ids[::-1])
+    )
+    assert first == second != []
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
