near_duplicate_groups: stop shuffling rows that cannot change a group

Symptom: Five times the text shuffled 6.4 times the bytes, 452 MB on 0.10 GB and 2,884 MB on 0.51 GB.
Evidence: Rows per signature were regrouped by document or list, and partial sums shrink them less with every added partition: counts of unshared subsets went from 10 to 152 MB, and looking for open visits took 585 MB on the larger input.
Fix: Send only repeated subsets back to their documents, treat lists with the same members as one, leave out lists of empty subsets that nobody probes, and fetch only the sets that still need comparing.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 551 -> 563 s, shuffle 2.70 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 587 -> 512 MB; at 6 GB of input CPU 4651 -> 3238 s, shuffle 31.35 -> 29.06 GB, spill 19.70 -> 7.99 GB, read 27.51 -> 26.37 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 1174 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 430 -> 377 s, shuffle 0.82 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.90 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 218 -> 172 MB.

@@ -4,6 +4,7 @@
 2. Segment subsets are counted over the corpus. A set that can spend all its units on subsets which no other class has
    is without a partner. Most sets end here, and their shingles are never shuffled.
 3. The other sets index their subsets and one-deletion neighbourhoods, and spend their units where lists are shortest.
+   Near copies share hundreds of signatures, so from there on all lists with the same *members* count as one.
 4. Candidates are verified in blocks. Sets that have much in common gather around a *hub*, the most typical of them,
    and are compared there first. Then a set *visits* each other block in which its probes find something that it is not
    connected to yet. So a family of near copies is never written out as pairs.
@@ -20,7 +21,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import from_lists, mix, offsets_of, ranges, run_starts, to_binaries, to_lists, to_records
@@ -48,11 +49,12 @@ EMPTY_SUBSET_COST = 100
 # A set looks for its hub among the sets that have chosen one of the same so many signatures.
 MEETING_POINTS = 16
 
-_LIST = ["signature", "deleted"]
+_LIST = ["members", "deleted"]
 _BLOCK = ["hub", "part"]
 _LINKS = "left long, right long, shared long, union_size long"
 _ENTRIES = "signature long, deleted boolean, doc_id long, set_size int, segment int, subset_size int"
-_CHOICES = "signature long, deleted boolean, doc_id long, weight long, typicality double, is_probe boolean"
+_CHOICES = "role byte, key long, deleted boolean, is_empty boolean, doc_id long, weight long, typicality double"
+_PROBE, _POINT, _MEMBER = range(3)
 
 
 class JaccardJoin:
@@ -89,7 +91,7 @@ class JaccardJoin:
 
         A family of near copies has quadratically many links. Use ``components`` if only the groups matter.
         """
-        blocks = self._postings.join(self._homes, "doc_id").select(*_LIST, *_BLOCK)
+        blocks = self._listings.join(self._homes, "doc_id").select(*_LIST, *_BLOCK)
         visits = self._probes.join(self._work.keep(blocks.distinct()), _LIST).drop(*_LIST).distinct()
         return self._verify(visits, list_links, _LINKS).withColumn("similarity", F.expr("shared / union_size"))
 
@@ -109,7 +111,7 @@ class JaccardJoin:
 
     @cached_property
     def _digests(self) -> DataFrame:
-        schema = "n_shingles long, digest binary, seats array<struct<band: long, units: long>>"
+        schema = "n_shingles long, digest binary, seats array<struct<band: long, spare: long>>"
         task = partial(_describe, self._shingle_words, self._banding)
         return self._work.keep(annotate(self._documents, task, schema))
 
@@ -120,55 +122,83 @@ class JaccardJoin:
 
     @cached_property
     def _suspects(self) -> IdSet:
-        """The ids of the classes that may have a partner. A subset is private if only the class's copies have it."""
+        """The ids of the classes that may have a partner: those that share more subsets than they can spare.
+
+        A subset is shared if it has more holders than the class has copies. Most have a single holder, and only the
+        others are sent back to their sets.
+        """
         task = partial(_filled_subsets, self._shingle_words, self._banding)
-        private = (
-            map_chunks(self._documents, task, "signature long, doc_id long")
-            .groupBy("signature")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-            .groupBy("doc_id", "copies", F.expr(f"signature & {BAND_MASK} AS band"))
-            .agg(F.count("*").alias("private"))
+        subsets = map_chunks(self._documents, task, "signature long, doc_id long, holders long")
+        # A row without holders is known to be shared, so it goes by its seat and stays out of a hot signature's task.
+        key = f"if(holders = 0, xxhash64(doc_id) & ~{BAND_MASK} | signature & {BAND_MASK}, signature) AS key"
+        in_corpus = F.when(F.expr("holders > 0"), F.sum("holders").over(Window.partitionBy("key"))).otherwise(0)
+        repeated = (
+            subsets.selectExpr(key, "doc_id", "holders")
+            .withColumn("holders", in_corpus)
+            .where("holders <> 1")
+            .groupBy("doc_id", F.expr(f"key & {BAND_MASK} AS band"), "holders")
+            .agg(F.count("*").alias("subsets"))
         )
         seats = (
             self._classes.join(self._digests.drop("digest"), "doc_id")
             .selectExpr("doc_id", "copies", "inline(seats)")
-            .join(private, ["doc_id", "copies", "band"], "left")
+            .join(repeated, ["doc_id", "band"], "left")
+            .groupBy("doc_id", "band", "spare")
+            .agg(F.expr("sum(if(holders <> copies, subsets, 0)) AS shared"))
         )
-        return IdSet(seats.where("nvl(private, 0) < units"), self._work)
+        return IdSet(seats.where("shared > spare"), self._work)
 
     @cached_property
     def _sets(self) -> DataFrame:
         texts = self._suspects.only(self._documents)
         return self._work.keep(annotate(texts, partial(_list_shingles, self._shingle_words), "shingles array<long>"))
 
-    @cached_property
+    @property
     def _postings(self) -> DataFrame:
-        """The index: subsets and deletions that can match another, with how many of each kind have the signature."""
+        """The index: subsets and deletions that can match another, with how many of each kind have the signature.
+
+        ``members`` is a hash of who they belong to. A collision only merges two lists, which loses no candidate.
+        """
         entries = map_chunks(self._sets, partial(_index_entries, self._banding), _ENTRIES, "shingles")
         lengths = (
             entries.groupBy("signature")
-            .agg(F.expr("count_if(NOT deleted) AS subsets"), F.expr("count_if(deleted) AS deletions"))
+            .agg(
+                F.expr("count_if(NOT deleted) AS subsets"),
+                F.expr("count_if(deleted) AS deletions"),
+                F.expr("bit_xor(xxhash64(doc_id, deleted)) AS members"),
+            )
             .where("subsets > 0 AND subsets + deletions > 1")
         )
-        return self._work.keep(entries.join(self._work.keep(lengths), "signature"))
+        return entries.join(self._work.keep(lengths), "signature")
 
     @cached_property
     def _choices(self) -> DataFrame:
-        """The lists that each set must probe and, if there are any, its meeting points."""
+        """The lists that each set must probe and, if there are any, its meeting points and the lists that it is on."""
         in_order = self._postings.repartition("doc_id").sortWithinPartitions("doc_id")
         task = partial(_choose_lists, self._banding)
         choices = map_batches(in_order, lambda batches: map(task, whole_groups(batches, "doc_id")), _CHOICES)
         return self._work.keep(choices)
 
+    def _chosen(self, role: int, key: str) -> DataFrame:
+        return self._choices.where(f"role = {role}").withColumnRenamed("key", key)
+
     @property
     def _probes(self) -> DataFrame:
-        return self._choices.where("is_probe").select(*_LIST, "doc_id", "weight")
+        return self._chosen(_PROBE, "members").select(*_LIST, "doc_id", "weight")
+
+    @cached_property
+    def _listings(self) -> DataFrame:
+        """The sets on each list. The few but long lists of empty subsets are left out unless a set probes them."""
+        probed = self._work.keep(self._chosen(_PROBE, "members").where("is_empty").select(*_LIST).distinct())
+        listed = self._chosen(_MEMBER, "members")
+        of_empty = listed.where("is_empty").join(probed, _LIST, "left_semi")
+        return listed.where("NOT is_empty").unionByName(of_empty).select(*_LIST, "doc_id")
 
     @cached_property
     def _homes(self) -> DataFrame:
         """Each probing set's block. Which hub a set gets decides only how much work there is, never a result."""
         choice = F.expr("struct(typicality, ~doc_id AS precedence, doc_id)")
-        points = self._choices.where("NOT is_probe")
+        points = self._chosen(_POINT, "signature")
         hubs = self._work.keep(points.groupBy("signature").agg(F.max(choice).alias("choice")))
         chosen = points.join(hubs, "signature").groupBy("doc_id", "weight").agg(F.expr("max(choice).doc_id AS hub"))
         chosen = self._work.keep(chosen)
@@ -190,12 +220,14 @@ class JaccardJoin:
         Both ends of a link find each other, so it is enough that the end with the lesser label visits. Large families,
         whose lists are long, have the greatest labels and stay at home.
         """
-        listed = self._postings.select(*_LIST, "doc_id").join(labelled, "doc_id")
+        listed = self._listings.join(labelled.select("doc_id", *_BLOCK, "label.*"), "doc_id")
+        # The greatest label around one hub. Spark would sort all rows to find the maximum of a struct.
+        greatest = "family_weight, any(is_with_hub) AS is_with_hub, if(any(is_with_hub), hub, max(leader)) AS leader"
         # The lists of a large family each reach all of its blocks, so 64 blocks share a row.
-        blocks = listed.groupBy(*_LIST, "hub", F.expr("part - part % 64 AS first_part")).agg(
-            F.max("label").alias("block_label"), F.expr("bit_or(shiftleft(1L, int(part % 64))) AS parts")
+        blocks = listed.groupBy(*_LIST, "hub", "family_weight", F.expr("part - part % 64 AS first_part")).agg(
+            F.expr(f"struct({greatest}) AS block_label"), F.expr("bit_or(shiftleft(1L, int(part % 64))) AS parts")
         )
-        blocks = self._work.keep(blocks)
+        blocks = self._work.keep(blocks.drop("family_weight"))
         lists = self._work.keep(blocks.groupBy(*_LIST).agg(F.max("block_label").alias("list_label")))
         probes = self._probes.join(labelled.select("doc_id", "label", F.struct(*_BLOCK).alias("home")), "doc_id")
         outdone = self._work.keep(probes.join(lists, _LIST).where("label < list_label"))
@@ -220,19 +252,23 @@ class JaccardJoin:
         residents = self._homes.join(shifts, _BLOCK).selectExpr(
             "doc_id", *_BLOCK, "false AS visiting", "explode(sequence(0L, shifts - 1)) AS shift"
         )
-        meeting = visitors.union(residents).join(self._sets, "doc_id")
+        present = visitors.union(residents)
+        wanted = IdSet(present, self._work)
+        meeting = present.join(wanted.only(self._sets) if wanted.fits_broadcast else self._sets, "doc_id")
         return self._work.keep(map_groups(meeting, [*_BLOCK, "shift"], partial(compare, self._banding), schema))
 
 
 def _describe(shingle_words: int, banding: Banding, texts: pa.Array) -> Columns:
-    """Each set's size, 128-bit digest and seats."""
+    """Each set's size, 128-bit digest and seats, with how many more filled subsets it has there than units."""
     sizes, shingles = shingle_sets(texts, shingle_words)
     digests = np.zeros((len(sizes), 2), np.uint64)
     for half, terms in enumerate((shingles, mix(shingles))):
         digests[sizes > 0, half] = np.add.reduceat(terms, offsets_of(sizes)[:-1][sizes > 0])
     seats = banding.seats(sizes)
+    subsets = Subsets(sizes, shingles, seats)
+    spare = np.bincount(subsets.seats[subsets.sizes > 0], minlength=len(seats.rows)) - seats.units
     order = np.argsort(seats.rows, kind="stable")
-    listed = to_records(seats.rows, len(sizes), band=seats.bands[order], units=seats.units[order])
+    listed = to_records(seats.rows, len(sizes), band=seats.bands[order], spare=spare[order])
     return sizes, to_binaries(2 * np.arange(len(sizes) + 1), digests.ravel()), listed
 
 
@@ -242,11 +278,16 @@ def _list_shingles(shingle_words: int, texts: pa.Array) -> Columns:
 
 
 def _filled_subsets(shingle_words: int, banding: Banding, chunk: pa.RecordBatch) -> Columns:
+    """Each subset's signature, id and holders. A signature's least id counts all in the chunk, and the others none."""
     sizes, shingles = shingle_sets(chunk["text"], shingle_words)
     seats = banding.seats(sizes)
     subsets = Subsets(sizes, shingles, seats)
     filled = np.flatnonzero(subsets.sizes)
-    return subsets.signatures()[filled], chunk["doc_id"].to_numpy()[seats.rows][subsets.seats[filled]]
+    signatures, ids = subsets.signatures()[filled], chunk["doc_id"].to_numpy()[seats.rows][subsets.seats[filled]]
+    _, codes, holders = np.unique(signatures, return_inverse=True, return_counts=True)
+    least = np.full(len(holders), np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, ids)
+    return signatures, ids, np.where(ids == least[codes], holders[codes], 0)
 
 
 def _index_entries(banding: Banding, chunk: pa.RecordBatch) -> Columns:
@@ -270,6 +311,8 @@ def _choose_lists(banding: Banding, postings: pa.RecordBatch) -> Columns:
 
     A segment's first unit probes equal subsets. The second probes deletions equal to the subset, and subsets equal to
     its deletions. A set is the more typical, the more sets share the subsets that its shingles are in.
+
+    The key of a meeting point is its signature. That of a list is its members, and a set names each list once per role.
     """
     own = {name: postings[name].to_numpy(zero_copy_only=False) for name in postings.schema.names}
     order = np.lexsort((own["segment"], own["signature"] & BAND_MASK, own["doc_id"]))
@@ -286,18 +329,25 @@ def _choose_lists(banding: Banding, postings: pa.RecordBatch) -> Columns:
 
     first = np.flatnonzero((units >= 1) & ~deleted & (own["subsets"] > 1))
     second = np.flatnonzero((units == 2) & (own["deletions"] > 0))
-    points = _meeting_points(own)
-    points = points[np.isin(own["doc_id"][points], own["doc_id"][np.append(first, second)])]
-    chosen = np.concatenate([first, second, points])
+    is_probing = np.isin(own["doc_id"], own["doc_id"][np.append(first, second)])
+    points, listed = _meeting_points(own), np.flatnonzero(is_probing)
+    points = points[is_probing[points]]
+    chosen = np.concatenate([first, second, points, listed])
+    roles = np.repeat([_PROBE, _POINT, _MEMBER], [len(first) + len(second), len(points), len(listed)])
     support = np.bincount(seats, own["subset_size"] * ~deleted * np.log(own["subsets"]))
-    return (
-        own["signature"][chosen],
-        np.concatenate([deleted[first], ~deleted[second], deleted[points]]),
-        own["doc_id"][chosen],
-        np.maximum(sizes[chosen], LEAST_WEIGHT),
-        support[seats[chosen]] / sizes[chosen],
-        np.arange(len(chosen)) < len(first) + len(second),
+    choices = pa.table(
+        {
+            "role": roles,
+            "key": np.where(roles == _POINT, own["signature"][chosen], own["members"][chosen]),
+            "deleted": np.concatenate([deleted[first], ~deleted[second], deleted[points], deleted[listed]]),
+            "is_empty": own["subset_size"][chosen] == 0,
+            "doc_id": own["doc_id"][chosen],
+            "weight": np.maximum(sizes[chosen], LEAST_WEIGHT),
+            "typicality": np.where(roles == _POINT, support[seats[chosen]] / sizes[chosen], 0),
+        }
     )
+    distinct = choices.group_by(choices.column_names, use_threads=False).aggregate([])
+    return [column.combine_chunks() for column in distinct.columns]
 
 
 def _meeting_points(postings: Mapping[str, np.ndarray]) -> np.ndarray:

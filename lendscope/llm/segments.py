@@ -101,8 +101,12 @@ class Subsets:
         segment = (self._shingles >> 32).view(np.int64) * np.repeat(seats.segments, held) >> 32
         self.of_shingles = np.repeat(offsets_of(seats.segments)[:-1], held) + segment
         self.sizes = np.bincount(self.of_shingles, minlength=len(self.seats))
-        self._sums = mix(self.numbers * (BAND_MASK + 1) + seats.bands[self.seats] + 1)
-        np.add.at(self._sums, self.of_shingles, self._shingles)
+
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        sums = mix(self.numbers * (BAND_MASK + 1) + self._bands.view(np.int64) + 1)
+        np.add.at(sums, self.of_shingles, self._shingles)
+        return sums
 
     def signatures(self) -> np.ndarray:
         """One per subset."""

@@ -16,6 +16,7 @@ from lendscope.llm.jaccard import BLOCK_SHINGLES, JaccardJoin
 from lendscope.llm.runtime import Steps
 from lendscope.llm.segments import Banding
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows, words
+from tests.support import session_settings, shuffled_rows
 
 
 def shingles(text, length):
@@ -65,6 +66,18 @@ def drifting_families(seed):
     return texts
 
 
+class MeteredSteps(Steps):
+    """Notes the columns and the number of rows of every shuffle."""
+
+    def __init__(self, spark):
+        super().__init__(spark)
+        self.shuffles = []
+
+    def keep(self, rows):
+        self.shuffles += shuffled_rows(rows)
+        return super().keep(rows)
+
+
 @pytest.mark.parametrize("threshold", ["0.8", "0.5", "0.97", "1"])
 def test_any_two_sizes_that_can_be_similar_meet_with_enough_units(threshold):
     threshold = Fraction(threshold)
@@ -108,6 +121,32 @@ def test_a_family_of_near_copies_is_connected_almost_without_visits_between_bloc
     assert len(visitors) < len(texts) / 20
 
 
+def test_subsets_with_a_single_holder_are_not_sent_back_to_their_sets(spark):
+    texts = [prose(300, key) for key in range(200)]
+    with MeteredSteps(spark) as work:
+        assert JaccardJoin(documents(spark, texts), work=work)._sets.isEmpty()
+    assert max(rows for columns, rows in work.shuffles if "band" in columns) <= 2 * len(texts)
+
+
+def test_settled_pairs_shuffle_their_shingles_once_and_their_common_lists_as_one(spark):
+    texts = [prose(100, key) + ending for key in range(1000) for ending in ("", " more")]
+    with MeteredSteps(spark) as work, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        groups = JaccardJoin(documents(spark, texts), work=work).components().collect()
+    assert {row.doc_id: row.component_id for row in groups} == {key: key - key % 2 for key in range(len(texts))}
+    assert max(rows for columns, rows in work.shuffles if {"deleted", "hub"} <= columns) < 5 * len(texts)
+    assert sum(rows for columns, rows in work.shuffles if columns == {"doc_id", "shingles"}) == len(texts)
+
+
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_copies_hide_no_near_copy_whether_or_not_they_are_read_together(spark, tasks):
+    endings = ("", "", "", " more", " more", " and more")
+    texts = [prose(size, size) + ending for size in (12, 25, 44, 75, 300) for ending in endings]
+    texts += [prose(80, 1)] * 20 + [None, "", " "] * 2
+    random.Random(tasks).shuffle(texts)
+    rows = with_odd_rows(spark, texts).repartition(tasks).sortWithinPartitions("doc_id", ascending=False)
+    assert len(assert_like_brute_force(JaccardJoin(rows), texts, 5, 0.8)) == 14
+
+
 def test_a_shift_without_visitors_has_no_links():
     block = pa.table({"doc_id": [1, 2], "visiting": [False, False], "shingles": [[7], [7]]})
     for compare in (connect_visitors, list_links):

@@ -88,6 +88,20 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame) -> list[tuple[set[str], int]]:
+    """The columns and the number of rows of each shuffle. Adaptive execution would drop some of them from the plan."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.toArrow()
+    shuffles, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            shuffles.append((set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+    return shuffles
+
+
 def _kind(dtype: pa.DataType) -> str:
     return f"list<{dtype.value_type}>" if pa.types.is_list(dtype) else str(dtype)
 
