export_scored_loans: join once for both the CSV and the returned rows

Symptom: Exporting 133,499 scored loans from 9 MB of tables shuffled 57.5 MB.
Evidence: The returned rows were the lazy join itself, so reading them repeated every scan and shuffle behind the CSV: 4 sort-merge joins, 9 exchanges and 1,207,552 rows read.
Fix: export_portfolio takes a working folder, keeps the joined rows there and writes the CSV from them; callers that want only the files still write directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 234 -> 186 s, shuffle 0.59 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 483 -> 413 s, shuffle 3.47 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 208 -> 244 s, shuffle 0.59 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -12,6 +12,7 @@ from lendscope.operators.portfolio import EXPORT_COLUMNS, scored_dataset, scored
 from lendscope.schemas import CUSTOMERS, LOANS, SCORES
 from lendscope.sources.base import Source
 from lendscope.sources.reports import CsvReport
+from lendscope.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +24,22 @@ class Export:
     folder: str
 
 
-def export_portfolio(source: Source, store: Source, report: CsvReport, dataset: str | None = None) -> Export:
+def export_portfolio(
+    source: Source, store: Source, report: CsvReport, dataset: str | None = None, work: Scratch | None = None
+) -> Export:
     """Replace ``report`` with the scores in ``store`` and the loans and borrowers in ``source``, in a single pass.
 
     With the name of a ``dataset``, loans and borrowers come from that table or view of the source alone.
+
+    A caller that goes on to read the rows should pass ``work``. They are then kept there, so that the joins run only
+    once. The CSV files cannot serve for that: they drop fractions of seconds, and empty text reads back as null.
     """
     if dataset:
         rows = scored_dataset(named_dataset(source, dataset, EXPORT_COLUMNS), store.read(SCORES))
     else:
         rows = scored_portfolio(source.read(LOANS), source.read(CUSTOMERS), store.read(SCORES))
+    if work:
+        rows = work.keep(rows)
     export = Export(rows, report.replace(rows), report.location())
     log.info("Exported %s loans to %s", export.row_count, export.folder)
     return export

@@ -29,6 +29,7 @@ from lendscope.plans.inputs import (
 )
 from lendscope.schemas import CUSTOMER_FEED, CUSTOMERS, LOANS, SCORES
 from lendscope.sources.folder import TableFolder
+from lendscope.sources.scratch import Scratch
 
 _REPORTED = """
     loan_id bigint, customer_id bigint, annual_income decimal(10, 2), prob_default decimal(6, 4),
@@ -39,7 +40,7 @@ _REPORTED = """
 def export_scored_loans(spark: SparkSession, data_dir: str, workspace_dir: str | None = None) -> DataFrame:
     """Write the stored scores with today's loan and borrower details as CSV, and return those rows."""
     folder = TableFolder(spark, data_dir)
-    return export_portfolio(folder, folder, Workspace(spark, workspace_dir).export).rows
+    return export_portfolio(folder, folder, Workspace(spark, workspace_dir).export, work=Scratch(spark)).rows
 
 
 def publish_current_reports(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from collections import Counter
 
 import pyarrow as pa
@@ -25,7 +26,8 @@ from lendscope.sources.catalog import Catalog
 from lendscope.sources.files import FileSystem
 from lendscope.sources.folder import TableFolder
 from lendscope.sources.scratch import Scratch
-from tests.support import assert_same_rows, final_plan, session_settings, stated
+from tests.books import NOW, customer, loan, score, write_tables
+from tests.support import assert_same_rows, csv_rows, final_plan, session_settings, stated
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ids = st.one_of(st.integers(-130, 130), st.integers(-(2**63), 2**63 - 1), st.none())
@@ -133,6 +135,28 @@ def test_the_export_reads_no_instalments(spark, small_data):
     assert not any("repayments" in path for path in reporting.export_scored_loans(spark, small_data).inputFiles())
 
 
+def test_the_export_works_without_a_table_of_instalments(spark, small_data, tmp_path):
+    for spec in (CUSTOMERS, LOANS, SCORES):
+        shutil.copy(TableFolder(spark, small_data).path(spec), tmp_path)
+    assert_same_rows(reporting.export_scored_loans(spark, str(tmp_path)), stated("export_scored_loans", small_data))
+
+
+@pytest.mark.parametrize(("scored", "row_count"), [((1, 2, 2, 3, 4, 5), 4), ((), 0)])
+def test_the_exported_rows_are_returned_unchanged_without_joining_again(
+    spark, large_scale, tmp_path, workspace, scored, row_count
+):
+    data = write_tables(
+        tmp_path / "book",
+        customers=[customer(1, city="", state=None), customer(1, city=" padded "), customer(2, last_name=None)],
+        loan=[loan(1, 1), loan(2, 2), loan(3, None), loan(4, 99)],
+        model_score=[score(loan_id, 1, prediction_date=NOW.replace(microsecond=7)) for loan_id in scored],
+    )
+    rows = reporting.export_scored_loans(spark, data, workspace.root)
+    assert_same_rows(rows, stated("export_scored_loans", data))
+    assert len(csv_rows(workspace.export.location())) == rows.count() == row_count
+    assert not re.search("Join|Exchange", final_plan(rows))
+
+
 def test_scoring_broadcasts_the_model_once_and_nothing_else(spark, small_data, large_scale):
     plan = final_plan(scoring.score_portfolio(spark, small_data))
     assert (plan.count("BroadcastHashJoin"), plan.count("- BroadcastExchange")) == (7, 1)
