@@ -13,6 +13,8 @@ from lendscope.sources.scratch import Scratch
 
 # A key counts as hot from this share of the rows on, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
+# A sketch of this many keys miscounts by less than half of that share, and so misses no hot key.
+SKETCHED_KEYS = round(6 / HOT_KEY_SHARE)
 # The most tasks that one hot key is spread over.
 MAX_SALTS = 2048
 # The most ranges of ids that a scan is told to look for.
@@ -118,8 +120,10 @@ def _in_ranges_of(keys: DataFrame, key: str) -> str:
 
 
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Found in one pass with a sketch of fixed size. A few ordinary keys may be among them, which does no harm."""
-    return rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+    """Found in one pass with a sketch of fixed size. Its counts keep ordinary keys from being copied to every task."""
+    sketch = f"approx_top_k(hash, {round(1 / HOT_KEY_SHARE)}, {SKETCHED_KEYS})"
+    commonest, row_count = rows.select(F.xxhash64(key).alias("hash")).selectExpr(sketch, "count(*)").first()
+    return [value for value, count in commonest if count >= HOT_KEY_SHARE * row_count]
 
 
 def _is_among(key: str, hashes: Sequence[int]) -> Column:

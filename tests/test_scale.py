@@ -17,7 +17,7 @@ from lendscope.errors import UnreadableTableError
 from lendscope.jobs.inspection import inspect_dataset
 from lendscope.operators.dataset import Book, model_dataset
 from lendscope.operators.ids import flag_known, repeated_ids
-from lendscope.operators.joins import lookup, narrowed
+from lendscope.operators.joins import lookup, narrowed, shuffle_partitions
 from lendscope.operators.ordered import SLICE, numbered, sliced_by_value
 from lendscope.plans import book, evaluation, extracts, reporting, scoring, training
 from lendscope.plans.inputs import BOOKS_CLOSED, scorer_in, workspace_over
@@ -26,8 +26,8 @@ from lendscope.sources.catalog import Catalog
 from lendscope.sources.files import FileSystem
 from lendscope.sources.folder import TableFolder
 from lendscope.sources.scratch import Scratch
-from tests.books import NOW, customer, loan, score, write_tables
-from tests.support import assert_same_rows, csv_rows, final_plan, session_settings, stated
+from tests.books import NOW, customer, loan, repayment, score, write_tables
+from tests.support import assert_same_rows, csv_rows, final_plan, run_sql, session_settings, shuffled_rows, stated
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ids = st.one_of(st.integers(-130, 130), st.integers(-(2**63), 2**63 - 1), st.none())
@@ -50,6 +50,29 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, large_scale, hot
     assert max(Counter(row.task for row in found).values()) < 0.2 * len(found)
 
 
+@pytest.mark.parametrize(("key", "hot_keys"), [("id", 0), ("if(id % 5 = 0, 7, if(id % 1000 = 1, 8, id))", 2)])
+def test_only_the_rows_of_hot_keys_are_copied(spark, large_scale, key, hot_keys):
+    rows, table = spark.range(50_000, numPartitions=3).selectExpr("id", f"{key} AS key"), spark.range(50_000)
+    shuffles = shuffled_rows(lookup(rows, table.selectExpr("id AS key", "id * 2 AS value"), "key"))
+    copies = hot_keys * (4 * shuffle_partitions(spark) - 1)
+    assert [count for columns, count in shuffles if "value" in columns] == [50_000 + copies]
+
+
+@pytest.mark.parametrize("loan_count", [0, 3000])
+def test_spreading_hot_borrowers_keeps_null_keys_and_repeated_ids_as_they_are(spark, large_scale, tmp_path, loan_count):
+    loans = [loan(key, (1, None, key)[key % 3]) for key in range(loan_count)]
+    data = write_tables(
+        tmp_path,
+        customers=[*map(customer, range(2000)), customer(1, last_name=None), customer(2)],
+        loan=loans + loans[:6],
+        repayments=[repayment(key, key % 7, key or None, "Missed") for key in range(40)],
+    )
+    spread = book.model_dataset(spark, data).toArrow()
+    assert spread.num_rows == run_sql("FROM loan JOIN customers USING (customer_id)", data).num_rows
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert_same_rows(book.model_dataset(spark, data), spread)
+
+
 def test_a_large_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark):
     table = spark.range(100_000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
